@@ -1,0 +1,36 @@
+"""Declared schemas of the input tables. Nothing is inferred from data."""
+
+LINE = "struct<product_id: string, quantity: int, price: double>"
+ITEMS = f"array<{LINE}>"
+PRODUCT = "struct<id: string, name: string, description: string, category: string, image: string, price: double>"
+PRODUCT_ATTRIBUTES = ("name", "description", "category", "image", "price")
+
+# The first six tables are message logs: ``seq`` is a record's unique position in its log, and
+# ``received_at`` is when the log took it. Every other field of a message may be null or odd.
+INPUT_TABLES = {
+    "order_events": f"""
+        seq bigint, order_id string, created_at string, user_id bigint, price double, items {ITEMS},
+        delivery_lat string, delivery_lon string, received_at timestamp""",
+    "status_events": "seq bigint, order_id string, updated_at string, status string, received_at timestamp",
+    "courier_pings": """
+        seq bigint, order_id string, updated_at string, delivery_lat string, delivery_lon string,
+        status string, received_at timestamp""",
+    "legacy_orders": """
+        seq bigint, order_id string, created_at string, user_id bigint, product_id string, quantity int,
+        total double, status string, received_at timestamp""",
+    "product_changes": f"""
+        seq bigint, product_id string, op string, before_row {PRODUCT}, after_row {PRODUCT}, ts_ms bigint,
+        received_at timestamp""",
+    "topic_records": "seq bigint, topic string, record_key string, record_value string, received_at timestamp",
+    "menu_products": "product_id string, name string, description string, category string, image string, price double",
+    "shop_users": """
+        user_id bigint, first_name string, last_name string, email string, residence string,
+        lat decimal(11,8), lon decimal(11,8), created_at timestamp, updated_at timestamp""",
+    "basket_lines": "basket_id bigint, line_no int, product_id string, quantity int",
+    "import_lines": "line_id bigint, dest_table string, file_name string, line_no int, line_text string",
+    "product_pages": "file_name string, html string",
+    "sitemaps": "sitemap_id bigint, xml_text string",
+}
+
+# What a log adds to a message. Two records that agree in all other columns are copies.
+LOG_COLUMNS = ("seq", "received_at")
