@@ -21,7 +21,8 @@ def raw_topics_to_dashboards(spark: SparkSession, data_dir: str, as_of: datetime
     data = Inputs(spark, data_dir)
     warehouse, progress = data.new_warehouse("topic_records")
     applications.start_warehouse_loads(data.stream("topic_records"), data.products, warehouse, progress).wait()
-    return applications.refresh_from_warehouse(warehouse, as_of)
+    warehouse.apply_retention(as_of)
+    return applications.stored_dashboard(warehouse, as_of)
 
 
 def run_order_topology(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ _KAFKA_PARTITION_BITS = 16
 
 
 class KafkaTopic(NamedTuple):
-    """One topic, or for reading several separated by commas."""
+    """A topic and the bootstrap servers of its cluster."""
 
     servers: str
     topic: str
@@ -73,17 +73,17 @@ def read_events(spark: SparkSession, folder: str, value_schema: str) -> DataFram
     return records.select("key", "value", "headers", F.from_json("value", value_schema).alias("body"))
 
 
-def read_kafka(spark: SparkSession, source: KafkaTopic, **options: str) -> DataFrame:
-    """Kafka topics as a stream from their first record, in the shape of ``topic_records``."""
+def read_kafka(spark: SparkSession, source: KafkaTopic, role: str, **options: str) -> DataFrame:
+    """A Kafka topic as a stream from its first record, in the shape of ``topic_records`` with topic ``role``."""
     settings = {"kafka.bootstrap.servers": source.servers, "subscribe": source.topic, "startingOffsets": "earliest"}
-    return from_kafka_rows(spark.readStream.format("kafka").options(**settings | options).load())
+    return from_kafka_rows(spark.readStream.format("kafka").options(**settings | options).load(), role)
 
 
-def from_kafka_rows(rows: DataFrame) -> DataFrame:
+def from_kafka_rows(rows: DataFrame, role: str) -> DataFrame:
     """Kafka's columns as ``topic_records``; ``seq`` is unique in a topic and rises for each key."""
     return rows.select(
         (F.shiftleft("offset", _KAFKA_PARTITION_BITS) + F.col("partition")).alias("seq"),
-        "topic",
+        F.lit(role).alias("topic"),
         F.col("key").cast("string").alias("record_key"),
         F.col("value").cast("string").alias("record_value"),
         F.col("timestamp").alias("received_at"),

@@ -14,6 +14,7 @@ from tiffin.functions.text import json_string, parse_object
 from tiffin.functions.times import parse_time
 
 ORDERS = "orders"
+LEGACY_ORDERS = "legacy_orders"
 STATUSES = "order_statuses"
 PINGS = "delivery_statuses"
 PRODUCT_ENVELOPES = "products_cdc"
@@ -38,24 +39,43 @@ def check_events(records: DataFrame) -> DataFrame:
 
 def decode_orders(records: DataFrame) -> DataFrame:
     """The order topic in the shape of ``order_events``."""
-    body = F.col("body")
-    fields = "userId string, price string, items variant, deliveryLat string, deliveryLon string"
-    return _decode_events(of_topic(records, ORDERS), "createdAt", fields).withColumns(
-        {
-            "created_at": body["createdAt"],
-            "user_id": parse_whole(body["userId"]),
-            "price": parse_number(body["price"]),
-            "items": F.transform(body["items"].try_cast(_RAW_LINES), _line),
-            "delivery_lat": body["deliveryLat"],
-            "delivery_lon": body["deliveryLon"],
-        }
-    ).drop("body")
+    return _decode_events(
+        of_topic(records, ORDERS),
+        "createdAt",
+        "userId string, price string, items variant, deliveryLat string, deliveryLon string",
+        created_at=F.col("body.createdAt"),
+        user_id=parse_whole("body.userId"),
+        price=parse_number("body.price"),
+        items=F.transform(F.col("body.items").try_cast(_RAW_LINES), _line),
+        delivery_lat=F.col("body.deliveryLat"),
+        delivery_lon=F.col("body.deliveryLon"),
+    )
+
+
+def decode_legacy_orders(records: DataFrame) -> DataFrame:
+    """The topic of single-product orders in the shape of ``legacy_orders``."""
+    return _decode_events(
+        of_topic(records, LEGACY_ORDERS),
+        "createdAt",
+        "userId string, productId variant, quantity string, total string, status string",
+        created_at=F.col("body.createdAt"),
+        user_id=parse_whole("body.userId"),
+        product_id=_id(F.col("body.productId")),
+        quantity=parse_whole("body.quantity", "int"),
+        total=parse_number("body.total"),
+        status=F.col("body.status"),
+    )
 
 
 def decode_statuses(records: DataFrame) -> DataFrame:
     """The status topic in the shape of ``status_events``."""
-    events = _decode_events(of_topic(records, STATUSES), "updatedAt", "status string")
-    return events.select("*", F.col("body.updatedAt").alias("updated_at"), "body.status").drop("body")
+    return _decode_events(
+        of_topic(records, STATUSES),
+        "updatedAt",
+        "status string",
+        updated_at=F.col("body.updatedAt"),
+        status=F.col("body.status"),
+    )
 
 
 def decode_status_log(records: DataFrame) -> DataFrame:
@@ -71,30 +91,28 @@ def decode_status_log(records: DataFrame) -> DataFrame:
 
 def decode_pings(records: DataFrame) -> DataFrame:
     """The courier topic in the shape of ``courier_pings``."""
-    body = F.col("body")
-    fields = "deliveryLat string, deliveryLon string, status string"
-    return _decode_events(of_topic(records, PINGS), "updatedAt", fields).withColumns(
-        {
-            "updated_at": body["updatedAt"],
-            "delivery_lat": body["deliveryLat"],
-            "delivery_lon": body["deliveryLon"],
-            "status": body["status"],
-        }
-    ).drop("body")
+    return _decode_events(
+        of_topic(records, PINGS),
+        "updatedAt",
+        "deliveryLat string, deliveryLon string, status string",
+        updated_at=F.col("body.updatedAt"),
+        delivery_lat=F.col("body.deliveryLat"),
+        delivery_lon=F.col("body.deliveryLon"),
+        status=F.col("body.status"),
+    )
 
 
 def read_cdc(records: DataFrame) -> DataFrame:
     """Change envelopes in the shape of ``product_changes``. Deletes and tombstones have no ``after_row``."""
     envelope = f"struct<before: {_RAW_PRODUCT}, after: {_RAW_PRODUCT}, op: string, ts_ms: string>"
     payload = F.col("payload")
-    return _decode_changes(of_topic(records, PRODUCT_ENVELOPES), envelope).withColumns(
-        {
-            "op": payload["op"],
-            "before_row": _product(payload["before"]),
-            "after_row": _product(payload["after"]),
-            "ts_ms": parse_whole(payload["ts_ms"]),
-        }
-    ).drop("payload")
+    typed = {
+        "op": payload["op"],
+        "before_row": _product(payload["before"]),
+        "after_row": _product(payload["after"]),
+        "ts_ms": parse_whole(payload["ts_ms"]),
+    }
+    return _decode_changes(of_topic(records, PRODUCT_ENVELOPES), envelope).withColumns(typed).drop("payload")
 
 
 def read_flat_cdc(records: DataFrame) -> DataFrame:
@@ -107,11 +125,12 @@ def _with_body(records: DataFrame, fields: str) -> DataFrame:
     return with_column_once(records, "body", parse_object("record_value", fields))
 
 
-def _decode_events(records: DataFrame, time_field: str, other_fields: str) -> DataFrame:
+def _decode_events(records: DataFrame, time_field: str, other_fields: str, **typed: Column) -> DataFrame:
+    """Decode a topic whose messages have an ``id`` and a time; ``typed`` reads the other fields from ``body``."""
     body = F.col("body")
-    reason = _event_reason(json_string(body["id"]), parse_time(body[time_field]))
     parsed = _with_body(records, f"id variant, {time_field} string, {other_fields}")
-    return with_column_once(parsed, "reason", reason).withColumn("order_id", body["id"].try_cast("string"))
+    checked = with_column_once(parsed, "reason", _event_reason(json_string(body["id"]), parse_time(body[time_field])))
+    return checked.withColumns({"order_id": body["id"].try_cast("string"), **typed}).drop("body")
 
 
 def _event_reason(order_id: Column, ts: Column) -> Column:

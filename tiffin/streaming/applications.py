@@ -1,12 +1,17 @@
 """The two applications that run several jobs as one."""
 
-from datetime import datetime, timedelta
+import threading
+from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tiffin.functions.times import HOUR, MINUTE, floor_to
 from tiffin.operators import catalog, dashboards, enrich, facts, lifecycle
 from tiffin.sources import quarantine, topics
 from tiffin.sources.feeds import Feed
+from tiffin.sources.store import READER_GRACE
 from tiffin.streaming import aggregates, enrichment, ingest, statuses
 from tiffin.streaming.runner import Job, Progress, caught_up
 from tiffin.warehouse import Warehouse
@@ -62,8 +67,31 @@ def start_warehouse_loads(records: DataFrame, products: DataFrame, warehouse: Wa
     )
 
 
-def refresh_from_warehouse(warehouse: Warehouse, as_of: datetime, reader_grace: timedelta = timedelta(0)) -> DataFrame:
-    """Expire old rows, and return the full dashboard as the stored tables give it."""
-    warehouse.apply_retention(as_of, reader_grace=reader_grace)
+def stored_dashboard(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """The full dashboard as the stored tables give it."""
+    items = warehouse.order_items.read_between(as_of - MINUTE, as_of)
     current = lifecycle.current_orders(facts.until(warehouse.order_statuses.read(), as_of))
-    return dashboards.enriched_dashboard(warehouse.orders.read(), warehouse.order_items.read(), current, as_of)
+    return dashboards.enriched_dashboard(warehouse.orders.read(), items, current, as_of)
+
+
+def keep_dashboard_fresh(
+    loads: Job,
+    warehouse: Warehouse,
+    pause: timedelta,
+    stop_request: threading.Event,
+    clock: Callable[[], datetime] = partial(datetime.now, UTC),
+) -> None:
+    """Rewrite ``warehouse.dashboard`` for as long as ``loads`` runs, and expire old rows once an hour."""
+    expired_hour = None
+    try:
+        while True:
+            is_last = not loads.is_running()
+            as_of = clock()
+            if floor_to(as_of, HOUR) != expired_hour:
+                warehouse.apply_retention(as_of, reader_grace=READER_GRACE)
+                expired_hour = floor_to(as_of, HOUR)
+            warehouse.dashboard.replace(warehouse.dashboard.periods(), stored_dashboard(warehouse, as_of))
+            if is_last or stop_request.wait(pause.total_seconds()):
+                return
+    finally:
+        loads.stop()

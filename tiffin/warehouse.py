@@ -134,6 +134,12 @@ class Warehouse:
         """Each order's stretches of unbroken signal."""
         return self._keyed("signal_sessions", "order_id string, first_ts timestamp, last_ts timestamp, pings bigint", merge_sessions)
 
+    @cached_property
+    def dashboard(self) -> Table:
+        """The full dashboard as last refreshed."""
+        schema = "panel string, place int, label string, image string, metric string, amount double"
+        return Table(self.spark, f"{self.root}/dashboard", schema)
+
     def quarantine(self, job: str) -> Table:
         """The topic records that a streaming job could not use."""
         schema = f"{INPUT_TABLES['topic_records']}, reason string"
