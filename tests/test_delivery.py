@@ -26,8 +26,9 @@ def distance(start: tuple, end: tuple) -> float:
     return float(ellipsoid_distances(*start, np.array([float(end[0])]), np.array([float(end[1])]))[0])
 
 
-def walk(start: tuple, heading: float, metres: float, steps: int = 3000) -> tuple:
-    """Follow a geodesic by integrating its differential equations with Runge-Kutta steps."""
+def walk(start: tuple, heading: float, metres: float) -> tuple:
+    """Follow a geodesic by integrating its differential equations in Runge-Kutta steps of up to 5 km."""
+    steps = math.ceil(metres / 5000)
 
     def slope(state: np.ndarray) -> np.ndarray:
         lat, _, course = state

@@ -33,12 +33,15 @@ def fit(points: DataFrame, k: int, seed: int = 1) -> list[Place]:
     centres are then checked against the points themselves, which as a rule takes one pass.
     """
     cells = points.groupBy(*(F.floor(F.col(name) / _CELL_DEGREES) for name in ("lat", "lon")))
-    cells = cells.agg(array_to_vector(F.array(F.avg("lat"), F.avg("lon"))).alias("features"), F.count("*").alias("weight"))
-    cells = materialize(cells.select("features", "weight"))
-    if cells.isEmpty():
-        return []
-    model = KMeans(k=k, weightCol="weight", tol=_TOLERANCE_DEGREES / 2, maxIter=50, seed=seed).fit(cells)
-    return _settle(points, sorted(Place(*map(float, centre)) for centre in model.clusterCenters()), k)
+    cells = cells.agg(F.array(F.avg("lat"), F.avg("lon")).alias("mean"), F.count("*").alias("weight"))
+    cells = materialize(cells.select("mean", "weight"))
+    centres = [cell.mean for cell in cells.take(k + 1)]
+    if len(centres) > k:
+        k_means = KMeans(k=k, weightCol="weight", tol=_TOLERANCE_DEGREES / 2, maxIter=50, seed=seed)
+        centres = k_means.fit(cells.withColumn("features", array_to_vector(F.col("mean")))).clusterCenters()
+    elif len(distinct := points.select("lat", "lon").distinct().take(k + 1)) <= k:
+        return sorted(Place(*position) for position in distinct)
+    return _settle(points, sorted(Place(*map(float, centre)) for centre in centres), k)
 
 
 def assign(points: DataFrame, centres: list[Place]) -> DataFrame:
@@ -56,16 +59,14 @@ def assign(points: DataFrame, centres: list[Place]) -> DataFrame:
 
 
 def _settle(points: DataFrame, centres: list[Place], k: int) -> list[Place]:
-    """Lloyd's steps on the exact points; each lowers the summed squared distance, so they end."""
+    """Lloyd's steps on more than ``k`` distinct points; each lowers the summed squared distance, so they end."""
     while True:
         zones = assign(points, centres).groupBy("zone_id").agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon")).collect()
         means = sorted(Place(zone.lat, zone.lon) for zone in zones)
-        if len(zones) < k and points.select("lat", "lon").distinct().limit(k).count() > len(zones):
+        if len(zones) < k:
             outermost = assign(points, means).orderBy(F.desc("squared_distance"), "lat", "lon").first()
             centres = sorted([*means, Place(outermost.lat, outermost.lon)])
-        elif len(zones) < len(centres) or any(
-            math.dist((zone.lat, zone.lon), centres[zone.zone_id - 1]) > _TOLERANCE_DEGREES for zone in zones
-        ):
+        elif any(math.dist((zone.lat, zone.lon), centres[zone.zone_id - 1]) > _TOLERANCE_DEGREES for zone in zones):
             centres = means
         else:
             return centres

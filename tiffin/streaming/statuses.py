@@ -64,7 +64,9 @@ def _watermarked(feed: DataFrame, timed: DataFrame, grace: timedelta) -> DataFra
     time of receipt, keeps it back.
     """
     delay = f"{millis(grace + READ_DISORDER)} milliseconds"
-    clock = feed.select(F.col("received_at").alias("ts")).withWatermark("ts", delay).where(F.isnull("ts"))
+    # The clock keeps real join keys and drops its rows by their time; any other filter would be
+    # pushed below the watermark, which would then see nothing and never advance.
+    clock = feed.withColumn("ts", F.col("received_at")).withWatermark("ts", delay).where("ts > received_at")
     return facts.with_grace(timed, grace).withWatermark("ts", delay).unionByName(clock, allowMissingColumns=True)
 
 
