@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tiffin.plans.inputs import REPORT_TIME
-from tiffin.sources.schemas import INPUT_TABLES
+from tiffin.schemas import INPUT_TABLES
 
 
 def at(seconds: float) -> datetime:

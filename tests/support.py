@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tiffin.plans.index import JOBS
-from tiffin.sources.schemas import INPUT_TABLES
+from tiffin.schemas import INPUT_TABLES
 
 
 def stated_sql(job: str) -> str | None:

@@ -7,7 +7,7 @@ import time
 
 import pytest
 
-from tests.builders import iso, order
+from tests.builders import iso, order, ping
 from tests.support import assert_same
 from tiffin import cli
 from tiffin.plans.index import JOBS
@@ -38,6 +38,13 @@ def test_every_stream_starts_from_its_settings(spark, tables, tmp_path, job):
     assert not spark.streams.active
 
 
+def test_expire_lists_what_an_earlier_run_left(spark, tables, tmp_path, capsys):
+    data_dir = tables(courier_pings=[ping("a", -2 * 86400), ping("a", 0)])
+    cli.main(["stream", "position-tables", "--data", data_dir, "--warehouse", str(tmp_path)])
+    cli.main(["expire", "--warehouse", str(tmp_path), "--as-of", iso(0)])
+    assert [folder.rsplit("/", 1)[1] for folder in capsys.readouterr().out.split()] == ["period=2024-01-28"]
+
+
 def test_stream_runs_until_it_is_told_to_stop(spark, tables, tmp_path):
     def stop_after_first_batch() -> None:
         while not list(tmp_path.glob("checkpoints/*/commits/0")):

@@ -95,6 +95,17 @@ def test_csv_load_explains_rejects_and_stamps_rows(spark, tmp_path):
     assert_same(loaded.accepted.select("created_at", "updated_at").distinct(), [(at(0), at(0))])
 
 
+def test_csv_files_are_loaded_in_file_order_across_splits(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    names = {file: [f"{file}{number}" for number in range(200, 0, -1)] for file in "ab"}
+    for file in names:
+        (tmp_path / f"{file}.csv").write_text("header\r\n" + "".join(f"{name},,1,,\r\n" for name in names[file]))
+    lines = csv_import.read_csv_files(spark, f"{tmp_path}/*.csv", csv_import.PRODUCTS_CSV)
+    loaded = csv_import.load_dimension_csv(lines, csv_import.PRODUCTS_CSV, str(tmp_path / "out"))
+    assert_same(loaded.accepted.select("product_id", "name"), list(enumerate(names["a"] + names["b"], 1)))
+    assert loaded.rejected.isEmpty()
+
+
 def test_validation_reports_counts_and_can_be_strict(spark, tables, tmp_path):
     good = message("orders", json.dumps({"id": "a", "createdAt": iso(0)}))
     data_dir = tables(topic_records=[good, good])

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 from tests.builders import at, event, order
 from tests.support import assert_same, rows_of
 from tiffin import shop
-from tiffin.plans import dashboard, orders, statuses
+from tiffin.functions.times import parse_time
+from tiffin.operators import facts, lookups
+from tiffin.plans import dashboard, orders, statuses, streams
+from tiffin.sources.live import decoded_feed
+from tiffin.sources.tables import read_table
 
 
 def test_documents_for_given_ids(spark, odd_dir):
@@ -17,6 +21,20 @@ def test_documents_for_given_ids(spark, odd_dir):
     assert orders.order_documents(spark, odd_dir, []).isEmpty()
 
 
+def test_pages_from_stored_tables_equal_those_from_the_feeds(spark, sample_dir, tables):
+    records = read_table(spark, sample_dir, "topic_records")
+    # The streaming join drops what comes after its grace, so that is taken out for both sides.
+    sent_at = parse_time(F.coalesce(*(F.get_json_object("record_value", f"$.{name}") for name in ("createdAt", "updatedAt"))))
+    punctual = facts.with_grace(records.withColumn("ts", sent_at), shop.STATUS_GRACE).drop("ts")
+    menu = read_table(spark, sample_dir, "menu_products")
+    data_dir = tables(topic_records=punctual.toArrow().to_pylist(), menu_products=menu.toArrow().to_pylist())
+
+    events = (facts.timed_events(decoded_feed(punctual, name)) for name in ("status_events", "courier_pings"))
+    expected = lookups.order_detail(facts.timed_orders(decoded_feed(punctual, "order_events")), menu, *events)
+    assert expected.where("delivery_status IS NOT NULL AND size(statuses) > 0 AND size(products) > 0").count() > 0
+    assert_same(streams.raw_topics_to_order_pages(spark, data_dir), expected)
+
+
 def test_timeline_of_one_order(spark, odd_dir):
     everything = statuses.order_status_timelines(spark, odd_dir)
     assert_same(statuses.order_status_timelines(spark, odd_dir, "order-00"), everything.where("order_id = 'order-00'"))

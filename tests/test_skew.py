@@ -58,10 +58,11 @@ def test_split_keys_give_the_same_transitions_and_versions(spark, odd_dir):
     assert_same(catalog.version_history(data.table("product_changes"), ["1"]), run_sql(CATALOG_VERSION_HISTORY, odd_dir))
 
 
-def test_both_ways_of_the_as_of_join_agree(spark, sample_dir):
-    data = Inputs(spark, sample_dir)
+@pytest.mark.parametrize(("folder", "max_compared"), [("sample_dir", 0), ("sample_dir", 3), ("odd_dir", 64)])
+def test_both_ways_of_the_as_of_join_agree(spark, request, folder, max_compared):
+    data = Inputs(spark, request.getfixturevalue(folder))
     lines, changes = facts.explode_items(data.orders), data.table("product_changes")
-    assert_same(*(enrich.catalog_state_asof(lines, changes, max_compared) for max_compared in (0, 1000)))
+    assert_same(enrich.catalog_state_asof(lines, changes, max_compared), enrich.catalog_state_asof(lines, changes))
 
 
 def test_percentiles_are_exact_for_every_group_size(spark):

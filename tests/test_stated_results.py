@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import assert_same, run_sql, stated_sql
 from tiffin.plans.index import JOBS
-from tiffin.sources.schemas import INPUT_TABLES
+from tiffin.schemas import INPUT_TABLES
 
 STATED_JOBS = [name for name in JOBS if stated_sql(name)]
 

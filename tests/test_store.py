@@ -12,7 +12,8 @@ from tests.builders import at, frame, order
 from tests.support import assert_same
 from tiffin.operators.facts import timed_orders
 from tiffin.operators.ranking import newest_row
-from tiffin.sources import store, workspace
+from tiffin import workspace
+from tiffin.sources import store
 from tiffin.sources.files import Folder
 from tiffin.sources.store import Batch, Table
 from tiffin.warehouse import Warehouse

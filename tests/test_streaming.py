@@ -81,30 +81,21 @@ def test_batches_crashes_and_restarts_change_nothing(spark, tables, resuming, pr
     assert_same(result, run_sql(stated_sql(job), data_dir))
 
 
-@pytest.mark.parametrize("lanes", [1, 3])
-def test_status_join_forgets_old_records_but_ignores_wrong_clocks(spark, tables, warehouse, progress, lanes):
-    def run(**rows) -> Job:
-        data_dir = tables(**rows)
-        feeds = (read_stream(spark, data_dir, name) for name in ("order_events", "status_events"))
-        job = statuses.start_status_join(*feeds, warehouse.feed("out"), progress, lanes)
-        job.wait()
-        return job
+def test_status_join_forgets_old_records_but_ignores_wrong_clocks(spark, tables, resuming, warehouse):
+    def run(**rows):
+        return streams.stream_join_order_statuses(spark, tables(**rows))
 
     year = 9000 * HOURS
     run(
         order_events=[order("a", 0), order("ahead", year, received_at=at(1))],
-        status_events=[event("ahead", year, "X", received_at=at(1))],
+        status_events=[event("ahead", year, "X", received_at=at(1)), event("b", 4 * HOURS, "EARLY", received_at=at(2))],
     )
     run(order_events=[order("b", 6 * HOURS)], status_events=[event("c", 6 * HOURS)])
     run(status_events=[event("a", 2 * HOURS, "LAST_CHANCE", received_at=at(6 * HOURS))])
-    run(order_events=[order("d", 30 * HOURS)], status_events=[event("e", 30 * HOURS)])
-    job = run(order_events=[order("f", 30 * HOURS)])
+    joined = run(order_events=[order("d", 30 * HOURS)], status_events=[event("e", 30 * HOURS)])
 
-    joined = messages.read_enriched_orders(spark, warehouse.feed("out"))
-    assert_same(joined.select("order_id", "status"), [("a", "LAST_CHANCE"), ("ahead", "X")])
-    state = job.queries[0].lastProgress.stateOperators[0]
-    assert state.numRowsTotal == 3 * lanes + 2
-    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert_same(joined.select("order_id", "status"), [("a", "LAST_CHANCE"), ("ahead", "X"), ("b", "EARLY")])
+    assert_same(warehouse.join_memory("enriched_orders").read().select("order_id"), [("ahead",), ("ahead",), ("d",), ("e",)])
 
 
 def test_running_job_follows_the_catalog_and_stops_on_request(spark, tables, warehouse, tmp_path):
@@ -240,7 +231,7 @@ def test_whole_system_loads_expires_and_resumes(spark, tables, resuming, warehou
     assert cells["stuck", "slow", "time_in_status_s"] == 90
     for table in (*warehouse.history_tables().values(), warehouse.current_orders, warehouse.current_positions):
         assert_same(table.read().select("order_id"), [("new",), ("slow",)])
-    assert_same(warehouse.quarantine("status_events").read().select("reason"), [("null_value",)])
+    assert_same(warehouse.quarantine("topics").read().select("reason"), [("null_value",)])
 
     sources = read_stream(spark, data_dir, "topic_records"), read_table(spark, data_dir, "menu_products")
     loads = applications.start_warehouse_loads(*sources, warehouse, progress)

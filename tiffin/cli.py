@@ -1,4 +1,4 @@
-"""The command line: ``list`` the jobs, ``run`` one to its end, or ``stream`` until stopped."""
+"""The command line: ``list`` the jobs, ``run`` one to its end, ``stream`` until stopped, or ``expire`` rows."""
 
 import argparse
 import inspect
@@ -6,7 +6,7 @@ import signal
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -77,6 +77,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.write.parquet(options.out)
         else:
             result.show(truncate=False)
+    elif options.command == "expire":
+        warehouse = Warehouse(build_session(options.master), options.warehouse)
+        warehouse.apply_retention(options.as_of or datetime.now(UTC))
+        for table in warehouse.expiring_tables():
+            for folder in table.obsolete_folders():
+                print(folder)
     else:
         _stream(build_session(options.master), options)
 
@@ -99,7 +105,6 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         "items_target": lambda: options.items_target or warehouse.feed("enriched-items"),
         "orders_target": lambda: options.orders_target or warehouse.feed("enriched-orders"),
         "progress": lambda: Progress(options.checkpoint or f"{warehouse.root}/checkpoints", options.interval),
-        "lanes": lambda: options.lanes,
     }
     start = STREAMS[options.job]
     with _stop_on_signal() as stop_request:
@@ -153,7 +158,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--kafka", metavar="SERVERS", help="read the feeds from Kafka")
     stream.add_argument("--topic", type=_assignment, action="append", default=[], metavar="ROLE=NAME")
     stream.add_argument("--source-option", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
-    stream.add_argument("--lanes", type=int, default=1, help="state partitions per order id in the status join")
     for target in ("--target", "--items-target", "--orders-target"):
         stream.add_argument(target, type=parse_feed, help="folder or kafka://SERVERS/TOPIC to publish to")
+
+    expire = commands.add_parser("expire", help="apply retention to an idle warehouse and list its obsolete folders")
+    expire.add_argument("--warehouse", required=True, help="root folder of the stored tables")
+    expire.add_argument("--as-of", type=datetime.fromisoformat, help="the instant to count back from; by default now")
+    expire.add_argument("--master", help="Spark master, if not started by spark-submit")
     return parser

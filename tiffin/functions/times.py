@@ -27,6 +27,11 @@ def millis(value: datetime | timedelta) -> int:
     return (as_utc(value) - EPOCH if isinstance(value, datetime) else value) // MILLISECOND
 
 
+def from_millis(epoch_millis: int) -> datetime:
+    """The instant that lies so many milliseconds after the epoch."""
+    return EPOCH + epoch_millis * MILLISECOND
+
+
 def floor_to(moment: datetime, step: timedelta) -> datetime:
     """The start of the epoch-aligned period of length ``step`` that holds ``moment``."""
     return EPOCH + (as_utc(moment) - EPOCH) // step * step

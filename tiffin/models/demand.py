@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.numbers import sum_or_zero
 from tiffin.functions.times import DAY, HOUR, hour_of_day, instant, millis, slot_start, truncate
 from tiffin.operators.facts import explode_items, final_orders
-from tiffin.sources.workspace import materialize
+from tiffin.workspace import materialize
 
 # A category's own daily pattern counts as much as the whole shop's once it has sold this many units.
 _POOLING_UNITS = 20_000

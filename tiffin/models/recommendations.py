@@ -13,8 +13,8 @@ from tiffin.functions.times import instant
 from tiffin.operators.baskets import co_occurrences
 from tiffin.operators.facts import explode_items, final_orders
 from tiffin.operators.ranking import top_per_group
-from tiffin.operators.skew import number_rows, skew_join
-from tiffin.sources.workspace import materialize
+from tiffin.operators.skew import number_rows, skew_join, spread
+from tiffin.workspace import materialize
 
 # Two products are linked if they share this many baskets, this many times more often than chance would
 # have it, and one raises the chance of the other by this much.
@@ -25,6 +25,7 @@ _MIN_GAIN = 0.02
 _SHRINKAGE = 5
 # The weight of personal taste against popularity, chosen on a held-out training day.
 _TASTE_WEIGHT = 2
+_RANKS_PER_RUN = 10_000
 
 
 def purchase_baskets(orders: DataFrame, products: DataFrame, before: datetime) -> DataFrame:
@@ -44,9 +45,8 @@ def recommend(baskets: DataFrame, products: DataFrame, k: int = 10) -> DataFrame
 
     linked = skew_join(bought, _links(baskets, menu, total), "product_id")
     by_taste = linked.select("user_id", F.col("other_id").alias("product_id"), "buyers", (F.col("times") * F.col("gain")).alias("taste"))
-    # Among a user's first known + k products by popularity, at least k are new to them.
-    ranks = users.select("user_id", F.explode(F.sequence(F.lit(1), F.col("known") + k)).alias("rank"))
-    by_popularity = skew_join(ranks, menu, "rank").select("user_id", "product_id", "buyers", F.lit(0.0).alias("taste"))
+    popular = skew_join(_popular_ranks(users, k), menu, "rank")
+    by_popularity = popular.select("user_id", "product_id", "buyers", F.lit(0.0).alias("taste"))
 
     candidates = by_taste.union(by_popularity).groupBy("user_id", "product_id").agg(
         F.max("buyers").alias("buyers"), F.sum("taste").alias("taste")
@@ -63,6 +63,17 @@ def _ranked_menu(bought: DataFrame, products: DataFrame) -> DataFrame:
     return number_rows(menu, [F.desc("buyers"), "product_id"], "rank")
 
 
+def _popular_ranks(users: DataFrame, k: int) -> DataFrame:
+    """The first ``known + k`` popularity ranks for each user; at least ``k`` of them are new to that user.
+
+    A shared account may know most of the menu, so its ranks are made in runs on different tasks.
+    """
+    last = F.col("known") + k
+    runs = users.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_RUN))))
+    ranks = F.sequence("first", F.least(last, F.col("first") + (_RANKS_PER_RUN - 1)))
+    return spread(runs, "user_id", "first").select("user_id", F.explode(ranks).alias("rank"))
+
+
 def _links(baskets: DataFrame, menu: DataFrame, total: int) -> DataFrame:
     """By how much ``product_id`` in a basket raises the chance of ``other_id``, and the latter's ``buyers``."""
     pairs = skew_join(co_occurrences(baskets, _MIN_TOGETHER), menu.select("product_id", "baskets"), "product_id")

@@ -12,7 +12,7 @@ from tiffin.functions.times import hour_of_day, instant, seconds_between
 from tiffin.models.features import daily_cycle
 from tiffin.operators.facts import order_facts
 from tiffin.operators.lifecycle import with_milestones
-from tiffin.sources.workspace import materialize
+from tiffin.workspace import materialize
 
 # Beyond either figure an order is a bulk order, whose cooking time no longer follows its size.
 _BULK_LINES = 20

@@ -16,7 +16,7 @@ from tiffin.functions.geo import is_in_box, point, travel_seconds
 from tiffin.functions.times import DAY, HOUR, instant, millis
 from tiffin.models.features import daily_cycle
 from tiffin.operators.delivery import finished_trips
-from tiffin.sources.workspace import materialize
+from tiffin.workspace import materialize
 
 # Added to every estimate, so that a trip next door has a logarithm.
 _HANDOVER_S = 5

@@ -11,7 +11,7 @@ from tiffin.functions.columns import record
 from tiffin.functions.geo import is_in_box, point
 from tiffin.operators.facts import final_orders, with_point
 from tiffin.shop import CITY, Place
-from tiffin.sources.workspace import materialize
+from tiffin.workspace import materialize
 
 _CELL_DEGREES = 0.001
 # A centre is final once it is this close to the mean of its points, about 100 metres.

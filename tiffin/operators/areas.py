@@ -12,7 +12,7 @@ from tiffin import shop
 from tiffin.functions.geo import is_in_polygon, is_on_earth, point
 from tiffin.functions.numbers import sum_money
 from tiffin.operators.facts import final_orders, with_point
-from tiffin.sources.workspace import materialize
+from tiffin.workspace import materialize
 
 Cell = tuple[int, int]
 _DEGREE_STEP = Decimal("1e-8")

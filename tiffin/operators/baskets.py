@@ -12,7 +12,7 @@ from tiffin.functions.lines import distinct_products
 from tiffin.operators.facts import final_orders
 from tiffin.operators.ranking import top_per_group
 from tiffin.operators.skew import skew_join
-from tiffin.sources.workspace import materialize
+from tiffin.workspace import materialize
 
 # Longer baskets are cut into runs of this many products, so one row never yields more than its square.
 _TILE = 128

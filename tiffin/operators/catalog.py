@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.ranking import first_per_group, last_record
 from tiffin.operators.skew import Carry, in_key_order
-from tiffin.sources.schemas import PRODUCT_ATTRIBUTES
+from tiffin.schemas import PRODUCT_ATTRIBUTES
 
 
 def product_record() -> Column:
@@ -40,6 +40,22 @@ def changelog_snapshot(changes: DataFrame) -> DataFrame:
     return live_products(last_record(changes, "product_id"))
 
 
+def drift(scanned: DataFrame, current: DataFrame) -> DataFrame:
+    """How two product tables differ: each product that was ``added``, ``removed`` or ``changed``, and its fields."""
+    old, new = F.col("old"), F.col("new")
+    both = scanned.select("product_id", product_record().alias("old")).join(
+        current.select("product_id", product_record().alias("new")), "product_id", "full"
+    )
+    differing = F.array_compact(F.array(*(F.when(~old[name].eqNullSafe(new[name]), name) for name in PRODUCT_ATTRIBUTES)))
+    return both.where(~old.eqNullSafe(new)).select(
+        "product_id",
+        F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed").alias("difference"),
+        F.when(old.isNotNull() & new.isNotNull(), differing).alias("changed_fields"),
+        old["price"].alias("scanned_price"),
+        new["price"].alias("current_price"),
+    )
+
+
 def dated_changes(changes: DataFrame) -> DataFrame:
     """Each product's last change per millisecond. Tombstones have no time and drop out."""
     dated = changes.where(F.col("ts_ms").isNotNull()).select("product_id", "ts_ms", "seq", "after_row")

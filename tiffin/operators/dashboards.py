@@ -15,7 +15,7 @@ from tiffin.functions.columns import record
 from tiffin.functions.times import HOUR, MINUTE, format_utc
 from tiffin.operators import lifecycle, metrics, popularity
 from tiffin.operators.facts import recent
-from tiffin.sources.workspace import materialize
+from tiffin.workspace import materialize
 
 # A dashboard stays blank unless an order is younger than this.
 LIVENESS = timedelta(minutes=2)

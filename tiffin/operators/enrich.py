@@ -12,10 +12,10 @@ from tiffin.functions.lines import line_total
 from tiffin.operators.catalog import dated_changes, product_record
 from tiffin.operators.facts import explode_items, final_orders
 from tiffin.operators.skew import carry_forward_split, skew_join
-from tiffin.sources.workspace import materialize
+from tiffin.workspace import materialize
 
 # Up to this many changes, a line is simply compared with every version of its product.
-MAX_COMPARED_VERSIONS = 64
+MAX_COMPARED_VERSIONS = 256
 _MAX_BROADCAST_IDS = 200_000
 
 

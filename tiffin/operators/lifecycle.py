@@ -40,12 +40,6 @@ FUNNEL_STAGES = {
 }
 
 
-def order_side(orders: DataFrame) -> DataFrame:
-    """What an order record contributes to a version."""
-    renamed = orders.withColumnsRenamed({"seq": "order_seq", "ts": "order_ts"})
-    return renamed.select("order_id", "order_seq", "order_ts", "user_id", "price", "items")
-
-
 def is_near_order(within: timedelta = shop.STATUS_REACH) -> Column:
     """Whether ``ts`` is at most ``within`` before or after ``order_ts``."""
     return F.abs(millis_between("order_ts", "ts")) <= millis(within)
@@ -58,8 +52,10 @@ def newest_first() -> list[Column]:
 
 def join_statuses(orders: DataFrame, statuses: DataFrame, within: timedelta = shop.STATUS_REACH) -> DataFrame:
     """All versions. A record that was sent twice gives its versions twice."""
-    events = statuses.select("order_id", F.col("seq").alias("status_seq"), "ts", "status")
-    return skew_join(events, order_side(orders), "order_id", condition=is_near_order(within)).drop("order_ts")
+    records = orders.select("order_id", F.col("seq").alias("order_seq"), F.col("ts").alias("order_ts"), "user_id", "price", "items")
+    times = [name for name in ("ts", "ts_text") if name in statuses.columns]
+    events = statuses.select("order_id", F.col("seq").alias("status_seq"), "status", *times)
+    return skew_join(events, records, "order_id", condition=is_near_order(within)).drop("order_ts")
 
 
 def status_timeline(orders: DataFrame, statuses: DataFrame, k: int = 50, within: timedelta = shop.STATUS_REACH) -> DataFrame:

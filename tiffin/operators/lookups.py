@@ -9,14 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.columns import collect_in_order, or_empty, record
-from tiffin.functions.numbers import parse_number, sum_money
+from tiffin.functions.numbers import sum_money
 from tiffin.operators.couriers import current_positions
-from tiffin.operators.enrich import enrich_orders_left
-from tiffin.operators.facts import explode_items, final_orders, lookup
+from tiffin.operators.enrich import enrich_items, enrich_orders_left
+from tiffin.operators.facts import delivery_facts, explode_items, final_orders, item_facts, lookup, order_facts
 from tiffin.operators.lifecycle import current_from_feeds, is_near_order
 from tiffin.operators.ranking import top_per_group
 from tiffin.operators.skew import skew_join
 
+# How much of an order its page shows.
+MAX_LINES_SHOWN = 20
+MAX_STATUSES_SHOWN = 50
+
+_HEADER = ("order_id", "user_id", "delivery_lat", "delivery_lon")
+_SHOWN_LINE = {"product": "product_name", "price": "product_price", "image": "product_image", "quantity": "quantity"}
+
 
 def order_detail(
     orders: DataFrame,
@@ -24,8 +31,6 @@ def order_detail(
     statuses: DataFrame,
     pings: DataFrame,
     order_ids: Collection[str] | None = None,
-    max_products: int = 20,
-    max_statuses: int = 50,
 ) -> DataFrame:
     """One document per order: header, first known products, newest statuses and the courier's position.
 
@@ -33,26 +38,50 @@ def order_detail(
     """
     orders, statuses, pings = (lookup(feed, "order_id", order_ids) for feed in (orders, statuses, pings))
     final = final_orders(orders)
-
-    header = ["order_id", "user_id", "delivery_lat", "delivery_lon"]
-    lines = enrich_orders_left(explode_items(final.select(*header, "items"), keep_empty=True), products)
-    shown = record(product="product.name", price="product.price", image="product.image", quantity="quantity")
-    known_lines = collect_in_order("pos", shown, F.isnotnull("product"))
-    documents = lines.groupBy(*header).agg(F.slice(known_lines, 1, max_products).alias("products"))
-
+    lines = enrich_orders_left(explode_items(order_facts(final), keep_empty=True), products)
+    items = item_facts(lines.withColumn("is_known", F.isnotnull("product")))
     placed = final.select("order_id", F.col("ts").alias("order_ts"))
     events = skew_join(statuses, placed, "order_id", "left_semi", is_near_order())
-    newest = top_per_group(events, ["order_id"], [F.desc("ts"), F.desc("seq")], max_statuses)
-    timelines = newest.groupBy("order_id").agg(collect_in_order("place", F.struct("ts", "status")).alias("statuses"))
+    return _documents(items, events, delivery_facts(current_positions(pings)), order_ids)
+
+
+def stored_order_detail(
+    orders: DataFrame,
+    items: DataFrame,
+    versions: DataFrame,
+    positions: DataFrame,
+    order_ids: Collection[str] | None = None,
+) -> DataFrame:
+    """``order_detail`` from the stored tables of orders, items, versions and current positions."""
+    orders, items, versions, positions = (lookup(table, "order_id", order_ids) for table in (orders, items, versions, positions))
+    # The tables hold the lines and versions of every record; only those of an order's last one are shown.
+    final = final_orders(orders).select("seq", *_HEADER)
+    last_seq = final.select("order_id", "seq")
+    events = skew_join(versions, last_seq, "order_id", "left_semi", F.col("order_seq") == F.col("seq"))
+    own_items = final.join(items, ["order_id", "seq"], "left").withColumn("is_known", F.isnotnull("pos"))
+    return _documents(own_items, events.withColumnRenamed("status_seq", "seq"), positions, order_ids)
 
-    coordinates = {name: parse_number(name) for name in ("delivery_lat", "delivery_lon")}
-    positions = current_positions(pings).select("order_id", record(**coordinates, ts="ts").alias("delivery_status"))
 
-    documents = documents.join(timelines, "order_id", "left").join(positions, "order_id", "left")
+def _documents(items: DataFrame, events: DataFrame, positions: DataFrame, order_ids: Collection[str] | None) -> DataFrame:
+    """Nest the parts. ``items`` carry the header and come from one record per order, which bounds each group."""
+    known_lines = collect_in_order("pos", record(**_SHOWN_LINE), F.col("is_known"))
+    headers = items.groupBy(*_HEADER).agg(F.slice(known_lines, 1, MAX_LINES_SHOWN).alias("products"))
+    newest = top_per_group(events, ["order_id"], [F.desc("ts"), F.desc("seq")], MAX_STATUSES_SHOWN)
+    timelines = newest.groupBy("order_id").agg(collect_in_order("place", F.struct("ts", "status")).alias("statuses"))
+    couriers = positions.select("order_id", F.struct("delivery_lat", "delivery_lon", "ts").alias("delivery_status"))
+
+    documents = headers.join(timelines, "order_id", "left").join(couriers, "order_id", "left")
     if order_ids is not None:
-        ids = F.lit(sorted(set(order_ids))).cast("array<string>")
-        documents = orders.sparkSession.range(1).select(F.explode(ids).alias("order_id")).join(documents, "order_id", "left")
-    return documents.withColumns({**coordinates, "products": or_empty("products"), "statuses": or_empty("statuses")})
+        ids = F.explode(F.lit(sorted(set(order_ids))).cast("array<string>"))
+        documents = items.sparkSession.range(1).select(ids.alias("order_id")).join(documents, "order_id", "left")
+    return documents.withColumns({"products": or_empty("products"), "statuses": or_empty("statuses")})
+
+
+def order_lines(orders: DataFrame, products: DataFrame, order_ids: Collection[str] | None = None, k: int = MAX_LINES_SHOWN) -> DataFrame:
+    """The first ``k`` lines with a known product of each order, by ``place``, at the catalog's price."""
+    items = item_facts(enrich_items(explode_items(final_orders(lookup(orders, "order_id", order_ids))), products))
+    shown = items.select("order_id", "pos", *(F.col(source).alias(name) for name, source in _SHOWN_LINE.items()))
+    return top_per_group(shown, ["order_id"], ["pos"], k).select("order_id", "place", *_SHOWN_LINE)
 
 
 def user_orders(orders: DataFrame, statuses: DataFrame, user_id: int | None = None, k: int = 50) -> DataFrame:

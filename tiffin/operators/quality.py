@@ -1,14 +1,15 @@
 """Checks on the feeds themselves: unusable, repeated and late records, and totals that do not add up."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin import shop
 from tiffin.functions.columns import with_column_once
 from tiffin.functions.lines import line_total
+from tiffin.functions.numbers import sum_money
 from tiffin.functions.times import HOUR, parse_time, seconds_between, truncate
 from tiffin.operators.facts import final_orders
-from tiffin.sources.schemas import LOG_COLUMNS
+from tiffin.schemas import LOG_COLUMNS
 
 HALF_A_CENT = 0.005
 
@@ -43,6 +44,32 @@ def feed_health(feed: DataFrame, time_column: str) -> DataFrame:
     )
 
 
+def repeated_orders(orders: DataFrame) -> DataFrame:
+    """Orders with several records: their ``retries`` and ``amendments``, and the revenue counted too often."""
+    contents = orders.groupBy(*message_columns(orders)).agg(F.count("*").alias("copies"), F.max("seq").alias("seq"))
+    final_price = F.max_by("price", "seq")
+    per_order = contents.groupBy("order_id").agg(
+        F.sum(F.col("copies") - 1).alias("retries"),
+        (F.count("*") - 1).alias("amendments"),
+        final_price.alias("final_price"),
+        (sum_money("price", times="copies") - F.coalesce(final_price, F.lit(0))).alias("excess_revenue"),
+    )
+    return per_order.where(F.col("retries") + F.col("amendments") > 0)
+
+
+def off_list_prices(enriched_lines: DataFrame) -> DataFrame:
+    """Products that were sold at another price than the catalog's, and what that added or cost."""
+    priced = enriched_lines.where(F.isnotnull("paid_price") & F.isnotnull("product.price"))
+    is_off = _differs(F.col("paid_price"), F.col("product.price"))
+    quantity = F.when(is_off, F.col("quantity"))
+    products = priced.groupBy("product_id").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(is_off).alias("off_list_lines"),
+        (sum_money("paid_price", quantity) - sum_money("product.price", quantity)).alias("revenue_effect"),
+    )
+    return products.where(F.col("off_list_lines") > 0)
+
+
 def total_mismatches(orders: DataFrame) -> DataFrame:
     """Orders whose charged total cannot be confirmed from their lines, with the ``problem``."""
     priced = orders.select(
@@ -52,13 +79,16 @@ def total_mismatches(orders: DataFrame) -> DataFrame:
         F.coalesce(F.array_size("items"), F.lit(0)).alias("lines"),
         line_total("items").alias("line_total"),
     )
-    # The difference is rounded so that a gap of exactly half a cent is not pushed over by binary noise.
-    differs = F.round(F.abs(F.col("charged") - F.col("line_total")), 8) > HALF_A_CENT
     problem = (
         F.when(F.col("lines") == 0, "no_lines")
         .when(F.isnull("line_total"), "incomplete_line")
         .when(F.isnull("charged"), "no_total")
-        .when(differs, "differs")
+        .when(_differs(F.col("charged"), F.col("line_total")), "differs")
     )
     checked = final_orders(priced).select("order_id", problem.alias("problem"), "charged", "line_total")
     return checked.where(F.isnotnull("problem"))
+
+
+def _differs(amount: Column, other: Column) -> Column:
+    """Whether two amounts are over half a cent apart, not counting binary noise."""
+    return F.abs(amount - other) > HALF_A_CENT + 1e-9

@@ -9,6 +9,7 @@ from tiffin.functions.columns import record, with_column_once
 from tiffin.functions.markup import select_html, select_xml
 from tiffin.functions.numbers import parse_decimal
 from tiffin.functions.text import strip
+from tiffin.operators.skew import spread
 
 # Where a menu page shows each part of a product, as CSS selectors.
 MENU_SELECTORS = {
@@ -36,7 +37,8 @@ def extract_catalog(pages: DataFrame, selectors: Mapping[str, str] = MENU_SELECT
     def first(part: str, field: str = "text") -> Column:
         return F.get(page[part][field], 0)
 
-    parsed = with_column_once(pages, "page", select_html("html", selectors))
+    # Parsing a page costs far more than moving it, and compressed pages make few, uneven input splits.
+    parsed = with_column_once(spread(pages, "file_name"), "page", select_html("html", selectors))
     products = parsed.select(
         "file_name",
         "html",

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.columns import ColumnOrName
-from tiffin.sources.workspace import materialize
+from tiffin.workspace import materialize
 
 # A key with more rows than this is split over tasks before its rows are put in order.
 HOT_KEY_ROWS = 50_000
 _MAX_HOT_KEYS = 5_000
+_PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 
 Carry = Callable[[DataFrame, str, Sequence[ColumnOrName], Column, str], DataFrame]
 
@@ -82,11 +83,13 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
 
 
 def spread(rows: DataFrame, *key: ColumnOrName) -> DataFrame:
-    """Deal rows out to all shuffle partitions, ahead of a step that multiplies them.
+    """Deal rows out to the whole cluster, ahead of a step that is costly for each of them.
 
-    Adaptive execution sizes tasks by their input, and would give few rows that fan out to a single task.
+    Spark sizes tasks by their input, and would give few rows that fan out or parse slowly to a single task.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    spark = rows.sparkSession
+    configured = (int(spark.conf.get(setting, None) or 0) for setting in _PARTITION_SETTINGS)
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, *configured), *key)
 
 
 def _sorted_parts(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import instant
-from tiffin.operators import catalog, enrich, facts, popularity, scraping
+from tiffin.operators import catalog, enrich, facts, popularity, quality, scraping
 from tiffin.operators.skew import hot_keys
 from tiffin.plans.inputs import REPORT_TIME, Inputs
+from tiffin.sources import topics
 from tiffin.sources.catalog_export import export_catalog_csv, export_catalog_json
 from tiffin.sources.quarantine import sort_out
-from tiffin.sources.workspace import new_folder
+from tiffin.workspace import new_folder
 
 
 def catalog_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
@@ -20,6 +21,17 @@ def catalog_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = REPOR
     return catalog.changelog_snapshot(changes.where(F.col("received_at") <= instant(as_of)))
 
 
+def catalog_from_change_topic(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The product table rebuilt from raw change envelopes; bad messages are quarantined."""
+    decoded = topics.read_cdc(Inputs(spark, data_dir).table("topic_records"))
+    return catalog.changelog_snapshot(sort_out(decoded, folder or new_folder(spark, "changes"), "record_value").accepted)
+
+
+def catalog_drift(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """Where the scanned product table has fallen behind the change log, and so needs publishing again."""
+    return catalog.drift(Inputs(spark, data_dir).products, catalog_snapshot(spark, data_dir, as_of))
+
+
 def catalog_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every product, with the period in which it was valid."""
     changes = Inputs(spark, data_dir).table("product_changes")
@@ -33,6 +45,13 @@ def category_revenue_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity.category_revenue(enrich.enrich_items_asof(lines, data.table("product_changes")))
 
 
+def off_list_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that were charged at another price than the catalog had at the time, and the revenue at stake."""
+    data = Inputs(spark, data_dir)
+    lines = facts.explode_items(facts.final_orders(data.orders))
+    return quality.off_list_prices(enrich.enrich_items_asof(lines, data.table("product_changes")))
+
+
 def dropped_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines whose product was not in the catalog when they were ordered, and why."""
     data = Inputs(spark, data_dir)

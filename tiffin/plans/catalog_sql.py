@@ -1,6 +1,8 @@
 """What the jobs of ``catalog`` return, in DuckDB SQL. Reading HTML and XML is beyond it."""
 
 from tiffin.plans.inputs_sql import FINAL, LINES_AS_OF, NOW, PLACED, lines_of
+from tiffin.plans.loading_sql import DECODE_PRODUCT_CHANGES
+from tiffin.schemas import PRODUCT_ATTRIBUTES
 
 _ATTRIBUTES = "after_row.name, after_row.description, after_row.category, after_row.image, after_row.price"
 
@@ -14,6 +16,20 @@ def products_after(condition: str) -> str:
 
 CATALOG_SNAPSHOT = products_after(f"epoch_us(received_at) <= epoch_us({NOW})")
 
+CATALOG_FROM_CHANGE_TOPIC = f"""
+SELECT product_id, seq, name, description, category, image, price FROM ({DECODE_PRODUCT_CHANGES})
+QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY seq DESC) = 1 AND NOT is_delete"""
+
+_CHANGED = ", ".join(f"CASE WHEN m.{name} IS DISTINCT FROM c.{name} THEN '{name}' END" for name in PRODUCT_ATTRIBUTES)
+
+CATALOG_DRIFT = f"""
+SELECT product_id,
+       CASE WHEN m.product_id IS NULL THEN 'added' WHEN c.seq IS NULL THEN 'removed' ELSE 'changed' END AS difference,
+       CASE WHEN difference = 'changed' THEN [f FOR f IN [{_CHANGED}] IF f IS NOT NULL] END AS changed_fields,
+       m.price AS scanned_price, c.price AS current_price
+FROM menu_products m FULL JOIN ({CATALOG_SNAPSHOT}) c USING (product_id)
+WHERE difference <> 'changed' OR len(changed_fields) > 0"""
+
 CATALOG_VERSION_HISTORY = f"""
 WITH kept AS (
     SELECT * FROM product_changes WHERE ts_ms IS NOT NULL
@@ -29,6 +45,13 @@ SELECT date_trunc('hour', ts) AS hour_start, after_row.category, count(DISTINCT
        coalesce(fsum(quantity * after_row.price), 0) AS list_revenue
 FROM lines_as_of WHERE after_row IS NOT NULL GROUP BY 1, 2"""
 
+OFF_LIST_PRICES = f"""
+WITH {PLACED}, {FINAL}, {lines_of('final')}, {LINES_AS_OF},
+gaps AS (SELECT *, paid_price::DECIMAL(24, 8) - after_row.price::DECIMAL(24, 8) AS gap FROM lines_as_of)
+SELECT product_id, count(gap) AS line_count, count(*) FILTER (abs(gap) > 0.005) AS off_list_lines,
+       coalesce(sum(gap * quantity) FILTER (abs(gap) > 0.005), 0)::DOUBLE AS revenue_effect
+FROM gaps GROUP BY product_id HAVING off_list_lines > 0"""
+
 DROPPED_ORDER_LINES = f"""
 WITH {PLACED}, {lines_of('placed')}, {LINES_AS_OF}
 SELECT seq, pos, order_id, product_id,

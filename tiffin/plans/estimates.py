@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin.models import demand, recommendations, slow_cooking, travel_time, zones
 from tiffin.operators import enrich, facts, sketches
 from tiffin.plans.inputs import REPORT_DAY, Inputs
-from tiffin.sources.workspace import new_folder
+from tiffin.workspace import new_folder
 
 
 def approx_category_reach(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

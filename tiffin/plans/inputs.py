@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin.operators import enrich, facts
 from tiffin.sources.files import Folder
 from tiffin.sources.tables import read_stream, read_table
-from tiffin.sources.workspace import new_folder
+from tiffin.workspace import new_folder
 from tiffin.streaming.runner import Progress
 from tiffin.warehouse import Warehouse
 

@@ -10,7 +10,7 @@ from tiffin.operators import catalog, facts, lifecycle
 from tiffin.plans.inputs import REPORT_TIME, Inputs
 from tiffin.sources import csv_import, messages, quarantine, topics
 from tiffin.sources.feeds import write_events
-from tiffin.sources.workspace import new_folder
+from tiffin.workspace import new_folder
 from tiffin.warehouse import side_by_side
 
 

@@ -20,6 +20,12 @@ def order_documents(spark: SparkSession, data_dir: str, order_ids: Collection[st
     return lookups.order_detail(data.orders, data.products, data.statuses, data.pings, order_ids)
 
 
+def order_lines(spark: SparkSession, data_dir: str, order_ids: Collection[str] | None = None) -> DataFrame:
+    """The product list of the order page as flat rows: name, catalog price, image and quantity."""
+    data = Inputs(spark, data_dir)
+    return lookups.order_lines(data.orders, data.products, order_ids)
+
+
 def user_order_lists(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
     """The account page: each user's 50 orders with the latest status changes."""
     data = Inputs(spark, data_dir)
@@ -72,6 +78,11 @@ def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.total_mismatches(Inputs(spark, data_dir).orders)
 
 
+def repeated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that were re-sent or amended, and by how much they inflate the revenue on the dashboards."""
+    return quality.repeated_orders(Inputs(spark, data_dir).orders)
+
+
 def feed_health_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of unusable, re-sent and late records in the order, status and courier feeds."""
     data = Inputs(spark, data_dir)

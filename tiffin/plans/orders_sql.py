@@ -17,6 +17,12 @@ SELECT order_id, user_id, lat AS delivery_lat, lon AS delivery_lon, coalesce(sho
        coalesce(timelines.entries[:50], []) AS statuses, delivery_status
 FROM final LEFT JOIN shown USING (order_id) LEFT JOIN timelines USING (order_id) LEFT JOIN positions USING (order_id)"""
 
+ORDER_LINES = f"""
+WITH {PLACED}, {FINAL}, {lines_of('final')}
+SELECT order_id, row_number() OVER (PARTITION BY order_id ORDER BY pos)::INT AS place, name AS product, p.price,
+       image, quantity
+FROM lines JOIN menu_products p USING (product_id) QUALIFY place <= 20"""
+
 USER_ORDER_LISTS = f"""
 WITH {PLACED}, {STATUSES}, {VERSIONS},
 latest AS (SELECT * EXCLUDE (place) FROM versions WHERE place = 1 AND user_id IS NOT NULL)
@@ -74,6 +80,13 @@ SELECT order_id,
        price AS charged, exact::DOUBLE AS line_total
 FROM final LEFT JOIN sums USING (order_id) WHERE problem IS NOT NULL"""
 
+REPEATED_ORDERS = f"""
+WITH {PLACED}
+SELECT order_id, count(*) - count(DISTINCT (created_at, user_id, price, items, delivery_lat, delivery_lon)) AS retries,
+       count(*) - retries - 1 AS amendments, last(price ORDER BY seq) AS final_price,
+       coalesce(fsum(price), 0) - coalesce(final_price, 0) AS excess_revenue
+FROM placed GROUP BY order_id HAVING count(*) > 1"""
+
 FEED_HEALTH_BY_HOUR = " UNION ALL ".join(
     f"""SELECT '{table}' AS feed, date_trunc('hour', make_timestamp(epoch_us(received_at))) AS hour_start,
                count(*) AS records, count(*) FILTER (lag_s IS NULL) AS unusable, count(*) FILTER (nth > 1) AS resent,

@@ -3,6 +3,7 @@
 To keep a job running, or to choose its sources and targets, use ``tiffin.streaming`` or the command line.
 """
 
+from collections.abc import Collection
 from datetime import datetime
 from functools import reduce
 
@@ -25,6 +26,14 @@ def raw_topics_to_dashboards(spark: SparkSession, data_dir: str, as_of: datetime
     return applications.stored_dashboard(warehouse, as_of)
 
 
+def raw_topics_to_order_pages(spark: SparkSession, data_dir: str, order_ids: Collection[str] | None = None) -> DataFrame:
+    """Load the warehouse from the raw topics, and build each order's page from the four stored tables."""
+    data = Inputs(spark, data_dir)
+    warehouse, progress = data.new_warehouse("topic_records")
+    applications.start_warehouse_loads(data.stream("topic_records"), data.products, warehouse, progress).wait()
+    return applications.stored_order_pages(warehouse, order_ids)
+
+
 def run_order_topology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run item enrichment, the status join and the sliding totals together, and sum up each output."""
     data = Inputs(spark, data_dir)
@@ -95,7 +104,7 @@ def stream_join_order_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     warehouse, progress = data.new_warehouse("status_events")
     feed = warehouse.feed("enriched_orders")
-    statuses.start_status_join(data.stream("order_events"), data.stream("status_events"), feed, progress).wait()
+    statuses.start_status_join(data.stream("order_events"), data.stream("status_events"), warehouse, feed, progress).wait()
     return messages.read_enriched_orders(spark, feed)
 
 

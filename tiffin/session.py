@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The default timestamp encoding has no Parquet statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Long-running jobs would otherwise fill the shared folder with checkpoints that nothing reads any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

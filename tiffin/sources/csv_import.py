@@ -3,13 +3,13 @@
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.columns import with_column_once
 from tiffin.functions.numbers import parse_decimal
 from tiffin.functions.times import instant
-from tiffin.operators.skew import number_rows
+from tiffin.operators.skew import number_rows, skew_join
 from tiffin.sources.quarantine import Outcome, sort_out
 
 # A field is quoted, with two quotes standing for one, or else runs up to the next comma.
@@ -72,6 +72,21 @@ USERS_CSV = CsvLayout(
 )
 
 
+def read_csv_files(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
+    """CSV files with one record per line, as rows of ``import_lines``. Large files are read in parallel."""
+    lines = spark.read.text(path).select(
+        F.lit(layout.table).alias("dest_table"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("in_split"),
+        F.col("value").alias("line_text"),
+    )
+    numbered = number_rows(lines, ["file_name", "split", "in_split"], "line_id")
+    starts = numbered.groupBy("file_name").agg(F.min("line_id").alias("header_id"))
+    line_no = (F.col("line_id") - F.col("header_id") + 1).alias("line_no")
+    return skew_join(numbered, starts, "file_name").select("line_id", "dest_table", "file_name", line_no, "line_text")
+
+
 def check_lines(import_lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """The table's data lines with their typed fields, and a ``reason`` where a line cannot be loaded."""
     lines = import_lines.where((F.col("dest_table") == layout.table) & (F.col("line_no") != 1)).drop("dest_table")

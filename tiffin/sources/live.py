@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tiffin.sources import quarantine, topics
 from tiffin.sources.feeds import KafkaTopic, read_kafka
-from tiffin.sources.schemas import INPUT_TABLES
+from tiffin.schemas import INPUT_TABLES
 from tiffin.sources.tables import read_stream, read_table
 
 _DECODERS = {

@@ -7,7 +7,7 @@ from tiffin.functions.columns import record
 from tiffin.functions.text import json_object
 from tiffin.functions.times import parse_time
 from tiffin.sources.feeds import keyed_records, read_events
-from tiffin.sources.schemas import ITEMS, PRODUCT
+from tiffin.schemas import ITEMS, PRODUCT
 
 # A cast between structs goes by position, so it converts the field names between wire and table.
 _WIRE_LINE = "struct<productId: string, quantity: int, price: double>"
@@ -93,7 +93,7 @@ def encode_enriched_orders(versions: DataFrame) -> DataFrame:
         items=F.col("items").cast(_WIRE_ITEMS),
         price="price",
         status="status",
-        createdAt="updated_at",
+        createdAt="ts_text",
     )
     return keyed_records(versions, "order_id", value, headers=("order_seq", "status_seq"))
 

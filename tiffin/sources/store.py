@@ -80,35 +80,41 @@ class Table:
         self._lock = threading.RLock()
         self._superseded: dict[str, datetime] = {}
 
+    def has(self, batch: Batch) -> bool:
+        """Whether a micro-batch has been appended already."""
+        return batch.number <= self._last_commit().batches.get(batch.query, -1)
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, or upsert them into a table with ``merge``. A batch is taken only once."""
         with self._lock:
-            commit = self._last_commit()
-            if batch and batch.number <= commit.batches.get(batch.query, -1):
+            if batch and self.has(batch):
                 # Stateful operators upstream save their state only if the batch is computed.
                 rows.write.format("noop").mode("append").save()
                 return
-            batches = {**commit.batches, **dict([batch] if batch else [])}
-            commit = self._commit(commit, [*commit.writes, self._write(rows, commit)], batches)
-            self._compact(commit)
+            commit = self._last_commit()
+            self._compact(self._commit(commit, [*commit.writes, self._write(rows, commit)], batch))
 
-    def replace(self, periods: Collection[str], rows: DataFrame) -> None:
-        """Swap the content of ``periods`` for ``rows`` in one step. Other periods are not touched."""
+    def replace(self, periods: Collection[str], rows: DataFrame | None) -> None:
+        """Swap the content of ``periods`` for ``rows``, if any, in one step. Other periods are not touched."""
         with self._lock:
             commit = self._last_commit()
             kept = [write._replace(periods=[p for p in write.periods if p not in periods]) for write in commit.writes]
-            self._commit(commit, [*kept, self._write(rows, commit)], commit.batches)
+            self._commit(commit, kept if rows is None else [*kept, self._write(rows, commit)])
+
+    def drop_before(self, moment: datetime) -> None:
+        """Take out the periods that lie wholly before ``moment``, without reading any data."""
+        with self._lock:
+            if past := set(self.periods()) - set(self.periods(start=moment)):
+                self.replace(past, None)
 
     def delete_until(self, cutoff: datetime, column: str = "ts") -> None:
         """Take out the rows timed at or before ``cutoff``, rewriting only the period that holds it."""
         with self._lock:
-            reached = self.periods(end=cutoff)
-            straddling = set(reached) & set(self.periods(start=cutoff))
+            self.drop_before(cutoff)
+            straddling = self.periods(end=cutoff)
             expired = F.coalesce(F.col(column) <= instant(cutoff), F.lit(False))
-            if self.read(straddling).where(expired).isEmpty():
-                reached, straddling = set(reached) - straddling, set()
-            if reached:
-                self.replace(reached, self.read(straddling).where(~expired))
+            if straddling and not self.read(straddling).where(expired).isEmpty():
+                self.replace(straddling, self.read(straddling).where(~expired))
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The table as last committed, or only the given periods of it."""
@@ -128,13 +134,14 @@ class Table:
         """The stored periods that may hold rows timed from ``start`` to ``end``."""
         commit = self._last_commit()
 
-        def overlaps(period: str) -> bool:
-            begins = as_utc(datetime.fromisoformat(period))
-            length = HOUR if commit.hourly else DAY
-            return (start is None or as_utc(start) - begins < length) and (end is None or begins <= as_utc(end))
+        def label(moment: datetime) -> str:
+            hour = as_utc(moment).replace(tzinfo=None).isoformat(timespec="hours")
+            return hour if commit.hourly else hour.partition("T")[0]
 
+        # Labels sort like the times that they stand for.
+        first, last = label(start) if start else "", label(end) if end else UNDATED
         stored = {period for write in commit.writes for period in write.periods}
-        return sorted(period for period in stored if period == UNDATED or overlaps(period))
+        return sorted(period for period in stored if period == UNDATED or first <= period <= last)
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods that ``rows`` fall into."""
@@ -196,7 +203,7 @@ class Table:
         self.vacuum(READER_GRACE)
         combined = self._write(self._scan(peers), commit)._replace(compactions=compactions + 1)
         others = [write for write in commit.writes if write.compactions != compactions]
-        self._compact(self._commit(commit, [*others, combined], commit.batches), compactions + 1)
+        self._compact(self._commit(commit, [*others, combined]), compactions + 1)
 
     def _last_commit(self) -> _Commit:
         name = self._folder.last_name("commits/*.json")
@@ -205,7 +212,8 @@ class Table:
         commit = _Commit(**json.loads(self._folder.read_text(f"commits/{name}")))
         return replace(commit, writes=[_Write(*write) for write in commit.writes])
 
-    def _commit(self, previous: _Commit, writes: list[_Write], batches: dict[str, int]) -> _Commit:
+    def _commit(self, previous: _Commit, writes: list[_Write], batch: Batch | None = None) -> _Commit:
+        batches = previous.batches | ({batch.query: batch.number} if batch else {})
         commit = _Commit(previous.hourly, previous.version + 1, [write for write in writes if write.periods], batches)
         self._folder.create_text(_commit_name(commit), json.dumps(asdict(commit)))
         dropped = (_names(previous.writes + writes) - _names(commit.writes)) | {_commit_name(previous)}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.sources.schemas import INPUT_TABLES
+from tiffin.schemas import INPUT_TABLES
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -44,7 +44,8 @@ def start_category_rankings(
 
     def revise(orders: DataFrame, batch: Batch) -> None:
         items = facts.item_facts(enrich_items(facts.explode_items(orders), products))
-        with cached(popularity.category_tallies(items)) as tallies:
+        tallies = popularity.category_tallies(items)
+        with cached(tallies):
             stored.append(tallies, batch)
             minutes = tallies.select("minute_start").distinct()
             touched = skew_join(stored.read(stored.periods_of(minutes)), minutes, "minute_start", "left_semi")

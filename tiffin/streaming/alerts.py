@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tiffin import shop
 from tiffin.operators import couriers, facts, kitchen
 from tiffin.sources.store import Batch
-from tiffin.sources.workspace import materialize
+from tiffin.workspace import materialize
 from tiffin.streaming.runner import Job, Progress, start_batches, state_on_disk
 from tiffin.warehouse import Warehouse
 

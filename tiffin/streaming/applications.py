@@ -1,20 +1,20 @@
 """The two applications that run several jobs as one."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import UTC, datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from tiffin.functions.times import HOUR, MINUTE, floor_to
-from tiffin.operators import catalog, dashboards, enrich, facts, lifecycle
+from tiffin.operators import catalog, dashboards, enrich, facts, lifecycle, lookups
 from tiffin.sources import quarantine, topics
 from tiffin.sources.feeds import Feed
-from tiffin.sources.store import READER_GRACE
+from tiffin.sources.store import READER_GRACE, Batch
 from tiffin.streaming import aggregates, enrichment, ingest, statuses
-from tiffin.streaming.runner import Job, Progress, caught_up
-from tiffin.warehouse import Warehouse
+from tiffin.streaming.runner import Job, Progress, cached, start_batches
+from tiffin.warehouse import Warehouse, side_by_side
 
 
 def start_order_topology(
@@ -25,46 +25,49 @@ def start_order_topology(
     items_target: Feed,
     orders_target: Feed,
     progress: Progress,
-    lanes: int = 1,
 ) -> Job:
     """Feed one order stream to the status join, the sliding totals and item enrichment."""
     return Job.of(
-        lambda: statuses.start_status_join(order_events, status_events, orders_target, progress, lanes),
+        lambda: statuses.start_status_join(order_events, status_events, warehouse, orders_target, progress),
         lambda: aggregates.start_window_totals(order_events, warehouse, progress),
         lambda: enrichment.start_item_enrichment(order_events, changes, warehouse, items_target, progress),
     )
 
 
-def start_warehouse_loads(records: DataFrame, products: DataFrame, warehouse: Warehouse, progress: Progress, lanes: int = 1) -> Job:
-    """Decode the raw topics and load the four history tables, their current views and the quarantines.
+def start_warehouse_loads(records: DataFrame, products: DataFrame, warehouse: Warehouse, progress: Progress) -> Job:
+    """Decode the raw topics and load the four history tables, their current views and the quarantine.
 
-    The catalog starts out as the static ``products`` table and then follows the change envelopes.
+    One query does it all, so every record is decoded once, and catalog changes are applied before the
+    orders that arrive with them. The catalog starts out as the static ``products`` table.
     """
-
-    def item_rows(order_events: DataFrame) -> DataFrame:
-        changes = catalog.snapshot_to_changelog(products).unionByName(warehouse.product_log.read())
-        return facts.item_facts(enrich.enrich_items_asof(facts.explode_items(facts.timed_orders(order_events)), changes))
-
-    def position_rows(pings: DataFrame) -> DataFrame:
-        return facts.delivery_facts(facts.timed_events(pings))
-
-    def start_catalog(pace: Progress) -> Job:
-        loads = {warehouse.product_log: lambda changes: changes}
-        return ingest.ingest_table(topics.read_cdc(records), loads, warehouse, pace, "product_log")
-
-    orders, events = topics.decode_orders(records), topics.decode_statuses(records)
-    order_loads = {warehouse.orders: ingest.order_rows, warehouse.order_items: item_rows}
-    ping_loads = {
-        warehouse.courier_positions: position_rows,
-        warehouse.current_positions: lambda pings: ingest.as_first_version(position_rows(pings)),
-    }
-    return Job.of(
-        lambda: statuses.start_status_tables(quarantine.accepted(orders), quarantine.accepted(events), warehouse, progress, lanes),
-        lambda: ingest.ingest_table(events, {}, warehouse, progress, "status_events"),
-        lambda: ingest.ingest_table(topics.decode_pings(records), ping_loads, warehouse, progress, "courier_positions"),
-        lambda: caught_up(start_catalog, progress),
-        lambda: ingest.ingest_table(orders, order_loads, warehouse, progress, "orders"),
-    )
+    set_aside = warehouse.quarantine("topics")
+    store_versions = ingest.upsert_with_history(warehouse.order_statuses, warehouse.current_orders)
+    store_positions = ingest.upsert_with_history(warehouse.courier_positions, warehouse.current_positions)
+    join = statuses.StatusJoin(warehouse.join_memory("topics"), store_versions)
+
+    def store_items(orders: DataFrame, changes: DataFrame, batch: Batch) -> None:
+        warehouse.product_log.append(changes, batch)
+        log = catalog.snapshot_to_changelog(products).unionByName(warehouse.product_log.read())
+        warehouse.order_items.append(facts.item_facts(enrich.enrich_items_asof(facts.explode_items(orders), log)), batch)
+
+    def load(raw: DataFrame, batch: Batch) -> None:
+        decoders = (topics.decode_orders, topics.decode_statuses, topics.decode_pings, topics.read_cdc)
+        decoded = [quarantine.keep_text_of_rejected(decode(raw), "record_value") for decode in decoders]
+        order_events, status_events, pings, changes = map(quarantine.accepted, decoded)
+        rejects = reduce(DataFrame.union, (quarantine.rejected(rows).select(set_aside.schema.names) for rows in decoded))
+        orders = facts.timed_orders(order_events)
+        with cached(*decoded):
+            side_by_side(
+                [
+                    lambda: join(join.arrivals(order_events, status_events), batch),
+                    lambda: store_positions(facts.delivery_facts(facts.timed_events(pings)), batch),
+                    lambda: store_items(orders, changes, batch),
+                    lambda: warehouse.orders.append(facts.order_facts(orders), batch),
+                ]
+            )
+            set_aside.append(rejects, batch)
+
+    return start_batches(records, load, progress, "topics")
 
 
 def stored_dashboard(warehouse: Warehouse, as_of: datetime) -> DataFrame:
@@ -74,6 +77,12 @@ def stored_dashboard(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     return dashboards.enriched_dashboard(warehouse.orders.read(), items, current, as_of)
 
 
+def stored_order_pages(warehouse: Warehouse, order_ids: Collection[str] | None = None) -> DataFrame:
+    """The order page's document for all orders, or the given ones, as the stored tables give it."""
+    tables = (warehouse.orders, warehouse.order_items, warehouse.order_statuses, warehouse.current_positions)
+    return lookups.stored_order_detail(*(table.read() for table in tables), order_ids)
+
+
 def keep_dashboard_fresh(
     loads: Job,
     warehouse: Warehouse,
@@ -91,6 +100,7 @@ def keep_dashboard_fresh(
                 warehouse.apply_retention(as_of, reader_grace=READER_GRACE)
                 expired_hour = floor_to(as_of, HOUR)
             warehouse.dashboard.replace(warehouse.dashboard.periods(), stored_dashboard(warehouse, as_of))
+            warehouse.dashboard.vacuum(READER_GRACE)
             if is_last or stop_request.wait(pause.total_seconds()):
                 return
     finally:

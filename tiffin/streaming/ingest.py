@@ -1,7 +1,5 @@
 """Jobs that load streams into stored tables, each record exactly once."""
 
-from collections.abc import Callable, Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,73 +10,61 @@ from tiffin.operators.quality import with_fingerprint
 from tiffin.operators.ranking import first_per_group
 from tiffin.sources import quarantine, topics
 from tiffin.sources.store import Batch, Table
-from tiffin.streaming.runner import Job, Progress, cached, start_batches
+from tiffin.streaming.runner import Job, Progress, Sink, cached, start_batches
 from tiffin.warehouse import Warehouse
 
-Transform = Callable[[DataFrame], DataFrame]
-
-
-def ingest_table(decoded: DataFrame, loads: Mapping[Table, Transform], warehouse: Warehouse, progress: Progress, name: str) -> Job:
-    """Load a decoded topic into one or more tables, and its bad records into ``warehouse.quarantine(name)``.
 
-    ``loads`` maps each table to the function that turns accepted records into its rows.
-    """
+def ingest_topic(decoded: DataFrame, sink: Sink, warehouse: Warehouse, progress: Progress, name: str) -> Job:
+    """Give the good records of a decoded topic to ``sink``, and the bad ones to ``warehouse.quarantine(name)``."""
     set_aside = warehouse.quarantine(name)
 
     def load(records: DataFrame, batch: Batch) -> None:
         with cached(records):
             set_aside.append(quarantine.rejected(records), batch)
-            for table, transform in loads.items():
-                table.append(transform(quarantine.accepted(records)), batch)
+            sink(quarantine.accepted(records), batch)
 
     return start_batches(quarantine.keep_text_of_rejected(decoded, "record_value"), load, progress, name)
 
 
-def as_first_version(rows: DataFrame) -> DataFrame:
-    """History rows as rows of a table of current versions."""
-    return rows.withColumn("versions", F.lit(1))
-
+def upsert_with_history(history: Table, current: Table) -> Sink:
+    """A sink that appends every row to ``history`` and upserts it into ``current``, in whatever order rows come."""
 
-def maintain_upsert(stream: DataFrame, history: Table, current: Table, progress: Progress, name: str) -> Job:
-    """Append every row to ``history`` and upsert it into ``current``, in whatever order rows arrive."""
-
-    def load(rows: DataFrame, batch: Batch) -> None:
+    def store(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             history.append(rows, batch)
-            current.append(as_first_version(rows), batch)
-
-    return start_batches(stream, load, progress, name)
-
+            current.append(rows.withColumn("versions", F.lit(1)), batch)
 
-def order_rows(order_events: DataFrame) -> DataFrame:
-    """Order records as rows of ``Warehouse.orders``."""
-    return facts.order_facts(facts.timed_orders(order_events))
+    return store
 
 
 def start_orders_ingest(records: DataFrame, warehouse: Warehouse, progress: Progress) -> Job:
     """Load the raw order topic into ``warehouse.orders``."""
-    return ingest_table(topics.decode_orders(records), {warehouse.orders: order_rows}, warehouse, progress, "orders")
+
+    def store(order_events: DataFrame, batch: Batch) -> None:
+        warehouse.orders.append(facts.order_facts(facts.timed_orders(order_events)), batch)
+
+    return ingest_topic(topics.decode_orders(records), store, warehouse, progress, "orders")
 
 
 def start_items_ingest(records: DataFrame, products: DataFrame, warehouse: Warehouse, progress: Progress) -> Job:
     """Load the lines of the raw order topic, with their products, into ``warehouse.order_items``."""
 
-    def item_rows(order_events: DataFrame) -> DataFrame:
-        return facts.item_facts(enrich_items(facts.explode_items(facts.timed_orders(order_events)), products))
+    def store(order_events: DataFrame, batch: Batch) -> None:
+        lines = facts.explode_items(facts.timed_orders(order_events))
+        warehouse.order_items.append(facts.item_facts(enrich_items(lines, products)), batch)
 
-    return ingest_table(topics.decode_orders(records), {warehouse.order_items: item_rows}, warehouse, progress, "order_items")
+    return ingest_topic(topics.decode_orders(records), store, warehouse, progress, "order_items")
 
 
 def start_status_log(records: DataFrame, warehouse: Warehouse, progress: Progress) -> Job:
     """Load the raw status topic into ``warehouse.status_log``."""
-    loads = {warehouse.status_log: lambda events: events}
-    return ingest_table(topics.decode_status_log(records), loads, warehouse, progress, "status_log")
+    return ingest_topic(topics.decode_status_log(records), warehouse.status_log.append, warehouse, progress, "status_log")
 
 
 def start_position_tables(pings: DataFrame, warehouse: Warehouse, progress: Progress) -> Job:
     """Keep every ping in ``warehouse.courier_positions`` and the newest in ``warehouse.current_positions``."""
-    positions = facts.delivery_facts(facts.timed_events(pings))
-    return maintain_upsert(positions, warehouse.courier_positions, warehouse.current_positions, progress, "courier_positions")
+    store = upsert_with_history(warehouse.courier_positions, warehouse.current_positions)
+    return start_batches(facts.delivery_facts(facts.timed_events(pings)), store, progress, "courier_positions")
 
 
 def start_order_dedupe(order_events: DataFrame, warehouse: Warehouse, progress: Progress) -> Job:

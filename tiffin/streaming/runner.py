@@ -1,7 +1,7 @@
 """Starting, awaiting and stopping streaming jobs."""
 
 import threading
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
@@ -12,11 +12,21 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tiffin.functions.times import millis
 from tiffin.sources.store import Batch
 
+# Takes one micro-batch, and must be able to take the same one again.
+Sink = Callable[[DataFrame, Batch], None]
+
 # State grows with traffic, so it is kept on the executors' disks rather than on their heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Set in each query's private copy of the session. A small cached batch then makes few files, and
+# those have statistics on their timestamps.
+_BATCH_SETTINGS = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+_POLL_SECONDS = 0.25
 
 
 @dataclass(frozen=True)
@@ -59,17 +69,18 @@ class Job:
 
     def wait(self, stop_request: threading.Event | None = None) -> None:
         """Block until all queries have ended, one has failed or a stop is requested. None is left running."""
-        stop_request = stop_request or threading.Event()
         try:
-            while self.is_running() and not stop_request.wait(0.02):
-                pass
+            while self.is_running() and not (stop_request and stop_request.is_set()):
+                for query in self.queries:
+                    query.awaitTermination(_POLL_SECONDS)
         finally:
             self.stop()
 
     def stop(self) -> None:
         """Stop all queries. An unfinished micro-batch is done again at the next start."""
         for query in self.queries:
-            query.stop()
+            if query.isActive:
+                query.stop()
 
 
 def start_writer(writer: DataStreamWriter, progress: Progress, name: str) -> Job:
@@ -82,12 +93,14 @@ def start_writer(writer: DataStreamWriter, progress: Progress, name: str) -> Job
 
 
 def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, Batch], None], progress: Progress, name: str, mode: str = "append"
+    stream: DataFrame, sink: Sink, progress: Progress, name: str, mode: str = "append"
 ) -> Job:
-    """Start a query that gives each micro-batch to ``handle``. After a stop, the last one may come again."""
+    """Start a query that gives each micro-batch to ``sink``. After a stop, the last one may come again."""
 
     def identified(rows: DataFrame, number: int) -> None:
-        handle(rows, Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+        for key, value in _BATCH_SETTINGS.items():
+            rows.sparkSession.conf.set(key, value)
+        sink(rows, Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
     return start_writer(stream.writeStream.outputMode(mode).foreachBatch(identified), progress, name)
 
@@ -99,21 +112,23 @@ def caught_up(start: Callable[[Progress], Job], progress: Progress) -> Job:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch while it is written to more than one place."""
-    rows.persist()
+def cached(*frames: DataFrame) -> Iterator[None]:
+    """Keep the rows of a micro-batch while they are used more than once."""
+    for rows in frames:
+        rows.persist()
     try:
-        yield rows
+        yield
     finally:
-        rows.unpersist()
+        for rows in frames:
+            rows.unpersist()
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession, settings: Mapping[str, str] = _STATE_ON_DISK) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Give the queries started inside a RocksDB state store, unless the session has chosen otherwise."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, settings[key])
+        spark.conf.set(key, _STATE_ON_DISK[key])
     try:
         yield
     finally:

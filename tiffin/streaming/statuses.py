@@ -1,86 +1,105 @@
-"""The stream-to-stream join of orders and status events, and the jobs built on it."""
+"""The join of the order stream with the status stream, and the jobs built on it.
 
-from datetime import timedelta
+Each micro-batch is joined with itself and with a table of earlier records that may still find a partner.
+Spark's built-in stream-to-stream join is not used, for three reasons: it cannot split the state of a hot
+order id, one producer's wrong clock moves its watermark past good records, and its row-by-row state
+access makes working off a backlog several times slower.
+"""
+
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin import shop
-from tiffin.functions.times import MINUTE, millis
+from tiffin.functions.times import HOUR, MINUTE, floor_to, from_millis, instant
 from tiffin.operators import facts
-from tiffin.operators.lifecycle import order_side
+from tiffin.operators.lifecycle import join_statuses
 from tiffin.sources import messages
-from tiffin.sources.feeds import Feed, event_writer
-from tiffin.streaming.ingest import maintain_upsert
-from tiffin.streaming.runner import Job, Progress, start_writer, state_on_disk
+from tiffin.sources.feeds import Feed, write_events
+from tiffin.sources.store import Batch, Table
+from tiffin.streaming.ingest import upsert_with_history
+from tiffin.streaming.runner import Job, Progress, Sink, cached, start_batches
 from tiffin.warehouse import Warehouse
 
 # How far a log may be read out of its order of receipt, as happens between the partitions of a topic.
-READ_DISORDER = 5 * MINUTE
+READ_DISORDER = 15 * MINUTE
 
 
-def join_status_streams(
-    order_events: DataFrame,
-    status_events: DataFrame,
-    within: timedelta = shop.STATUS_REACH,
-    grace: timedelta = shop.STATUS_GRACE,
-    lanes: int = 1,
-) -> DataFrame:
-    """The versions of ``lifecycle.join_statuses``, from two streams.
+def start_status_join(order_events: DataFrame, status_events: DataFrame, warehouse: Warehouse, target: Feed, progress: Progress) -> Job:
+    """Publish one enriched order for every pair of an order record and a status event."""
 
-    Records received more than ``grace`` after their time are dropped. Every other one finds all its
-    partners, and is forgotten once no partner can still come in time.
+    def publish(versions: DataFrame, batch: Batch) -> None:
+        write_events(messages.encode_enriched_orders(versions), target, batch)
 
-    Adaptive execution cannot split the state of a hot order id. With several ``lanes``, an id's events are
-    dealt out to that many state partitions and each order record is kept in all of them. Like the number
-    of shuffle partitions, the value must stay the same for the life of a checkpoint.
-    """
-    orders = order_side(_watermarked(order_events, facts.timed_orders(order_events), grace))
-    events = _watermarked(status_events, facts.timed_events(status_events), grace)
-
-    orders = orders.withColumn("order_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    events = events.select(
-        F.col("order_id").alias("event_order_id"),
-        F.pmod(F.hash("seq"), F.lit(lanes)).alias("lane"),
-        F.col("seq").alias("status_seq"),
-        "status",
-        "updated_at",
-        "ts",
-    )
-    reach = F.expr(f"INTERVAL {millis(within)} MILLISECONDS")
-    matches = (
-        (F.col("order_id") == F.col("event_order_id"))
-        & (F.col("order_lane") == F.col("lane"))
-        & F.col("ts").between(F.col("order_ts") - reach, F.col("order_ts") + reach)
-    )
-    return orders.join(events, matches).drop("event_order_id", "order_lane", "lane", "order_ts")
-
-
-def _watermarked(feed: DataFrame, timed: DataFrame, grace: timedelta) -> DataFrame:
-    """The timed records that came within ``grace``, under a watermark that cannot overtake the log.
-
-    A watermark on ``ts`` alone would leap ahead with one producer's wrong clock and drop good records.
-    A query follows the slowest of its watermarks, so a second input that holds no rows, but reports the
-    time of receipt, keeps it back.
-    """
-    delay = f"{millis(grace + READ_DISORDER)} milliseconds"
-    # The clock keeps real join keys and drops its rows by their time; any other filter would be
-    # pushed below the watermark, which would then see nothing and never advance.
-    clock = feed.withColumn("ts", F.col("received_at")).withWatermark("ts", delay).where("ts > received_at")
-    return facts.with_grace(timed, grace).withWatermark("ts", delay).unionByName(clock, allowMissingColumns=True)
+    join = StatusJoin(warehouse.join_memory("enriched_orders"), publish)
+    return start_batches(join.arrivals(order_events, status_events), join, progress, "enriched_orders")
 
 
-def start_status_join(order_events: DataFrame, status_events: DataFrame, target: Feed, progress: Progress, lanes: int = 1) -> Job:
-    """Publish one enriched order for every pair of an order record and a status event."""
-    records = messages.encode_enriched_orders(join_status_streams(order_events, status_events, lanes=lanes))
-    with state_on_disk(records.sparkSession):
-        return start_writer(event_writer(records, target), progress, "enriched_orders")
+def start_status_tables(order_events: DataFrame, status_events: DataFrame, warehouse: Warehouse, progress: Progress) -> Job:
+    """Keep every version in ``warehouse.order_statuses`` and the newest in ``warehouse.current_orders``."""
+    store = upsert_with_history(warehouse.order_statuses, warehouse.current_orders)
+    join = StatusJoin(warehouse.join_memory("order_statuses"), store)
+    return start_batches(join.arrivals(order_events, status_events), join, progress, "order_statuses")
 
 
-def start_status_tables(
-    order_events: DataFrame, status_events: DataFrame, warehouse: Warehouse, progress: Progress, lanes: int = 1
-) -> Job:
-    """Keep every version in ``warehouse.order_statuses`` and the newest in ``warehouse.current_orders``."""
-    versions = join_status_streams(order_events, status_events, lanes=lanes).drop("updated_at")
-    with state_on_disk(warehouse.spark):
-        return maintain_upsert(versions, warehouse.order_statuses, warehouse.current_orders, progress, "order_statuses")
+class StatusJoin:
+    """Turns micro-batches of ``arrivals`` into the versions of ``lifecycle.join_statuses``, each exactly once.
+
+    Records received more than ``grace`` after their time are dropped. Every other one finds all its
+    partners, whichever comes first, and leaves ``memory`` once no partner can still come in time.
+    """
+
+    def __init__(
+        self,
+        memory: Table,
+        deliver: Sink,
+        within: timedelta = shop.STATUS_REACH,
+        grace: timedelta = shop.STATUS_GRACE,
+    ) -> None:
+        self._memory = memory
+        self._deliver = deliver
+        self._within = within
+        self._grace = grace
+        # How far each log has been read. Losing this in a restart only puts off forgetting.
+        self._read_until: dict[bool, datetime] = {}
+
+    def arrivals(self, order_events: DataFrame, status_events: DataFrame) -> DataFrame:
+        """The records of both feeds that came in time, as one feed."""
+        orders = facts.timed_orders(order_events).withColumn("is_order", F.lit(True))
+        events = facts.timed_events(status_events).withColumn("is_order", F.lit(False))
+        both = orders.unionByName(events, allowMissingColumns=True)
+        return facts.with_grace(both, self._grace).select(*self._memory.schema.names, "received_at")
+
+    def __call__(self, arrivals: DataFrame, batch: Batch) -> None:
+        # Remembering is the last step, so a batch that is remembered has been delivered.
+        if self._memory.has(batch):
+            return
+        with cached(arrivals):
+            times = F.unix_millis(F.min("ts")).alias("first"), F.unix_millis(F.max("received_at")).alias("read_until")
+            feeds = arrivals.groupBy("is_order").agg(*times).collect()
+            self._read_until |= {feed.is_order: from_millis(feed.read_until) for feed in feeds}
+            near = self._memory.periods(from_millis(min(feed.first for feed in feeds)) - self._within) if feeds else []
+            self._deliver(self._new_versions(arrivals.drop("received_at"), near), batch)
+            self._remember(arrivals, batch)
+
+    def _new_versions(self, new: DataFrame, periods: list[str]) -> DataFrame:
+        """The pairs with at least one new record; the other may be remembered in one of ``periods``."""
+
+        def pairs(orders_from: DataFrame, events_from: DataFrame) -> DataFrame:
+            return join_statuses(orders_from.where("is_order"), events_from.where("NOT is_order"), self._within)
+
+        if not periods:
+            return pairs(new, new)
+        earlier = self._memory.read(periods)
+        return pairs(new, earlier.union(new)).union(pairs(earlier, new))
+
+    def _remember(self, arrivals: DataFrame, batch: Batch) -> None:
+        if len(self._read_until) < 2:
+            self._memory.append(arrivals, batch)
+            return
+        # Cut at a whole hour, so that forgetting drops folders and rewrites none.
+        horizon = floor_to(min(self._read_until.values()) - READ_DISORDER - self._grace - self._within, HOUR)
+        self._memory.append(arrivals.where(F.col("ts") >= instant(horizon)), batch)
+        self._memory.drop_before(horizon)
+        self._memory.vacuum()

@@ -14,9 +14,9 @@ from tiffin.operators.couriers import merge_sessions
 from tiffin.operators.facts import final_orders, order_facts
 from tiffin.operators.ranking import newest_row
 from tiffin.operators.windows import add_window_totals
-from tiffin.sources.schemas import INPUT_TABLES, ITEMS, PRODUCT
+from tiffin.schemas import INPUT_TABLES, ITEMS, PRODUCT
 from tiffin.sources.store import Table
-from tiffin.sources.workspace import materialize
+from tiffin.workspace import materialize
 
 _VERSION = f"order_id string, user_id bigint, price double, items {ITEMS}, status string, ts timestamp, order_seq bigint, status_seq bigint"
 _POSITION = """order_id string, ts timestamp, status string, delivery_lat double, delivery_lon double,
@@ -30,7 +30,6 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self._hourly = hourly
-        self._quarantines: dict[str, Table] = {}
 
     @cached_property
     def orders(self) -> Table:
@@ -143,7 +142,13 @@ class Warehouse:
     def quarantine(self, job: str) -> Table:
         """The topic records that a streaming job could not use."""
         schema = f"{INPUT_TABLES['topic_records']}, reason string"
-        return self._quarantines.setdefault(job, self._timed(f"quarantine/{job}", schema, "received_at"))
+        return self._timed(f"quarantine/{job}", schema, "received_at")
+
+    def join_memory(self, job: str) -> Table:
+        """The order records and status events that a job's join may still need. It spans a few hours."""
+        schema = f"""is_order boolean, seq bigint, order_id string, ts timestamp, ts_text string,
+            user_id bigint, price double, items {ITEMS}, status string"""
+        return Table(self.spark, f"{self.root}/join_memory/{job}", schema, "ts", hourly=True)
 
     def feed(self, name: str) -> str:
         """The folder for a published feed that has no other target."""
@@ -158,8 +163,12 @@ class Warehouse:
             "courier_positions": self.courier_positions,
         }
 
+    def expiring_tables(self) -> list[Table]:
+        """The history tables and the current views of them."""
+        return [*self.history_tables().values(), self.current_orders, self.current_positions]
+
     def apply_retention(self, as_of: datetime, keep: timedelta = shop.RETENTION, reader_grace: timedelta = timedelta(0)) -> None:
-        """Take rows older than ``keep`` out of the history tables and their current views, and free the space.
+        """Take rows older than ``keep`` out of the ``expiring_tables``, and free the space.
 
         Running it again, also after an interruption, is harmless. See ``Table.vacuum`` for what is deleted.
         """
@@ -168,8 +177,7 @@ class Warehouse:
             table.delete_until(as_of - keep)
             table.vacuum(reader_grace)
 
-        tables = [*self.history_tables().values(), self.current_orders, self.current_positions]
-        side_by_side(partial(expire, table) for table in tables)
+        side_by_side(partial(expire, table) for table in self.expiring_tables())
 
     def merge_orders(self, orders: DataFrame) -> list[str]:
         """Merge timed order records into ``final_orders`` and return the days that changed.
