@@ -121,7 +121,9 @@ def unjoined_statuses(orders: DataFrame, status_events: DataFrame, within: timed
     lost = skew_join(events, spans, "order_id", "left_anti", _is_near_span(within))
     # A lost event lies outside every span, so its nearest record is at the end of one.
     gap = F.least(F.abs(seconds_between("ts", "first_ts")), F.abs(seconds_between("ts", "last_ts")))
-    nearest = skew_join(lost, spans, "order_id", "left").groupBy(*events.columns).agg(F.min(gap).alias("gap_s"))
+    # Each step is partitioned differently, so a hot id that one join has split is not gathered again.
+    same_event = (F.any_value(name).alias(name) for name in ("order_id", "status", "ts"))
+    nearest = lost.join(spans, "order_id", "left").groupBy("seq").agg(*same_event, F.min(gap).alias("gap_s"))
     reason = (
         F.when(F.isnull("order_id"), "no_id")
         .when(F.isnull("ts"), "bad_time")
