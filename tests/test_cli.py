@@ -53,6 +53,19 @@ def test_stream_runs_until_it_is_told_to_stop(spark, tables, tmp_path):
 
     threading.Thread(target=stop_after_first_batch, daemon=True).start()
     data_dir, target = tables(order_events=[order("a", 0)]), str(tmp_path / "feed")
-    cli.main(["stream", "placed-statuses", "--data", data_dir, "--warehouse", str(tmp_path), "--target", target, "--interval", "1"])
+    cli.main(
+        [
+            "stream",
+            "placed-statuses",
+            "--data",
+            data_dir,
+            "--warehouse",
+            str(tmp_path),
+            "--target",
+            target,
+            "--interval",
+            "1",
+        ]
+    )
     assert not spark.streams.active
     assert_same(messages.read_statuses(spark, target), [("a", "a", iso(0), "PLACED_ORDER")])

@@ -84,7 +84,9 @@ def test_distance_is_symmetric_and_at_most_half_a_meridian(start, end):
 def dispatches(tables):
     homes = {1: ("12.97826813", "77.59408889"), 2: ("12.979", "77.595"), 3: ("0", "0"), 4: ("91", "0"), 5: ("1", None)}
     return tables(
-        shop_users=[{"user_id": key, "lat": Decimal(lat), "lon": lon and Decimal(lon)} for key, (lat, lon) in homes.items()],
+        shop_users=[
+            {"user_id": key, "lat": Decimal(lat), "lon": lon and Decimal(lon)} for key, (lat, lon) in homes.items()
+        ],
         order_events=[order("2", 0, user_id=1), *(order(str(key), 0, user_id=key) for key in range(1, 8))],
         status_events=[event(str(key), seconds, shop.DISPATCHED) for key in range(1, 7) for seconds in (20, 10)],
     )
@@ -113,7 +115,15 @@ def test_routes_run_from_the_shop_to_the_home_second_by_second(spark, dispatches
 def test_polygon_excludes_edges_corners_and_notches(spark):
     crown = [Place(0, 0), Place(0, 0.6), Place(0.6, 0.6), Place(0.3, 0.3), Place(0.6, 0)]
     inside = [("0.1", "0.3"), ("0.3", "0.1"), ("0.3", "0.5"), ("0.4", "0.19999999")]
-    outside = [("0", "0.3"), ("0.1", "0"), ("0.4", "0.2"), ("0.3", "0.3"), ("0.6", "0.6"), ("0.5", "0.3"), ("0.1", None)]
+    outside = [
+        ("0", "0.3"),
+        ("0.1", "0"),
+        ("0.4", "0.2"),
+        ("0.3", "0.3"),
+        ("0.6", "0.6"),
+        ("0.5", "0.3"),
+        ("0.1", None),
+    ]
     rows = [{"lat": Decimal(lat), "lon": lon and Decimal(lon)} for lat, lon in inside + outside]
     kept = areas.within_service_area(frame(spark, "shop_users", rows), crown)
     assert_same(kept.select("lat", "lon"), [tuple(map(Decimal, position)) for position in inside])
@@ -121,6 +131,9 @@ def test_polygon_excludes_edges_corners_and_notches(spark):
 
 def test_hotspot_follows_a_long_winding_chain(spark):
     chain = [(abs(step), step) for step in range(-40, 41)]
-    points = [{"delivery_lat": f"{lat * 0.002:.3f}", "delivery_lon": f"{lon * 0.002:.3f}"} for lat, lon in [*chain, (9, 0)] * 2]
+    points = [
+        {"delivery_lat": f"{lat * 0.002:.3f}", "delivery_lon": f"{lon * 0.002:.3f}"}
+        for lat, lon in [*chain, (9, 0)] * 2
+    ]
     orders = timed_orders(frame(spark, "order_events", [order(str(n), 0, **point) for n, point in enumerate(points)]))
     assert_same(areas.hotspots(orders), [(*cell, 2, 0, 0, 162) for cell in chain] + [(9, 0, 2, 9, 0, 2)])

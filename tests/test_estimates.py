@@ -39,7 +39,8 @@ def test_reach_is_within_five_percent_at_every_level(spark, data_dir):
 
 
 def test_percentiles_are_real_durations_of_nearly_the_right_rank(spark, data_dir):
-    sql = f"""{WITH_MILESTONES} SELECT date_trunc('hour', ts) AS hour_start, list({seconds('ts', 'delivered_at')}) AS waits
+    sql = f"""{WITH_MILESTONES} SELECT date_trunc('hour', ts) AS hour_start,
+           list({seconds('ts', 'delivered_at')}) AS waits
         WHERE delivered_at > ts GROUP BY 1"""
     truth = {row["hour_start"]: np.array(row["waits"]) for row in run_sql(sql, data_dir).to_pylist()}
     found = estimates.approx_delivery_percentiles(spark, data_dir).toArrow().to_pylist()
@@ -55,7 +56,10 @@ def test_percentiles_are_real_durations_of_nearly_the_right_rank(spark, data_dir
 def test_best_sellers_hold_up_when_the_sketch_overflows(spark, tables):
     hits = ["top"] * 9000 + ["edge"] * 500 + ["rare"] * 249
     products = np.random.default_rng(0).permutation(hits + [f"tail-{n}" for n in range(50_000 - len(hits))])
-    orders = [order(str(n), 0, items=[None, line(None), *map(line, basket)]) for n, basket in enumerate(products.reshape(-1, 10))]
+    orders = [
+        order(str(n), 0, items=[None, line(None), *map(line, basket)])
+        for n, basket in enumerate(products.reshape(-1, 10))
+    ]
     found = {row.product_id: row for row in estimates.approx_best_sellers(spark, tables(order_events=orders)).collect()}
     assert found.keys() == {"top", "edge"}
     for product, row in found.items():
@@ -83,7 +87,9 @@ def test_zones_are_compact_and_centred(spark, data_dir):
 def test_few_close_points_each_get_their_own_zone(spark, distinct):
     rows = [order(str(n), 0, delivery_lat=f"13.0000{n % distinct + 1}", delivery_lon="77.5") for n in range(9)]
     found = zones.delivery_zones(timed_orders(frame(spark, "order_events", rows)))
-    assert_same(found, [(row["order_id"], n % distinct + 1, float(row["delivery_lat"]), 77.5) for n, row in enumerate(rows)])
+    assert_same(
+        found, [(row["order_id"], n % distinct + 1, float(row["delivery_lat"]), 77.5) for n, row in enumerate(rows)]
+    )
 
 
 def test_travel_time_halves_the_error_of_the_median(spark, data_dir):
@@ -95,7 +101,10 @@ def test_travel_time_halves_the_error_of_the_median(spark, data_dir):
     trips, training = found.toPandas(), exact(f"{sql} AND delivered_at < '{CUTOFF}'", data_dir)
     assert np.isfinite(trips.predicted_s).all() and (trips.predicted_s >= 0).all()
     if len(training) >= 1000:
-        assert (trips.predicted_s - trips.actual_s).abs().mean() <= (training.actual_s.median() - trips.actual_s).abs().mean() / 2
+        assert (
+            (trips.predicted_s - trips.actual_s).abs().mean()
+            <= (training.actual_s.median() - trips.actual_s).abs().mean() / 2
+        )
 
 
 def test_cooking_risk_separates_slow_orders(spark, data_dir):
@@ -140,12 +149,17 @@ def test_forecast_ignores_later_orders_and_is_never_negative(spark):
 
 def test_recommendations_are_new_complete_and_beat_popularity(spark, data_dir):
     sql = f"""WITH {PLACED}, {FINAL}, {lines_of('final')}
-        SELECT user_id, product_id, ts FROM lines SEMI JOIN menu_products USING (product_id) WHERE user_id IS NOT NULL"""
+        SELECT user_id, product_id, ts
+        FROM lines SEMI JOIN menu_products USING (product_id) WHERE user_id IS NOT NULL"""
     purchases = exact(sql, data_dir)
     training = purchases[purchases.ts < CUTOFF]
-    known, later = (rows.groupby("user_id").product_id.agg(set) for rows in (training, purchases[purchases.ts >= CUTOFF]))
+    known, later = (
+        rows.groupby("user_id").product_id.agg(set) for rows in (training, purchases[purchases.ts >= CUTOFF])
+    )
     buyers = training.groupby("product_id").user_id.nunique()
-    menu = sorted(exact("FROM menu_products", data_dir).product_id, key=lambda product: (-buyers.get(product, 0), product))
+    menu = sorted(
+        exact("FROM menu_products", data_dir).product_id, key=lambda product: (-buyers.get(product, 0), product)
+    )
 
     found = estimates.recommend_products(spark, data_dir).toPandas()
     hits = popular_hits = 0

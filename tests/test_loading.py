@@ -49,12 +49,23 @@ def product(fields: list[str]) -> tuple:
 
 def user(fields: list[str]) -> tuple:
     first, last, email, residence, lat, lon = fields
-    return *(text(value, 255) for value in (first, last, email)), text(residence, 500), number(lat, 90), number(lon, 180)
+    return (
+        *(text(value, 255) for value in (first, last, email)),
+        text(residence, 500),
+        number(lat, 90),
+        number(lon, 180),
+    )
 
 
 def import_lines(table: str, texts: list[str]) -> list[dict]:
     rows = [
-        {"line_id": 1000 - n, "dest_table": table, "file_name": f"{n % 2}.csv", "line_no": n // 4 + 1, "line_text": line}
+        {
+            "line_id": 1000 - n,
+            "dest_table": table,
+            "file_name": f"{n % 2}.csv",
+            "line_no": n // 4 + 1,
+            "line_text": line,
+        }
         for n, line in enumerate(["header"] * 4 + texts)
     ]
     return random.Random(0).sample(rows, len(rows))
@@ -74,13 +85,18 @@ ODD_PRODUCTS = {
     "n,d,1,c,i,": "wrong_field_count",
     "": "wrong_field_count",
 }
-ODD_USERS = [f"a,b,c,d,{point}" for point in ("0.000000005,-0.000000005", "90,-180", "90.000000001,0", "0,1000", ",", "1.,x")]
+ODD_USERS = [
+    f"a,b,c,d,{point}" for point in ("0.000000005,-0.000000005", "90,-180", "90.000000001,0", "0,1000", ",", "1.,x")
+]
 
 
 @pytest.mark.parametrize("use_sample", [True, False])
 @pytest.mark.parametrize(
     ("job", "table", "convert", "odd"),
-    [(loading.load_products_csv, "products", product, [*ODD_PRODUCTS] * 2), (loading.load_users_csv, "users", user, ODD_USERS)],
+    [
+        (loading.load_products_csv, "products", product, [*ODD_PRODUCTS] * 2),
+        (loading.load_users_csv, "users", user, ODD_USERS),
+    ],
     ids=["products", "users"],
 )
 def test_csv_load_agrees_with_the_standard_library(spark, sample_dir, tables, use_sample, job, table, convert, odd):
@@ -126,7 +142,15 @@ def test_change_decoder_quarantines_with_text_and_reason(spark, tables, tmp_path
 
 
 def test_legacy_topic_decodes_to_its_input_table(spark):
-    sent = {"id": "a", "createdAt": iso(0), "userId": "7", "productId": 3, "quantity": 2.0, "total": 1e-5, "status": "S"}
+    sent = {
+        "id": "a",
+        "createdAt": iso(0),
+        "userId": "7",
+        "productId": 3,
+        "quantity": 2.0,
+        "total": 1e-5,
+        "status": "S",
+    }
     records = frame(spark, "topic_records", [message(topics.LEGACY_ORDERS, json.dumps(sent))])
     assert_same(decoded_feed(records, "legacy_orders"), [(1, "a", iso(0), 7, "3", 2, 1e-5, "S", at(0))])
 

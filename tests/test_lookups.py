@@ -24,7 +24,9 @@ def test_documents_for_given_ids(spark, odd_dir):
 def test_pages_from_stored_tables_equal_those_from_the_feeds(spark, sample_dir, tables):
     records = read_table(spark, sample_dir, "topic_records")
     # The streaming join drops what comes after its grace, so that is taken out for both sides.
-    sent_at = parse_time(F.coalesce(*(F.get_json_object("record_value", f"$.{name}") for name in ("createdAt", "updatedAt"))))
+    sent_at = parse_time(
+        F.coalesce(*(F.get_json_object("record_value", f"$.{name}") for name in ("createdAt", "updatedAt")))
+    )
     punctual = facts.with_grace(records.withColumn("ts", sent_at), shop.STATUS_GRACE).drop("ts")
     menu = read_table(spark, sample_dir, "menu_products")
     data_dir = tables(topic_records=punctual.toArrow().to_pylist(), menu_products=menu.toArrow().to_pylist())
@@ -42,7 +44,11 @@ def test_timeline_of_one_order(spark, odd_dir):
 
 def test_one_users_list_follows_amendments(spark, tables):
     data_dir = tables(
-        order_events=[order("kept", 0, user_id=0), order("handed-over", 0, user_id=0), order("handed-over", 1, user_id=2)],
+        order_events=[
+            order("kept", 0, user_id=0),
+            order("handed-over", 0, user_id=0),
+            order("handed-over", 1, user_id=2),
+        ],
         status_events=[event("kept", 5), event("handed-over", 6)],
     )
     assert_same(orders.user_order_lists(spark, data_dir, user_id=0), [(0, 1, "kept", 10.0, at(5))])
@@ -52,7 +58,10 @@ def test_stuck_orders_take_status_and_threshold(spark, tables):
     waits = {"exactly": -10, "longer": -10.001, "moved-on": -50}
     data_dir = tables(
         order_events=[order(name, -60) for name in waits],
-        status_events=[event("moved-on", -1, shop.COOKING), *(event(name, s, shop.PREPARING) for name, s in waits.items())],
+        status_events=[
+            event("moved-on", -1, shop.COOKING),
+            *(event(name, s, shop.PREPARING) for name, s in waits.items()),
+        ],
     )
     found = statuses.stuck_orders(spark, data_dir, status=shop.PREPARING, threshold=timedelta(seconds=10))
     assert_same(found, [(1, "longer", 10.0, at(-10.001), 10.001)])

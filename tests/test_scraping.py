@@ -2,6 +2,7 @@
 
 import json
 import re
+from html import unescape
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
@@ -36,7 +37,8 @@ PAGES = {
             <table><tr><th>s</th><th>1</th></tr><tr><th>alone</th><td>0</td></tr>
             <tr><th> l </th><th> 3 </th><th>x</th></tr><tr><th>s</th><th>2</th></tr></table>""",
         rest="<p>filler</p>" * 20_000
-        + '<section id="main-section-mobile"><div class="p-text-description lead"><p> a, "b"\n<em>c\\</em> </p><p>z</p>',
+        + '<section id="main-section-mobile"><div class="p-text-description lead">'
+        + '<p> a, "b"\n<em>c\\</em> </p><p>z</p>',
     ),
     "drink": page(crumbs=("beverages", "tea")),
     "error": page(name=None),
@@ -64,12 +66,17 @@ def test_flat_catalog_and_its_quarantine(spark, tables, tmp_path):
         ],
     )
     assert_same(read_catalog_csv(spark, str(tmp_path / "out/csv")), products.drop("file_name"))
-    assert {part.read_text().split("\n")[0] for part in tmp_path.glob("out/csv/*.csv")} == {
-        "name,description,price,category,image"
-    }
+    assert {
+        part.read_text().split("\n")[0] for part in tmp_path.glob("out/csv/*.csv")
+    } == {"name,description,price,category,image"}
     assert_same(
         spark.read.parquet(str(tmp_path / "out/pages/outcome=rejected")).select("file_name", "reason"),
-        [("no-category", "no_category"), ("no-image", "no_image"), ("no-price", "bad_price"), ("word-price", "bad_price")],
+        [
+            ("no-category", "no_category"),
+            ("no-image", "no_image"),
+            ("no-price", "bad_price"),
+            ("word-price", "bad_price"),
+        ],
     )
 
 
@@ -92,22 +99,46 @@ def test_nested_catalog_and_its_json_lines(spark, tables, tmp_path):
     assert rich["prices"] == {"l": "3", "s": "2"}
 
 
-def test_sample_pages_give_the_names_in_their_titles(spark, sample_dir, tmp_path):
+def scraped_by_pattern(file_name: str, html: str) -> tuple | None:
+    """Both jobs' columns for a sample page, from patterns that rely on how those pages are laid out."""
+    html = re.sub(r"<!--.*?-->|<script>.*?</script>|<nav>.*?</nav>", "", html, flags=re.DOTALL)
+
+    def texts(pattern: str, within: str = ".*") -> list[str]:
+        part = re.search(within, html, re.DOTALL)
+        found = re.findall(pattern, part[0] if part else "", re.DOTALL | re.IGNORECASE)
+        return [unescape(re.sub("<.*?>", "", text)) for text in found]
+
+    names, crumbs = texts("<h1><span>(.*?)</span>"), texts("<span>(.*?)</span></a>")
+    images = texts("src=[\"'](.*?)[\"']", within="<img[^>]*element-left-40[^>]*>")
+    prices = texts(r'<span class="(?:price text-left|text-left big price)">\s*([\d.]+)\s*</span>')
+    if not (names and len(crumbs) >= 2 and images and prices):
+        return None
+    name = " ".join(word.capitalize() for word in names[0].split(" "))
+    description = "".join(texts('p-text-description lead"><p>(.*?)</p>'))
+    crusts = [crust.strip() for crust in texts("<li>(.*?)</li>", within="element-top-1.*?</ul>")]
+    sizes = [size.strip() for text in texts('sub-description lead">(.*?)</p>') for size in text.split("|")]
+    rows = zip(texts(r"<tr><th>\s*([^<]*?)\s*</th><th>"), texts(r"<tr><th>[^<]*</th><th>\s*(.*?)\s*</th>"))
+    options = (None,) * 3 if crumbs[-2] == "beverages" else (crusts, sizes or DEFAULT_SIZES, sorted(dict(rows).items()))
+    flat = file_name, name, description, float(prices[0]), crumbs[-2], images[0]
+    return flat, (file_name, crumbs[-2], prices[0], *options)
+
+
+def test_sample_pages_agree_with_plain_patterns(spark, sample_dir, tmp_path):
+    pages = read_table(spark, sample_dir, "product_pages").collect()
+    flat, nested = zip(*filter(None, (scraped_by_pattern(*page) for page in pages)))
     products = catalog.scrape_catalog_csv(spark, sample_dir, str(tmp_path))
+    assert_same(products, list(flat))
     assert_same(read_catalog_csv(spark, str(tmp_path / "csv")), products.drop("file_name"))
-    pages = read_table(spark, sample_dir, "product_pages")
-    scraped = products.join(pages, "file_name").collect()
-    assert len(scraped) > 0.9 * pages.count()
-    for product in scraped:
-        title = minidom.parseString(re.search("<title>.*?</title>", product.html)[0]).firstChild.firstChild.data
-        assert " ".join(word.capitalize() for word in title.split(" ")) in product.name
+    assert_same(catalog.scrape_catalog_json(spark, sample_dir), list(nested))
 
 
 def test_pending_pages_from_odd_sitemaps(spark, tables, tmp_path):
     documents = [
-        '<s:urlset xmlns:s="urn:x"><s:url><s:loc>\n h://one/a </s:loc></s:url><s:url><s:loc>h://two/a</s:loc></s:url></s:urlset>',
+        '<s:urlset xmlns:s="urn:x"><s:url><s:loc>\n h://one/a </s:loc></s:url>'
+        + "<s:url><s:loc>h://two/a</s:loc></s:url></s:urlset>",
         "<urlset><loc>h://x/outside</loc><url/><url><loc><![CDATA[h://x/b?p=1&q]]></loc></url></urlset>",
-        "<urlset><url><loc>h://a/a</loc><loc>h://x/dir/</loc><loc>h://x/done</loc><loc>h://x/Done&amp;</loc></url></urlset>",
+        "<urlset><url><loc>h://a/a</loc><loc>h://x/dir/</loc>"
+        + "<loc>h://x/done</loc><loc>h://x/Done&amp;</loc></url></urlset>",
         "<urlset><url><loc>h://x/lost</loc></url>",
         "",
     ]
@@ -131,4 +162,7 @@ def test_pending_pages_agree_with_a_dom_walk(spark, sample_dir):
             url = "".join(node.data for node in loc.childNodes).strip()
             first_urls.setdefault(url.rsplit("/", 1)[-1], url)
     skipped = {"", *(row.file_name for row in read_table(spark, sample_dir, "product_pages").collect())}
-    assert_same(catalog.pending_product_pages(spark, sample_dir), [item for item in first_urls.items() if item[0] not in skipped])
+    assert_same(
+        catalog.pending_product_pages(spark, sample_dir),
+        [item for item in first_urls.items() if item[0] not in skipped],
+    )

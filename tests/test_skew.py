@@ -54,8 +54,12 @@ def test_rows_are_numbered_across_partitions(spark):
 
 def test_split_keys_give_the_same_transitions_and_versions(spark, odd_dir):
     data = Inputs(spark, odd_dir)
-    assert_same(lifecycle.transition_stats(data.statuses, ["order-00", "order-01"]), run_sql(STATUS_DURATION_STATS, odd_dir))
-    assert_same(catalog.version_history(data.table("product_changes"), ["1"]), run_sql(CATALOG_VERSION_HISTORY, odd_dir))
+    assert_same(
+        lifecycle.transition_stats(data.statuses, ["order-00", "order-01"]), run_sql(STATUS_DURATION_STATS, odd_dir)
+    )
+    assert_same(
+        catalog.version_history(data.table("product_changes"), ["1"]), run_sql(CATALOG_VERSION_HISTORY, odd_dir)
+    )
 
 
 @pytest.mark.parametrize(("folder", "max_compared"), [("sample_dir", 0), ("sample_dir", 3), ("odd_dir", 64)])
@@ -67,8 +71,12 @@ def test_both_ways_of_the_as_of_join_agree(spark, request, folder, max_compared)
 
 def test_percentiles_are_exact_for_every_group_size(spark):
     draw = random.Random(0)
-    groups = {size: sorted(draw.randrange(-2, 9) * 10 ** draw.randrange(7) for _ in range(size)) for size in range(1, 202)}
-    rows = frame(spark, "size int, ms bigint", [{"size": size, "ms": ms} for size in groups for ms in [*groups[size], None]])
+    groups = {
+        size: sorted(draw.randrange(-2, 9) * 10 ** draw.randrange(7) for _ in range(size)) for size in range(1, 202)
+    }
+    rows = frame(
+        spark, "size int, ms bigint", [{"size": size, "ms": ms} for size in groups for ms in [*groups[size], None]]
+    )
     found = duration_stats(rows, ["size"], F.col("ms"), (50, 99)).select("n", "p50_s", "p99_s")
     assert_same(found, [(n, values[n // 2] / 1000, values[n * 99 // 100] / 1000) for n, values in groups.items()])
 
@@ -109,7 +117,9 @@ def test_every_top_k_is_cut_before_its_shuffle(spark, sample_dir, job):
     assert 0 < sum(line.endswith("Partial") for line in limits) == sum(line.endswith("Final") for line in limits)
 
 
-@pytest.mark.parametrize("job", ["recent_orders", "order_overview_kpis", "orders_per_minute", "popular_items", "latest_orders"])
+@pytest.mark.parametrize(
+    "job", ["recent_orders", "order_overview_kpis", "orders_per_minute", "popular_items", "latest_orders"]
+)
 def test_time_bounds_reach_the_scan(spark, settings, sample_dir, job):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(JOBS[job](spark, sample_dir))
@@ -117,6 +127,8 @@ def test_time_bounds_reach_the_scan(spark, settings, sample_dir, job):
     assert plan.count("RLIKE(created_at") == 1
 
 
-@pytest.mark.parametrize("job", ["minute_kpi_history", "status_duration_stats", "courier_trip_summary", "hopping_order_totals"])
+@pytest.mark.parametrize(
+    "job", ["minute_kpi_history", "status_duration_stats", "courier_trip_summary", "hopping_order_totals"]
+)
 def test_input_is_scanned_once(spark, sample_dir, job):
     assert final_plan(JOBS[job](spark, sample_dir)).count("FileScan") == 1

@@ -1,6 +1,5 @@
 """Stored tables: atomic changes, compaction, retention and backfill."""
 
-from datetime import timedelta
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, frame, order
 from tests.support import assert_same
+from tiffin import workspace
 from tiffin.operators.facts import timed_orders
 from tiffin.operators.ranking import newest_row
-from tiffin import workspace
 from tiffin.sources import store
 from tiffin.sources.files import Folder
 from tiffin.sources.store import Batch, Table
@@ -23,7 +22,9 @@ DAY = 86400
 
 
 def rows(spark, **seconds):
-    return frame(spark, SCHEMA, [{"id": key, "ts": None if value is None else at(value)} for key, value in seconds.items()])
+    return frame(
+        spark, SCHEMA, [{"id": key, "ts": None if value is None else at(value)} for key, value in seconds.items()]
+    )
 
 
 def ids(result) -> str:
@@ -67,7 +68,9 @@ def test_compaction_keeps_upserts_right_and_files_few(spark, tmp_path, monkeypat
 
 @pytest.mark.parametrize("hourly", [False, True])
 def test_reading_a_time_range_lists_only_its_periods(spark, tmp_path, hourly):
-    Table(spark, str(tmp_path), SCHEMA, "ts", hourly).append(rows(spark, a=-2 * DAY, b=-DAY, c=5 - DAY, d=0).coalesce(1))
+    Table(spark, str(tmp_path), SCHEMA, "ts", hourly).append(
+        rows(spark, a=-2 * DAY, b=-DAY, c=5 - DAY, d=0).coalesce(1)
+    )
     found = Table(spark, str(tmp_path), SCHEMA, "ts").read_between(at(-DAY), at(1 - DAY))
     assert ids(found) == "b"
     assert len(found.inputFiles()) == 1

@@ -18,7 +18,7 @@ from tiffin.plans.index import JOBS
 from tiffin.plans.inputs import Inputs
 from tiffin.sources import messages
 from tiffin.sources.tables import read_stream, read_table
-from tiffin.streaming import aggregates, alerts, applications, enrichment, ingest, statuses
+from tiffin.streaming import aggregates, alerts, applications, enrichment, ingest
 from tiffin.streaming.runner import Job, Progress, start_batches
 from tiffin.warehouse import Warehouse
 
@@ -95,7 +95,9 @@ def test_status_join_forgets_old_records_but_ignores_wrong_clocks(spark, tables,
     joined = run(order_events=[order("d", 30 * HOURS)], status_events=[event("e", 30 * HOURS)])
 
     assert_same(joined.select("order_id", "status"), [("a", "LAST_CHANCE"), ("ahead", "X"), ("b", "EARLY")])
-    assert_same(warehouse.join_memory("enriched_orders").read().select("order_id"), [("ahead",), ("ahead",), ("d",), ("e",)])
+    assert_same(
+        warehouse.join_memory("enriched_orders").read().select("order_id"), [("ahead",), ("ahead",), ("d",), ("e",)]
+    )
 
 
 def test_running_job_follows_the_catalog_and_stops_on_request(spark, tables, warehouse, tmp_path):
@@ -137,7 +139,9 @@ def test_one_failing_query_stops_the_whole_job(spark, tables, tmp_path):
 
 
 def test_older_change_never_revives_a_product_and_replays_change_nothing(spark, tables, resuming, warehouse, tmp_path):
-    streams.stream_catalog_upsert(spark, tables(product_changes=[change("a", 0, None, seq=5), change("b", 0, 2.0, seq=6)]))
+    streams.stream_catalog_upsert(
+        spark, tables(product_changes=[change("a", 0, None, seq=5), change("b", 0, 2.0, seq=6)])
+    )
     data_dir = tables(product_changes=[change("a", 9, 1.0, seq=1), change("b", 9, 1.0, seq=2)])
     assert_same(streams.stream_catalog_upsert(spark, data_dir).select("product_id", "price"), [("b", 2.0)])
 
@@ -202,7 +206,9 @@ def test_ingest_quarantines_with_text_and_reason_and_keeps_nested_items(spark, t
 
     assert_same(warehouse.orders.read().select("items"), [([("7", 2, 1.5)],)])
     assert warehouse.orders.periods() == ["2024-01-30"]
-    assert_same(warehouse.quarantine("orders").read().select("seq", "record_value", "reason"), [(2, good[:9], "bad_json")])
+    assert_same(
+        warehouse.quarantine("orders").read().select("seq", "record_value", "reason"), [(2, good[:9], "bad_json")]
+    )
 
 
 def test_whole_system_loads_expires_and_resumes(spark, tables, resuming, warehouse, progress):
@@ -216,7 +222,9 @@ def test_whole_system_loads_expires_and_resumes(spark, tables, resuming, warehou
 
     expired = [{**record, "received_at": at(-25 * HOURS)} for record in placed("old", -25 * HOURS, "pie")]
     menu = [{"product_id": "pie", "name": "Pie", "category": "pies"}]
-    streams.raw_topics_to_dashboards(spark, tables(menu_products=menu, topic_records=expired + placed("slow", -90, "pie")))
+    streams.raw_topics_to_dashboards(
+        spark, tables(menu_products=menu, topic_records=expired + placed("slow", -90, "pie"))
+    )
 
     new_product = json.dumps({"payload": {"after": {"name": "Soup", "category": "soups"}, "ts_ms": 1}})
     records = [message("products_cdc", new_product, '{"payload": {"id": 5}}'), message("order_statuses", None)]

@@ -32,7 +32,9 @@ def purchase_baskets(orders: DataFrame, products: DataFrame, before: datetime) -
     """Each order placed by a user before that instant, with its sorted set of menu ``products``."""
     placed = final_orders(orders).where(F.isnotnull("user_id") & (F.col("ts") < instant(before)))
     lines = explode_items(placed).join(products, "product_id", "left_semi")
-    return materialize(lines.groupBy("order_id", "user_id").agg(F.sort_array(F.collect_set("product_id")).alias("products")))
+    return materialize(
+        lines.groupBy("order_id", "user_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+    )
 
 
 def recommend(baskets: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
@@ -44,16 +46,22 @@ def recommend(baskets: DataFrame, products: DataFrame, k: int = 10) -> DataFrame
     menu = _ranked_menu(bought, products)
 
     linked = skew_join(bought, _links(baskets, menu, total), "product_id")
-    by_taste = linked.select("user_id", F.col("other_id").alias("product_id"), "buyers", (F.col("times") * F.col("gain")).alias("taste"))
+    by_taste = linked.select(
+        "user_id", F.col("other_id").alias("product_id"), "buyers", (F.col("times") * F.col("gain")).alias("taste")
+    )
     popular = skew_join(_popular_ranks(users, k), menu, "rank")
     by_popularity = popular.select("user_id", "product_id", "buyers", F.lit(0.0).alias("taste"))
 
-    candidates = by_taste.union(by_popularity).groupBy("user_id", "product_id").agg(
-        F.max("buyers").alias("buyers"), F.sum("taste").alias("taste")
+    candidates = (
+        by_taste.union(by_popularity)
+        .groupBy("user_id", "product_id")
+        .agg(F.max("buyers").alias("buyers"), F.sum("taste").alias("taste"))
     )
     fresh = skew_join(candidates.join(bought, ["user_id", "product_id"], "left_anti"), users, "user_id")
     score = F.col("buyers") / total + _TASTE_WEIGHT * F.col("taste") / F.col("purchases")
-    best = top_per_group(fresh.withColumn("score", score.cast("float")), ["user_id"], [F.desc("score"), "product_id"], k)
+    best = top_per_group(
+        fresh.withColumn("score", score.cast("float")), ["user_id"], [F.desc("score"), "product_id"], k
+    )
     return best.select("user_id", "place", "product_id")
 
 
@@ -80,5 +88,7 @@ def _links(baskets: DataFrame, menu: DataFrame, total: int) -> DataFrame:
     others = menu.select(F.col("product_id").alias("other_id"), F.col("baskets").alias("other_baskets"), "buyers")
     by_chance = F.col("baskets") * (F.col("other_baskets") / total)
     gain = (F.col("together") - by_chance) / (F.col("baskets") + _SHRINKAGE)
-    strong = skew_join(pairs, others, "other_id").where((F.col("together") > _MIN_LIFT * by_chance) & (gain >= _MIN_GAIN))
+    strong = skew_join(pairs, others, "other_id").where(
+        (F.col("together") > _MIN_LIFT * by_chance) & (gain >= _MIN_GAIN)
+    )
     return strong.select("product_id", "other_id", "buyers", gain.alias("gain"))

@@ -48,4 +48,6 @@ def backtest(orders: DataFrame, statuses: DataFrame, cutoff: datetime) -> DataFr
 def _with_features(trips: DataFrame) -> DataFrame:
     estimate = travel_seconds("distance_m", shop.COURIER_KMH) + _HANDOVER_S
     hour = F.unix_millis("dispatched_at") % millis(DAY) / millis(HOUR)
-    return trips.withColumns({"estimate_s": estimate, "features": array_to_vector(F.array(F.log(estimate), *daily_cycle(hour)))})
+    return trips.withColumns(
+        {"estimate_s": estimate, "features": array_to_vector(F.array(F.log(estimate), *daily_cycle(hour)))}
+    )

@@ -61,7 +61,12 @@ def assign(points: DataFrame, centres: list[Place]) -> DataFrame:
 def _settle(points: DataFrame, centres: list[Place], k: int) -> list[Place]:
     """Lloyd's steps on more than ``k`` distinct points; each lowers the summed squared distance, so they end."""
     while True:
-        zones = assign(points, centres).groupBy("zone_id").agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon")).collect()
+        zones = (
+            assign(points, centres)
+            .groupBy("zone_id")
+            .agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
+            .collect()
+        )
         means = sorted(Place(zone.lat, zone.lon) for zone in zones)
         if len(zones) < k:
             outermost = assign(points, means).orderBy(F.desc("squared_distance"), "lat", "lon").first()

@@ -34,7 +34,9 @@ def orders_in_cells(orders: DataFrame, cells_per_degree: int) -> DataFrame:
     """
     scale, is_valid = F.lit(Decimal(cells_per_degree)), is_on_earth(point("lat", "lon"))
     cells = {
-        f"cell_{name}": F.when(is_valid, F.floor(F.col(f"delivery_{name}").try_cast("decimal(30,27)") * scale).cast("int"))
+        f"cell_{name}": F.when(
+            is_valid, F.floor(F.col(f"delivery_{name}").try_cast("decimal(30,27)") * scale).cast("int")
+        )
         for name in ("lat", "lon")
     }
     return final_orders(with_point(orders).withColumns(cells)).where(F.isnotnull("cell_lat"))
@@ -44,7 +46,11 @@ def demand_grid(orders: DataFrame, cells_per_degree: int = 100) -> DataFrame:
     """Orders, distinct customers, revenue and share of all orders per cell."""
     cells = orders_in_cells(orders, cells_per_degree).groupBy("cell_lat", "cell_lon")
     cells = materialize(
-        cells.agg(F.count("*").alias("orders"), F.count_distinct("user_id").alias("users"), sum_money("price").alias("revenue"))
+        cells.agg(
+            F.count("*").alias("orders"),
+            F.count_distinct("user_id").alias("users"),
+            sum_money("price").alias("revenue"),
+        )
     )
     return cells.withColumn("order_share", F.col("orders") / cells.agg(F.sum("orders")).scalar())
 

@@ -32,11 +32,15 @@ def frequent_sets(order_baskets: DataFrame, min_support: float = 0.005, min_bask
         order_baskets = order_baskets.limit(0)
     # The miner turns the share back into a count by rounding up; half a basket less keeps that exact.
     miner = FPGrowth(itemsCol="products", minSupport=(needed - 0.5) / max(total, needed))
-    return miner.fit(order_baskets).freqItemsets.where(F.array_size("items") >= 2).select(
-        F.sort_array("items").alias("product_ids"),
-        F.array_size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        (F.col("freq") / total).alias("support"),
+    return (
+        miner.fit(order_baskets)
+        .freqItemsets.where(F.array_size("items") >= 2)
+        .select(
+            F.sort_array("items").alias("product_ids"),
+            F.array_size("items").alias("set_size"),
+            F.col("freq").alias("baskets"),
+            (F.col("freq") / total).alias("support"),
+        )
     )
 
 
@@ -65,7 +69,9 @@ def co_occurrences(order_baskets: DataFrame, min_together: int) -> DataFrame:
     # No larger than those few order records.
     members = order_baskets.where(is_longest).select("order_id", F.explode("products").alias("product_id"))
     members = F.broadcast(members.groupBy("product_id").agg(F.collect_list("order_id")))
-    checked = counted.join(members.toDF("low", "low_in"), "low", "left").join(members.toDF("high", "high_in"), "high", "left")
+    checked = counted.join(members.toDF("low", "low_in"), "low", "left").join(
+        members.toDF("high", "high_in"), "high", "left"
+    )
     together = F.col("together") + F.coalesce(F.array_size(F.array_intersect("low_in", "high_in")), F.lit(0))
     both_ways = F.array(record(product_id="low", other_id="high"), record(product_id="high", other_id="low"))
     return checked.where(together >= min_together).select(F.inline(both_ways), together.alias("together"))
@@ -76,7 +82,10 @@ def _count_pairs(order_baskets: DataFrame) -> DataFrame:
     tiles = (
         order_baskets.withColumn("row", F.explode(F.sequence(F.lit(1), size, tile)))
         .withColumn("column", F.explode(F.sequence("row", size, tile)))
-        .groupBy(F.slice("products", F.col("row"), tile).alias("lows"), F.slice("products", F.col("column"), tile).alias("highs"))
+        .groupBy(
+            F.slice("products", F.col("row"), tile).alias("lows"),
+            F.slice("products", F.col("column"), tile).alias("highs"),
+        )
         .count()
     )
     pairs = tiles.withColumn("low", F.explode("lows")).withColumn("high", F.explode("highs")).where("low < high")
@@ -91,4 +100,6 @@ def bought_together(order_baskets: DataFrame, k: int = 5, min_together: int = 3)
     confidence = F.col("together") / F.col("baskets")
     lift = confidence * order_baskets.agg(F.count("*")).scalar() / F.col("other_baskets")
     rules = skew_join(best.join(counts, "product_id"), counts.toDF("other_id", "other_baskets"), "other_id")
-    return rules.select("product_id", "place", "other_id", "together", confidence.alias("confidence"), lift.alias("lift"))
+    return rules.select(
+        "product_id", "place", "other_id", "together", confidence.alias("confidence"), lift.alias("lift")
+    )

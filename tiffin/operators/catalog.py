@@ -46,7 +46,9 @@ def drift(scanned: DataFrame, current: DataFrame) -> DataFrame:
     both = scanned.select("product_id", product_record().alias("old")).join(
         current.select("product_id", product_record().alias("new")), "product_id", "full"
     )
-    differing = F.array_compact(F.array(*(F.when(~old[name].eqNullSafe(new[name]), name) for name in PRODUCT_ATTRIBUTES)))
+    differing = F.array_compact(
+        F.array(*(F.when(~old[name].eqNullSafe(new[name]), name) for name in PRODUCT_ATTRIBUTES))
+    )
     return both.where(~old.eqNullSafe(new)).select(
         "product_id",
         F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed").alias("difference"),

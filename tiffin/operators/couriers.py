@@ -35,7 +35,9 @@ def destinations(orders: DataFrame) -> DataFrame:
     return final_orders(with_point(orders).select("order_id", "seq", "user_id", *coordinates)).drop("seq")
 
 
-def live_map(orders: DataFrame, statuses: DataFrame, pings: DataFrame, as_of: datetime, origin: shop.Place = shop.SHOP) -> DataFrame:
+def live_map(
+    orders: DataFrame, statuses: DataFrame, pings: DataFrame, as_of: datetime, origin: shop.Place = shop.SHOP
+) -> DataFrame:
     """Where the courier of each order now on its way is, and how far that is from the customer.
 
     A courier who has not reported a valid position yet is shown at ``origin``.
@@ -73,7 +75,9 @@ def trip_summary(pings: DataFrame) -> DataFrame:
     )
     trips = _join_stretches(_join_stretches(single_pings, "order_id", "leg"), "order_id")
     speed = F.try_divide(F.col("path_m") * 3.6, seconds_between("first_ts", "last_ts"))
-    return trips.select("order_id", "pings", "first_ts", "last_ts", "path_m", speed.alias("avg_kmh"), "max_gap_s", "delivered")
+    return trips.select(
+        "order_id", "pings", "first_ts", "last_ts", "path_m", speed.alias("avg_kmh"), "max_gap_s", "delivered"
+    )
 
 
 def _join_stretches(stretches: DataFrame, *key: str) -> DataFrame:
@@ -94,7 +98,9 @@ def _join_stretches(stretches: DataFrame, *key: str) -> DataFrame:
     )
 
 
-def route_deviation(pings: DataFrame, orders: DataFrame, origin: shop.Place = shop.SHOP, limit_m: float = OFF_ROUTE_M) -> DataFrame:
+def route_deviation(
+    pings: DataFrame, orders: DataFrame, origin: shop.Place = shop.SHOP, limit_m: float = OFF_ROUTE_M
+) -> DataFrame:
     """Per order: how far its pings lie from the straight route, and how many are over ``limit_m`` away."""
     tracked = skew_join(located(pings), destinations(orders).where(F.isnotnull("to_lat")), "order_id")
     measured = tracked.withColumn("metres", off_route_m(point("lat", "lon"), origin, point("to_lat", "to_lon")))
@@ -118,7 +124,9 @@ def first_arrivals(pings: DataFrame, order_destinations: DataFrame, radius_m: fl
 def signal_stretches(pings: DataFrame, gap: timedelta = SIGNAL_GAP) -> DataFrame:
     """Pieces of sessions for ``merge_sessions``: an order's pings in one period of length ``gap``."""
     periods = pings.groupBy("order_id", slot("ts", gap).alias("period"))
-    return periods.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("pings")).drop("period")
+    return periods.agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("pings")
+    ).drop("period")
 
 
 def merge_sessions(stretches: DataFrame, gap: timedelta = SIGNAL_GAP) -> DataFrame:

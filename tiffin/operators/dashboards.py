@@ -36,7 +36,9 @@ def basic_dashboard(orders: DataFrame, as_of: datetime) -> DataFrame:
         average = F.coalesce(F.try_divide(f"{period}_revenue", f"{period}_orders"), F.lit(average_of_none))
         return record(period=F.lit(period), orders=f"{period}_orders", revenue=f"{period}_revenue", average=average)
 
-    kpis = metrics.period_overview(orders, as_of).select(F.inline(F.array(figures("current", None), figures("previous", 0.0))))
+    kpis = metrics.period_overview(orders, as_of).select(
+        F.inline(F.array(figures("current", None), figures("previous", 0.0)))
+    )
     panels = [
         _panel("kpi", kpis, F.col("period"), ["orders", "revenue", "average"]),
         _panel("series", metrics.orders_per_minute(orders, as_of), format_utc("minute_start"), ["orders", "revenue"]),
@@ -74,14 +76,21 @@ def enriched_dashboard(
         _panel("popular_categories", popularity.popular_categories(items, as_of), F.col("category"), demand),
         _panel("status_ages", ages, F.col("status"), ages.columns[1:]),
         _panel("stuck", stuck, F.col("order_id"), ["price", "time_in_status_s"]),
-        _panel("latest", metrics.latest_orders(orders, as_of), F.col("date_time"), ["price", "products_ordered", "total_quantity"]),
+        _panel(
+            "latest",
+            metrics.latest_orders(orders, as_of),
+            F.col("date_time"),
+            ["price", "products_ordered", "total_quantity"],
+        ),
     ]
     return reduce(DataFrame.union, panels)
 
 
 def _series_panels(series: DataFrame) -> DataFrame:
     points = metrics.mark_open_bucket(metrics.melt_series(series))
-    panels = F.array_compact(F.array(F.when(F.col("is_complete"), "series"), F.when(F.col("is_provisional"), "series_provisional")))
+    panels = F.array_compact(
+        F.array(F.when(F.col("is_complete"), "series"), F.when(F.col("is_provisional"), "series_provisional"))
+    )
     return _cells(points.withColumn("panel", F.explode(panels)), format_utc("bucket_start"))
 
 

@@ -29,15 +29,26 @@ def delivery_eta(
 
     These are null without a usable home. The distance is measured once per user, not per order.
     """
-    homes = with_column_once(users.select("user_id", "lat", "lon"), "distance_m", geodesic_m(origin, point("lat", "lon")))
-    dispatches = with_milestones(orders, statuses, dispatched_at=shop.DISPATCHED).select("order_id", "user_id", "dispatched_at")
+    homes = with_column_once(
+        users.select("user_id", "lat", "lon"), "distance_m", geodesic_m(origin, point("lat", "lon"))
+    )
+    dispatches = with_milestones(orders, statuses, dispatched_at=shop.DISPATCHED).select(
+        "order_id", "user_id", "dispatched_at"
+    )
     travel = travel_seconds("distance_m", speed_kmh)
     return dispatches.join(homes, "user_id", "left").select(
-        *dispatches.columns, "lat", "lon", "distance_m", travel.alias("travel_s"), add_seconds("dispatched_at", travel).alias("eta")
+        *dispatches.columns,
+        "lat",
+        "lon",
+        "distance_m",
+        travel.alias("travel_s"),
+        add_seconds("dispatched_at", travel).alias("eta"),
     )
 
 
-def densify_routes(trips: DataFrame, origin: shop.Place = shop.SHOP, step: timedelta = SECOND, max_trip_m: float = MAX_TRIP_M) -> DataFrame:
+def densify_routes(
+    trips: DataFrame, origin: shop.Place = shop.SHOP, step: timedelta = SECOND, max_trip_m: float = MAX_TRIP_M
+) -> DataFrame:
     """The expected position on each trip of ``delivery_eta`` at every ``step``, from origin to home."""
     seconds = step.total_seconds()
     routes = trips.where(F.col("distance_m") <= max_trip_m).select(
@@ -48,12 +59,16 @@ def densify_routes(trips: DataFrame, origin: shop.Place = shop.SHOP, step: timed
         (F.floor(F.col("travel_s") / seconds) + 1).cast("int").alias("steps"),
     )
     done = F.col("step") / F.col("steps")
-    return spread(routes, "order_id").withColumn("step", F.explode(F.sequence(F.lit(0), "steps"))).select(
-        "order_id",
-        "step",
-        add_seconds("dispatched_at", F.col("step") * seconds).alias("ts"),
-        (origin.lat + F.col("north") * done).alias("lat"),
-        (origin.lon + F.col("east") * done).alias("lon"),
+    return (
+        spread(routes, "order_id")
+        .withColumn("step", F.explode(F.sequence(F.lit(0), "steps")))
+        .select(
+            "order_id",
+            "step",
+            add_seconds("dispatched_at", F.col("step") * seconds).alias("ts"),
+            (origin.lat + F.col("north") * done).alias("lat"),
+            (origin.lon + F.col("east") * done).alias("lon"),
+        )
     )
 
 
@@ -75,9 +90,13 @@ def finished_trips(orders: DataFrame, statuses: DataFrame, origin: shop.Place =
 def eta_accuracy(trips: DataFrame, speed_kmh: float = shop.COURIER_KMH, max_trip_m: float = MAX_TRIP_M) -> DataFrame:
     """Per hour of dispatch: how many ``finished_trips`` took longer than estimated, and the mean error."""
     error = F.col("actual_s") - travel_seconds("distance_m", speed_kmh)
-    return trips.where(F.col("distance_m") <= max_trip_m).groupBy(truncate("dispatched_at", HOUR).alias("hour_start")).agg(
-        F.count("*").alias("deliveries"),
-        F.count_if(error > 0).alias("late"),
-        F.avg(error).alias("avg_error_s"),
-        F.avg(F.abs(error)).alias("avg_abs_error_s"),
+    return (
+        trips.where(F.col("distance_m") <= max_trip_m)
+        .groupBy(truncate("dispatched_at", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.count_if(error > 0).alias("late"),
+            F.avg(error).alias("avg_error_s"),
+            F.avg(F.abs(error)).alias("avg_abs_error_s"),
+        )
     )

@@ -150,7 +150,9 @@ def unify_order_formats(orders: DataFrame, legacy_orders: DataFrame) -> DataFram
     """One row per order from both formats. The nested format wins where an order exists in both."""
     only_line = record(product_id="product_id", quantity="quantity", price=F.try_divide("total", "quantity"))
     current = orders.withColumn("origin", F.lit("current"))
-    legacy = legacy_orders.withColumns({"origin": F.lit("legacy"), "price": F.col("total"), "items": F.array(only_line)})
+    legacy = legacy_orders.withColumns(
+        {"origin": F.lit("legacy"), "price": F.col("total"), "items": F.array(only_line)}
+    )
     columns = ["order_id", "origin", "ts", "user_id", "price", "items", "seq"]
     both = current.select(columns).unionByName(legacy.select(columns))
     return first_per_group(both, ["order_id"], [F.col("origin") == "legacy", F.desc("seq")]).drop("seq")

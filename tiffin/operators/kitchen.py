@@ -16,10 +16,14 @@ def cooking_watch(statuses: DataFrame, limit: timedelta = shop.COOKING_LIMIT) ->
     and ``withdrawn`` if not. ``revision`` rises with every event. Works on streams, in update mode.
     """
     is_cooking = F.col("status") == shop.COOKING
-    orders = statuses.where(F.col("status").isin(shop.COOKING, shop.DISPATCHED, shop.DELIVERED)).groupBy("order_id").agg(
-        F.min(F.when(is_cooking, F.col("ts"))).alias("cooking_from"),
-        F.min(F.when(~is_cooking, F.col("ts"))).alias("resolved_at"),
-        F.count("*").alias("revision"),
+    orders = (
+        statuses.where(F.col("status").isin(shop.COOKING, shop.DISPATCHED, shop.DELIVERED))
+        .groupBy("order_id")
+        .agg(
+            F.min(F.when(is_cooking, F.col("ts"))).alias("cooking_from"),
+            F.min(F.when(~is_cooking, F.col("ts"))).alias("resolved_at"),
+            F.count("*").alias("revision"),
+        )
     )
     was_slow = seconds_between("cooking_from", "resolved_at") > limit.total_seconds()
     state = F.when(F.isnull("resolved_at"), "open").when(was_slow, "closed").otherwise("withdrawn")

@@ -52,13 +52,17 @@ def newest_first() -> list[Column]:
 
 def join_statuses(orders: DataFrame, statuses: DataFrame, within: timedelta = shop.STATUS_REACH) -> DataFrame:
     """All versions. A record that was sent twice gives its versions twice."""
-    records = orders.select("order_id", F.col("seq").alias("order_seq"), F.col("ts").alias("order_ts"), "user_id", "price", "items")
+    records = orders.select(
+        "order_id", F.col("seq").alias("order_seq"), F.col("ts").alias("order_ts"), "user_id", "price", "items"
+    )
     times = [name for name in ("ts", "ts_text") if name in statuses.columns]
     events = statuses.select("order_id", F.col("seq").alias("status_seq"), "status", *times)
     return skew_join(events, records, "order_id", condition=is_near_order(within)).drop("order_ts")
 
 
-def status_timeline(orders: DataFrame, statuses: DataFrame, k: int = 50, within: timedelta = shop.STATUS_REACH) -> DataFrame:
+def status_timeline(
+    orders: DataFrame, statuses: DataFrame, k: int = 50, within: timedelta = shop.STATUS_REACH
+) -> DataFrame:
     """Each order's ``k`` newest versions, numbered by ``place``.
 
     They can only come from its ``k`` newest events that match any record, so those are found first.
@@ -84,17 +88,25 @@ def current_orders(history: DataFrame) -> DataFrame:
 def open_orders(current: DataFrame, as_of: datetime) -> DataFrame:
     """Orders that have not left the kitchen, with the seconds since their last change as ``age_s``."""
     waiting = current.where(~F.col("status").isin(shop.DISPATCHED, shop.DELIVERED))
-    return waiting.select("order_id", "user_id", "price", "status", "ts", seconds_between("ts", instant(as_of)).alias("age_s"))
+    return waiting.select(
+        "order_id", "user_id", "price", "status", "ts", seconds_between("ts", instant(as_of)).alias("age_s")
+    )
 
 
 def status_age_stats(current: DataFrame, as_of: datetime) -> DataFrame:
     """Per status of open orders: how many there are and how long they have waited in it."""
     age = millis_between("ts", instant(as_of))
-    return duration_stats(open_orders(current, as_of), ["status"], age, (50, 75, 90, 99)).withColumnRenamed("n", "orders")
+    return duration_stats(
+        open_orders(current, as_of), ["status"], age, (50, 75, 90, 99)
+    ).withColumnRenamed("n", "orders")
 
 
 def stuck_orders(
-    current: DataFrame, as_of: datetime, status: str = shop.COOKING, threshold: timedelta = shop.COOKING_LIMIT, k: int = 10
+    current: DataFrame,
+    as_of: datetime,
+    status: str = shop.COOKING,
+    threshold: timedelta = shop.COOKING_LIMIT,
+    k: int = 10,
 ) -> DataFrame:
     """The ``k`` orders that have been in ``status`` longest, if that is longer than ``threshold``."""
     stuck = current.where((F.col("status") == status) & (F.col("ts") < instant(as_of - threshold)))
@@ -171,7 +183,12 @@ def transition_stats(statuses: DataFrame, hot_orders: Sequence[str]) -> DataFram
 def funnel(orders: DataFrame, statuses: DataFrame, within: timedelta = shop.STATUS_REACH) -> DataFrame:
     """Per hour of ordering: the orders, how many reached each stage, and the mean time to the door."""
     placed = final_orders(orders).select("order_id", F.col("ts").alias("order_ts"))
-    events = skew_join(statuses.where(F.col("status").isin(*FUNNEL_STAGES.values())), placed, "order_id", condition=is_near_order(within))
+    events = skew_join(
+        statuses.where(F.col("status").isin(*FUNNEL_STAGES.values())),
+        placed,
+        "order_id",
+        condition=is_near_order(within),
+    )
     reached = events.groupBy("order_id", "order_ts").agg(
         *(F.min(F.when(F.col("status") == status, F.col("ts"))).alias(name) for name, status in FUNNEL_STAGES.items())
     )
@@ -202,8 +219,12 @@ def backlog(statuses: DataFrame, as_of: datetime, period: timedelta = DAY) -> Da
         F.col("id").alias("minute"), F.explode(F.lit(list(stages))).alias("status"), F.lit(0).alias("step")
     )
     steps = moves.where(F.col("status").isin(*stages)).unionByName(every_minute)
-    return steps.groupBy("minute", "status").agg(F.sum("step").alias("step")).select(
-        slot_start("minute", MINUTE).alias("at_minute"),
-        "status",
-        F.sum("step").over(Window.partitionBy("status").orderBy("minute")).alias("orders"),
+    return (
+        steps.groupBy("minute", "status")
+        .agg(F.sum("step").alias("step"))
+        .select(
+            slot_start("minute", MINUTE).alias("at_minute"),
+            "status",
+            F.sum("step").over(Window.partitionBy("status").orderBy("minute")).alias("orders"),
+        )
     )

@@ -53,7 +53,9 @@ def stored_order_detail(
     order_ids: Collection[str] | None = None,
 ) -> DataFrame:
     """``order_detail`` from the stored tables of orders, items, versions and current positions."""
-    orders, items, versions, positions = (lookup(table, "order_id", order_ids) for table in (orders, items, versions, positions))
+    orders, items, versions, positions = (
+        lookup(table, "order_id", order_ids) for table in (orders, items, versions, positions)
+    )
     # The tables hold the lines and versions of every record; only those of an order's last one are shown.
     final = final_orders(orders).select("seq", *_HEADER)
     last_seq = final.select("order_id", "seq")
@@ -62,7 +64,9 @@ def stored_order_detail(
     return _documents(own_items, events.withColumnRenamed("status_seq", "seq"), positions, order_ids)
 
 
-def _documents(items: DataFrame, events: DataFrame, positions: DataFrame, order_ids: Collection[str] | None) -> DataFrame:
+def _documents(
+    items: DataFrame, events: DataFrame, positions: DataFrame, order_ids: Collection[str] | None
+) -> DataFrame:
     """Nest the parts. ``items`` carry the header and come from one record per order, which bounds each group."""
     known_lines = collect_in_order("pos", record(**_SHOWN_LINE), F.col("is_known"))
     headers = items.groupBy(*_HEADER).agg(F.slice(known_lines, 1, MAX_LINES_SHOWN).alias("products"))
@@ -77,7 +81,9 @@ def _documents(items: DataFrame, events: DataFrame, positions: DataFrame, order_
     return documents.withColumns({"products": or_empty("products"), "statuses": or_empty("statuses")})
 
 
-def order_lines(orders: DataFrame, products: DataFrame, order_ids: Collection[str] | None = None, k: int = MAX_LINES_SHOWN) -> DataFrame:
+def order_lines(
+    orders: DataFrame, products: DataFrame, order_ids: Collection[str] | None = None, k: int = MAX_LINES_SHOWN
+) -> DataFrame:
     """The first ``k`` lines with a known product of each order, by ``place``, at the catalog's price."""
     items = item_facts(enrich_items(explode_items(final_orders(lookup(orders, "order_id", order_ids))), products))
     shown = items.select("order_id", "pos", *(F.col(source).alias(name) for name, source in _SHOWN_LINE.items()))

@@ -131,5 +131,10 @@ def recent_users(orders: DataFrame, as_of: datetime, k: int = 50) -> DataFrame:
 def latest_orders(orders: DataFrame, as_of: datetime, k: int = 10) -> DataFrame:
     """The newest orders with their time of day, price, user and basket size."""
     return order_facts(newest_orders(orders, as_of, k)).select(
-        "place", format_utc("ts", "HH:mm:ss:SSS").alias("date_time"), "price", "user_id", "products_ordered", "total_quantity"
+        "place",
+        format_utc("ts", "HH:mm:ss:SSS").alias("date_time"),
+        "price",
+        "user_id",
+        "products_ordered",
+        "total_quantity",
     )

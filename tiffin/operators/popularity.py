@@ -58,7 +58,9 @@ def popular_categories_per_minute(tallies: DataFrame, k: int = 5) -> DataFrame:
 
 def category_revenue(enriched_lines: DataFrame) -> DataFrame:
     """Sales per hour and category, at the price paid and at the list price."""
-    groups = enriched_lines.groupBy(truncate("ts", HOUR).alias("hour_start"), F.col("product.category").alias("category"))
+    groups = enriched_lines.groupBy(
+        truncate("ts", HOUR).alias("hour_start"), F.col("product.category").alias("category")
+    )
     line_count, orders, quantity = _demand()
     return groups.agg(
         orders,

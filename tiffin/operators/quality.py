@@ -29,12 +29,16 @@ def feed_health(feed: DataFrame, time_column: str) -> DataFrame:
     """Per hour of receipt: a raw feed's records, how many are unusable, re-sent or late, and the largest lag."""
     hour = truncate("received_at", HOUR).alias("hour_start")
     lag = F.when(F.isnotnull("order_id"), seconds_between(parse_time(time_column), "received_at"))
-    hours = with_column_once(feed, "lag", lag).groupBy(hour).agg(
-        F.count("*").alias("records"),
-        F.count_if(F.isnull("lag")).alias("unusable"),
-        F.count_if(F.col("lag") > shop.WINDOW_GRACE.total_seconds()).alias("late_60s"),
-        F.count_if(F.col("lag") > shop.STATUS_GRACE.total_seconds()).alias("late_4h"),
-        F.max("lag").alias("max_lag_s"),
+    hours = (
+        with_column_once(feed, "lag", lag)
+        .groupBy(hour)
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(F.isnull("lag")).alias("unusable"),
+            F.count_if(F.col("lag") > shop.WINDOW_GRACE.total_seconds()).alias("late_60s"),
+            F.count_if(F.col("lag") > shop.STATUS_GRACE.total_seconds()).alias("late_4h"),
+            F.max("lag").alias("max_lag_s"),
+        )
     )
     # Counting the originals needs no ranking of the copies, of which there may be any number.
     originals = feed.groupBy(*message_columns(feed)).agg(F.min_by("received_at", "seq").alias("received_at"))

@@ -23,7 +23,11 @@ def newest_row(rows: DataFrame, key: Sequence[str], recency: Sequence[str], adde
     """
     replaced = [name for name in rows.columns if name not in (*key, *added_up)]
     newest = F.max_by(F.struct(*replaced), F.struct(*recency)).alias("newest")
-    return rows.groupBy(*key).agg(newest, *(F.sum(name).alias(name) for name in added_up)).select(*key, "newest.*", *added_up)
+    return (
+        rows.groupBy(*key)
+        .agg(newest, *(F.sum(name).alias(name) for name in added_up))
+        .select(*key, "newest.*", *added_up)
+    )
 
 
 def first_per_group(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

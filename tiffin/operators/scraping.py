@@ -57,14 +57,17 @@ def extract_catalog(pages: DataFrame, selectors: Mapping[str, str] = MENU_SELECT
         .when(F.isnull("image"), "no_image")
         .when(parse_decimal("price").isNull(), "bad_price")
     )
-    options = {name: F.when(F.col("category") != BEVERAGES, F.col(name)) for name in ("crusts", "crust_sizes", "prices")}
+    options = {
+        name: F.when(F.col("category") != BEVERAGES, F.col(name)) for name in ("crusts", "crust_sizes", "prices")
+    }
     return products.withColumns({**options, "reason": reason})
 
 
 def _price_per_size(rows: Column) -> Column:
     """``(size, price)`` from the header cells of table rows, sorted by size; a size's last row wins."""
     entries = F.transform(
-        F.filter(rows, lambda cells: F.array_size(cells) >= 2), lambda cells: record(size=strip(cells[0]), price=strip(cells[1]))
+        F.filter(rows, lambda cells: F.array_size(cells) >= 2),
+        lambda cells: record(size=strip(cells[0]), price=strip(cells[1])),
     )
     last_of_each = F.aggregate(
         entries,

@@ -36,7 +36,9 @@ def delivery_percentiles(
     orders: DataFrame, statuses: DataFrame, percents: Sequence[int] = (50, 75, 90, 99), accuracy: int = 1000
 ) -> DataFrame:
     """Per hour of ordering, percentiles of the time to the door, within one in ``accuracy`` by rank."""
-    delivered = with_milestones(orders, statuses, delivered_at=shop.DELIVERED).where(F.col("delivered_at") > F.col("ts"))
+    delivered = with_milestones(orders, statuses, delivered_at=shop.DELIVERED).where(
+        F.col("delivered_at") > F.col("ts")
+    )
     estimates = F.percentile_approx(seconds_between("ts", "delivered_at"), [p / 100 for p in percents], accuracy)
     hours = delivered.groupBy(truncate("ts", HOUR).alias("hour_start"))
     return hours.agg(F.count("*").alias("deliveries"), *(estimates[i].alias(f"p{p}_s") for i, p in enumerate(percents)))
@@ -49,8 +51,13 @@ def best_sellers(lines: DataFrame, share: float = 0.01) -> DataFrame:
     under a twentieth of ``share``.
     """
     at_most = int(2 / share)
-    days = lines.where(F.isnotnull("product_id")).groupBy(utc_date("ts").alias("order_date")).agg(
-        F.expr(f"approx_top_k(product_id, {at_most}, {50 * at_most})").alias("leaders"), F.count("*").alias("day_lines")
+    days = (
+        lines.where(F.isnotnull("product_id"))
+        .groupBy(utc_date("ts").alias("order_date"))
+        .agg(
+            F.expr(f"approx_top_k(product_id, {at_most}, {50 * at_most})").alias("leaders"),
+            F.count("*").alias("day_lines"),
+        )
     )
     leaders = days.select("order_date", F.inline("leaders").alias("product_id", "line_count"), "day_lines")
     return leaders.where(F.col("line_count") >= F.col("day_lines") * (0.75 * share))

@@ -58,7 +58,9 @@ def carry_forward(rows: DataFrame, key: str, order: Sequence[ColumnOrName], valu
     return rows.withColumn(name, _last_before(value, [key], order))
 
 
-def carry_forward_split(rows: DataFrame, key: str, order: Sequence[ColumnOrName], value: Column, name: str) -> DataFrame:
+def carry_forward_split(
+    rows: DataFrame, key: str, order: Sequence[ColumnOrName], value: Column, name: str
+) -> DataFrame:
     """``carry_forward`` for keys of any size: cut them into even stretches, and hand each the value before it."""
     parts = _sorted_parts(rows, [key, *order])
     handed_on = (

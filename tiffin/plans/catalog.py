@@ -24,7 +24,9 @@ def catalog_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = REPOR
 def catalog_from_change_topic(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The product table rebuilt from raw change envelopes; bad messages are quarantined."""
     decoded = topics.read_cdc(Inputs(spark, data_dir).table("topic_records"))
-    return catalog.changelog_snapshot(sort_out(decoded, folder or new_folder(spark, "changes"), "record_value").accepted)
+    return catalog.changelog_snapshot(
+        sort_out(decoded, folder or new_folder(spark, "changes"), "record_value").accepted
+    )
 
 
 def catalog_drift(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
@@ -78,7 +80,9 @@ def scrape_catalog_json(spark: SparkSession, data_dir: str, folder: str | None =
 def pending_product_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Menu pages that the sitemaps name but that are not downloaded yet; malformed sitemaps are quarantined."""
     data = Inputs(spark, data_dir)
-    sitemaps = sort_out(scraping.read_sitemaps(data.table("sitemaps")), folder or new_folder(spark, "sitemaps"), "xml_text")
+    sitemaps = sort_out(
+        scraping.read_sitemaps(data.table("sitemaps")), folder or new_folder(spark, "sitemaps"), "xml_text"
+    )
     return scraping.pending_pages(sitemaps.accepted, data.table("product_pages"))
 
 

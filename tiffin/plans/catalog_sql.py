@@ -40,7 +40,8 @@ FROM kept QUALIFY after_row IS NOT NULL"""
 
 CATEGORY_REVENUE_BY_HOUR = f"""
 WITH {PLACED}, {FINAL}, {lines_of('final')}, {LINES_AS_OF}
-SELECT date_trunc('hour', ts) AS hour_start, after_row.category, count(DISTINCT order_id) AS orders, count(*) AS line_count,
+SELECT date_trunc('hour', ts) AS hour_start, after_row.category, count(DISTINCT order_id) AS orders,
+       count(*) AS line_count,
        coalesce(sum(quantity), 0)::BIGINT AS quantity, coalesce(fsum(quantity * paid_price), 0) AS paid_revenue,
        coalesce(fsum(quantity * after_row.price), 0) AS list_revenue
 FROM lines_as_of WHERE after_row IS NOT NULL GROUP BY 1, 2"""

@@ -67,7 +67,9 @@ def overview_from_windows(spark: SparkSession, data_dir: str, as_of: datetime =
     data = Inputs(spark, data_dir)
     warehouse, _ = data.new_warehouse("order_events")
     warehouse.window_totals.append(windows.hopping_totals(facts.until(data.orders, as_of)))
-    return windows.overview_from_windows(warehouse.window_totals.read_between(as_of - 2 * shop.WINDOW_SIZE, as_of), as_of)
+    return windows.overview_from_windows(
+        warehouse.window_totals.read_between(as_of - 2 * shop.WINDOW_SIZE, as_of), as_of
+    )
 
 
 def latest_orders(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:

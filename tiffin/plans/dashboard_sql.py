@@ -24,18 +24,21 @@ _KEY_FIGURES = """current_orders AS orders, current_revenue AS revenue,
     CASE WHEN previous_revenue > 0 THEN current_revenue - previous_revenue END AS revenue_change,
     CASE WHEN previous_revenue > 0 THEN avg_order_value - previous_revenue / previous_orders END AS avg_change"""
 
-ORDER_OVERVIEW_KPIS = f"SELECT {_KEY_FIGURES}, format('{{:,.2f}}', current_revenue) AS revenue_text FROM ({ORDER_OVERVIEW})"
+ORDER_OVERVIEW_KPIS = f"""
+SELECT {_KEY_FIGURES}, format('{{:,.2f}}', current_revenue) AS revenue_text FROM ({ORDER_OVERVIEW})"""
 
 MINUTE_KPI_HISTORY = f"""
 WITH {PLACED},
 minutes AS (SELECT date_trunc('minute', ts), count(*), round(coalesce(fsum(price), 0), 2) FROM placed GROUP BY 1)
 SELECT minute_start, {_KEY_FIGURES}
 FROM minutes m(minute_start, current_orders, current_revenue)
-LEFT JOIN minutes b(previous_start, previous_orders, previous_revenue) ON previous_start = minute_start - INTERVAL 1 MINUTE"""
+LEFT JOIN minutes b(previous_start, previous_orders, previous_revenue)
+    ON previous_start = minute_start - INTERVAL 1 MINUTE"""
 
 ORDERS_PER_MINUTE = f"""
 WITH {PLACED_BY_NOW}
-SELECT date_trunc('minute', ts) AS minute_start, {TOTALS} FROM placed WHERE minute_start > {NOW} - INTERVAL 1 HOUR GROUP BY 1"""
+SELECT date_trunc('minute', ts) AS minute_start, {TOTALS}
+FROM placed WHERE minute_start > {NOW} - INTERVAL 1 HOUR GROUP BY 1"""
 
 ORDER_SERIES_PRESETS = f"WITH {PLACED_BY_NOW} " + " UNION ALL ".join(
     f"""SELECT {minutes} AS period_minutes, '{grain}' AS grain, date_trunc('{grain}', ts) AS bucket_start, {TOTALS}
@@ -51,7 +54,9 @@ SELECT bucket_start, unnest(['orders', 'revenue']) AS metric, unnest([orders::DO
        age > 1 AS is_complete, age <= 2 AS is_provisional
 FROM series"""
 
-HOPPING_ORDER_TOTALS = f"WITH {PLACED}, {IN_WINDOWS} SELECT window_start, window_end, {TOTALS} FROM in_windows GROUP BY 1, 2"
+HOPPING_ORDER_TOTALS = f"""
+WITH {PLACED}, {IN_WINDOWS}
+SELECT window_start, window_end, {TOTALS} FROM in_windows GROUP BY 1, 2"""
 
 OVERVIEW_FROM_WINDOWS = f"""
 WITH {PLACED_BY_NOW}, {IN_WINDOWS},
@@ -65,11 +70,15 @@ LATEST_ORDERS = f"""
 WITH {PLACED_BY_NOW}, {_NEWEST}
 SELECT place, strftime(ts, '%H:%M:%S:%g') AS date_time, price, user_id, {BASKET_SIZE} FROM newest WHERE place <= 10"""
 
-NEWEST_ORDER_USERS = f"WITH {PLACED_BY_NOW}, {_NEWEST} SELECT place, order_id, user_id, ts FROM newest WHERE place <= 50"
+NEWEST_ORDER_USERS = f"""
+WITH {PLACED_BY_NOW}, {_NEWEST}
+SELECT place, order_id, user_id, ts FROM newest WHERE place <= 50"""
 
 POPULAR_ITEMS = f"""
 WITH {PLACED_BY_NOW}, {lines_of('placed')},
-demand AS (SELECT name AS product, image, {DEMAND} FROM lines JOIN menu_products USING (product_id) WHERE {_CURRENT} GROUP BY 1, 2)
+demand AS (
+    SELECT name AS product, image, {DEMAND}
+    FROM lines JOIN menu_products USING (product_id) WHERE {_CURRENT} GROUP BY 1, 2)
 SELECT row_number() OVER (ORDER BY line_count DESC, product, image)::INT AS place, product, image, orders, quantity,
        quantity / orders AS quantity_per_order
 FROM demand QUALIFY place <= 5"""
@@ -86,7 +95,8 @@ WITH {PLACED}, {lines_of('placed')},
 demand AS (
     SELECT date_trunc('minute', ts) AS minute_start, name AS product, image, {DEMAND}
     FROM lines JOIN menu_products USING (product_id) GROUP BY 1, 2, 3)
-SELECT minute_start, row_number() OVER (PARTITION BY minute_start ORDER BY line_count DESC, product, image)::INT AS place,
+SELECT minute_start, row_number() OVER (PARTITION BY minute_start ORDER BY line_count DESC, product, image)::INT
+       AS place,
        product, image, line_count, orders, quantity
 FROM demand QUALIFY place <= 5"""
 
@@ -102,7 +112,8 @@ panels(panel, label, metric, amount) AS (
            unnest([previous_orders, previous_revenue, coalesce(previous_revenue / nullif(previous_orders, 0), 0)])
     FROM overview
     UNION ALL
-    SELECT 'series', strftime(minute_start, '%Y-%m-%d %H:%M:%S'), unnest(['orders', 'revenue']), unnest([orders, revenue])
+    SELECT 'series', strftime(minute_start, '%Y-%m-%d %H:%M:%S'), unnest(['orders', 'revenue']),
+           unnest([orders, revenue])
     FROM ({ORDERS_PER_MINUTE})
     UNION ALL
     SELECT 'latest', place::VARCHAR, 'price', price FROM newest WHERE place <= 10)

@@ -21,18 +21,22 @@ _DESTINATIONS = f"destinations AS (SELECT order_id, lat AS to_lat, lon AS to_lon
 
 LIVE_COURIER_MAP = f"""
 WITH {PLACED_BY_NOW}, {STATUSES_BY_NOW}, {PINGS_BY_NOW}, {FINAL}, {_DESTINATIONS},
-on_the_way AS (SELECT order_id FROM statuses GROUP BY 1 HAVING first(status ORDER BY ts DESC, seq DESC) = 'OUT_FOR_DELIVERY'),
+on_the_way AS (
+    SELECT order_id FROM statuses GROUP BY 1 HAVING first(status ORDER BY ts DESC, seq DESC) = 'OUT_FOR_DELIVERY'),
 positions AS (
-    SELECT * FROM pings WHERE {ON_EARTH} QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ts DESC, seq DESC) = 1)
+    SELECT * FROM pings WHERE {ON_EARTH}
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ts DESC, seq DESC) = 1)
 SELECT order_id, coalesce(lat, {SHOP_LAT}) AS courier_lat, coalesce(lon, {SHOP_LON}) AS courier_lon, ts AS ping_ts,
        {metres('courier_lat', 'courier_lon', 'to_lat', 'to_lon')} AS remaining_m
-FROM on_the_way SEMI JOIN final USING (order_id) LEFT JOIN positions USING (order_id) LEFT JOIN destinations USING (order_id)"""
+FROM on_the_way SEMI JOIN final USING (order_id)
+LEFT JOIN positions USING (order_id) LEFT JOIN destinations USING (order_id)"""
 
 ETA_ACCURACY_BY_HOUR = f"""
 WITH {PLACED}, {STATUSES}, {FINAL}, {MILESTONES}, {_DESTINATIONS},
 trips AS (
     SELECT dispatched_at, {seconds('dispatched_at', 'delivered_at')} AS actual_s,
-           {metres(SHOP_LAT, SHOP_LON, 'to_lat', 'to_lon')} AS distance_m, actual_s - distance_m / 150000 * 3600 AS error_s
+           {metres(SHOP_LAT, SHOP_LON, 'to_lat', 'to_lon')} AS distance_m,
+           actual_s - distance_m / 150000 * 3600 AS error_s
     FROM destinations JOIN milestones USING (order_id))
 SELECT date_trunc('hour', dispatched_at) AS hour_start, count(*) AS deliveries, count(*) FILTER (error_s > 0) AS late,
        avg(error_s) AS avg_error_s, avg(abs(error_s)) AS avg_abs_error_s
@@ -40,20 +44,23 @@ FROM trips WHERE actual_s > 0 AND distance_m <= 100000 GROUP BY 1"""
 
 COURIER_TRIP_SUMMARY = f"""
 WITH {PINGS},
-kept AS (SELECT * FROM pings WHERE {ON_EARTH} QUALIFY row_number() OVER (PARTITION BY order_id, ts ORDER BY seq DESC) = 1),
+kept AS (
+    SELECT * FROM pings WHERE {ON_EARTH} QUALIFY row_number() OVER (PARTITION BY order_id, ts ORDER BY seq DESC) = 1),
 hops AS (
     SELECT *, lag(lat) OVER track AS from_lat, lag(lon) OVER track AS from_lon, lag(ts) OVER track AS from_ts
     FROM kept WINDOW track AS (PARTITION BY order_id ORDER BY ts))
 SELECT order_id, count(*) AS pings, min(ts) AS first_ts, max(ts) AS last_ts,
        coalesce(fsum({metres('from_lat', 'from_lon', 'lat', 'lon')}), 0) AS path_m,
-       path_m / nullif({seconds('first_ts', 'last_ts')}, 0) * 3.6 AS avg_kmh, max({seconds('from_ts', 'ts')}) AS max_gap_s,
+       path_m / nullif({seconds('first_ts', 'last_ts')}, 0) * 3.6 AS avg_kmh,
+       max({seconds('from_ts', 'ts')}) AS max_gap_s,
        count(*) FILTER (status = 'DELIVERED') > 0 AS delivered
 FROM hops GROUP BY order_id"""
 
 COURIER_ROUTE_DEVIATION = f"""
 WITH {PLACED}, {PINGS}, {FINAL}, {_DESTINATIONS},
 flat AS (
-    SELECT order_id, 111195 * cos(radians({SHOP_LAT})) AS east, (lon - {SHOP_LON}) * east AS x, (lat - {SHOP_LAT}) * 111195 AS y,
+    SELECT order_id, 111195 * cos(radians({SHOP_LAT})) AS east, (lon - {SHOP_LON}) * east AS x,
+           (lat - {SHOP_LAT}) * 111195 AS y,
            (to_lon - {SHOP_LON}) * east AS a, (to_lat - {SHOP_LAT}) * 111195 AS b
     FROM pings JOIN destinations USING (order_id) WHERE {ON_EARTH}),
 measured AS (
@@ -86,16 +93,21 @@ def _cells(per_degree: int) -> str:
         FROM final WHERE {ON_EARTH} GROUP BY 1, 2)"""
 
 
-DELIVERY_DEMAND_GRID = f"WITH {PLACED}, {FINAL}, {_cells(100)} SELECT *, orders / sum(orders) OVER () AS order_share FROM cells"
+DELIVERY_DEMAND_GRID = f"""
+WITH {PLACED}, {FINAL}, {_cells(100)}
+SELECT *, orders / sum(orders) OVER () AS order_share FROM cells"""
 
 DELIVERY_HOTSPOTS = f"""
 WITH RECURSIVE {PLACED}, {FINAL}, {_cells(500)},
-dense AS (SELECT [cell_lat, cell_lon] AS cell, orders FROM cells QUALIFY orders >= 2 AND orders * 2000 >= sum(orders) OVER ()),
+dense AS (
+    SELECT [cell_lat, cell_lon] AS cell, orders
+    FROM cells QUALIFY orders >= 2 AND orders * 2000 >= sum(orders) OVER ()),
 touching AS (
     SELECT a.cell, b.cell AS neighbour
     FROM dense a JOIN dense b ON abs(a.cell[1] - b.cell[1]) <= 1 AND abs(a.cell[2] - b.cell[2]) <= 1),
 linked(cell, reached) AS (
-    SELECT cell, cell FROM dense UNION SELECT linked.cell, neighbour FROM linked JOIN touching ON touching.cell = reached),
+    SELECT cell, cell FROM dense UNION SELECT linked.cell, neighbour
+    FROM linked JOIN touching ON touching.cell = reached),
 labelled AS (SELECT cell, orders, min(reached) AS hotspot FROM dense JOIN linked USING (cell) GROUP BY 1, 2)
 SELECT cell[1] AS cell_lat, cell[2] AS cell_lon, orders, hotspot[1] AS hotspot_lat, hotspot[2] AS hotspot_lon,
        sum(orders) OVER (PARTITION BY hotspot)::BIGINT AS hotspot_orders

@@ -56,4 +56,6 @@ def forecast_category_demand(spark: SparkSession, data_dir: str, cutoff: datetim
 def recommend_products(spark: SparkSession, data_dir: str, cutoff: datetime = REPORT_DAY) -> DataFrame:
     """Ten products for each customer that they have not tried and are likely to want."""
     data = Inputs(spark, data_dir)
-    return recommendations.recommend(recommendations.purchase_baskets(data.orders, data.products, cutoff), data.products)
+    return recommendations.recommend(
+        recommendations.purchase_baskets(data.orders, data.products, cutoff), data.products
+    )

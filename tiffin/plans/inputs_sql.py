@@ -37,7 +37,11 @@ def percentiles(value: str, *percents: int) -> str:
 
 def timed(name: str, table: str, text: str, condition: str = "true") -> str:
     """A subquery of the records with an order id and a readable time ``ts`` that meet ``condition``."""
-    point = "" if table in ("status_events", "legacy_orders") else f", {number_of('delivery_lat')} AS lat, {number_of('delivery_lon')} AS lon"
+    point = (
+        ""
+        if table in ("status_events", "legacy_orders")
+        else f", {number_of('delivery_lat')} AS lat, {number_of('delivery_lon')} AS lon"
+    )
     return f"""{name} AS (
         SELECT * FROM (SELECT *, {time_of(text)} AS ts {point} FROM {table})
         WHERE order_id IS NOT NULL AND ts IS NOT NULL AND {condition})"""
@@ -82,13 +86,15 @@ LINES_AS_OF = """lines_as_of AS (
     QUALIFY row_number() OVER (PARTITION BY l.seq, l.pos ORDER BY c.ts_ms DESC, c.seq DESC) = 1)"""
 
 IN_WINDOWS = """in_windows AS (
-    SELECT *, date_trunc('second', ts) - to_seconds(back) AS window_start, window_start + INTERVAL 60 SECOND AS window_end
+    SELECT *, date_trunc('second', ts) - to_seconds(back) AS window_start,
+           window_start + INTERVAL 60 SECOND AS window_end
     FROM (SELECT ts, received_at, price, unnest(range(60)) AS back FROM placed))"""
 
 ON_EARTH = "(abs(lat) <= 90 AND abs(lon) <= 180)"
 TOTALS = "count(*) AS orders, coalesce(fsum(price), 0) AS revenue"
 BASKET_SIZE = """len(items)::INT AS products_ordered,
-    CASE WHEN items IS NOT NULL THEN coalesce(list_sum([line.quantity FOR line IN items]), 0) END::BIGINT AS total_quantity"""
+    CASE WHEN items IS NOT NULL THEN coalesce(list_sum([line.quantity FOR line IN items]), 0) END::BIGINT
+        AS total_quantity"""
 DEMAND = "count(*) AS line_count, count(DISTINCT order_id) AS orders, coalesce(sum(quantity), 0)::BIGINT AS quantity"
 LOCATION = "CASE WHEN lat IS NOT NULL AND lon IS NOT NULL THEN {'lon': lon, 'lat': lat} END AS location"
 

@@ -10,8 +10,8 @@ from tiffin.operators import catalog, facts, lifecycle
 from tiffin.plans.inputs import REPORT_TIME, Inputs
 from tiffin.sources import csv_import, messages, quarantine, topics
 from tiffin.sources.feeds import write_events
-from tiffin.workspace import new_folder
 from tiffin.warehouse import side_by_side
+from tiffin.workspace import new_folder
 
 
 def load_products_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -24,14 +24,20 @@ def load_users_csv(spark: SparkSession, data_dir: str, folder: str | None = None
     return _load_csv(spark, data_dir, csv_import.USERS_CSV, folder)
 
 
-def validate_topic_records(spark: SparkSession, data_dir: str, folder: str | None = None, strict: bool = False) -> DataFrame:
+def validate_topic_records(
+    spark: SparkSession, data_dir: str, folder: str | None = None, strict: bool = False
+) -> DataFrame:
     """Quarantine and return the unusable order, status and courier messages; ``strict`` fails on the first.
 
     The accepted and rejected counts of each topic are written to ``<folder>/counts``.
     """
     folder = folder or new_folder(spark, "validation")
-    checked = topics.check_events(Inputs(spark, data_dir).table("topic_records")).select("seq", "topic", "reason", "record_value")
-    outcome = quarantine.sort_out(quarantine.fail_on_rejected(checked) if strict else checked, f"{folder}/records", "record_value")
+    checked = topics.check_events(Inputs(spark, data_dir).table("topic_records")).select(
+        "seq", "topic", "reason", "record_value"
+    )
+    outcome = quarantine.sort_out(
+        quarantine.fail_on_rejected(checked) if strict else checked, f"{folder}/records", "record_value"
+    )
     outcome.counts("topic").write.parquet(f"{folder}/counts")
     return outcome.rejected
 
@@ -45,7 +51,9 @@ def decode_ping_records(spark: SparkSession, data_dir: str, folder: str | None =
 def decode_product_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Change envelopes as a typed log of product changes, deletes included; bad ones are quarantined."""
     changes = _accepted(topics.read_cdc(Inputs(spark, data_dir).table("topic_records")), folder)
-    return changes.select("seq", "product_id", "op", "ts_ms", F.isnull("after_row").alias("is_delete"), *catalog.product_attributes())
+    return changes.select(
+        "seq", "product_id", "op", "ts_ms", F.isnull("after_row").alias("is_delete"), *catalog.product_attributes()
+    )
 
 
 def decode_flat_product_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

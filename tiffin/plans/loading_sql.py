@@ -18,7 +18,9 @@ from tiffin.plans.inputs_sql import (
 
 VALIDATE_TOPIC_RECORDS = f"""
 WITH {topic('orders|order_statuses|delivery_statuses')},
-dated AS (SELECT *, CASE topic WHEN 'orders' THEN {field('createdAt')} ELSE {field('updatedAt')} END AS time_text FROM records)
+dated AS (
+    SELECT *, CASE topic WHEN 'orders' THEN {field('createdAt')} ELSE {field('updatedAt')} END AS time_text
+    FROM records)
 SELECT seq, topic,
        CASE WHEN record_value IS NULL THEN 'null_value' WHEN body IS NULL THEN 'bad_json'
             WHEN json_type(body, '$.id') IS DISTINCT FROM 'VARCHAR' THEN 'no_id'
@@ -28,7 +30,8 @@ FROM dated WHERE reason IS NOT NULL"""
 DECODE_PING_RECORDS = f"""
 WITH {topic('delivery_statuses')}, {accepted('updatedAt')},
 points AS (SELECT *, {number_of(field('deliveryLat'))} AS lat, {number_of(field('deliveryLon'))} AS lon FROM accepted)
-SELECT seq, order_id, ts, {field('status')} AS status, lat AS delivery_lat, lon AS delivery_lon, {LOCATION} FROM points"""
+SELECT seq, order_id, ts, {field('status')} AS status, lat AS delivery_lat, lon AS delivery_lon, {LOCATION}
+FROM points"""
 
 
 def _changes(name: str, row: str, envelope_columns: str = "") -> str:
@@ -48,10 +51,12 @@ DECODE_PRODUCT_CHANGES = _changes(
 DECODE_FLAT_PRODUCT_CHANGES = _changes("products_flat", "payload")
 
 ENCODE_ORDER_RECORDS = """
-SELECT order_id AS record_key, order_id, created_at, user_id, price, items, delivery_lat, delivery_lon FROM order_events"""
+SELECT order_id AS record_key, order_id, created_at, user_id, price, items, delivery_lat, delivery_lon
+FROM order_events"""
 
 EXPIRE_OLD_ROWS = f"WITH {PLACED}, {STATUSES}, {PINGS}, {VERSIONS}, {lines_of('placed')} " + " UNION ALL ".join(
-    f"""SELECT '{name}' AS table_name, count(*) AS rows_before, count(*) FILTER (ts > {NOW} - INTERVAL 1 DAY) AS rows_kept,
+    f"""SELECT '{name}' AS table_name, count(*) AS rows_before,
+               count(*) FILTER (ts > {NOW} - INTERVAL 1 DAY) AS rows_kept,
                min(ts) FILTER (ts > {NOW} - INTERVAL 1 DAY) AS oldest_ts
         FROM {rows}"""
     for name, rows in (

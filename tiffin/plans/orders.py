@@ -48,7 +48,16 @@ def orders_with_user_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def unnest_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order records as a flat table of lines; a record without lines keeps one row."""
     lines = facts.explode_items(Inputs(spark, data_dir).table("order_events"), keep_empty=True)
-    return lines.select("seq", "pos", "order_id", "created_at", "user_id", "product_id", "quantity", F.col("paid_price").alias("unit_price"))
+    return lines.select(
+        "seq",
+        "pos",
+        "order_id",
+        "created_at",
+        "user_id",
+        "product_id",
+        "quantity",
+        F.col("paid_price").alias("unit_price"),
+    )
 
 
 def unify_order_formats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,30 @@
 """What the jobs of ``orders`` return, in DuckDB SQL."""
 
-from tiffin.plans.inputs_sql import BASKET_SIZE, FINAL, PINGS, PLACED, STATUSES, VERSIONS, lines_of, seconds, time_of, timed
+from tiffin.plans.inputs_sql import (
+    BASKET_SIZE,
+    FINAL,
+    PINGS,
+    PLACED,
+    STATUSES,
+    VERSIONS,
+    lines_of,
+    seconds,
+    time_of,
+    timed,
+)
 
 ORDER_DOCUMENTS = f"""
 WITH {PLACED}, {STATUSES}, {PINGS}, {FINAL}, {lines_of('final')},
 shown AS (
-    SELECT order_id, list({{'product': name, 'price': p.price, 'image': image, 'quantity': quantity}} ORDER BY pos) AS entries
+    SELECT order_id, list({{'product': name, 'price': p.price, 'image': image, 'quantity': quantity}} ORDER BY pos)
+           AS entries
     FROM lines JOIN menu_products p USING (product_id) GROUP BY 1),
 timelines AS (
     SELECT order_id, list({{'ts': s.ts, 'status': status}} ORDER BY s.ts DESC, s.seq DESC) AS entries
     FROM final o JOIN statuses s USING (order_id) WHERE abs({seconds('o.ts', 's.ts')}) <= 7200 GROUP BY 1),
 positions AS (
-    SELECT order_id, first({{'delivery_lat': lat, 'delivery_lon': lon, 'ts': ts}} ORDER BY ts DESC, seq DESC) AS delivery_status
+    SELECT order_id, first({{'delivery_lat': lat, 'delivery_lon': lon, 'ts': ts}} ORDER BY ts DESC, seq DESC)
+           AS delivery_status
     FROM pings GROUP BY 1)
 SELECT order_id, user_id, lat AS delivery_lat, lon AS delivery_lon, coalesce(shown.entries[:20], []) AS products,
        coalesce(timelines.entries[:50], []) AS statuses, delivery_status
@@ -76,7 +89,8 @@ sums AS (
     FROM lines GROUP BY 1)
 SELECT order_id,
        CASE WHEN coalesce(len(items), 0) = 0 THEN 'no_lines' WHEN exact IS NULL THEN 'incomplete_line'
-            WHEN price IS NULL THEN 'no_total' WHEN abs(price::DECIMAL(24, 8) - exact) > 0.005 THEN 'differs' END AS problem,
+            WHEN price IS NULL THEN 'no_total'
+            WHEN abs(price::DECIMAL(24, 8) - exact) > 0.005 THEN 'differs' END AS problem,
        price AS charged, exact::DOUBLE AS line_total
 FROM final LEFT JOIN sums USING (order_id) WHERE problem IS NOT NULL"""
 
@@ -90,7 +104,8 @@ FROM placed GROUP BY order_id HAVING count(*) > 1"""
 FEED_HEALTH_BY_HOUR = " UNION ALL ".join(
     f"""SELECT '{table}' AS feed, date_trunc('hour', make_timestamp(epoch_us(received_at))) AS hour_start,
                count(*) AS records, count(*) FILTER (lag_s IS NULL) AS unusable, count(*) FILTER (nth > 1) AS resent,
-               count(*) FILTER (lag_s > 60) AS late_60s, count(*) FILTER (lag_s > 14400) AS late_4h, max(lag_s) AS max_lag_s
+               count(*) FILTER (lag_s > 60) AS late_60s, count(*) FILTER (lag_s > 14400) AS late_4h,
+               max(lag_s) AS max_lag_s
         FROM (SELECT received_at, row_number() OVER (PARTITION BY order_id, {text}, {others} ORDER BY seq) AS nth,
                      CASE WHEN order_id IS NOT NULL THEN {seconds(time_of(text), 'received_at')} END AS lag_s
               FROM {table})
@@ -114,7 +129,8 @@ pairs AS (
     FROM members a JOIN members b ON a.order_id = b.order_id AND a.product_id <> b.product_id
     GROUP BY 1, 2 HAVING together >= 3)
 SELECT p.product_id, row_number() OVER (PARTITION BY p.product_id ORDER BY together DESC, other_id)::INT AS place,
-       other_id, together, together / own.baskets AS confidence, confidence * (SELECT n FROM total) / other.baskets AS lift
+       other_id, together, together / own.baskets AS confidence,
+       confidence * (SELECT n FROM total) / other.baskets AS lift
 FROM pairs p JOIN counts own ON own.product_id = p.product_id JOIN counts other ON other.product_id = other_id
 QUALIFY place <= 5"""
 

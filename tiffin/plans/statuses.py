@@ -35,7 +35,9 @@ def order_status_timelines(spark: SparkSession, data_dir: str, order_id: str | N
     """Each order's 50 newest versions, the current one first."""
     data = Inputs(spark, data_dir)
     wanted = None if order_id is None else [order_id]
-    timelines = lifecycle.status_timeline(*(facts.lookup(feed, "order_id", wanted) for feed in (data.orders, data.statuses)))
+    timelines = lifecycle.status_timeline(
+        *(facts.lookup(feed, "order_id", wanted) for feed in (data.orders, data.statuses))
+    )
     return timelines.select("order_id", "place", "ts", "status", "user_id", "price")
 
 

@@ -48,7 +48,8 @@ ORDER_FUNNEL_BY_HOUR = f"""
 WITH {PLACED}, {STATUSES}, {FINAL},
 reached AS (
     SELECT o.order_id, o.ts, list(status) AS seen, min(s.ts) FILTER (status = 'DELIVERED') AS delivered_at
-    FROM final o LEFT JOIN statuses s ON o.order_id = s.order_id AND abs({seconds('o.ts', 's.ts')}) <= 7200 GROUP BY 1, 2)
+    FROM final o LEFT JOIN statuses s ON o.order_id = s.order_id AND abs({seconds('o.ts', 's.ts')}) <= 7200
+    GROUP BY 1, 2)
 SELECT date_trunc('hour', ts) AS hour_start, count(*) AS orders,
        count(*) FILTER (list_contains(seen, 'ORDER_CONFIRMED')) AS confirmed,
        count(*) FILTER (list_contains(seen, 'BEING_PREPARED')) AS prepared,
@@ -59,20 +60,24 @@ FROM reached GROUP BY 1"""
 
 STATUS_BACKLOG_BY_MINUTE = f"""
 WITH {STATUSES},
-stays AS (SELECT status, ts, lead(ts, 1, 'infinity') OVER (PARTITION BY order_id ORDER BY ts, seq) AS until_ts FROM statuses),
+stays AS (
+    SELECT status, ts, lead(ts, 1, 'infinity') OVER (PARTITION BY order_id ORDER BY ts, seq) AS until_ts FROM statuses),
 minutes AS (SELECT TIMESTAMP '2024-01-29 20:01:00' + to_minutes(range) AS at_minute FROM range(1440)),
 grid AS (
     SELECT at_minute,
            unnest(['PLACED_ORDER', 'ORDER_CONFIRMED', 'BEING_PREPARED', 'BEING_COOKED', 'OUT_FOR_DELIVERY']) AS status
     FROM minutes),
-waiting AS (SELECT at_minute, status, count(*) AS n FROM minutes JOIN stays ON ts <= at_minute AND at_minute < until_ts GROUP BY 1, 2)
+waiting AS (
+    SELECT at_minute, status, count(*) AS n
+    FROM minutes JOIN stays ON ts <= at_minute AND at_minute < until_ts GROUP BY 1, 2)
 SELECT at_minute, status, coalesce(n, 0) AS orders FROM grid LEFT JOIN waiting USING (at_minute, status)"""
 
 UNJOINED_STATUS_EVENTS = f"""
 WITH {PLACED},
 nearest AS (
     SELECT s.seq, s.order_id, s.status, s.ts, min(abs({seconds('o.ts', 's.ts')})) AS gap_s
-    FROM (SELECT *, {time_of('updated_at')} AS ts FROM status_events) s LEFT JOIN placed o USING (order_id) GROUP BY ALL)
+    FROM (SELECT *, {time_of('updated_at')} AS ts FROM status_events) s
+    LEFT JOIN placed o USING (order_id) GROUP BY ALL)
 SELECT seq, order_id, status,
        CASE WHEN order_id IS NULL THEN 'no_id' WHEN ts IS NULL THEN 'bad_time' WHEN gap_s IS NULL THEN 'no_order'
             ELSE 'outside_window' END AS reason, gap_s
@@ -82,4 +87,5 @@ MERGE_STATUS_FEEDS = f"""
 WITH {PLACED}, {STATUSES}, {PINGS}
 SELECT 'courier' AS feed, seq, order_id, ts, status, lat AS courier_lat, lon AS courier_lon FROM pings
 UNION ALL SELECT 'placed', seq, order_id, ts, 'PLACED_ORDER', NULL, NULL FROM placed
-UNION ALL SELECT 'transition', seq, order_id, ts, status, NULL, NULL FROM statuses WHERE status IS DISTINCT FROM 'PLACED_ORDER'"""
+UNION ALL SELECT 'transition', seq, order_id, ts, status, NULL, NULL
+FROM statuses WHERE status IS DISTINCT FROM 'PLACED_ORDER'"""

@@ -26,7 +26,9 @@ def raw_topics_to_dashboards(spark: SparkSession, data_dir: str, as_of: datetime
     return applications.stored_dashboard(warehouse, as_of)
 
 
-def raw_topics_to_order_pages(spark: SparkSession, data_dir: str, order_ids: Collection[str] | None = None) -> DataFrame:
+def raw_topics_to_order_pages(
+    spark: SparkSession, data_dir: str, order_ids: Collection[str] | None = None
+) -> DataFrame:
     """Load the warehouse from the raw topics, and build each order's page from the four stored tables."""
     data = Inputs(spark, data_dir)
     warehouse, progress = data.new_warehouse("topic_records")
@@ -59,7 +61,9 @@ def stream_enrich_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     warehouse, progress = data.new_warehouse("order_events")
     feed = warehouse.feed("enriched_items")
-    enrichment.start_item_enrichment(data.stream("order_events"), data.stream("product_changes"), warehouse, feed, progress).wait()
+    enrichment.start_item_enrichment(
+        data.stream("order_events"), data.stream("product_changes"), warehouse, feed, progress
+    ).wait()
     return messages.read_enriched_lines(spark, feed).drop("created_at")
 
 
@@ -104,7 +108,9 @@ def stream_join_order_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     warehouse, progress = data.new_warehouse("status_events")
     feed = warehouse.feed("enriched_orders")
-    statuses.start_status_join(data.stream("order_events"), data.stream("status_events"), warehouse, feed, progress).wait()
+    statuses.start_status_join(
+        data.stream("order_events"), data.stream("status_events"), warehouse, feed, progress
+    ).wait()
     return messages.read_enriched_orders(spark, feed)
 
 

@@ -35,11 +35,14 @@ SELECT seq, pos, order_id, ts, product_id, quantity, paid_price, after_row.name,
        after_row.category, after_row.image, after_row.price AS catalog_price
 FROM lines_as_of WHERE after_row IS NOT NULL"""
 
-STREAM_JOIN_ORDER_STATUSES = f"WITH {PLACED_IN_GRACE}, {STATUSES_IN_GRACE}, {VERSIONS} SELECT * EXCLUDE (place) FROM versions"
+STREAM_JOIN_ORDER_STATUSES = f"""
+WITH {PLACED_IN_GRACE}, {STATUSES_IN_GRACE}, {VERSIONS}
+SELECT * EXCLUDE (place) FROM versions"""
 
 STREAM_HOPPING_ORDER_TOTALS = f"""
 WITH {PLACED}, {IN_WINDOWS}
-SELECT window_start, window_end, {TOTALS} FROM in_windows WHERE {seconds('window_end', 'received_at')} < 60 GROUP BY 1, 2"""
+SELECT window_start, window_end, {TOTALS}
+FROM in_windows WHERE {seconds('window_end', 'received_at')} < 60 GROUP BY 1, 2"""
 
 RUN_ORDER_TOPOLOGY = " UNION ALL ".join(
     f"SELECT '{name}' AS output_name, count(*) AS row_count, coalesce(fsum({amount}), 0) AS amount FROM ({output})"

@@ -99,10 +99,14 @@ def check_lines(import_lines: DataFrame, layout: CsvLayout) -> DataFrame:
     texts = {field: F.coalesce(F.col("fields")[field.name], F.lit("")) for field in layout.fields}
     bad_shape = F.when(line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"), "wrong_field_count").otherwise("bad_quoting")
     reason = F.coalesce(F.when(F.col("fields").isNull(), bad_shape), *(f.problem(text) for f, text in texts.items()))
-    return parsed.select(*lines.columns, *(f.value(text).alias(f.name) for f, text in texts.items()), reason.alias("reason"))
+    return parsed.select(
+        *lines.columns, *(f.value(text).alias(f.name) for f, text in texts.items()), reason.alias("reason")
+    )
 
 
-def load_dimension_csv(import_lines: DataFrame, layout: CsvLayout, folder: str, loaded_at: datetime | None = None) -> Outcome:
+def load_dimension_csv(
+    import_lines: DataFrame, layout: CsvLayout, folder: str, loaded_at: datetime | None = None
+) -> Outcome:
     """Write the table to ``<folder>/<table>`` and the bad lines to quarantine; return both as stored.
 
     Ids count from 1 in file order, and ``created_at`` and ``updated_at`` hold the load time.

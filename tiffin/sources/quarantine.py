@@ -15,7 +15,9 @@ class Outcome(NamedTuple):
     def counts(self, key: str) -> DataFrame:
         """The number of ``accepted`` and ``rejected`` rows per key."""
         rows = self.accepted.select(key).unionByName(self.rejected.select(key, "reason"), allowMissingColumns=True)
-        return rows.groupBy(key).agg(F.count_if(F.isnull("reason")).alias("accepted"), F.count("reason").alias("rejected"))
+        return rows.groupBy(key).agg(
+            F.count_if(F.isnull("reason")).alias("accepted"), F.count("reason").alias("rejected")
+        )
 
 
 def accepted(checked: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ A table takes writes from one application at a time, and reads from any number.
 
 import json
 import threading
-import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime, timedelta
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tiffin.functions.times import DAY, HOUR, as_utc, format_utc, instant
+from tiffin.functions.times import as_utc, format_utc, instant
 from tiffin.sources.files import Folder
 
 UNDATED = "undated"
@@ -182,7 +181,9 @@ class Table:
             if periods is None or period in periods
         ]
         if not paths:
-            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema]).limit(0)
+            return (
+                self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema]).limit(0)
+            )
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, commit: _Commit) -> _Write:

@@ -26,7 +26,9 @@ def start_window_totals(
     def add(orders: DataFrame, batch: Batch) -> None:
         warehouse.window_totals.append(windows.hopping_totals(orders, grace=grace), batch)
 
-    return start_batches(facts.timed_orders(order_events).select("ts", "received_at", "price"), add, progress, "window_totals")
+    return start_batches(
+        facts.timed_orders(order_events).select("ts", "received_at", "price"), add, progress, "window_totals"
+    )
 
 
 def start_category_rankings(
@@ -56,7 +58,9 @@ def start_category_rankings(
     return start_batches(orders.select("seq", "order_id", "ts", "items"), revise, progress, "category_rankings")
 
 
-def start_signal_sessions(pings: DataFrame, warehouse: Warehouse, progress: Progress, grace: timedelta = shop.STATUS_GRACE) -> Job:
+def start_signal_sessions(
+    pings: DataFrame, warehouse: Warehouse, progress: Progress, grace: timedelta = shop.STATUS_GRACE
+) -> Job:
     """Keep each order's stretches of unbroken signal in ``warehouse.signal_sessions``; late pings bridge them."""
 
     def add(timed_pings: DataFrame, batch: Batch) -> None:

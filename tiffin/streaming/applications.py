@@ -48,13 +48,17 @@ def start_warehouse_loads(records: DataFrame, products: DataFrame, warehouse: Wa
     def store_items(orders: DataFrame, changes: DataFrame, batch: Batch) -> None:
         warehouse.product_log.append(changes, batch)
         log = catalog.snapshot_to_changelog(products).unionByName(warehouse.product_log.read())
-        warehouse.order_items.append(facts.item_facts(enrich.enrich_items_asof(facts.explode_items(orders), log)), batch)
+        warehouse.order_items.append(
+            facts.item_facts(enrich.enrich_items_asof(facts.explode_items(orders), log)), batch
+        )
 
     def load(raw: DataFrame, batch: Batch) -> None:
         decoders = (topics.decode_orders, topics.decode_statuses, topics.decode_pings, topics.read_cdc)
         decoded = [quarantine.keep_text_of_rejected(decode(raw), "record_value") for decode in decoders]
         order_events, status_events, pings, changes = map(quarantine.accepted, decoded)
-        rejects = reduce(DataFrame.union, (quarantine.rejected(rows).select(set_aside.schema.names) for rows in decoded))
+        rejects = reduce(
+            DataFrame.union, (quarantine.rejected(rows).select(set_aside.schema.names) for rows in decoded)
+        )
         orders = facts.timed_orders(order_events)
         with cached(*decoded):
             side_by_side(

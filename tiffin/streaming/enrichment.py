@@ -51,7 +51,9 @@ def start_items_with_product(order_events: DataFrame, products: DataFrame, targe
     return start_writer(event_writer(messages.encode_enriched_lines(lines), target), progress, "items_with_product")
 
 
-def start_legacy_orders_with_product(legacy_orders: DataFrame, products: DataFrame, target: Feed, progress: Progress) -> Job:
+def start_legacy_orders_with_product(
+    legacy_orders: DataFrame, products: DataFrame, target: Feed, progress: Progress
+) -> Job:
     """Publish every single-product order with its product, or with null if that is unknown."""
     records = messages.encode_legacy_orders(enrich.enrich_orders_left(legacy_orders, products))
     return start_writer(event_writer(records, target), progress, "legacy_orders_with_product")

@@ -16,8 +16,9 @@ from tiffin.sources.store import Batch
 Sink = Callable[[DataFrame, Batch], None]
 
 # State grows with traffic, so it is kept on the executors' disks rather than on their heaps.
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # Set in each query's private copy of the session. A small cached batch then makes few files, and
@@ -92,9 +93,7 @@ def start_writer(writer: DataStreamWriter, progress: Progress, name: str) -> Job
     return Job([writer.option("checkpointLocation", f"{progress.checkpoint}/{name}").start()])
 
 
-def start_batches(
-    stream: DataFrame, sink: Sink, progress: Progress, name: str, mode: str = "append"
-) -> Job:
+def start_batches(stream: DataFrame, sink: Sink, progress: Progress, name: str, mode: str = "append") -> Job:
     """Start a query that gives each micro-batch to ``sink``. After a stop, the last one may come again."""
 
     def identified(rows: DataFrame, number: int) -> None:

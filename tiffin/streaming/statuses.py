@@ -26,7 +26,9 @@ from tiffin.warehouse import Warehouse
 READ_DISORDER = 15 * MINUTE
 
 
-def start_status_join(order_events: DataFrame, status_events: DataFrame, warehouse: Warehouse, target: Feed, progress: Progress) -> Job:
+def start_status_join(
+    order_events: DataFrame, status_events: DataFrame, warehouse: Warehouse, target: Feed, progress: Progress
+) -> Job:
     """Publish one enriched order for every pair of an order record and a status event."""
 
     def publish(versions: DataFrame, batch: Batch) -> None:
@@ -36,7 +38,9 @@ def start_status_join(order_events: DataFrame, status_events: DataFrame, warehou
     return start_batches(join.arrivals(order_events, status_events), join, progress, "enriched_orders")
 
 
-def start_status_tables(order_events: DataFrame, status_events: DataFrame, warehouse: Warehouse, progress: Progress) -> Job:
+def start_status_tables(
+    order_events: DataFrame, status_events: DataFrame, warehouse: Warehouse, progress: Progress
+) -> Job:
     """Keep every version in ``warehouse.order_statuses`` and the newest in ``warehouse.current_orders``."""
     store = upsert_with_history(warehouse.order_statuses, warehouse.current_orders)
     join = StatusJoin(warehouse.join_memory("order_statuses"), store)

@@ -18,7 +18,8 @@ from tiffin.schemas import INPUT_TABLES, ITEMS, PRODUCT
 from tiffin.sources.store import Table
 from tiffin.workspace import materialize
 
-_VERSION = f"order_id string, user_id bigint, price double, items {ITEMS}, status string, ts timestamp, order_seq bigint, status_seq bigint"
+_VERSION = f"""order_id string, user_id bigint, price double, items {ITEMS}, status string, ts timestamp,
+    order_seq bigint, status_seq bigint"""
 _POSITION = """order_id string, ts timestamp, status string, delivery_lat double, delivery_lon double,
     location struct<lon: double, lat: double>, seq bigint"""
 
@@ -34,8 +35,8 @@ class Warehouse:
     @cached_property
     def orders(self) -> Table:
         """Every usable order record, re-sent ones included."""
-        schema = f"""seq bigint, order_id string, user_id bigint, delivery_lat double, delivery_lon double, price double,
-            products_ordered int, total_quantity bigint, ts timestamp, items {ITEMS}"""
+        schema = f"""seq bigint, order_id string, user_id bigint, delivery_lat double, delivery_lon double,
+            price double, products_ordered int, total_quantity bigint, ts timestamp, items {ITEMS}"""
         return self._timed("orders", schema)
 
     @cached_property
@@ -89,7 +90,9 @@ class Warehouse:
     @cached_property
     def product_log(self) -> Table:
         """Every change of the catalog."""
-        return Table(self.spark, f"{self.root}/product_log", f"seq bigint, product_id string, after_row {PRODUCT}, ts_ms bigint")
+        return Table(
+            self.spark, f"{self.root}/product_log", f"seq bigint, product_id string, after_row {PRODUCT}, ts_ms bigint"
+        )
 
     @cached_property
     def products(self) -> Table:
@@ -126,12 +129,16 @@ class Warehouse:
     @cached_property
     def arrival_alerts(self) -> Table:
         """The one alert of each order whose courier has come near."""
-        return self._timed("arrival_alerts", "order_id string, user_id bigint, ping_seq bigint, ts timestamp, distance_m double")
+        return self._timed(
+            "arrival_alerts", "order_id string, user_id bigint, ping_seq bigint, ts timestamp, distance_m double"
+        )
 
     @cached_property
     def signal_sessions(self) -> Table:
         """Each order's stretches of unbroken signal."""
-        return self._keyed("signal_sessions", "order_id string, first_ts timestamp, last_ts timestamp, pings bigint", merge_sessions)
+        return self._keyed(
+            "signal_sessions", "order_id string, first_ts timestamp, last_ts timestamp, pings bigint", merge_sessions
+        )
 
     @cached_property
     def dashboard(self) -> Table:
@@ -167,7 +174,9 @@ class Warehouse:
         """The history tables and the current views of them."""
         return [*self.history_tables().values(), self.current_orders, self.current_positions]
 
-    def apply_retention(self, as_of: datetime, keep: timedelta = shop.RETENTION, reader_grace: timedelta = timedelta(0)) -> None:
+    def apply_retention(
+        self, as_of: datetime, keep: timedelta = shop.RETENTION, reader_grace: timedelta = timedelta(0)
+    ) -> None:
         """Take rows older than ``keep`` out of the ``expiring_tables``, and free the space.
 
         Running it again, also after an interruption, is harmless. See ``Table.vacuum`` for what is deleted.
