@@ -42,7 +42,7 @@ def test_expire_lists_what_an_earlier_run_left(spark, tables, tmp_path, capsys):
     data_dir = tables(courier_pings=[ping("a", -2 * 86400), ping("a", 0)])
     cli.main(["stream", "position-tables", "--data", data_dir, "--warehouse", str(tmp_path)])
     cli.main(["expire", "--warehouse", str(tmp_path), "--as-of", iso(0)])
-    assert [folder.rsplit("/", 1)[1] for folder in capsys.readouterr().out.split()] == ["period=2024-01-28"]
+    assert [folder.rsplit("/", 1)[1] for folder in capsys.readouterr().out.split()] == ["period=20240128"]
 
 
 def test_stream_runs_until_it_is_told_to_stop(spark, tables, tmp_path):

@@ -80,12 +80,12 @@ def test_reading_a_time_range_lists_only_its_periods(spark, tmp_path, hourly):
 def test_expiry_frees_storage_and_spares_unexpired_periods(spark, tmp_path, hourly):
     table = Table(spark, str(tmp_path), SCHEMA, "ts", hourly)
     table.append(rows(spark, a=-2 * DAY, b=-DAY, c=0.001 - DAY, d=0, e=DAY, f=None))
-    recent_files = data_files(tmp_path, "2024-01-3*")
+    recent_files = data_files(tmp_path, "2024013*")
 
     table.delete_until(at(-DAY))
     table.vacuum()
     assert ids(table.read()) == ids(spark.read.parquet(*map(str, data_files(tmp_path)))) == "cdef"
-    assert data_files(tmp_path, "2024-01-3*") == recent_files
+    assert data_files(tmp_path, "2024013*") == recent_files
 
     version = table.version()
     table.delete_until(at(-DAY))
@@ -101,7 +101,7 @@ def test_files_of_an_earlier_run_are_listed_but_never_deleted(spark, tmp_path):
     table.vacuum()
     assert ids(table.read()) == "b"
     assert data_files(tmp_path) == files
-    assert [Path(folder).name for folder in table.obsolete_folders()] == ["period=2024-01-28"]
+    assert [Path(folder).name for folder in table.obsolete_folders()] == ["period=20240128"]
     with pytest.raises(PermissionError):
         Folder(spark, str(tmp_path)).remove_own("data")
 
@@ -112,13 +112,13 @@ def test_backfill_rewrites_only_changed_days_and_can_be_repeated(spark, tmp_path
 
     warehouse = Warehouse(spark, str(tmp_path))
     load(order("still", -3 * DAY, seq=10), order("moved", -2 * DAY, seq=11), order("neighbour", 0, seq=12))
-    untouched = data_files(tmp_path, "2024-01-27")
+    untouched = data_files(tmp_path, "20240127")
 
     second = order("still", 0, seq=1), order("moved", 0, seq=20, price=None), order("new", 0, seq=21)
-    assert load(*second) == ["2024-01-28", "2024-01-30"]
+    assert load(*second) == [20240128, 20240130]
     assert load(*second) == []
-    assert warehouse.final_orders.periods() == ["2024-01-27", "2024-01-30"]
-    assert data_files(tmp_path, "2024-01-27") == untouched
+    assert warehouse.final_orders.periods() == [20240127, 20240130]
+    assert data_files(tmp_path, "20240127") == untouched
     assert_same(
         warehouse.final_orders.read().select("order_id", "seq", "price"),
         [("still", 10, 10.0), ("neighbour", 12, 10.0), ("moved", 20, None), ("new", 21, 10.0)],

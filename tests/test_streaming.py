@@ -205,7 +205,7 @@ def test_ingest_quarantines_with_text_and_reason_and_keeps_nested_items(spark, t
     ingest.start_orders_ingest(read_stream(spark, data_dir, "topic_records"), warehouse, progress).wait()
 
     assert_same(warehouse.orders.read().select("items"), [([("7", 2, 1.5)],)])
-    assert warehouse.orders.periods() == ["2024-01-30"]
+    assert warehouse.orders.periods() == [20240130]
     assert_same(
         warehouse.quarantine("orders").read().select("seq", "record_value", "reason"), [(2, good[:9], "bad_json")]
     )

@@ -4,12 +4,13 @@ Every write goes to a new folder, and then a small commit file lists the folders
 table. Nothing is overwritten, so readers never see half a change and a failed write does no harm::
 
     <table>/commits/000000000007.json
-    <table>/data/<write id>/period=2024-01-30T19/*.parquet
+    <table>/data/<write id>/period=2024013019/*.parquet
 
 A table takes writes from one application at a time, and reads from any number.
 """
 
 import json
+import math
 import threading
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
@@ -20,10 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tiffin.functions.times import as_utc, format_utc, instant
+from tiffin.functions.times import as_utc, hour_of_day, instant, utc_date
 from tiffin.sources.files import Folder
 
-UNDATED = "undated"
+# A period is a day as yyyyMMdd or an hour as yyyyMMddHH. Rows without a time go to this one.
+UNDATED = 0
 # This many writes of one size class are rewritten as one, so a row is rewritten only a few times.
 COMPACT_AFTER = 16
 # How long compacted folders stay in place for queries that are still reading them.
@@ -39,7 +41,7 @@ class Batch(NamedTuple):
 
 class _Write(NamedTuple):
     folder: str
-    periods: list[str]
+    periods: list[int]
     compactions: int = 0
 
 
@@ -83,17 +85,22 @@ class Table:
         """Whether a micro-batch has been appended already."""
         return batch.number <= self._last_commit().batches.get(batch.query, -1)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows, or upsert them into a table with ``merge``. A batch is taken only once."""
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Add rows, or upsert them into a table with ``merge``. A batch is taken only once.
+
+        Returns the rows as stored, so that a second table can be fed without computing them again.
+        """
         with self._lock:
             if batch and self.has(batch):
                 # Stateful operators upstream save their state only if the batch is computed.
                 rows.write.format("noop").mode("append").save()
-                return
+                return self._merged(rows)
             commit = self._last_commit()
-            self._compact(self._commit(commit, [*commit.writes, self._write(rows, commit)], batch))
+            write = self._write(rows, commit)
+            self._compact(self._commit(commit, [*commit.writes, write], batch))
+            return self._scan([write])
 
-    def replace(self, periods: Collection[str], rows: DataFrame | None) -> None:
+    def replace(self, periods: Collection[int], rows: DataFrame | None) -> None:
         """Swap the content of ``periods`` for ``rows``, if any, in one step. Other periods are not touched."""
         with self._lock:
             commit = self._last_commit()
@@ -115,7 +122,7 @@ class Table:
             if straddling and not self.read(straddling).where(expired).isEmpty():
                 self.replace(straddling, self.read(straddling).where(~expired))
 
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
+    def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The table as last committed, or only the given periods of it."""
         writes = self._last_commit().writes
         rows = self._scan(writes, periods)
@@ -129,20 +136,18 @@ class Table:
         """The number of commits so far."""
         return self._last_commit().version
 
-    def periods(self, start: datetime | None = None, end: datetime | None = None) -> list[str]:
+    def periods(self, start: datetime | None = None, end: datetime | None = None) -> list[int]:
         """The stored periods that may hold rows timed from ``start`` to ``end``."""
         commit = self._last_commit()
 
-        def label(moment: datetime) -> str:
-            hour = as_utc(moment).replace(tzinfo=None).isoformat(timespec="hours")
-            return hour if commit.hourly else hour.partition("T")[0]
+        def period_at(moment: datetime) -> int:
+            return int(as_utc(moment).strftime("%Y%m%d%H" if commit.hourly else "%Y%m%d"))
 
-        # Labels sort like the times that they stand for.
-        first, last = label(start) if start else "", label(end) if end else UNDATED
+        first, last = period_at(start) if start else -math.inf, period_at(end) if end else math.inf
         stored = {period for write in commit.writes for period in write.periods}
         return sorted(period for period in stored if period == UNDATED or first <= period <= last)
 
-    def periods_of(self, rows: DataFrame) -> list[str]:
+    def periods_of(self, rows: DataFrame) -> list[int]:
         """The periods that ``rows`` fall into."""
         return sorted(row[0] for row in rows.select(self._period(self._last_commit())).distinct().collect())
 
@@ -166,14 +171,16 @@ class Table:
     def _period(self, commit: _Commit) -> Column:
         if self.time_column is None:
             return F.lit(UNDATED)
-        pattern = "yyyy-MM-dd'T'HH" if commit.hourly else "yyyy-MM-dd"
-        return F.coalesce(format_utc(self.time_column, pattern), F.lit(UNDATED))
+        # A number is much cheaper to compute and to sort by than formatted text.
+        date = utc_date(self.time_column)
+        day = (F.year(date) * 10_000 + F.month(date) * 100 + F.day(date)).cast("bigint")
+        return F.coalesce(day * 100 + hour_of_day(self.time_column) if commit.hourly else day, F.lit(UNDATED))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         names = self.schema.names
         return self._merge(rows.select(names)).select(names) if self._merge else rows.select(names)
 
-    def _scan(self, writes: list[_Write], periods: Collection[str] | None = None) -> DataFrame:
+    def _scan(self, writes: list[_Write], periods: Collection[int] | None = None) -> DataFrame:
         paths = [
             self._folder / f"{write.folder}/period={period}"
             for write in writes
@@ -181,9 +188,8 @@ class Table:
             if periods is None or period in periods
         ]
         if not paths:
-            return (
-                self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema]).limit(0)
-            )
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
+            return self.spark.range(0).select(nulls).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, commit: _Commit) -> _Write:
@@ -195,7 +201,8 @@ class Table:
         return self._describe(folder)
 
     def _describe(self, folder: str) -> _Write:
-        return _Write(folder, [name.removeprefix("period=") for name in self._folder.names(f"{folder}/period=*")])
+        names = self._folder.names(f"{folder}/period=*")
+        return _Write(folder, [int(name.removeprefix("period=")) for name in names])
 
     def _compact(self, commit: _Commit, compactions: int = 0) -> None:
         peers = [write for write in commit.writes if write.compactions == compactions]

@@ -14,7 +14,7 @@ from tiffin.operators import couriers, facts, popularity, windows
 from tiffin.operators.enrich import enrich_items
 from tiffin.operators.skew import skew_join
 from tiffin.sources.store import Batch
-from tiffin.streaming.runner import Job, Progress, cached, start_batches
+from tiffin.streaming.runner import Job, Progress, start_batches
 from tiffin.warehouse import Warehouse
 
 
@@ -46,13 +46,10 @@ def start_category_rankings(
 
     def revise(orders: DataFrame, batch: Batch) -> None:
         items = facts.item_facts(enrich_items(facts.explode_items(orders), products))
-        tallies = popularity.category_tallies(items)
-        with cached(tallies):
-            stored.append(tallies, batch)
-            minutes = tallies.select("minute_start").distinct()
-            touched = skew_join(stored.read(stored.periods_of(minutes)), minutes, "minute_start", "left_semi")
-            rankings = popularity.popular_categories_per_minute(touched)
-            warehouse.category_rankings.append(rankings.withColumn("revision", F.lit(stored.version())), batch)
+        minutes = stored.append(popularity.category_tallies(items), batch).select("minute_start").distinct()
+        touched = skew_join(stored.read(stored.periods_of(minutes)), minutes, "minute_start", "left_semi")
+        rankings = popularity.popular_categories_per_minute(touched)
+        warehouse.category_rankings.append(rankings.withColumn("revision", F.lit(stored.version())), batch)
 
     orders = popularity.in_time_for_minute(facts.timed_orders(order_events), grace)
     return start_batches(orders.select("seq", "order_id", "ts", "items"), revise, progress, "category_rankings")

@@ -30,9 +30,8 @@ def upsert_with_history(history: Table, current: Table) -> Sink:
     """A sink that appends every row to ``history`` and upserts it into ``current``, in whatever order rows come."""
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            history.append(rows, batch)
-            current.append(rows.withColumn("versions", F.lit(1)), batch)
+        stored = history.append(rows, batch)
+        current.append(stored.withColumn("versions", F.lit(1)), batch)
 
     return store
 

@@ -13,7 +13,7 @@ from tiffin.functions.times import millis
 from tiffin.sources.store import Batch
 
 # Takes one micro-batch, and must be able to take the same one again.
-Sink = Callable[[DataFrame, Batch], None]
+Sink = Callable[[DataFrame, Batch], object]
 
 # State grows with traffic, so it is kept on the executors' disks rather than on their heaps.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

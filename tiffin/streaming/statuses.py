@@ -87,7 +87,7 @@ class StatusJoin:
             self._deliver(self._new_versions(arrivals.drop("received_at"), near), batch)
             self._remember(arrivals, batch)
 
-    def _new_versions(self, new: DataFrame, periods: list[str]) -> DataFrame:
+    def _new_versions(self, new: DataFrame, periods: list[int]) -> DataFrame:
         """The pairs with at least one new record; the other may be remembered in one of ``periods``."""
 
         def pairs(orders_from: DataFrame, events_from: DataFrame) -> DataFrame:

@@ -188,7 +188,7 @@ class Warehouse:
 
         side_by_side(partial(expire, table) for table in self.expiring_tables())
 
-    def merge_orders(self, orders: DataFrame) -> list[str]:
+    def merge_orders(self, orders: DataFrame) -> list[int]:
         """Merge timed order records into ``final_orders`` and return the days that changed.
 
         An order's highest ``seq`` replaces its whole row, which can move it to another day. Only days that
