@@ -38,6 +38,12 @@ def test_hot_keys_are_found(spark):
     assert skew.hot_keys(crowded_feed(spark, 300_000), "order_id") == ["hot"]
 
 
+@pytest.mark.parametrize(("max_rows", "kept"), [(4, ["a"]), (3, ["a", "b"])])
+def test_table_is_narrowed_only_for_few_arrivals(spark, max_rows, kept):
+    table, arrivals = (frame(spark, "id string", [{"id": key} for key in keys]) for keys in ("ab", [*"aac", None]))
+    assert_same(skew.narrowed_to(table, arrivals, "id", max_rows), [(key,) for key in kept])
+
+
 def test_values_are_carried_across_stretches_without_any(spark):
     values = [number if number in (3, 4, 170) else None for number in range(200)]
     rows = frame(spark, "key string, seq bigint, value int", [{"key": key, "value": v} for key in "ab" for v in values])
@@ -92,7 +98,9 @@ def test_long_baskets_are_counted_exactly(spark):
     sizes = [2, 3, 5] * 30 + [129, 260, 300]
     ordinary = [sorted(f"{number:05d}" for number in draw.sample(range(320), size)) for size in sizes]
     everything = [f"{number:05d}" for number in range(50_000)]
-    rows = [{"order_id": str(n), "products": basket} for n, basket in enumerate([*ordinary, ordinary[0], everything])]
+    one_offs = [[f"{letter}{number:05d}" for number in range(40_000)] for letter in "abc"]
+    all_baskets = [*ordinary, ordinary[0], everything, *one_offs]
+    rows = [{"order_id": str(n), "products": basket} for n, basket in enumerate(all_baskets)]
 
     counts = Counter(pair for basket in [*ordinary, ordinary[0]] for pair in permutations(basket, 2))
     found = baskets.co_occurrences(frame(spark, "order_id string, products array<string>", rows), 3)

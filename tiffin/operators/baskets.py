@@ -15,7 +15,7 @@ from tiffin.operators.skew import skew_join
 from tiffin.workspace import materialize
 
 # Longer baskets are cut into runs of this many products, so one row never yields more than its square.
-_TILE = 128
+_TILE = 256
 
 
 def baskets(orders: DataFrame) -> DataFrame:
@@ -54,17 +54,21 @@ def co_occurrences(order_baskets: DataFrame, min_together: int) -> DataFrame:
     """``product_id``, ``other_id`` and ``together``, both ways, for products sharing ``min_together`` baskets.
 
     Products are combined only within one order record, so the work grows in line with the orders, and
-    nothing is joined on a product's baskets. Three things keep odd baskets cheap, all of them exact:
+    nothing is joined on a product's baskets. Odd baskets are kept cheap in ways that are all exact:
 
     - The ``min_together - 1`` longest baskets are never expanded. A pair that qualifies also occurs
       elsewhere, and is then checked against them.
-    - Other long baskets are cut into tiles that go to different tasks.
+    - Other long baskets lose the products that are too rare to qualify, and are cut into tiles that go
+      to different tasks.
     - Equal baskets are expanded once, with a weight.
     """
-    longest = order_baskets.orderBy(F.array_size("products").desc(), "order_id").limit(min_together - 1)
-    longest_ids = [row.order_id for row in longest.select("order_id").collect()]
-    is_longest = F.col("order_id").isin(longest_ids)
-    counted = _count_pairs(order_baskets.where(~is_longest & (F.array_size("products") > 1)))
+    sizes = order_baskets.select("order_id", F.array_size("products").alias("size"))
+    longest = sizes.orderBy(F.desc("size"), "order_id").take(min_together)
+    is_longest = F.col("order_id").isin([basket.order_id for basket in longest[: min_together - 1]])
+    others = order_baskets.where(~is_longest).select("order_id", "products")
+    if longest and longest[-1].size > _TILE:
+        others = _thin_long_baskets(others, basket_counts(order_baskets).where(F.col("baskets") >= min_together))
+    counted = _count_pairs(others.where(F.array_size("products") > 1))
 
     # No larger than those few order records.
     members = order_baskets.where(is_longest).select("order_id", F.explode("products").alias("product_id"))
@@ -77,6 +81,13 @@ def co_occurrences(order_baskets: DataFrame, min_together: int) -> DataFrame:
     return checked.where(together >= min_together).select(F.inline(both_ways), together.alias("together"))
 
 
+def _thin_long_baskets(order_baskets: DataFrame, wanted_products: DataFrame) -> DataFrame:
+    is_long = F.array_size("products") > _TILE
+    members = order_baskets.where(is_long).select("order_id", F.explode("products").alias("product_id"))
+    kept = skew_join(members, wanted_products, "product_id", "left_semi").groupBy("order_id")
+    return order_baskets.where(~is_long).union(kept.agg(F.sort_array(F.collect_list("product_id"))))
+
+
 def _count_pairs(order_baskets: DataFrame) -> DataFrame:
     size, tile = F.array_size("products"), F.lit(_TILE)
     tiles = (

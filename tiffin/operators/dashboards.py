@@ -4,14 +4,13 @@ A DataFrame keeps the list of files that it was created with, so all panels see
 while a stream adds to the tables.
 """
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.columns import record
+from tiffin.functions.columns import ColumnOrName, column, record
 from tiffin.functions.times import HOUR, MINUTE, format_utc
 from tiffin.operators import lifecycle, metrics, popularity
 from tiffin.operators.facts import recent
@@ -19,6 +18,14 @@ from tiffin.workspace import materialize
 
 # A dashboard stays blank unless an order is younger than this.
 LIVENESS = timedelta(minutes=2)
+CELL_TYPES = {
+    "panel": "string",
+    "place": "int",
+    "label": "string",
+    "detail": "string",
+    "metric": "string",
+    "amount": "double",
+}
 _STUCK_ORDERS_SHOWN = 5
 
 
@@ -30,21 +37,20 @@ def is_live(orders: DataFrame, as_of: datetime) -> bool:
 def basic_dashboard(orders: DataFrame, as_of: datetime) -> DataFrame:
     """Panels ``kpi`` (this minute and the last), ``series`` (per minute of the hour) and ``latest``."""
     if not is_live(orders, as_of):
-        return _blank(orders).drop("place", "image")
+        return _blank(orders).drop("place", "detail")
 
     def figures(period: str, average_of_none: float | None) -> Column:
         average = F.coalesce(F.try_divide(f"{period}_revenue", f"{period}_orders"), F.lit(average_of_none))
         return record(period=F.lit(period), orders=f"{period}_orders", revenue=f"{period}_revenue", average=average)
 
-    kpis = metrics.period_overview(orders, as_of).select(
-        F.inline(F.array(figures("current", None), figures("previous", 0.0)))
-    )
+    both_periods = F.array(figures("current", None), figures("previous", 0.0))
+    kpis = metrics.period_overview(orders, as_of).select(F.inline(both_periods))
     panels = [
-        _panel("kpi", kpis, F.col("period"), ["orders", "revenue", "average"]),
-        _panel("series", metrics.orders_per_minute(orders, as_of), format_utc("minute_start"), ["orders", "revenue"]),
-        _panel("latest", metrics.newest_orders(orders, as_of, 10), F.col("place"), ["price"]),
+        _panel("kpi", kpis, ["orders", "revenue", "average"], label="period"),
+        _panel("series", metrics.orders_per_minute(orders, as_of), ["orders", "revenue"], format_utc("minute_start")),
+        _panel("latest", metrics.newest_orders(orders, as_of, 10), ["price"], label="place"),
     ]
-    return reduce(DataFrame.union, panels).drop("place", "image")
+    return reduce(DataFrame.union, panels).drop("place", "detail")
 
 
 def enriched_dashboard(
@@ -59,7 +65,8 @@ def enriched_dashboard(
 
     Its panels are ``kpi``, ``series`` (settled buckets), ``series_provisional`` (the still changing end),
     ``popular_items``, ``popular_categories``, ``status_ages``, ``stuck`` and ``latest``. Rows of ranked
-    panels also have their ``place``, and popular items their ``image``.
+    panels also have their ``place``. ``detail`` is a popular item's image, the time since which an order
+    is stuck, or the user of one of the latest orders.
     """
     if not is_live(orders, as_of):
         return _blank(orders)
@@ -69,50 +76,42 @@ def enriched_dashboard(
     waiting = materialize(lifecycle.open_orders(current, as_of))
     ages = lifecycle.status_age_stats(waiting, as_of)
     stuck = lifecycle.stuck_orders(waiting, as_of, k=_STUCK_ORDERS_SHOWN)
+    latest = metrics.latest_orders(orders, as_of)
     panels = [
-        _panel("kpi", kpis, F.lit("current"), kpis.columns),
+        _panel("kpi", kpis, kpis.columns, label=F.lit("current")),
         _series_panels(metrics.order_series(orders, as_of, period, grain)),
-        _panel("popular_items", popularity.popular_items(items, as_of), F.col("product"), demand),
-        _panel("popular_categories", popularity.popular_categories(items, as_of), F.col("category"), demand),
-        _panel("status_ages", ages, F.col("status"), ages.columns[1:]),
-        _panel("stuck", stuck, F.col("order_id"), ["price", "time_in_status_s"]),
-        _panel(
-            "latest",
-            metrics.latest_orders(orders, as_of),
-            F.col("date_time"),
-            ["price", "products_ordered", "total_quantity"],
-        ),
+        _panel("popular_items", popularity.popular_items(items, as_of), demand, label="product", detail="image"),
+        _panel("popular_categories", popularity.popular_categories(items, as_of), demand, label="category"),
+        _panel("status_ages", ages, ages.columns[1:], label="status"),
+        _panel("stuck", stuck, ["price", "time_in_status_s"], label="order_id", detail=format_utc("ts")),
+        _panel("latest", latest, ["price", "products_ordered", "total_quantity"], label="date_time", detail="user_id"),
     ]
     return reduce(DataFrame.union, panels)
 
 
 def _series_panels(series: DataFrame) -> DataFrame:
     points = metrics.mark_open_bucket(metrics.melt_series(series))
-    panels = F.array_compact(
-        F.array(F.when(F.col("is_complete"), "series"), F.when(F.col("is_provisional"), "series_provisional"))
-    )
-    return _cells(points.withColumn("panel", F.explode(panels)), format_utc("bucket_start"))
+    panels = F.array(F.when(F.col("is_complete"), "series"), F.when(F.col("is_provisional"), "series_provisional"))
+    placed = points.withColumn("panel", F.explode(F.array_compact(panels)))
+    return _cells(placed.withColumn("label", format_utc("bucket_start")))
 
 
-def _panel(name: str, rows: DataFrame, label: Column, figures: Sequence[str]) -> DataFrame:
+def _panel(
+    name: str, rows: DataFrame, figures: list[str], label: ColumnOrName, detail: ColumnOrName | None = None
+) -> DataFrame:
     """One row for each of the ``figures`` of each input row."""
-    amounts = F.map_from_arrays(F.lit(list(figures)), F.array(*figures).cast("array<double>"))
-    return _cells(rows.select("*", F.lit(name).alias("panel"), F.explode(amounts).alias("metric", "amount")), label)
-
+    rows = rows.withColumns({"panel": F.lit(name), "label": column(label)})
+    if detail is not None:
+        rows = rows.withColumn("detail", column(detail))
+    amounts = F.map_from_arrays(F.lit(figures), F.array(*figures).cast("array<double>"))
+    return _cells(rows.select("*", F.explode(amounts).alias("metric", "amount")))
 
-def _cells(rows: DataFrame, label: Column) -> DataFrame:
-    def optional(name: str, data_type: str) -> Column:
-        return (F.col(name) if name in rows.columns else F.lit(None)).cast(data_type).alias(name)
 
-    return rows.select(
-        optional("panel", "string"),
-        optional("place", "int"),
-        label.cast("string").alias("label"),
-        optional("image", "string"),
-        optional("metric", "string"),
-        optional("amount", "double"),
-    )
+def _cells(rows: DataFrame) -> DataFrame:
+    """Exactly the columns of ``CELL_TYPES``; those that ``rows`` lack are null."""
+    values = {name: F.col(name) if name in rows.columns else F.lit(None) for name in CELL_TYPES}
+    return rows.select([value.cast(CELL_TYPES[name]).alias(name) for name, value in values.items()])
 
 
 def _blank(orders: DataFrame) -> DataFrame:
-    return _cells(orders.select().limit(0), F.lit(None))
+    return _cells(orders.select().limit(0))

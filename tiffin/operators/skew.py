@@ -11,6 +11,7 @@ from tiffin.workspace import materialize
 # A key with more rows than this is split over tasks before its rows are put in order.
 HOT_KEY_ROWS = 50_000
 _MAX_HOT_KEYS = 5_000
+FEW_ARRIVALS = 50_000
 _PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 
 Carry = Callable[[DataFrame, str, Sequence[ColumnOrName], Column, str], DataFrame]
@@ -32,6 +33,15 @@ def skew_join(
     return left.join(right.withColumnRenamed(key, "right_key"), matches, how).drop("right_key")
 
 
+def narrowed_to(table: DataFrame, arrivals: DataFrame, key: str, max_rows: int = FEW_ARRIVALS) -> DataFrame:
+    """The rows of a large table that can match ``arrivals`` on ``key``, or all of them if the arrivals are many.
+
+    A few keys are broadcast, so that a small batch does not shuffle the whole table that it is joined with.
+    """
+    are_many = arrivals.select().offset(max_rows).take(1)
+    return table if are_many else table.join(F.broadcast(arrivals.select(key)), key, "left_semi")
+
+
 def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
     """The heaviest keys with more than ``min_rows`` rows, from one pass with a sketch of fixed size.
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tiffin.operators import catalog, facts, lifecycle
 from tiffin.plans.inputs import REPORT_TIME, Inputs
+from tiffin.session import side_by_side
 from tiffin.sources import csv_import, messages, quarantine, topics
 from tiffin.sources.feeds import write_events
-from tiffin.warehouse import side_by_side
 from tiffin.workspace import new_folder
 
 
@@ -86,10 +86,10 @@ def expire_old_rows(spark: SparkSession, data_dir: str, as_of: datetime = REPORT
         warehouse.order_statuses: lifecycle.join_statuses(data.orders, data.statuses),
         warehouse.courier_positions: facts.delivery_facts(data.pings),
     }
-    side_by_side(partial(table.append, rows) for table, rows in loads.items())
+    side_by_side(spark, [partial(table.append, rows) for table, rows in loads.items()])
 
     tables = warehouse.history_tables()
-    counts_before = side_by_side(table.read().count for table in tables.values())
+    counts_before = side_by_side(spark, [table.read().count for table in tables.values()])
     warehouse.apply_retention(as_of)
     reports = [
         table.read().agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin import shop
 from tiffin.operators import couriers, facts, kitchen
+from tiffin.operators.skew import narrowed_to
 from tiffin.sources.store import Batch
 from tiffin.streaming.runner import Job, Progress, start_batches, state_on_disk
 from tiffin.warehouse import Warehouse
@@ -46,8 +47,10 @@ def start_arrival_alerts(
     destinations = materialize(couriers.destinations(facts.timed_orders(known_orders)).where(F.isnotnull("to_lat")))
 
     def announce(timed_pings: DataFrame, batch: Batch) -> None:
-        arrivals = couriers.first_arrivals(timed_pings, destinations, radius_m)
-        alerts.append(arrivals.join(alerts.read(), "order_id", "left_anti"), batch)
+        arrivals = couriers.first_arrivals(timed_pings, narrowed_to(destinations, timed_pings, "order_id"), radius_m)
+        if alerts.periods():
+            arrivals = arrivals.join(narrowed_to(alerts.read(), timed_pings, "order_id"), "order_id", "left_anti")
+        alerts.append(arrivals, batch)
 
     positions = facts.timed_events(pings).select("seq", "order_id", "ts", "delivery_lat", "delivery_lon")
     return start_batches(positions, announce, progress, "arrival_alerts")

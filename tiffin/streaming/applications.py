@@ -8,13 +8,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from tiffin.functions.times import HOUR, MINUTE, floor_to
-from tiffin.operators import catalog, dashboards, enrich, facts, lifecycle, lookups
+from tiffin.operators import catalog, dashboards, facts, lifecycle, lookups
+from tiffin.session import side_by_side
 from tiffin.sources import quarantine, topics
 from tiffin.sources.feeds import Feed
 from tiffin.sources.store import READER_GRACE, Batch
 from tiffin.streaming import aggregates, enrichment, ingest, statuses
 from tiffin.streaming.runner import Job, Progress, cached, start_batches
-from tiffin.warehouse import Warehouse, side_by_side
+from tiffin.warehouse import Warehouse
 
 
 def start_order_topology(
@@ -48,28 +49,23 @@ def start_warehouse_loads(records: DataFrame, products: DataFrame, warehouse: Wa
     def store_items(orders: DataFrame, changes: DataFrame, batch: Batch) -> None:
         warehouse.product_log.append(changes, batch)
         log = catalog.snapshot_to_changelog(products).unionByName(warehouse.product_log.read())
-        warehouse.order_items.append(
-            facts.item_facts(enrich.enrich_items_asof(facts.explode_items(orders), log)), batch
-        )
+        warehouse.order_items.append(facts.item_facts(enrichment.lines_with_products(orders, log)), batch)
 
     def load(raw: DataFrame, batch: Batch) -> None:
         decoders = (topics.decode_orders, topics.decode_statuses, topics.decode_pings, topics.read_cdc)
         decoded = [quarantine.keep_text_of_rejected(decode(raw), "record_value") for decode in decoders]
         order_events, status_events, pings, changes = map(quarantine.accepted, decoded)
-        rejects = reduce(
-            DataFrame.union, (quarantine.rejected(rows).select(set_aside.schema.names) for rows in decoded)
-        )
         orders = facts.timed_orders(order_events)
+        loads = [
+            lambda: join(join.arrivals(order_events, status_events), batch),
+            lambda: store_positions(facts.delivery_facts(facts.timed_events(pings)), batch),
+            lambda: store_items(orders, changes, batch),
+            lambda: warehouse.orders.append(facts.order_facts(orders), batch),
+        ]
         with cached(*decoded):
-            side_by_side(
-                [
-                    lambda: join(join.arrivals(order_events, status_events), batch),
-                    lambda: store_positions(facts.delivery_facts(facts.timed_events(pings)), batch),
-                    lambda: store_items(orders, changes, batch),
-                    lambda: warehouse.orders.append(facts.order_facts(orders), batch),
-                ]
-            )
-            set_aside.append(rejects, batch)
+            side_by_side(raw.sparkSession, loads)
+            rejects = [quarantine.rejected(rows).select(set_aside.schema.names) for rows in decoded]
+            set_aside.append(reduce(DataFrame.union, rejects), batch)
 
     return start_batches(records, load, progress, "topics")
 

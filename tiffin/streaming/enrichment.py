@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tiffin.operators import enrich, facts
+from tiffin.operators.skew import narrowed_to
 from tiffin.sources import messages
 from tiffin.sources.feeds import Feed, event_writer, write_events
 from tiffin.sources.store import Batch
@@ -25,6 +26,12 @@ def start_catalog_log(changes: DataFrame, warehouse: Warehouse, progress: Progre
     return start_batches(changes, warehouse.product_log.append, progress, "product_log")
 
 
+def lines_with_products(orders: DataFrame, product_log: DataFrame) -> DataFrame:
+    """The lines of a micro-batch of timed orders, each with its product as it was then."""
+    lines = facts.explode_items(orders)
+    return enrich.enrich_items_asof(lines, narrowed_to(product_log, lines, "product_id"))
+
+
 def start_item_enrichment(
     order_events: DataFrame, changes: DataFrame, warehouse: Warehouse, target: Feed, progress: Progress
 ) -> Job:
@@ -35,7 +42,7 @@ def start_item_enrichment(
     """
 
     def publish(orders: DataFrame, batch: Batch) -> None:
-        lines = enrich.enrich_items_asof(facts.explode_items(orders), warehouse.product_log.read())
+        lines = lines_with_products(orders, warehouse.product_log.read())
         write_events(messages.encode_enriched_lines(lines), target, batch)
 
     orders = facts.timed_orders(order_events).select("seq", "order_id", "created_at", "ts", "items")

@@ -8,6 +8,7 @@ from tiffin.operators import facts
 from tiffin.operators.enrich import enrich_items
 from tiffin.operators.quality import with_fingerprint
 from tiffin.operators.ranking import first_per_group
+from tiffin.operators.skew import narrowed_to
 from tiffin.sources import quarantine, topics
 from tiffin.sources.store import Batch, Table
 from tiffin.streaming.runner import Job, Progress, Sink, cached, start_batches
@@ -78,8 +79,10 @@ def start_order_dedupe(order_events: DataFrame, warehouse: Warehouse, progress:
 
     def load(records: DataFrame, batch: Batch) -> None:
         records = with_fingerprint(records).withColumn("ts", parse_time("created_at"))
-        seen = table.read(table.periods_of(records) if table.periods() else []).select("fingerprint")
         firsts = first_per_group(records, ["fingerprint"], ["seq"])
-        table.append(firsts.join(seen, "fingerprint", "left_anti"), batch)
+        if table.periods():
+            seen = narrowed_to(table.read(table.periods_of(records)), records, "fingerprint")
+            firsts = firsts.join(seen, "fingerprint", "left_anti")
+        table.append(firsts, batch)
 
     return start_batches(order_events.where(F.isnotnull("order_id")), load, progress, "distinct_order_events")

@@ -1,20 +1,21 @@
 """The tables that the jobs maintain under one root folder, and their upkeep."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import cached_property, partial
-from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin import shop
 from tiffin.operators.couriers import merge_sessions
+from tiffin.operators.dashboards import CELL_TYPES
 from tiffin.operators.facts import final_orders, order_facts
 from tiffin.operators.ranking import newest_row
+from tiffin.operators.skew import narrowed_to
 from tiffin.operators.windows import add_window_totals
 from tiffin.schemas import INPUT_TABLES, ITEMS, PRODUCT
+from tiffin.session import side_by_side
 from tiffin.sources.store import Table
 from tiffin.workspace import materialize
 
@@ -143,7 +144,7 @@ class Warehouse:
     @cached_property
     def dashboard(self) -> Table:
         """The full dashboard as last refreshed."""
-        schema = "panel string, place int, label string, image string, metric string, amount double"
+        schema = ", ".join(f"{name} {data_type}" for name, data_type in CELL_TYPES.items())
         return Table(self.spark, f"{self.root}/dashboard", schema)
 
     def quarantine(self, job: str) -> Table:
@@ -186,7 +187,7 @@ class Warehouse:
             table.delete_until(as_of - keep)
             table.vacuum(reader_grace)
 
-        side_by_side(partial(expire, table) for table in self.expiring_tables())
+        side_by_side(self.spark, [partial(expire, table) for table in self.expiring_tables()])
 
     def merge_orders(self, orders: DataFrame) -> list[int]:
         """Merge timed order records into ``final_orders`` and return the days that changed.
@@ -200,7 +201,8 @@ class Warehouse:
             table.append(incoming)
             return table.periods()
 
-        stored = table.read().select("order_id", F.col("seq").alias("stored_seq"), F.col("ts").alias("stored_ts"))
+        stored = narrowed_to(table.read(), orders, "order_id")
+        stored = stored.select("order_id", F.col("seq").alias("stored_seq"), F.col("ts").alias("stored_ts"))
         is_newer = F.isnull("stored_seq") | (F.col("seq") > F.col("stored_seq"))
         winners = materialize(incoming.join(stored, "order_id", "left").where(is_newer))
         days = table.periods_of(winners.select(F.explode(F.array_compact(F.array("ts", "stored_ts"))).alias("ts")))
@@ -214,9 +216,3 @@ class Warehouse:
 
     def _keyed(self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, merge=merge)
-
-
-def side_by_side(actions: Iterable[Callable]) -> list:
-    """Submit independent Spark actions together, so that the tail of one does not leave the cluster idle."""
-    with ThreadPoolExecutor() as pool:
-        return list(pool.map(call, actions))
