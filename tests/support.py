@@ -3,6 +3,9 @@
 import importlib
 import importlib.util
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -33,7 +36,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as sorted plain tuples, with times in UTC and without a zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    return sorted((_plain(row) for row in table.to_pylist()), key=_sort_key)
+    columns = (
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns
+    )
+    return sorted(zip(*(map(_plain, column.to_pylist()) for column in columns)), key=_sort_key)
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[tuple]) -> None:
@@ -45,10 +51,22 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | l
         wanted = rows_of(expected)
     found = rows_of(actual)
     for row, wanted_row in zip(found, wanted):
-        assert _is_close(row, wanted_row), f"found {row}, expected {wanted_row}"
+        assert row == wanted_row or _is_close(row, wanted_row), f"found {row}, expected {wanted_row}"
     assert len(found) == len(wanted)
 
 
+@contextmanager
+def worked_ahead(request, work: Callable) -> Iterator[dict[str, Future]]:
+    """For a fixture: start ``work`` with the parameters of each selected test that uses it, keyed by test id.
+
+    Small jobs spend their time on planning, which takes one core, so several are run at once.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {test.nodeid: pool.submit(work, **test.callspec.params) for test in tests}
+        pool.shutdown(cancel_futures=True)
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan as it was executed."""
     result.collect()

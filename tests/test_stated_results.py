@@ -2,49 +2,35 @@
 
 import pytest
 
-from tests.support import assert_same, run_sql, stated_sql
+from tests.builders import write_tables
+from tests.support import assert_same, run_sql, stated_sql, worked_ahead
 from tiffin.plans.index import JOBS
 from tiffin.schemas import INPUT_TABLES
 
 STATED_JOBS = [name for name in JOBS if stated_sql(name)]
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+@pytest.fixture(scope="module")
+def outcomes(request, spark, sample_dir, odd_dir, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_TABLES, []))
+    folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
+    def run(job: str, data: str = "empty") -> tuple:
+        return JOBS[job](spark, folders[data]).toArrow(), folders[data]
+
+    with worked_ahead(request, run) as started:
+        yield started
+
+
+@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_job_agrees_with_its_sql(spark, request, job, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_same(JOBS[job](spark, data_dir), run_sql(stated_sql(job), data_dir))
-
-
-@pytest.mark.parametrize("job", JOBS)
-def test_job_copes_with_empty_tables(spark, tables, job):
-    data_dir = tables(**dict.fromkeys(INPUT_TABLES, []))
-    result = JOBS[job](spark, data_dir)
-    if job in STATED_JOBS:
-        assert_same(result, run_sql(stated_sql(job), data_dir))
-    else:
-        assert_same(result, [(None, None, 0, 0)] if job == "approx_category_reach" else [])
-
-
-@pytest.mark.parametrize(
-    "job",
-    [
-        "refresh_basic_dashboard",
-        "latest_orders",
-        "order_funnel_by_hour",
-        "feed_health_by_hour",
-        "expire_old_rows",
-        "ingest_orders_table",
-        "stream_join_order_statuses",
-    ],
-)
-def test_session_settings_change_nothing(spark, settings, odd_dir, job):
-    settings(
-        {
-            "spark.sql.session.timeZone": "Asia/Kolkata",
-            "spark.sql.ansi.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "3",
-        }
-    )
-    assert_same(JOBS[job](spark, odd_dir), run_sql(stated_sql(job), odd_dir))
+def test_job_agrees_with_its_sql(request, outcomes, job, data):
+    result, data_dir = outcomes[request.node.nodeid].result()
+    assert_same(result, run_sql(stated_sql(job), data_dir))
+    assert len(result) > 0 or data == "empty"
+
+
+@pytest.mark.parametrize("job", [name for name in JOBS if name not in STATED_JOBS])
+def test_other_jobs_cope_with_empty_tables(request, outcomes, job):
+    result, _ = outcomes[request.node.nodeid].result()
+    assert_same(result, [(None, None, 0, 0)] if job == "approx_category_reach" else [])

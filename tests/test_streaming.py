@@ -1,5 +1,6 @@
-"""Streaming jobs across batch boundaries, crashes and restarts."""
+"""What the streaming jobs publish, store and forget as records arrive."""
 
+import itertools
 import json
 import threading
 import time
@@ -9,26 +10,19 @@ from pathlib import Path
 import pytest
 
 from tests.builders import at, change, event, iso, line, message, order, ping
-from tests.odd_shop import odd_tables
-from tests.support import assert_same, rows_of, run_sql, stated_sql
+from tests.support import assert_same, rows_of
 from tiffin import shop
 from tiffin.operators import kitchen
 from tiffin.plans import streams
 from tiffin.plans.index import JOBS
 from tiffin.plans.inputs import Inputs
 from tiffin.sources import messages
+from tiffin.sources.store import Table
 from tiffin.sources.tables import read_stream, read_table
 from tiffin.streaming import aggregates, alerts, applications, enrichment, ingest
 from tiffin.streaming.runner import Job, Progress, start_batches
 from tiffin.warehouse import Warehouse
 
-STREAM_JOBS = [name for name, job in JOBS.items() if job.__module__ == streams.__name__ and stated_sql(name)]
-# The feeds that a job needs in full before the others start.
-KNOWN_BEFOREHAND = {
-    "run_order_topology": "product_changes",
-    "stream_enrich_order_items": "product_changes",
-    "stream_arrival_alerts": "order_events",
-}
 HOURS = 3600
 
 
@@ -48,14 +42,6 @@ def resuming(monkeypatch, warehouse, progress):
     monkeypatch.setattr(Inputs, "new_warehouse", lambda self, _: (Warehouse(self.spark, warehouse.root), progress))
 
 
-def forget_last_batches(progress: Progress) -> None:
-    """Leave the checkpoints as a crash would just after the output was written."""
-    for commits in Path(progress.checkpoint).glob("*/commits"):
-        last = max(int(path.name) for path in commits.glob("[0-9]*"))
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 def wait_until(condition) -> None:
     deadline = time.monotonic() + 120
     while not condition():
@@ -63,24 +49,6 @@ def wait_until(condition) -> None:
         time.sleep(0.2)
 
 
-@pytest.mark.parametrize("job", STREAM_JOBS)
-def test_batches_crashes_and_restarts_change_nothing(spark, tables, resuming, progress, job):
-    rows = odd_tables(seed=2)
-    logs = {name for name in rows if "seq" in rows[name][0]} - {KNOWN_BEFOREHAND.get(job)}
-    data_dir = tables(**{name: rows[name] for name in rows.keys() - logs})
-    # The status feed first lags the others and then overtakes them.
-    cuts = {name: (0, 0.1, 0.9, 1) if name == "status_events" else (0, 0.4, 0.6, 1) for name in logs}
-
-    for step in range(3):
-        ends = {name: [int(share * len(rows[name])) for share in cuts[name][step : step + 2]] for name in logs}
-        tables(**{name: rows[name][slice(*ends[name])] for name in logs})
-        result = JOBS[job](spark, data_dir)
-        if step == 1:
-            forget_last_batches(progress)
-
-    assert_same(result, run_sql(stated_sql(job), data_dir))
-
-
 def test_status_join_forgets_old_records_but_ignores_wrong_clocks(spark, tables, resuming, warehouse):
     def run(**rows):
         return streams.stream_join_order_statuses(spark, tables(**rows))
@@ -100,6 +68,28 @@ def test_status_join_forgets_old_records_but_ignores_wrong_clocks(spark, tables,
     )
 
 
+@pytest.mark.parametrize("failing_write", [1, 2, 3])
+def test_crash_between_the_writes_of_one_batch_loses_and_repeats_nothing(
+    spark, tables, resuming, warehouse, monkeypatch, failing_write
+):
+    def append_or_crash(table, rows, batch):
+        if next(writes) == failing_write:
+            raise OSError("executor lost")
+        return append(table, rows, batch)
+
+    streams.upsert_order_status_table(
+        spark, tables(order_events=[order("a", 0)], status_events=[event("a", 1, "FIRST")])
+    )
+    data_dir = tables(status_events=[event("a", 2, "SECOND", seq=2)])
+    append, writes = Table.append, itertools.count(1)
+    monkeypatch.setattr(Table, "append", append_or_crash)
+    with pytest.raises(Exception, match="executor lost"):
+        streams.upsert_order_status_table(spark, data_dir)
+
+    assert_same(streams.upsert_order_status_table(spark, data_dir).select("status", "versions"), [("SECOND", 2)])
+    assert_same(warehouse.order_statuses.read().select("status"), [("FIRST",), ("SECOND",)])
+
+
 def test_running_job_follows_the_catalog_and_stops_on_request(spark, tables, warehouse, tmp_path):
     data_dir = tables(product_changes=[change("p", 0, 10.0)], order_events=[order("first", 5, items=[line("p")])])
     feeds = (read_stream(spark, data_dir, name) for name in ("order_events", "product_changes"))

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Long-running jobs would otherwise fill the shared folder with checkpoints that nothing reads any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A micro-batch or a dashboard refresh generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
