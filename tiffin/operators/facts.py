@@ -98,15 +98,22 @@ def order_facts(orders: DataFrame) -> DataFrame:
     )
 
 
+def keep_line_fields(order_events: DataFrame, *fields: str) -> DataFrame:
+    """Narrow each line to ``fields``. Spark cannot prune them from a scan or shuffle by itself once lines explode."""
+    return order_events.withColumn("items", F.arrays_zip(*(F.col("items")[name].alias(name) for name in fields)))
+
+
 def explode_items(orders: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per line: the order's other columns, ``pos``, ``product_id``, ``quantity`` and ``paid_price``.
+    """One row per line: the order's other columns, ``pos``, and the line's fields, its price as ``paid_price``.
 
-    With ``keep_empty``, an order without lines keeps one row in which these four are null.
+    With ``keep_empty``, an order without lines keeps one row in which ``pos`` and those fields are null.
     """
     header = [name for name in orders.columns if name != "items"]
     explode = F.posexplode_outer if keep_empty else F.posexplode
     lines = orders.select(*header, explode("items").alias("pos", "line"))
-    return lines.select(*header, "pos", "line.product_id", "line.quantity", F.col("line.price").alias("paid_price"))
+    names = lines.schema["line"].dataType.names
+    fields = [F.col("line")[name].alias("paid_price" if name == "price" else name) for name in names]
+    return lines.select(*header, "pos", *fields)
 
 
 def item_facts(enriched_lines: DataFrame) -> DataFrame:

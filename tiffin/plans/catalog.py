@@ -57,7 +57,8 @@ def off_list_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropped_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines whose product was not in the catalog when they were ordered, and why."""
     data = Inputs(spark, data_dir)
-    dropped = enrich.dropped_lines(facts.explode_items(data.orders), data.table("product_changes"))
+    lines = facts.explode_items(data.orders_with("product_id"))
+    dropped = enrich.dropped_lines(lines, data.table("product_changes"))
     return dropped.select("seq", "pos", "order_id", "product_id", "reason")
 
 

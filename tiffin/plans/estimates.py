@@ -14,7 +14,8 @@ def approx_category_reach(spark: SparkSession, data_dir: str, folder: str | None
     """Store one sketch per category and day, and estimate distinct orders and customers at every level from them."""
     data = Inputs(spark, data_dir)
     folder = folder or new_folder(spark, "reach")
-    daily = sketches.reach_sketches(enrich.enrich_items(facts.explode_items(data.orders), data.products))
+    lines = facts.explode_items(data.orders_with("product_id"))
+    daily = sketches.reach_sketches(enrich.enrich_items(lines, data.products))
     daily.write.parquet(folder)
     return sketches.reach(spark.read.schema(daily.schema).parquet(folder))
 
@@ -27,7 +28,7 @@ def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products on at least about 1% of a day's lines, found without counting every product."""
-    return sketches.best_sellers(facts.explode_items(Inputs(spark, data_dir).orders))
+    return sketches.best_sellers(facts.explode_items(Inputs(spark, data_dir).orders_with("product_id")))
 
 
 def cluster_delivery_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,18 +45,17 @@ def predict_delivery_time(spark: SparkSession, data_dir: str, cutoff: datetime =
 def predict_slow_cooking(spark: SparkSession, data_dir: str, cutoff: datetime = REPORT_DAY) -> DataFrame:
     """Each order's risk of cooking for over a minute, learned from earlier orders, beside the outcome."""
     data = Inputs(spark, data_dir)
-    return slow_cooking.backtest(data.orders, data.statuses, cutoff)
+    return slow_cooking.backtest(data.orders_with("quantity"), data.statuses, cutoff)
 
 
 def forecast_category_demand(spark: SparkSession, data_dir: str, cutoff: datetime = REPORT_DAY) -> DataFrame:
     """Each category's quantity for the next 18 hours, forecast from three days, beside the real demand."""
     data = Inputs(spark, data_dir)
-    return demand.backtest(data.orders, data.products, cutoff)
+    return demand.backtest(data.orders_with("product_id", "quantity"), data.products, cutoff)
 
 
 def recommend_products(spark: SparkSession, data_dir: str, cutoff: datetime = REPORT_DAY) -> DataFrame:
     """Ten products for each customer that they have not tried and are likely to want."""
     data = Inputs(spark, data_dir)
-    return recommendations.recommend(
-        recommendations.purchase_baskets(data.orders, data.products, cutoff), data.products
-    )
+    baskets = recommendations.purchase_baskets(data.orders_with("product_id"), data.products, cutoff)
+    return recommendations.recommend(baskets, data.products)

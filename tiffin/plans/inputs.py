@@ -35,10 +35,19 @@ class Inputs:
         """A table as a stream."""
         return read_stream(self.spark, self.data_dir, name)
 
+    @cached_property
+    def order_events(self) -> DataFrame:
+        """The order feed as it is."""
+        return self.table("order_events")
+
     @cached_property
     def orders(self) -> DataFrame:
         """Timed order records."""
-        return facts.timed_orders(self.table("order_events"))
+        return facts.timed_orders(self.order_events)
+
+    def orders_with(self, *line_fields: str) -> DataFrame:
+        """Timed order records of whose lines only these fields are read."""
+        return facts.timed_orders(facts.keep_line_fields(self.order_events, *line_fields))
 
     @cached_property
     def statuses(self) -> DataFrame:
@@ -63,7 +72,8 @@ class Inputs:
     @cached_property
     def items(self) -> DataFrame:
         """Item facts of the timed order records."""
-        return facts.item_facts(enrich.enrich_items(facts.explode_items(self.orders), self.products))
+        lines = facts.explode_items(self.orders_with("product_id", "quantity"))
+        return facts.item_facts(enrich.enrich_items(lines, self.products))
 
     def new_warehouse(self, main_input: str) -> tuple[Warehouse, Progress]:
         """An empty warehouse laid out to suit the size of ``main_input``, and a fresh checkpoint beside it."""

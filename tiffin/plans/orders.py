@@ -17,13 +17,14 @@ _LIVE_FEEDS = {"order_events": "created_at", "status_events": "updated_at", "cou
 def order_documents(spark: SparkSession, data_dir: str, order_ids: Collection[str] | None = None) -> DataFrame:
     """Everything the order page shows, as one nested row per order: header, products, statuses and courier."""
     data = Inputs(spark, data_dir)
-    return lookups.order_detail(data.orders, data.products, data.statuses, data.pings, order_ids)
+    orders = data.orders_with("product_id", "quantity")
+    return lookups.order_detail(orders, data.products, data.statuses, data.pings, order_ids)
 
 
 def order_lines(spark: SparkSession, data_dir: str, order_ids: Collection[str] | None = None) -> DataFrame:
     """The product list of the order page as flat rows: name, catalog price, image and quantity."""
     data = Inputs(spark, data_dir)
-    return lookups.order_lines(data.orders, data.products, order_ids)
+    return lookups.order_lines(data.orders_with("product_id", "quantity"), data.products, order_ids)
 
 
 def user_order_lists(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
@@ -35,19 +36,19 @@ def user_order_lists(spark: SparkSession, data_dir: str, user_id: int | None = N
 def user_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's order count, spend, first and last order, and favourite category."""
     data = Inputs(spark, data_dir)
-    return lookups.user_summary(data.users, data.orders, data.products)
+    return lookups.user_summary(data.users, data.orders_with("product_id"), data.products)
 
 
 def orders_with_user_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order record with its customer's home coordinates, where the customer is known."""
     data = Inputs(spark, data_dir)
-    orders = enrich.attach_user_location(data.table("order_events"), data.users)
+    orders = enrich.attach_user_location(data.order_events, data.users)
     return orders.select("seq", "order_id", "user_id", "user_found", "lat", "lon")
 
 
 def unnest_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order records as a flat table of lines; a record without lines keeps one row."""
-    lines = facts.explode_items(Inputs(spark, data_dir).table("order_events"), keep_empty=True)
+    lines = facts.explode_items(Inputs(spark, data_dir).order_events, keep_empty=True)
     return lines.select(
         "seq",
         "pos",
@@ -104,9 +105,9 @@ def feed_health_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's five most frequent companions in an order, with confidence and lift."""
-    return baskets.bought_together(baskets.baskets(Inputs(spark, data_dir).orders))
+    return baskets.bought_together(baskets.baskets(Inputs(spark, data_dir).orders_with("product_id")))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product combinations of any size that occur in at least 0.5% of orders: candidates for meal deals."""
-    return baskets.frequent_sets(baskets.baskets(Inputs(spark, data_dir).orders))
+    return baskets.frequent_sets(baskets.baskets(Inputs(spark, data_dir).orders_with("product_id")))

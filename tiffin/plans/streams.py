@@ -206,5 +206,5 @@ def stream_arrival_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert each customer once, when their courier first comes within 500 metres."""
     data = Inputs(spark, data_dir)
     warehouse, progress = data.new_warehouse("order_events")
-    alerts.start_arrival_alerts(data.stream("courier_pings"), data.table("order_events"), warehouse, progress).wait()
+    alerts.start_arrival_alerts(data.stream("courier_pings"), data.order_events, warehouse, progress).wait()
     return warehouse.arrival_alerts.read()

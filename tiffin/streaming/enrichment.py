@@ -76,7 +76,8 @@ def start_complete_orders(order_events: DataFrame, products: DataFrame, target:
     def publish(orders: DataFrame, batch: Batch) -> None:
         write_events(messages.encode_complete_orders(enrich.complete_orders(orders, products)), target, batch)
 
-    return start_batches(order_events, publish, progress, "complete_orders")
+    orders = order_events.select("seq", "order_id", "user_id", "created_at", "price", "items")
+    return start_batches(orders, publish, progress, "complete_orders")
 
 
 def start_placed_statuses(order_events: DataFrame, target: Feed, progress: Progress) -> Job:
