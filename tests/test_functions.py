@@ -1,5 +1,6 @@
 """Column expressions on edge values. The broken texts are made up on purpose."""
 
+import json
 import random
 from datetime import datetime
 
@@ -49,6 +50,20 @@ def test_only_one_whole_object_counts_as_json(spark):
     )
 
 
+def test_json_check_agrees_with_the_standard_library_on_damaged_text(spark):
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    whole = '{"id": "a\\n", "items": [1, {"q": 2.5e1, "r": [true]}, null], "other": {"x": "\\u00e9"}, "price": [-1]}'
+    edits = ["", " ", *'{}[],:"\\1x']
+    damaged = [whole[:at] + edit + whole[at + cut :] for at in range(len(whole)) for edit in edits for cut in (0, 1)]
+    fields = "id variant, items variant, price string"
+    assert_maps(spark, lambda text: F.isnotnull(parse_object(text, fields)), {t: is_object(t) for t in damaged})
+
+
 def test_strip_takes_all_white_space_in_linear_time(spark):
     gap = " " * 200_000
     assert_maps(spark, strip, {"\n  a b\t": "a b", " \n": "", f" a{gap}b ": f"a{gap}b"})

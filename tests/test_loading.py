@@ -1,6 +1,7 @@
 """CSV loads, message decoding and publishing. The broken lines and messages are made up on purpose."""
 
 import csv
+import itertools
 import json
 import random
 import re
@@ -104,6 +105,14 @@ def test_csv_load_agrees_with_the_standard_library(spark, sample_dir, tables, us
     assert_same(job(spark, data_dir), loaded_by_hand(read_table(spark, data_dir, "import_lines"), table, convert))
 
 
+def test_every_short_mix_of_quotes_and_commas_is_read_like_the_standard_library_does(spark, tables):
+    mixes = ["".join(mix) for length in range(6) for mix in itertools.product('a", \\', repeat=length)]
+    texts = [text for mix in mixes for text in (f"{mix},d,1,c,i", f"n,d,1,c,{mix}", f"n,d,1,{mix}")]
+    data_dir = tables(import_lines=import_lines("products", texts))
+    expected = loaded_by_hand(read_table(spark, data_dir, "import_lines"), "products", product)
+    assert_same(loading.load_products_csv(spark, data_dir), expected)
+
+
 def test_csv_load_explains_rejects_and_stamps_rows(spark, tmp_path):
     lines = frame(spark, "import_lines", import_lines("products", list(ODD_PRODUCTS)))
     loaded = csv_import.load_dimension_csv(lines, csv_import.PRODUCTS_CSV, str(tmp_path), loaded_at=at(0))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.columns import ColumnOrName, column, record
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
 def strip(text: ColumnOrName) -> Column:
@@ -17,16 +17,21 @@ def parse_object(text: ColumnOrName, fields: str) -> Column:
     """Decode the declared ``fields`` of a JSON object; null unless the text is exactly one object.
 
     Declare fields as ``string`` or ``variant``, which take any JSON value, so that one odd field does
-    not spoil the others. ``from_json`` ignores whatever follows the first value, so the text is parsed
-    as the first of two array elements, where anything extra is an error.
+    not spoil the others.
+
+    On its own, ``from_json`` ignores whatever follows the first value and skips over syntax errors inside
+    a field. So the text is parsed as the first of two array elements, and the parser's error flag is read.
     """
-    wrapped = F.concat(F.lit("["), column(text), F.lit(",null]"))
-    elements = F.from_json(wrapped, f"array<struct<{fields}>>", _STRICT_JSON)
-    # The lambda gives the parsed array a name, so the text is parsed once for all three uses.
-    return F.transform(
-        F.array(elements),
-        lambda parsed: F.when((F.array_size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0)),
-    )[0]
+
+    def only_object(parsed: Column) -> Column:
+        elements = parsed["elements"]
+        is_sound = parsed["error"].isNull() & (F.array_size(elements) == 2) & F.get(elements, 1).isNull()
+        return F.when(is_sound, F.get(elements, 0))
+
+    wrapped = F.concat(F.lit('{"elements":['), column(text), F.lit(",null]}"))
+    parsed = F.from_json(wrapped, f"elements array<struct<{fields}>>, error string", _STRICT_JSON)
+    # As a function's argument the result has a name, so the text is parsed once for all its uses.
+    return F.transform(F.array(parsed), only_object)[0]
 
 
 def json_string(value: Column) -> Column:
