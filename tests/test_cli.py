@@ -12,6 +12,7 @@ from tests.support import assert_same
 from tiffin import cli
 from tiffin.plans.index import JOBS
 from tiffin.sources import messages
+from tiffin.sources.feeds import read_events
 
 
 def test_list_describes_every_job(capsys):
@@ -68,4 +69,4 @@ def test_stream_runs_until_it_is_told_to_stop(spark, tables, tmp_path):
         ]
     )
     assert not spark.streams.active
-    assert_same(messages.read_statuses(spark, target), [("a", "a", iso(0), "PLACED_ORDER")])
+    assert_same(messages.decode_statuses(read_events(spark, target)), [("a", "a", iso(0), "PLACED_ORDER")])

@@ -178,9 +178,11 @@ def test_product_snapshot_survives_publishing(spark, request, folder):
 def test_kafka_columns_map_to_records_and_back(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     consumed = [{"key": b"k", "partition": p, "offset": o, "timestamp": at(0)} for p, o in ((1, 0), (0, 1), (1, 1))]
-    records = feeds.from_kafka_rows(frame(spark, schema, consumed), "orders")
+    records = feeds.as_topic_records(frame(spark, schema, consumed), "orders")
     assert_same(records, [(seq, "orders", "k", None, at(0)) for seq in (1, 65536, 65537)])
 
-    produced = feeds.to_kafka_rows(feeds.keyed_records(records, "record_key", records["topic"], headers=("seq",)))
+    keyed = feeds.keyed_records(records, "record_key", records["topic"], headers=("seq",))
+    produced = feeds.to_kafka_rows(keyed)
     assert rows_of(produced)[0] == ("k", "orders", (("seq", b"1"),))
+    assert_same(feeds.as_keyed_records(produced), keyed)
     assert feeds.parse_feed("kafka://a:9092,b:9092/orders") == feeds.KafkaTopic("a:9092,b:9092", "orders")

@@ -10,13 +10,14 @@ from pathlib import Path
 import pytest
 
 from tests.builders import at, change, event, iso, line, message, order, ping
-from tests.support import assert_same, rows_of
+from tests.support import assert_same, rows_of, run_sql, stated_sql
 from tiffin import shop
 from tiffin.operators import kitchen
 from tiffin.plans import streams
 from tiffin.plans.index import JOBS
 from tiffin.plans.inputs import Inputs
 from tiffin.sources import messages
+from tiffin.sources.feeds import read_events
 from tiffin.sources.store import Table
 from tiffin.sources.tables import read_stream, read_table
 from tiffin.streaming import aggregates, alerts, applications, enrichment, ingest
@@ -53,10 +54,13 @@ def test_status_join_forgets_old_records_but_ignores_wrong_clocks(spark, tables,
     def run(**rows):
         return streams.stream_join_order_statuses(spark, tables(**rows))
 
-    year = 9000 * HOURS
+    end_of_time = "9999-12-31T23:59:59"
     run(
-        order_events=[order("a", 0), order("ahead", year, received_at=at(1))],
-        status_events=[event("ahead", year, "X", received_at=at(1)), event("b", 4 * HOURS, "EARLY", received_at=at(2))],
+        order_events=[order("a", 0), order("ahead", 1, created_at=end_of_time)],
+        status_events=[
+            event("ahead", 1, "X", updated_at=end_of_time),
+            event("b", 4 * HOURS, "EARLY", received_at=at(2)),
+        ],
     )
     run(order_events=[order("b", 6 * HOURS)], status_events=[event("c", 6 * HOURS)])
     run(status_events=[event("a", 2 * HOURS, "LAST_CHANCE", received_at=at(6 * HOURS))])
@@ -109,7 +113,7 @@ def test_running_job_follows_the_catalog_and_stops_on_request(spark, tables, war
         job.wait(stop_request)
 
     assert not job.is_running()
-    lines = messages.read_enriched_lines(spark, target)
+    lines = messages.decode_enriched_lines(read_events(spark, target))
     assert_same(lines.select("order_id", "catalog_price"), [("first", 10.0), ("second", 12.0)])
 
 
@@ -201,6 +205,19 @@ def test_ingest_quarantines_with_text_and_reason_and_keeps_nested_items(spark, t
     )
 
 
+def test_published_feeds_load_the_tables_of_a_later_job(spark, odd_dir, resuming, warehouse, progress):
+    feeds = warehouse.feed("enriched_items"), warehouse.feed("enriched_orders")
+    ingest.start_feed_tables(*feeds, warehouse, progress).wait()
+    streams.run_order_topology(spark, odd_dir)
+    ingest.start_feed_tables(*feeds, warehouse, progress).wait()
+
+    current = warehouse.current_orders.read().drop("order_seq", "status_seq")
+    assert_same(current, run_sql(stated_sql("upsert_order_status_table"), odd_dir))
+    items = f"""SELECT seq, pos, order_id, product_id, name, category, image, catalog_price, quantity, ts
+        FROM ({stated_sql("stream_enrich_order_items")})"""
+    assert_same(warehouse.order_items.read(), rows_of(run_sql(items, odd_dir)))
+
+
 def test_whole_system_loads_expires_and_resumes(spark, tables, resuming, warehouse, progress):
     def placed(order_id: str, seconds: int, product_id: str) -> list[dict]:
         items = [{"productId": product_id, "quantity": 2}]

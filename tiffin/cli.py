@@ -34,6 +34,7 @@ STREAMS: dict[str, Callable[..., Job]] = {
     "items-table": ingest.start_items_ingest,
     "status-log": ingest.start_status_log,
     "position-tables": ingest.start_position_tables,
+    "feed-tables": ingest.start_feed_tables,
     "distinct-orders": ingest.start_order_dedupe,
     "window-totals": aggregates.start_window_totals,
     "category-rankings": aggregates.start_category_rankings,
@@ -102,8 +103,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         "known_orders": lambda: sources.table("order_events"),
         "warehouse": lambda: warehouse,
         "target": lambda: options.target or warehouse.feed(options.job),
-        "items_target": lambda: options.items_target or warehouse.feed("enriched-items"),
-        "orders_target": lambda: options.orders_target or warehouse.feed("enriched-orders"),
+        "items_feed": lambda: options.items_feed or warehouse.feed("enriched-items"),
+        "orders_feed": lambda: options.orders_feed or warehouse.feed("enriched-orders"),
         "progress": lambda: Progress(options.checkpoint or f"{warehouse.root}/checkpoints", options.interval),
     }
     start = STREAMS[options.job]
@@ -158,8 +159,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--kafka", metavar="SERVERS", help="read the feeds from Kafka")
     stream.add_argument("--topic", type=_assignment, action="append", default=[], metavar="ROLE=NAME")
     stream.add_argument("--source-option", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
-    for target in ("--target", "--items-target", "--orders-target"):
-        stream.add_argument(target, type=parse_feed, help="folder or kafka://SERVERS/TOPIC to publish to")
+    for feed in ("--target", "--items-feed", "--orders-feed"):
+        stream.add_argument(feed, type=parse_feed, help="folder or kafka://SERVERS/TOPIC; by default in the warehouse")
 
     expire = commands.add_parser("expire", help="apply retention to an idle warehouse and list its obsolete folders")
     expire.add_argument("--warehouse", required=True, help="root folder of the stored tables")

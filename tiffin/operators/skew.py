@@ -11,6 +11,7 @@ from tiffin.workspace import materialize
 # A key with more rows than this is split over tasks before its rows are put in order.
 HOT_KEY_ROWS = 50_000
 _MAX_HOT_KEYS = 5_000
+# Up to this many rows, the keys of a batch take a few megabytes at most.
 FEW_ARRIVALS = 50_000
 _PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 

@@ -10,7 +10,7 @@ from tiffin.operators import catalog, facts, lifecycle
 from tiffin.plans.inputs import REPORT_TIME, Inputs
 from tiffin.session import side_by_side
 from tiffin.sources import csv_import, messages, quarantine, topics
-from tiffin.sources.feeds import write_events
+from tiffin.sources.feeds import read_events, write_events
 from tiffin.workspace import new_folder
 
 
@@ -66,14 +66,14 @@ def encode_order_records(spark: SparkSession, data_dir: str, folder: str | None
     """Publish every order record as keyed JSON, and return what a consumer reads back."""
     folder = folder or new_folder(spark, "orders")
     write_events(messages.encode_orders(Inputs(spark, data_dir).table("order_events")), folder)
-    return messages.read_orders(spark, folder)
+    return messages.decode_orders(read_events(spark, folder))
 
 
 def publish_product_snapshot(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the product table as keyed JSON, and return what a consumer reads back."""
     folder = folder or new_folder(spark, "products")
     write_events(messages.encode_products(catalog.snapshot_to_changelog(Inputs(spark, data_dir).products)), folder)
-    return messages.read_products(spark, folder)
+    return messages.decode_products(read_events(spark, folder))
 
 
 def expire_old_rows(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:

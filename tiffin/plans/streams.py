@@ -14,6 +14,7 @@ from tiffin.functions.numbers import sum_money
 from tiffin.operators import catalog, facts, kitchen
 from tiffin.plans.inputs import REPORT_TIME, Inputs
 from tiffin.sources import messages
+from tiffin.sources.feeds import read_events
 from tiffin.streaming import aggregates, alerts, applications, enrichment, ingest, statuses
 
 
@@ -45,8 +46,8 @@ def run_order_topology(spark: SparkSession, data_dir: str) -> DataFrame:
     applications.start_order_topology(*streams, warehouse, items_feed, orders_feed, progress).wait()
 
     outputs = {
-        "items": (messages.read_enriched_lines(spark, items_feed), "catalog_price"),
-        "statuses": (messages.read_enriched_orders(spark, orders_feed), "price"),
+        "items": (messages.decode_enriched_lines(read_events(spark, items_feed)), "catalog_price"),
+        "statuses": (messages.decode_enriched_orders(read_events(spark, orders_feed)), "price"),
         "windows": (warehouse.window_totals.read(), "revenue"),
     }
     summaries = [
@@ -64,7 +65,7 @@ def stream_enrich_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     enrichment.start_item_enrichment(
         data.stream("order_events"), data.stream("product_changes"), warehouse, feed, progress
     ).wait()
-    return messages.read_enriched_lines(spark, feed).drop("created_at")
+    return messages.decode_enriched_lines(read_events(spark, feed)).drop("created_at")
 
 
 def stream_order_items_with_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def stream_order_items_with_product(spark: SparkSession, data_dir: str) -> DataF
     warehouse, progress = data.new_warehouse("order_events")
     feed = warehouse.feed("items_with_product")
     enrichment.start_items_with_product(data.stream("order_events"), data.products, feed, progress).wait()
-    return messages.read_enriched_lines(spark, feed).drop("ts")
+    return messages.decode_enriched_lines(read_events(spark, feed)).drop("ts")
 
 
 def stream_legacy_orders_with_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def stream_legacy_orders_with_product(spark: SparkSession, data_dir: str) -> Dat
     warehouse, progress = data.new_warehouse("legacy_orders")
     feed = warehouse.feed("legacy_orders_with_product")
     enrichment.start_legacy_orders_with_product(data.stream("legacy_orders"), data.products, feed, progress).wait()
-    return messages.read_legacy_orders(spark, feed)
+    return messages.decode_legacy_orders(read_events(spark, feed))
 
 
 def stream_complete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,11 @@ def stream_complete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, progress = data.new_warehouse("order_events")
     feed = warehouse.feed("complete_orders")
     enrichment.start_complete_orders(data.stream("order_events"), data.products, feed, progress).wait()
-    return facts.final_orders(messages.read_complete_orders(spark, feed)).where(F.isnotnull("items")).drop("seq")
+    return (
+        facts.final_orders(messages.decode_complete_orders(read_events(spark, feed)))
+        .where(F.isnotnull("items"))
+        .drop("seq")
+    )
 
 
 def stream_placed_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +105,7 @@ def stream_placed_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, progress = data.new_warehouse("order_events")
     feed = warehouse.feed("placed_statuses")
     enrichment.start_placed_statuses(data.stream("order_events"), feed, progress).wait()
-    return messages.read_statuses(spark, feed)
+    return messages.decode_statuses(read_events(spark, feed))
 
 
 def stream_join_order_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +116,7 @@ def stream_join_order_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     statuses.start_status_join(
         data.stream("order_events"), data.stream("status_events"), warehouse, feed, progress
     ).wait()
-    return messages.read_enriched_orders(spark, feed)
+    return messages.decode_enriched_orders(read_events(spark, feed))
 
 
 def stream_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,21 +67,33 @@ def event_writer(records: DataFrame, target: Feed) -> DataStreamWriter:
     return records.writeStream.format("parquet").option("path", target)
 
 
-def read_events(spark: SparkSession, folder: str, value_schema: str) -> DataFrame:
-    """The records in a folder, with the value decoded as ``body``; a null value stays null."""
-    records = spark.read.schema(RECORD).parquet(folder)
-    return records.select("key", "value", "headers", F.from_json("value", value_schema).alias("body"))
+def read_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that are in a folder now."""
+    return spark.read.schema(RECORD).option("recursiveFileLookup", True).parquet(folder)
 
 
-def read_kafka(spark: SparkSession, source: KafkaTopic, role: str, **options: str) -> DataFrame:
-    """A Kafka topic as a stream from its first record, in the shape of ``topic_records`` with topic ``role``."""
+def stream_events(spark: SparkSession, feed: Feed) -> DataFrame:
+    """The records of a feed as a stream, from the first one."""
+    if not isinstance(feed, KafkaTopic):
+        return spark.readStream.schema(RECORD).option("recursiveFileLookup", True).parquet(feed)
+    return as_keyed_records(read_kafka(spark, feed, includeHeaders="true"))
+
+
+def read_kafka(spark: SparkSession, source: KafkaTopic, **options: str) -> DataFrame:
+    """A Kafka topic as a stream from its first record, in Kafka's own columns."""
     settings = {"kafka.bootstrap.servers": source.servers, "subscribe": source.topic, "startingOffsets": "earliest"}
-    return from_kafka_rows(spark.readStream.format("kafka").options(**settings | options).load(), role)
+    return spark.readStream.format("kafka").options(**settings | options).load()
 
 
-def from_kafka_rows(rows: DataFrame, role: str) -> DataFrame:
-    """Kafka's columns as ``topic_records``; ``seq`` is unique in a topic and rises for each key."""
-    return rows.select(
+def as_keyed_records(kafka_rows: DataFrame) -> DataFrame:
+    """The reverse of ``to_kafka_rows``."""
+    headers = F.map_from_entries("headers").cast("map<string, string>").try_cast("map<string, bigint>")
+    return kafka_rows.select(F.col("key").cast("string"), F.col("value").cast("string"), headers.alias("headers"))
+
+
+def as_topic_records(kafka_rows: DataFrame, role: str) -> DataFrame:
+    """Kafka's columns as ``topic_records`` of topic ``role``; ``seq`` is unique and rises for each key."""
+    return kafka_rows.select(
         (F.shiftleft("offset", _KAFKA_PARTITION_BITS) + F.col("partition")).alias("seq"),
         F.lit(role).alias("topic"),
         F.col("key").cast("string").alias("record_key"),

@@ -24,6 +24,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def make(self, name: str) -> str:
+        """Make sure that a folder exists, and return its path."""
+        self._system.mkdirs(self._resolve(name))
+        return self / name
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of this name."""
         return self._system.exists(self._resolve(name))

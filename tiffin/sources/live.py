@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tiffin.schemas import INPUT_TABLES
 from tiffin.sources import quarantine, topics
-from tiffin.sources.feeds import KafkaTopic, read_kafka
+from tiffin.sources.feeds import KafkaTopic, as_topic_records, read_kafka
 from tiffin.sources.tables import read_stream, read_table
 
 _DECODERS = {
@@ -43,9 +43,7 @@ class LiveSources:
         """The undecoded records of the given topics."""
         if self.kafka_servers is None:
             return topics.of_topic(self.feed("topic_records"), *roles)
-        sources = {role: KafkaTopic(self.kafka_servers, self.topic_names.get(role, role)) for role in roles}
-        streams = [read_kafka(self.spark, source, role, **self.options) for role, source in sources.items()]
-        return reduce(DataFrame.union, streams)
+        return reduce(DataFrame.union, map(self._from_kafka, roles))
 
     def feed(self, name: str) -> DataFrame:
         """A typed feed. From Kafka, these are the records that can be decoded."""
@@ -53,6 +51,10 @@ class LiveSources:
             return read_stream(self.spark, self.data_dir, name, **self.options)
         return decoded_feed(self.records(_DECODERS[name][0]), name)
 
+    def _from_kafka(self, role: str) -> DataFrame:
+        source = KafkaTopic(self.kafka_servers, self.topic_names.get(role, role))
+        return as_topic_records(read_kafka(self.spark, source, **self.options), role)
+
 
 def decoded_feed(records: DataFrame, name: str) -> DataFrame:
     """The usable topic records of a feed, with exactly the columns of its input table."""

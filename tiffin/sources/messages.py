@@ -1,13 +1,13 @@
-"""The JSON messages that the jobs publish: ``encode_*`` builds them and ``read_*`` reads them back."""
+"""The JSON messages that the jobs publish: ``encode_*`` builds them and ``decode_*`` reads them, also in streams."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.columns import record
 from tiffin.functions.text import json_object
 from tiffin.functions.times import parse_time
 from tiffin.schemas import ITEMS, PRODUCT
-from tiffin.sources.feeds import keyed_records, read_events
+from tiffin.sources.feeds import keyed_records
 
 # A cast between structs goes by position, so it converts the field names between wire and table.
 _WIRE_LINE = "struct<productId: string, quantity: int, price: double>"
@@ -28,11 +28,11 @@ def encode_orders(order_events: DataFrame) -> DataFrame:
     return keyed_records(order_events, "order_id", value)
 
 
-def read_orders(spark: SparkSession, folder: str) -> DataFrame:
+def decode_orders(records: DataFrame) -> DataFrame:
     """What ``encode_orders`` wrote."""
     schema = f"""id string, createdAt string, userId bigint, price double, items {_WIRE_ITEMS},
         deliveryLat string, deliveryLon string"""
-    return read_events(spark, folder, schema).select(
+    return _with_body(records, schema).select(
         F.col("key").alias("record_key"),
         *_fields(order_id="id", created_at="createdAt", user_id="userId", price="price"),
         F.col("body.items").cast(ITEMS).alias("items"),
@@ -45,9 +45,9 @@ def encode_statuses(status_events: DataFrame) -> DataFrame:
     return keyed_records(status_events, "order_id", json_object(id="order_id", updatedAt="updated_at", status="status"))
 
 
-def read_statuses(spark: SparkSession, folder: str) -> DataFrame:
+def decode_statuses(records: DataFrame) -> DataFrame:
     """What ``encode_statuses`` wrote."""
-    return read_events(spark, folder, "id string, updatedAt string, status string").select(
+    return _with_body(records, "id string, updatedAt string, status string").select(
         F.col("key").alias("record_key"), *_fields(order_id="id", updated_at="updatedAt", status="status")
     )
 
@@ -57,10 +57,10 @@ def encode_products(changes: DataFrame) -> DataFrame:
     return keyed_records(changes, "product_id", F.to_json("after_row", {"ignoreNullFields": "false"}))
 
 
-def read_products(spark: SparkSession, folder: str) -> DataFrame:
+def decode_products(records: DataFrame) -> DataFrame:
     """What ``encode_products`` wrote, with each record's text."""
     schema = "id string, name string, description string, category string, price double, image string"
-    return read_events(spark, folder, schema).select(
+    return _with_body(records, schema).select(
         F.col("key").alias("record_key"), F.col("value").alias("record_value"), "body.*"
     )
 
@@ -72,10 +72,10 @@ def encode_enriched_lines(lines: DataFrame) -> DataFrame:
     return keyed_records(lines, "product_id", value, headers=("seq", "pos"))
 
 
-def read_enriched_lines(spark: SparkSession, folder: str) -> DataFrame:
+def decode_enriched_lines(records: DataFrame) -> DataFrame:
     """What ``encode_enriched_lines`` wrote, flattened."""
     schema = f"orderId string, createdAt string, product {PRODUCT}, orderItem {_WIRE_LINE}"
-    return read_events(spark, folder, schema).select(
+    return _with_body(records, schema).select(
         "headers.seq",
         F.col("headers.pos").cast("int").alias("pos"),
         *_fields(order_id="orderId", created_at="createdAt"),
@@ -98,10 +98,10 @@ def encode_enriched_orders(versions: DataFrame) -> DataFrame:
     return keyed_records(versions, "order_id", value, headers=("order_seq", "status_seq"))
 
 
-def read_enriched_orders(spark: SparkSession, folder: str) -> DataFrame:
+def decode_enriched_orders(records: DataFrame) -> DataFrame:
     """What ``encode_enriched_orders`` wrote."""
     schema = f"id string, userId bigint, items {_WIRE_ITEMS}, price double, status string, createdAt string"
-    return read_events(spark, folder, schema).select(
+    return _with_body(records, schema).select(
         "headers.order_seq",
         "headers.status_seq",
         *_fields(order_id="id", user_id="userId", price="price"),
@@ -125,11 +125,11 @@ def encode_legacy_orders(orders: DataFrame) -> DataFrame:
     return keyed_records(orders, "product_id", json_object(order=order, product="product"), headers=("seq",))
 
 
-def read_legacy_orders(spark: SparkSession, folder: str) -> DataFrame:
+def decode_legacy_orders(records: DataFrame) -> DataFrame:
     """What ``encode_legacy_orders`` wrote, flattened."""
     schema = f"""order struct<id: string, createdAt: string, userId: bigint, productId: string, quantity: int,
         total: double, status: string>, product {PRODUCT}"""
-    return read_events(spark, folder, schema).select(
+    return _with_body(records, schema).select(
         "headers.seq",
         *_fields(order_id="order.id", created_at="order.createdAt", user_id="order.userId"),
         *_fields(product_id="order.productId", quantity="order.quantity", total="order.total", status="order.status"),
@@ -144,16 +144,21 @@ def encode_complete_orders(orders: DataFrame) -> DataFrame:
     return keyed_records(orders, "order_id", F.when(F.array_size("items") > 0, document), headers=("seq",))
 
 
-def read_complete_orders(spark: SparkSession, folder: str) -> DataFrame:
+def decode_complete_orders(records: DataFrame) -> DataFrame:
     """What ``encode_complete_orders`` wrote. An order's highest ``seq`` counts; null ``items`` withdraws it."""
     schema = f"userId bigint, createdAt string, price double, items array<struct<product: {PRODUCT}, quantity: int>>"
-    return read_events(spark, folder, schema).select(
+    return _with_body(records, schema).select(
         "headers.seq",
         F.col("key").alias("order_id"),
         *_fields(user_id="userId", created_at="createdAt", price="price", items="items"),
     )
 
 
+def _with_body(records: DataFrame, schema: str) -> DataFrame:
+    """Add the value as ``body``; a null value stays null."""
+    return records.withColumn("body", F.from_json("value", schema))
+
+
 def _fields(**paths: str) -> list[Column]:
     return [F.col(f"body.{path}").alias(name) for name, path in paths.items()]
 

@@ -23,15 +23,15 @@ def start_order_topology(
     status_events: DataFrame,
     changes: DataFrame,
     warehouse: Warehouse,
-    items_target: Feed,
-    orders_target: Feed,
+    items_feed: Feed,
+    orders_feed: Feed,
     progress: Progress,
 ) -> Job:
     """Feed one order stream to the status join, the sliding totals and item enrichment."""
     return Job.of(
-        lambda: statuses.start_status_join(order_events, status_events, warehouse, orders_target, progress),
+        lambda: statuses.start_status_join(order_events, status_events, warehouse, orders_feed, progress),
         lambda: aggregates.start_window_totals(order_events, warehouse, progress),
-        lambda: enrichment.start_item_enrichment(order_events, changes, warehouse, items_target, progress),
+        lambda: enrichment.start_item_enrichment(order_events, changes, warehouse, items_feed, progress),
     )
 
 

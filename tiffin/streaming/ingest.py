@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.functions.columns import record
 from tiffin.functions.times import parse_time
 from tiffin.operators import facts
 from tiffin.operators.enrich import enrich_items
 from tiffin.operators.quality import with_fingerprint
 from tiffin.operators.ranking import first_per_group
 from tiffin.operators.skew import narrowed_to
-from tiffin.sources import quarantine, topics
+from tiffin.sources import messages, quarantine, topics
+from tiffin.sources.feeds import Feed, stream_events
 from tiffin.sources.store import Batch, Table
 from tiffin.streaming.runner import Job, Progress, Sink, cached, start_batches
 from tiffin.warehouse import Warehouse
@@ -69,6 +71,19 @@ def start_position_tables(pings: DataFrame, warehouse: Warehouse, progress: Prog
     return start_batches(facts.delivery_facts(facts.timed_events(pings)), store, progress, "courier_positions")
 
 
+def start_feed_tables(items_feed: Feed, orders_feed: Feed, warehouse: Warehouse, progress: Progress) -> Job:
+    """Load the two feeds that the order topology publishes into the item, version and current order tables."""
+    lines = messages.decode_enriched_lines(stream_events(warehouse.spark, items_feed))
+    product = record(name="name", category="category", image="image", price="catalog_price")
+    items = facts.item_facts(lines.withColumn("product", product))
+    versions = messages.decode_enriched_orders(stream_events(warehouse.spark, orders_feed))
+    store_versions = upsert_with_history(warehouse.order_statuses, warehouse.current_orders)
+    return Job.of(
+        lambda: start_batches(items, warehouse.order_items.append, progress, "items_from_feed"),
+        lambda: start_batches(versions, store_versions, progress, "versions_from_feed"),
+    )
+
+
 def start_order_dedupe(order_events: DataFrame, warehouse: Warehouse, progress: Progress) -> Job:
     """Load the first copy of every order record into ``warehouse.distinct_order_events``.
 

@@ -7,12 +7,13 @@ access makes working off a backlog several times slower.
 """
 
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin import shop
-from tiffin.functions.times import HOUR, MINUTE, floor_to, from_millis, instant
+from tiffin.functions.times import HOUR, MINUTE, floor_to, from_millis, instant, millis
 from tiffin.operators import facts
 from tiffin.operators.lifecycle import join_statuses
 from tiffin.sources import messages
@@ -47,6 +48,20 @@ def start_status_tables(
     return start_batches(join.arrivals(order_events, status_events), join, progress, "order_statuses")
 
 
+class _Span(NamedTuple):
+    """For one feed's records in a batch: when their partners can be timed, and the latest time of receipt."""
+
+    partners_from: datetime
+    partners_until: datetime
+    read_until: datetime
+
+
+def _time_spans(arrivals: DataFrame, within: timedelta) -> dict[bool, _Span]:
+    ts, reach = F.unix_millis("ts"), millis(within)
+    feeds = arrivals.groupBy("is_order").agg(F.min(ts) - reach, F.max(ts) + reach, F.unix_millis(F.max("received_at")))
+    return {is_order: _Span(*map(from_millis, times)) for is_order, *times in feeds.collect()}
+
+
 class StatusJoin:
     """Turns micro-batches of ``arrivals`` into the versions of ``lifecycle.join_statuses``, each exactly once.
 
@@ -80,23 +95,23 @@ class StatusJoin:
         if self._memory.has(batch):
             return
         with cached(arrivals):
-            times = F.unix_millis(F.min("ts")).alias("first"), F.unix_millis(F.max("received_at")).alias("read_until")
-            feeds = arrivals.groupBy("is_order").agg(*times).collect()
-            self._read_until |= {feed.is_order: from_millis(feed.read_until) for feed in feeds}
-            near = self._memory.periods(from_millis(min(feed.first for feed in feeds)) - self._within) if feeds else []
-            self._deliver(self._new_versions(arrivals.drop("received_at"), near), batch)
+            spans = _time_spans(arrivals, self._within)
+            self._read_until |= {is_order: span.read_until for is_order, span in spans.items()}
+            self._deliver(self._new_versions(arrivals.drop("received_at"), spans), batch)
             self._remember(arrivals, batch)
 
-    def _new_versions(self, new: DataFrame, periods: list[int]) -> DataFrame:
-        """The pairs with at least one new record; the other may be remembered in one of ``periods``."""
+    def _new_versions(self, new: DataFrame, spans: dict[bool, _Span]) -> DataFrame:
+        """The pairs of two new records, and of a new record with a remembered one that is near enough in time."""
 
         def pairs(orders_from: DataFrame, events_from: DataFrame) -> DataFrame:
             return join_statuses(orders_from.where("is_order"), events_from.where("NOT is_order"), self._within)
 
-        if not periods:
-            return pairs(new, new)
-        earlier = self._memory.read(periods)
-        return pairs(new, earlier.union(new)).union(pairs(earlier, new))
+        versions = pairs(new, new)
+        for is_order, span in spans.items():
+            if periods := self._memory.periods(span.partners_from, span.partners_until):
+                earlier = self._memory.read(periods)
+                versions = versions.union(pairs(new, earlier) if is_order else pairs(earlier, new))
+        return versions
 
     def _remember(self, arrivals: DataFrame, batch: Batch) -> None:
         if len(self._read_until) < 2:

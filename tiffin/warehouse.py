@@ -16,6 +16,7 @@ from tiffin.operators.skew import narrowed_to
 from tiffin.operators.windows import add_window_totals
 from tiffin.schemas import INPUT_TABLES, ITEMS, PRODUCT
 from tiffin.session import side_by_side
+from tiffin.sources.files import Folder
 from tiffin.sources.store import Table
 from tiffin.workspace import materialize
 
@@ -160,7 +161,7 @@ class Warehouse:
 
     def feed(self, name: str) -> str:
         """The folder for a published feed that has no other target."""
-        return f"{self.root}/feeds/{name}"
+        return Folder(self.spark, self.root).make(f"feeds/{name}")
 
     def history_tables(self) -> dict[str, Table]:
         """The four tables that are kept for a limited time."""
