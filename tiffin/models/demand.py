@@ -18,9 +18,8 @@ def hourly_demand(orders: DataFrame, products: DataFrame, start: datetime, end:
     """The ``quantity`` ordered per ``category`` and ``hour_start`` in ``[start, end)``."""
     in_range = final_orders(orders).where((F.col("ts") >= instant(start)) & (F.col("ts") < instant(end)))
     lines = explode_items(in_range).join(products.select("product_id", "category").dropna(), "product_id")
-    return lines.groupBy("category", truncate("ts", HOUR).alias("hour_start")).agg(
-        sum_or_zero("quantity").alias("quantity")
-    )
+    hours = lines.groupBy("category", truncate("ts", HOUR).alias("hour_start"))
+    return hours.agg(sum_or_zero("quantity").alias("quantity"))
 
 
 def fit(history: DataFrame, days: int) -> DataFrame:
@@ -37,9 +36,8 @@ def fit(history: DataFrame, days: int) -> DataFrame:
     total = F.sum("units").over(Window.partitionBy("category"))
     share = (F.col("units") + _POOLING_UNITS * F.coalesce("pooled_share", F.lit(0.0))) / (total + _POOLING_UNITS)
     # The pooled pattern has 24 rows.
-    return grid.join(F.broadcast(pooled), "hour").select(
-        "category", "hour", (share * total / days).alias("forecast_quantity")
-    )
+    blended = grid.join(F.broadcast(pooled), "hour")
+    return blended.select("category", "hour", (share * total / days).alias("forecast_quantity"))
 
 
 def backtest(
@@ -49,9 +47,8 @@ def backtest(
     demand = materialize(hourly_demand(orders, products, cutoff - days * DAY, cutoff + hours_ahead * HOUR))
     model = fit(demand.where(F.col("hour_start") < instant(cutoff)), days)
     first = millis(cutoff) // millis(HOUR)
-    ahead = F.filter(
-        F.sequence(F.lit(first), F.lit(first + hours_ahead - 1)), lambda number: number % 24 == F.col("hour")
-    )
+    coming_hours = F.sequence(F.lit(first), F.lit(first + hours_ahead - 1))
+    ahead = F.filter(coming_hours, lambda number: number % 24 == F.col("hour"))
     forecast = model.withColumn("number", F.explode(ahead)).withColumn("hour_start", slot_start("number", HOUR))
     return forecast.join(demand, ["category", "hour_start"], "left").select(
         "category", "hour_start", F.coalesce("quantity", F.lit(0)).alias("actual_quantity"), "forecast_quantity"

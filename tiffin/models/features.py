@@ -8,6 +8,5 @@ from pyspark.sql import functions as F
 
 def daily_cycle(hour: Column, harmonics: int = 4) -> list[Column]:
     """Sines and cosines of the hour of day, enough for a linear model to draw a lunch and a dinner peak."""
-    return [
-        wave(hour * (2 * math.pi * harmonic / 24)) for harmonic in range(1, harmonics + 1) for wave in (F.sin, F.cos)
-    ]
+    angles = [hour * (2 * math.pi * harmonic / 24) for harmonic in range(1, harmonics + 1)]
+    return [wave(angle) for angle in angles for wave in (F.sin, F.cos)]

@@ -32,9 +32,8 @@ def purchase_baskets(orders: DataFrame, products: DataFrame, before: datetime) -
     """Each order placed by a user before that instant, with its sorted set of menu ``products``."""
     placed = final_orders(orders).where(F.isnotnull("user_id") & (F.col("ts") < instant(before)))
     lines = explode_items(placed).join(products, "product_id", "left_semi")
-    return materialize(
-        lines.groupBy("order_id", "user_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-    )
+    sorted_set = F.sort_array(F.collect_set("product_id"))
+    return materialize(lines.groupBy("order_id", "user_id").agg(sorted_set.alias("products")))
 
 
 def recommend(baskets: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
@@ -59,9 +58,8 @@ def recommend(baskets: DataFrame, products: DataFrame, k: int = 10) -> DataFrame
     )
     fresh = skew_join(candidates.join(bought, ["user_id", "product_id"], "left_anti"), users, "user_id")
     score = F.col("buyers") / total + _TASTE_WEIGHT * F.col("taste") / F.col("purchases")
-    best = top_per_group(
-        fresh.withColumn("score", score.cast("float")), ["user_id"], [F.desc("score"), "product_id"], k
-    )
+    # Single precision hides the noise of summing in another order, so ties go the same way in every run.
+    best = top_per_group(fresh, ["user_id"], [score.cast("float").desc(), "product_id"], k)
     return best.select("user_id", "place", "product_id")
 
 
@@ -88,7 +86,6 @@ def _links(baskets: DataFrame, menu: DataFrame, total: int) -> DataFrame:
     others = menu.select(F.col("product_id").alias("other_id"), F.col("baskets").alias("other_baskets"), "buyers")
     by_chance = F.col("baskets") * (F.col("other_baskets") / total)
     gain = (F.col("together") - by_chance) / (F.col("baskets") + _SHRINKAGE)
-    strong = skew_join(pairs, others, "other_id").where(
-        (F.col("together") > _MIN_LIFT * by_chance) & (gain >= _MIN_GAIN)
-    )
+    is_strong = (F.col("together") > _MIN_LIFT * by_chance) & (gain >= _MIN_GAIN)
+    strong = skew_join(pairs, others, "other_id").where(is_strong)
     return strong.select("product_id", "other_id", "buyers", gain.alias("gain"))

@@ -22,9 +22,8 @@ _BULK_QUANTITY = 60
 def cooking_cases(orders: DataFrame, statuses: DataFrame, limit: timedelta = shop.COOKING_LIMIT) -> DataFrame:
     """Orders that were cooked and then dispatched: their size, ``start``, ``end`` and ``is_slow``."""
     sized = order_facts(orders).select("order_id", "seq", "products_ordered", "total_quantity")
-    cases = with_milestones(sized, statuses, start=shop.COOKING, end=shop.DISPATCHED).where(
-        F.col("start") <= F.col("end")
-    )
+    cooked = with_milestones(sized, statuses, start=shop.COOKING, end=shop.DISPATCHED)
+    cases = cooked.where(F.col("start") <= F.col("end"))
     return cases.withColumn("is_slow", seconds_between("start", "end") > limit.total_seconds())
 
 

@@ -5,7 +5,7 @@ from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
 from itertools import product
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin import shop
@@ -32,13 +32,12 @@ def orders_in_cells(orders: DataFrame, cells_per_degree: int) -> DataFrame:
 
     Cells are computed from the decimal text: as a double, a point on a border could fall just short of it.
     """
-    scale, is_valid = F.lit(Decimal(cells_per_degree)), is_on_earth(point("lat", "lon"))
-    cells = {
-        f"cell_{name}": F.when(
-            is_valid, F.floor(F.col(f"delivery_{name}").try_cast("decimal(30,27)") * scale).cast("int")
-        )
-        for name in ("lat", "lon")
-    }
+
+    def cell(text_column: str) -> Column:
+        scaled = F.col(text_column).try_cast("decimal(30,27)") * Decimal(cells_per_degree)
+        return F.when(is_on_earth(point("lat", "lon")), F.floor(scaled).cast("int"))
+
+    cells = {"cell_lat": cell("delivery_lat"), "cell_lon": cell("delivery_lon")}
     return final_orders(with_point(orders).withColumns(cells)).where(F.isnotnull("cell_lat"))
 
 

@@ -32,15 +32,12 @@ def frequent_sets(order_baskets: DataFrame, min_support: float = 0.005, min_bask
         order_baskets = order_baskets.limit(0)
     # The miner turns the share back into a count by rounding up; half a basket less keeps that exact.
     miner = FPGrowth(itemsCol="products", minSupport=(needed - 0.5) / max(total, needed))
-    return (
-        miner.fit(order_baskets)
-        .freqItemsets.where(F.array_size("items") >= 2)
-        .select(
-            F.sort_array("items").alias("product_ids"),
-            F.array_size("items").alias("set_size"),
-            F.col("freq").alias("baskets"),
-            (F.col("freq") / total).alias("support"),
-        )
+    sets = miner.fit(order_baskets).freqItemsets.where(F.array_size("items") >= 2)
+    return sets.select(
+        F.sort_array("items").alias("product_ids"),
+        F.array_size("items").alias("set_size"),
+        F.col("freq").alias("baskets"),
+        (F.col("freq") / total).alias("support"),
     )
 
 
@@ -73,12 +70,11 @@ def co_occurrences(order_baskets: DataFrame, min_together: int) -> DataFrame:
     # No larger than those few order records.
     members = order_baskets.where(is_longest).select("order_id", F.explode("products").alias("product_id"))
     members = F.broadcast(members.groupBy("product_id").agg(F.collect_list("order_id")))
-    checked = counted.join(members.toDF("low", "low_in"), "low", "left").join(
-        members.toDF("high", "high_in"), "high", "left"
-    )
+    for side in ("low", "high"):
+        counted = counted.join(members.toDF(side, f"{side}_in"), side, "left")
     together = F.col("together") + F.coalesce(F.array_size(F.array_intersect("low_in", "high_in")), F.lit(0))
     both_ways = F.array(record(product_id="low", other_id="high"), record(product_id="high", other_id="low"))
-    return checked.where(together >= min_together).select(F.inline(both_ways), together.alias("together"))
+    return counted.where(together >= min_together).select(F.inline(both_ways), together.alias("together"))
 
 
 def _thin_long_baskets(order_baskets: DataFrame, wanted_products: DataFrame) -> DataFrame:

@@ -124,9 +124,8 @@ def first_arrivals(pings: DataFrame, order_destinations: DataFrame, radius_m: fl
 def signal_stretches(pings: DataFrame, gap: timedelta = SIGNAL_GAP) -> DataFrame:
     """Pieces of sessions for ``merge_sessions``: an order's pings in one period of length ``gap``."""
     periods = pings.groupBy("order_id", slot("ts", gap).alias("period"))
-    return periods.agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("pings")
-    ).drop("period")
+    extent = F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("pings")
+    return periods.agg(*extent).drop("period")
 
 
 def merge_sessions(stretches: DataFrame, gap: timedelta = SIGNAL_GAP) -> DataFrame:
@@ -139,6 +138,5 @@ def merge_sessions(stretches: DataFrame, gap: timedelta = SIGNAL_GAP) -> DataFra
     reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = stretches.withColumn("is_new", millis_between(reached, "first_ts") > millis(gap))
     sessions = marked.withColumn("session", F.count_if("is_new").over(in_order)).groupBy("order_id", "session")
-    return sessions.agg(
-        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("pings").alias("pings")
-    ).drop("session")
+    extent = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("pings").alias("pings")
+    return sessions.agg(*extent).drop("session")

@@ -29,15 +29,13 @@ def delivery_eta(
 
     These are null without a usable home. The distance is measured once per user, not per order.
     """
-    homes = with_column_once(
-        users.select("user_id", "lat", "lon"), "distance_m", geodesic_m(origin, point("lat", "lon"))
-    )
-    dispatches = with_milestones(orders, statuses, dispatched_at=shop.DISPATCHED).select(
-        "order_id", "user_id", "dispatched_at"
-    )
+    homes = with_column_once(users, "distance_m", geodesic_m(origin, point("lat", "lon")))
+    dispatches = with_milestones(orders, statuses, dispatched_at=shop.DISPATCHED)
     travel = travel_seconds("distance_m", speed_kmh)
     return dispatches.join(homes, "user_id", "left").select(
-        *dispatches.columns,
+        "order_id",
+        "user_id",
+        "dispatched_at",
         "lat",
         "lon",
         "distance_m",

@@ -96,9 +96,8 @@ def open_orders(current: DataFrame, as_of: datetime) -> DataFrame:
 def status_age_stats(current: DataFrame, as_of: datetime) -> DataFrame:
     """Per status of open orders: how many there are and how long they have waited in it."""
     age = millis_between("ts", instant(as_of))
-    return duration_stats(
-        open_orders(current, as_of), ["status"], age, (50, 75, 90, 99)
-    ).withColumnRenamed("n", "orders")
+    stats = duration_stats(open_orders(current, as_of), ["status"], age, (50, 75, 90, 99))
+    return stats.withColumnRenamed("n", "orders")
 
 
 def stuck_orders(
@@ -183,12 +182,8 @@ def transition_stats(statuses: DataFrame, hot_orders: Sequence[str]) -> DataFram
 def funnel(orders: DataFrame, statuses: DataFrame, within: timedelta = shop.STATUS_REACH) -> DataFrame:
     """Per hour of ordering: the orders, how many reached each stage, and the mean time to the door."""
     placed = final_orders(orders).select("order_id", F.col("ts").alias("order_ts"))
-    events = skew_join(
-        statuses.where(F.col("status").isin(*FUNNEL_STAGES.values())),
-        placed,
-        "order_id",
-        condition=is_near_order(within),
-    )
+    steps = statuses.where(F.col("status").isin(*FUNNEL_STAGES.values()))
+    events = skew_join(steps, placed, "order_id", condition=is_near_order(within))
     reached = events.groupBy("order_id", "order_ts").agg(
         *(F.min(F.when(F.col("status") == status, F.col("ts"))).alias(name) for name, status in FUNNEL_STAGES.items())
     )

@@ -18,10 +18,9 @@ def duration_stats(rows: DataFrame, key: Sequence[str], millis: Column, percents
     wanted position, and only those ranges are then searched, each among its distinct values.
     """
     # Neither column is nullable, so the join adds no filter and both of its sides share one shuffle.
-    values = rows.where(millis.isNotNull()).select(
-        F.struct(*key).alias("group"), F.coalesce(millis, F.lit(0)).alias("ms")
-    )
-    counts = values.groupBy("group", "ms").count().withColumn("range", F.shiftright("ms", _RANGE_BITS))
+    values = F.struct(*key).alias("group"), F.coalesce(millis, F.lit(0)).alias("ms")
+    counts = rows.where(millis.isNotNull()).groupBy(*values).count()
+    counts = counts.withColumn("range", F.shiftright("ms", _RANGE_BITS))
 
     group = Window.partitionBy("group")
     ranges = (

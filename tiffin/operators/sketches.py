@@ -36,9 +36,8 @@ def delivery_percentiles(
     orders: DataFrame, statuses: DataFrame, percents: Sequence[int] = (50, 75, 90, 99), accuracy: int = 1000
 ) -> DataFrame:
     """Per hour of ordering, percentiles of the time to the door, within one in ``accuracy`` by rank."""
-    delivered = with_milestones(orders, statuses, delivered_at=shop.DELIVERED).where(
-        F.col("delivered_at") > F.col("ts")
-    )
+    finished = with_milestones(orders, statuses, delivered_at=shop.DELIVERED)
+    delivered = finished.where(F.col("delivered_at") > F.col("ts"))
     estimates = F.percentile_approx(seconds_between("ts", "delivered_at"), [p / 100 for p in percents], accuracy)
     hours = delivered.groupBy(truncate("ts", HOUR).alias("hour_start"))
     return hours.agg(F.count("*").alias("deliveries"), *(estimates[i].alias(f"p{p}_s") for i, p in enumerate(percents)))

@@ -98,10 +98,10 @@ def check_lines(import_lines: DataFrame, layout: CsvLayout) -> DataFrame:
 
     texts = {field: F.coalesce(F.col("fields")[field.name], F.lit("")) for field in layout.fields}
     bad_shape = F.when(line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"), "wrong_field_count").otherwise("bad_quoting")
-    reason = F.coalesce(F.when(F.col("fields").isNull(), bad_shape), *(f.problem(text) for f, text in texts.items()))
-    return parsed.select(
-        *lines.columns, *(f.value(text).alias(f.name) for f, text in texts.items()), reason.alias("reason")
-    )
+    problems = [field.problem(text) for field, text in texts.items()]
+    values = [field.value(text).alias(field.name) for field, text in texts.items()]
+    reason = F.coalesce(F.when(F.isnull("fields"), bad_shape), *problems)
+    return parsed.select(*lines.columns, *values, reason.alias("reason"))
 
 
 def load_dimension_csv(

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin import shop
+from tiffin.functions.times import MINUTE, from_millis
 from tiffin.operators import couriers, facts, popularity, windows
 from tiffin.operators.enrich import enrich_items
 from tiffin.operators.skew import skew_join
 from tiffin.sources.store import Batch
-from tiffin.streaming.runner import Job, Progress, start_batches
+from tiffin.streaming.runner import READ_DISORDER, Job, Progress, start_batches
 from tiffin.warehouse import Warehouse
 
 
@@ -26,9 +27,8 @@ def start_window_totals(
     def add(orders: DataFrame, batch: Batch) -> None:
         warehouse.window_totals.append(windows.hopping_totals(orders, grace=grace), batch)
 
-    return start_batches(
-        facts.timed_orders(order_events).select("ts", "received_at", "price"), add, progress, "window_totals"
-    )
+    amounts = facts.timed_orders(order_events).select("ts", "received_at", "price")
+    return start_batches(amounts, add, progress, "window_totals")
 
 
 def start_category_rankings(
@@ -41,6 +41,7 @@ def start_category_rankings(
     """Keep each minute's leading categories in ``warehouse.category_rankings``.
 
     A micro-batch stores its tallies, and then only the minutes that it touched are ranked again.
+    Tallies are forgotten once no order can still be in time for their minute.
     """
     stored = warehouse.category_tallies
 
@@ -51,8 +52,12 @@ def start_category_rankings(
         rankings = popularity.popular_categories_per_minute(touched)
         warehouse.category_rankings.append(rankings.withColumn("revision", F.lit(stored.version())), batch)
 
+        if (read_until := orders.agg(F.unix_millis(F.max("received_at"))).first()[0]) is not None:
+            stored.drop_before(from_millis(read_until) - READ_DISORDER - grace - MINUTE)
+            stored.vacuum()
+
     orders = popularity.in_time_for_minute(facts.timed_orders(order_events), grace)
-    return start_batches(orders.select("seq", "order_id", "ts", "items"), revise, progress, "category_rankings")
+    return start_batches(orders.select("order_id", "ts", "received_at", "items"), revise, progress, "category_rankings")
 
 
 def start_signal_sessions(

@@ -60,9 +60,8 @@ def start_items_ingest(records: DataFrame, products: DataFrame, warehouse: Wareh
 
 def start_status_log(records: DataFrame, warehouse: Warehouse, progress: Progress) -> Job:
     """Load the raw status topic into ``warehouse.status_log``."""
-    return ingest_topic(
-        topics.decode_status_log(records), warehouse.status_log.append, warehouse, progress, "status_log"
-    )
+    decoded = topics.decode_status_log(records)
+    return ingest_topic(decoded, warehouse.status_log.append, warehouse, progress, "status_log")
 
 
 def start_position_tables(pings: DataFrame, warehouse: Warehouse, progress: Progress) -> Job:

@@ -15,6 +15,10 @@ from tiffin.sources.store import Batch
 # Takes one micro-batch, and must be able to take the same one again.
 Sink = Callable[[DataFrame, Batch], object]
 
+# How far a log may be read out of its order of receipt, as happens between the partitions of a topic.
+# Jobs keep what they remember for this much longer than a punctual reader would need it.
+READ_DISORDER = timedelta(minutes=15)
+
 # State grows with traffic, so it is kept on the executors' disks rather than on their heaps.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {

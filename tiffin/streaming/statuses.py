@@ -13,19 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin import shop
-from tiffin.functions.times import HOUR, MINUTE, floor_to, from_millis, instant, millis
+from tiffin.functions.times import HOUR, floor_to, from_millis, instant, millis
 from tiffin.operators import facts
 from tiffin.operators.lifecycle import join_statuses
 from tiffin.sources import messages
 from tiffin.sources.feeds import Feed, write_events
 from tiffin.sources.store import Batch, Table
 from tiffin.streaming.ingest import upsert_with_history
-from tiffin.streaming.runner import Job, Progress, Sink, cached, start_batches
+from tiffin.streaming.runner import READ_DISORDER, Job, Progress, Sink, cached, start_batches
 from tiffin.warehouse import Warehouse
 
-# How far a log may be read out of its order of receipt, as happens between the partitions of a topic.
-READ_DISORDER = 15 * MINUTE
-
 
 def start_status_join(
     order_events: DataFrame, status_events: DataFrame, warehouse: Warehouse, target: Feed, progress: Progress
