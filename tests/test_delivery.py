@@ -1,20 +1,23 @@
 """Distances, routes and areas."""
 
 import math
+from datetime import timedelta
 from decimal import Decimal
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.builders import at, event, frame, order
-from tests.support import assert_same
+from tests.support import assert_same, rows_of, run_sql
 from tiffin import shop
 from tiffin.functions.geodesic import ellipsoid_distances
 from tiffin.operators import areas
 from tiffin.operators.facts import timed_orders
-from tiffin.plans import delivery
+from tiffin.plans import delivery, streams
+from tiffin.plans.inputs_sql import FINAL, MILESTONES, PLACED, STATUSES
 from tiffin.shop import Place
 
 EQUATOR_RADIUS_M = 6_378_137
@@ -102,6 +105,35 @@ def test_eta_is_null_without_a_usable_home(spark, dispatches):
     assert_same(delivery.delivery_eta(spark, dispatches), expected + unknown)
 
 
+def test_streamed_estimates_agree_with_those_at_dispatch(spark, dispatches):
+    columns = ["order_id", "user_id", "distance_m", "travel_s"]
+    at_dispatch = rows_of(delivery.delivery_eta(spark, dispatches).select(columns))
+    superseded, undispatched = ("2", *at_dispatch[0][1:]), ("7", 7, None, None)
+    streamed = streams.stream_travel_estimates(spark, dispatches)
+    assert_same(streamed.select(columns), [*at_dispatch, superseded, undispatched])
+
+
+def test_sample_etas_and_routes_agree_with_brute_force(spark, sample_dir):
+    sql = f"""WITH {PLACED}, {STATUSES}, {FINAL}, {MILESTONES}
+        SELECT order_id, user_id, dispatched_at, u.lat::DOUBLE, u.lon::DOUBLE
+        FROM final JOIN milestones USING (order_id) LEFT JOIN shop_users u USING (user_id)
+        WHERE dispatched_at IS NOT NULL"""
+    etas, routes = [], []
+    for order_id, user_id, start, *home in rows_of(run_sql(sql, sample_dir)):
+        if None in home:
+            etas.append((order_id, user_id, start, None, None, None))
+            continue
+        metres = distance(shop.SHOP, home)
+        etas.append((order_id, user_id, start, metres, metres * 0.024, start + timedelta(seconds=metres * 0.024)))
+        if metres <= 100_000:
+            points = np.linspace(shop.SHOP, home, int(metres * 0.024) + 2)
+            routes.append((order_id, len(points), start + timedelta(seconds=len(points) - 1), *points.sum(axis=0)))
+
+    assert_same(delivery.delivery_eta(spark, sample_dir), etas)
+    found = delivery.expected_route_points(spark, sample_dir).groupBy("order_id")
+    assert_same(found.agg(F.count("*"), F.max("ts"), F.sum("lat"), F.sum("lon")), routes)
+
+
 def test_routes_run_from_the_shop_to_the_home_second_by_second(spark, dispatches):
     def route(order_id: str, home: tuple, steps: int) -> list[tuple]:
         points = np.linspace(shop.SHOP, home, steps + 1).tolist()

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tests.builders import at, frame, line, order
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, rows_of, run_sql
 from tiffin.models import demand, zones
 from tiffin.operators.facts import timed_orders
 from tiffin.plans import estimates
@@ -53,6 +53,20 @@ def test_percentiles_are_real_durations_of_nearly_the_right_rank(spark, data_dir
             assert np.abs(ranks - len(waits) * percent / 100).min() <= len(waits) / 100 + 1
 
 
+def test_best_sellers_agree_with_exact_counts(spark, data_dir):
+    sql = f"""WITH {PLACED}, {lines_of('placed')}
+        SELECT ts::DATE AS day, product_id, count(*) AS n, sum(n) OVER (PARTITION BY day)::BIGINT AS total
+        FROM lines WHERE product_id IS NOT NULL GROUP BY 1, 2"""
+    found = {row[:2]: row[2:] for row in rows_of(estimates.approx_best_sellers(spark, data_dir))}
+    for day, product_id, count, total in rows_of(run_sql(sql, data_dir)):
+        if (day, product_id) in found:
+            assert count >= total * 0.005
+            assert found.pop((day, product_id)) == (pytest.approx(count, abs=total * 0.001 + 1), total)
+        else:
+            assert count < total * 0.01
+    assert not found
+
+
 def test_best_sellers_hold_up_when_the_sketch_overflows(spark, tables):
     hits = ["top"] * 9000 + ["edge"] * 500 + ["rare"] * 249
     products = np.random.default_rng(0).permutation(hits + [f"tail-{n}" for n in range(50_000 - len(hits))])

@@ -99,6 +99,19 @@ def test_nested_catalog_and_its_json_lines(spark, tables, tmp_path):
     assert rich["prices"] == {"l": "3", "s": "2"}
 
 
+def test_scraped_pages_load_as_a_product_table(spark, settings, tables):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert_same(
+        catalog.pages_to_product_table(spark, tables(product_pages=page_rows())),
+        [
+            (1, "Pie", "", "pies", "a.jpg", 9.0),
+            (2, "Pie", "", "beverages", "a.jpg", 9.0),
+            (3, "Pie", "", "pies", "a.jpg", 9.0),
+            (4, "Éclair  Baker's Fig-pie ", ' a, "b" c\\ ', "pies", "a.jpg?w=1&h=2", 12.5),
+        ],
+    )
+
+
 def scraped_by_pattern(file_name: str, html: str) -> tuple | None:
     """Both jobs' columns for a sample page, from patterns that rely on how those pages are laid out."""
     html = re.sub(r"<!--.*?-->|<script>.*?</script>|<nav>.*?</nav>", "", html, flags=re.DOTALL)
@@ -131,6 +144,10 @@ def test_sample_pages_agree_with_plain_patterns(spark, sample_dir, tmp_path):
     assert_same(read_catalog_csv(spark, str(tmp_path / "csv")), products.drop("file_name"))
     assert_same(catalog.scrape_catalog_json(spark, sample_dir), list(nested))
 
+    loadable = [row[1:] for row in sorted(flat) if len(row[2]) <= 500]
+    loaded = catalog.pages_to_product_table(spark, sample_dir).select("product_id", *products.columns[1:])
+    assert_same(loaded, [(number, *row) for number, row in enumerate(loadable, 1)])
+
 
 def test_pending_pages_from_odd_sitemaps(spark, tables, tmp_path):
     documents = [

@@ -27,6 +27,7 @@ STREAMS: dict[str, Callable[..., Job]] = {
     "legacy-orders": enrichment.start_legacy_orders_with_product,
     "complete-orders": enrichment.start_complete_orders,
     "placed-statuses": enrichment.start_placed_statuses,
+    "travel-estimates": enrichment.start_travel_estimates,
     "catalog": enrichment.start_catalog_upsert,
     "enriched-orders": statuses.start_status_join,
     "status-tables": statuses.start_status_tables,
@@ -100,6 +101,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         "changes": lambda: sources.feed("product_changes"),
         "legacy_orders": lambda: sources.feed("legacy_orders"),
         "products": lambda: sources.table("menu_products"),
+        "users": lambda: sources.table("shop_users"),
         "known_orders": lambda: sources.table("order_events"),
         "warehouse": lambda: warehouse,
         "target": lambda: options.target or warehouse.feed(options.job),

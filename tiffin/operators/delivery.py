@@ -18,29 +18,23 @@ from tiffin.operators.skew import spread
 MAX_TRIP_M = 100_000
 
 
-def delivery_eta(
-    orders: DataFrame,
-    statuses: DataFrame,
-    users: DataFrame,
-    origin: shop.Place = shop.SHOP,
-    speed_kmh: float = shop.COURIER_KMH,
-) -> DataFrame:
-    """Each dispatched order's trip to its customer's home: ``lat``, ``lon``, distance, travel time and arrival.
+def home_trips(users: DataFrame, origin: shop.Place = shop.SHOP, speed_kmh: float = shop.COURIER_KMH) -> DataFrame:
+    """Each user's ``lat`` and ``lon``, with the ``distance_m`` and ``travel_s`` to there; null without a usable home.
 
-    These are null without a usable home. The distance is measured once per user, not per order.
+    The distance is thus measured once per user, not per order.
     """
     homes = with_column_once(users, "distance_m", geodesic_m(origin, point("lat", "lon")))
+    return homes.select(
+        "user_id", "lat", "lon", "distance_m", travel_seconds("distance_m", speed_kmh).alias("travel_s")
+    )
+
+
+def delivery_eta(orders: DataFrame, statuses: DataFrame, trips: DataFrame) -> DataFrame:
+    """Each dispatched order with its customer's row of ``home_trips``, if any, and the time of arrival as ``eta``."""
     dispatches = with_milestones(orders, statuses, dispatched_at=shop.DISPATCHED)
-    travel = travel_seconds("distance_m", speed_kmh)
-    return dispatches.join(homes, "user_id", "left").select(
-        "order_id",
-        "user_id",
-        "dispatched_at",
-        "lat",
-        "lon",
-        "distance_m",
-        travel.alias("travel_s"),
-        add_seconds("dispatched_at", travel).alias("eta"),
+    eta = add_seconds("dispatched_at", "travel_s").alias("eta")
+    return dispatches.join(trips, "user_id", "left").select(
+        "order_id", "user_id", "dispatched_at", "lat", "lon", "distance_m", "travel_s", eta
     )
 
 

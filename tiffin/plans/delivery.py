@@ -17,13 +17,13 @@ def live_courier_map(spark: SparkSession, data_dir: str, as_of: datetime = REPOR
 def delivery_eta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance on the ellipsoid, travel time and arrival time of each dispatched order."""
     data = Inputs(spark, data_dir)
-    return delivery.delivery_eta(data.orders, data.statuses, data.users).drop("lat", "lon")
+    return delivery.delivery_eta(data.orders, data.statuses, delivery.home_trips(data.users)).drop("lat", "lon")
 
 
 def expected_route_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each dispatched order's courier should be at every second of the trip."""
     data = Inputs(spark, data_dir)
-    return delivery.densify_routes(delivery.delivery_eta(data.orders, data.statuses, data.users))
+    return delivery.densify_routes(delivery.delivery_eta(data.orders, data.statuses, delivery.home_trips(data.users)))
 
 
 def eta_accuracy_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,6 +108,15 @@ def stream_placed_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.decode_statuses(read_events(spark, feed))
 
 
+def stream_travel_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish how far and how long each incoming order will have to travel to its customer's home."""
+    data = Inputs(spark, data_dir)
+    warehouse, progress = data.new_warehouse("order_events")
+    feed = warehouse.feed("travel_estimates")
+    enrichment.start_travel_estimates(data.stream("order_events"), data.users, feed, progress).wait()
+    return messages.decode_travel_estimates(read_events(spark, feed))
+
+
 def stream_join_order_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the order and status streams within two hours, and publish one enriched order per match."""
     data = Inputs(spark, data_dir)

@@ -154,6 +154,19 @@ def decode_complete_orders(records: DataFrame) -> DataFrame:
     )
 
 
+def encode_travel_estimates(orders: DataFrame) -> DataFrame:
+    """``{id, userId, distanceM, travelS}``, keyed by order id."""
+    value = json_object(id="order_id", userId="user_id", distanceM="distance_m", travelS="travel_s")
+    return keyed_records(orders, "order_id", value, headers=("seq",))
+
+
+def decode_travel_estimates(records: DataFrame) -> DataFrame:
+    """What ``encode_travel_estimates`` wrote."""
+    return _with_body(records, "id string, userId bigint, distanceM double, travelS double").select(
+        "headers.seq", *_fields(order_id="id", user_id="userId", distance_m="distanceM", travel_s="travelS")
+    )
+
+
 def _with_body(records: DataFrame, schema: str) -> DataFrame:
     """Add the value as ``body``; a null value stays null."""
     return records.withColumn("body", F.from_json("value", schema))

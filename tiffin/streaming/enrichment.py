@@ -1,4 +1,4 @@
-"""Jobs that keep the catalog, and that publish orders together with their products.
+"""Jobs that keep the catalog, and that publish orders together with what is known about them.
 
 A ``products`` argument is a static table. Jobs that follow a changing catalog take a stream of ``changes``.
 """
@@ -6,14 +6,16 @@ A ``products`` argument is a static table. Jobs that follow a changing catalog t
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tiffin.operators import enrich, facts
+from tiffin.operators import delivery, enrich, facts
 from tiffin.operators.skew import narrowed_to
 from tiffin.sources import messages
 from tiffin.sources.feeds import Feed, event_writer, write_events
 from tiffin.sources.store import Batch
 from tiffin.streaming.runner import Job, Progress, caught_up, start_batches, start_writer
 from tiffin.warehouse import Warehouse
+from tiffin.workspace import materialize
 
 
 def start_catalog_upsert(changes: DataFrame, warehouse: Warehouse, progress: Progress) -> Job:
@@ -84,3 +86,10 @@ def start_placed_statuses(order_events: DataFrame, target: Feed, progress: Progr
     """Publish the first status event of every order as it arrives."""
     records = messages.encode_statuses(facts.placed_statuses(order_events))
     return start_writer(event_writer(records, target), progress, "placed_statuses")
+
+
+def start_travel_estimates(order_events: DataFrame, users: DataFrame, target: Feed, progress: Progress) -> Job:
+    """Publish the distance and travel time to the customer of every order as it arrives; null if that is unknown."""
+    trips = materialize(delivery.home_trips(users).drop("lat", "lon"))
+    orders = order_events.where(F.isnotnull("order_id")).join(trips, "user_id", "left")
+    return start_writer(event_writer(messages.encode_travel_estimates(orders), target), progress, "travel_estimates")
