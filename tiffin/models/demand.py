@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.numbers import sum_or_zero
 from tiffin.functions.times import DAY, HOUR, hour_of_day, instant, millis, slot_start, truncate
 from tiffin.operators.facts import explode_items, final_orders
+from tiffin.operators.skew import skew_join
 from tiffin.workspace import materialize
 
 # A category's own daily pattern counts as much as the whole shop's once it has sold this many units.
@@ -17,7 +18,7 @@ _POOLING_UNITS = 20_000
 def hourly_demand(orders: DataFrame, products: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The ``quantity`` ordered per ``category`` and ``hour_start`` in ``[start, end)``."""
     in_range = final_orders(orders).where((F.col("ts") >= instant(start)) & (F.col("ts") < instant(end)))
-    lines = explode_items(in_range).join(products.select("product_id", "category").dropna(), "product_id")
+    lines = skew_join(explode_items(in_range), products.select("product_id", "category").dropna(), "product_id")
     hours = lines.groupBy("category", truncate("ts", HOUR).alias("hour_start"))
     return hours.agg(sum_or_zero("quantity").alias("quantity"))
 

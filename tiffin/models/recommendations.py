@@ -31,7 +31,7 @@ _RANKS_PER_RUN = 10_000
 def purchase_baskets(orders: DataFrame, products: DataFrame, before: datetime) -> DataFrame:
     """Each order placed by a user before that instant, with its sorted set of menu ``products``."""
     placed = final_orders(orders).where(F.isnotnull("user_id") & (F.col("ts") < instant(before)))
-    lines = explode_items(placed).join(products, "product_id", "left_semi")
+    lines = skew_join(explode_items(placed), products, "product_id", "left_semi")
     sorted_set = F.sort_array(F.collect_set("product_id"))
     return materialize(lines.groupBy("order_id", "user_id").agg(sorted_set.alias("products")))
 

@@ -12,7 +12,7 @@ from tiffin.functions.geodesic import geodesic_m
 from tiffin.functions.times import HOUR, SECOND, add_seconds, seconds_between, truncate
 from tiffin.operators.facts import with_point
 from tiffin.operators.lifecycle import with_milestones
-from tiffin.operators.skew import spread
+from tiffin.operators.skew import skew_join, spread
 
 # An address further away than this is a mistake, not a delivery.
 MAX_TRIP_M = 100_000
@@ -33,7 +33,7 @@ def delivery_eta(orders: DataFrame, statuses: DataFrame, trips: DataFrame) -> Da
     """Each dispatched order with its customer's row of ``home_trips``, if any, and the time of arrival as ``eta``."""
     dispatches = with_milestones(orders, statuses, dispatched_at=shop.DISPATCHED)
     eta = add_seconds("dispatched_at", "travel_s").alias("eta")
-    return dispatches.join(trips, "user_id", "left").select(
+    return skew_join(dispatches, trips, "user_id", "left").select(
         "order_id", "user_id", "dispatched_at", "lat", "lon", "distance_m", "travel_s", eta
     )
 

@@ -21,18 +21,22 @@ _MAX_BROADCAST_IDS = 200_000
 
 def enrich_items(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Add each line's ``product``; lines with an unknown product are dropped."""
-    return lines.join(products.select("product_id", product_record().alias("product")), "product_id")
+    return skew_join(lines, _by_id(products), "product_id")
 
 
 def enrich_orders_left(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add the ``product`` of single-product orders or lines; it is null where the product is unknown."""
-    return rows.join(products.select("product_id", product_record().alias("product")), "product_id", "left")
+    return skew_join(rows, _by_id(products), "product_id", "left")
+
+
+def _by_id(products: DataFrame) -> DataFrame:
+    return products.select("product_id", product_record().alias("product"))
 
 
 def attach_user_location(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Add ``user_found`` and the customer's home ``lat`` and ``lon``; every order stays."""
     homes = users.select("user_id", F.lit(True).alias("user_found"), "lat", "lon")
-    return orders.join(homes, "user_id", "left").fillna({"user_found": False})
+    return skew_join(orders, homes, "user_id", "left").fillna({"user_found": False})
 
 
 def enrich_items_asof(lines: DataFrame, changes: DataFrame) -> DataFrame:
@@ -126,7 +130,7 @@ def price_orders(basket_lines: DataFrame, products: DataFrame) -> DataFrame:
     lines = basket_lines.select("basket_id", "line_no", "product_id", "quantity").distinct()
     is_priced = F.isnotnull("quantity") & F.isnotnull("price")
     baskets = (
-        lines.join(products.select("product_id", "price"), "product_id", "left")
+        skew_join(lines, products.select("product_id", "price"), "product_id", "left")
         .groupBy("basket_id")
         .agg(
             collect_in_order("line_no", F.struct("product_id", "quantity", "price"), is_priced).alias("items"),

@@ -28,7 +28,7 @@ def skew_join(
     key". Joining on the key's hash as well gives the join a partitioning of its own, and the next
     aggregation is again done partly before its shuffle. A side that proves small is still broadcast.
     """
-    matches = (F.xxhash64(key) == F.xxhash64("right_key")) & (F.col(key) == F.col("right_key"))
+    matches = (F.col(key) == F.col("right_key")) & (F.xxhash64(key) == F.xxhash64("right_key"))
     if condition is not None:
         matches &= condition
     return left.join(right.withColumnRenamed(key, "right_key"), matches, how).drop("right_key")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators import delivery, enrich, facts
-from tiffin.operators.skew import narrowed_to
+from tiffin.operators.skew import narrowed_to, skew_join
 from tiffin.sources import messages
 from tiffin.sources.feeds import Feed, event_writer, write_events
 from tiffin.sources.store import Batch
@@ -91,5 +91,5 @@ def start_placed_statuses(order_events: DataFrame, target: Feed, progress: Progr
 def start_travel_estimates(order_events: DataFrame, users: DataFrame, target: Feed, progress: Progress) -> Job:
     """Publish the distance and travel time to the customer of every order as it arrives; null if that is unknown."""
     trips = materialize(delivery.home_trips(users).drop("lat", "lon"))
-    orders = order_events.where(F.isnotnull("order_id")).join(trips, "user_id", "left")
+    orders = skew_join(order_events.where(F.isnotnull("order_id")), trips, "user_id", "left")
     return start_writer(event_writer(messages.encode_travel_estimates(orders), target), progress, "travel_estimates")
