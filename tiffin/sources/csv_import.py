@@ -23,9 +23,11 @@ class Text(NamedTuple):
     max_length: int
 
     def value(self, text: Column) -> Column:
+        """The column's value, given its field."""
         return text
 
     def problem(self, text: Column) -> Column:
+        """Why the field cannot be loaded, or null."""
         return F.when(F.length(text) > self.max_length, f"{self.name}_too_long")
 
 
@@ -37,9 +39,11 @@ class Number(NamedTuple):
     limit: float = float("inf")
 
     def value(self, text: Column) -> Column:
+        """The column's value, given its field."""
         return parse_decimal(text, self.data_type)
 
     def problem(self, text: Column) -> Column:
+        """Why the field cannot be loaded, or null."""
         number = parse_decimal(text)
         problem = F.when((text != "") & number.isNull(), f"{self.name}_not_a_number")
         return problem.when(F.abs(number) > self.limit, f"{self.name}_out_of_range")
