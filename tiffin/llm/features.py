@@ -16,7 +16,7 @@ FEATURE_BITS = 21
 FEATURES = 1 << FEATURE_BITS
 # Indicators in a training sample, however long its texts are: 64 MB.
 MAX_SAMPLE_ENTRIES = 16_000_000
-STEM_LENGTH = 5
+STEM_LENGTHS = (3, 5, 7)
 
 Featurizer = Callable[[pa.Array], Sequence[Ragged]]
 
@@ -37,7 +37,7 @@ def style_ngrams(texts: pa.Array) -> list[Ragged]:
     what the model learns about shouting, symbols and stuttering over to words that it has never seen.
     """
     vocabulary, positions = split_words(texts)
-    words, shapes = hashed(vocabulary, positions), hashed(*_shapes(vocabulary, positions))
+    words, shapes = hashed(vocabulary, positions), hashed(*_recoded(_shapes(vocabulary), positions))
     repeats = np.concatenate([[False], words.values[1:] == words.values[:-1], [False]])
     repeats[words.bounds] = False
     shapes = Ragged(np.where(repeats[: len(words.values)], _DITTO, shapes.values ^ _SHAPE_MARK), words.bounds)
@@ -47,8 +47,8 @@ def style_ngrams(texts: pa.Array) -> list[Ragged]:
 def words_and_stems(texts: pa.Array) -> list[Ragged]:
     """Words without case or punctuation, and their first letters, which inflected forms have in common."""
     vocabulary, positions = plain_words(texts)
-    stems = pc.utf8_slice_codeunits(vocabulary, 0, STEM_LENGTH)
-    return [hashed(vocabulary, positions), ngrams(hashed(stems, positions), 1)]
+    stems = (_recoded(pc.utf8_slice_codeunits(vocabulary, 0, length), positions) for length in STEM_LENGTHS)
+    return [hashed(vocabulary, positions), *(ngrams(hashed(*each), 1) for each in stems)]
 
 
 def indicators(groups: Sequence[Ragged], wanted: np.ndarray | None = None) -> Ragged:
@@ -104,10 +104,15 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def _shapes(vocabulary: pa.Array, positions: Ragged) -> tuple[pa.Array, Ragged]:
+def _shapes(vocabulary: pa.Array) -> pa.Array:
     data, bounds = Ragged.of_bytes(vocabulary)
     classes = _BYTE_CLASSES[data]
     changes = np.concatenate([[True], classes[1:] != classes[:-1], [True]])
     changes[bounds] = True
-    coded = Ragged(classes, bounds).where(changes[: len(classes)]).to_bytes().dictionary_encode()
+    return Ragged(classes, bounds).where(changes[: len(classes)]).to_bytes()
+
+
+def _recoded(forms: pa.Array, positions: Ragged) -> tuple[pa.Array, Ragged]:
+    """Given another form of each vocabulary entry: the distinct forms, and the texts as positions in those."""
+    coded = forms.dictionary_encode()
     return coded.dictionary, Ragged(np.asarray(coded.indices)[positions.values], positions.bounds)

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tiffin.llm.batches import Ragged, map_texts
 from tiffin.llm.features import FEATURES, document_counts, indicators, labelled_sample, sigmoid, words_and_stems
 
-MAX_TRAINING_ROWS = 30_000
+MAX_TRAINING_ROWS = 20_000
 # A feature enters the model if it is this many times more frequent above some threshold than below it.
-_MIN_LIFT = 3
+_MIN_LIFT = 8
 _MARKER_LIFT = 50
 _MIN_DOCUMENTS = 3
 _STEPS = 400
@@ -40,7 +40,7 @@ def fit_severity(
     labels: DataFrame,
     label: str,
     split_flags: int = 1,
-    penalty: float = 0.5,
+    penalty: float = 0.1,
     max_rows: int = MAX_TRAINING_ROWS,
 ) -> SeverityModel:
     """Learn the integer grades in column ``label``, 0 being clean, from at most ``max_rows`` labelled documents.
