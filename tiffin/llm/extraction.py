@@ -39,6 +39,7 @@ _FURNITURE_LABELS = frozenset(
 )
 _STATE_LABEL = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S+")
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_CUT_OFF_TAG = re.compile(r"<[/!A-Za-z][^<>]*+\Z")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -59,7 +60,7 @@ def extract_main_text(pages: DataFrame, window: int = WINDOW_LINES, surge_share:
 def main_text(html: str, window: int = WINDOW_LINES, surge_share: float = SURGE_SHARE) -> str:
     """The stretches between dives in which the sum over ``window`` lines reaches ``surge_share`` of its peak."""
     stripper = _Stripper()
-    stripper.feed(html)
+    stripper.feed(_CUT_OFF_TAG.sub("", html))
     lines, lengths = stripper.finish()
     if not any(lengths):
         return ""
