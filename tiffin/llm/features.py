@@ -21,7 +21,7 @@ STEM_LENGTHS = (3, 5, 7)
 Featurizer = Callable[[pa.Array], Sequence[Ragged]]
 
 _DITTO = np.uint64(1)
-_SHAPE_MARK = np.uint64(1 << 63)
+_UPPER_HALF = np.uint64(1 << 63)
 # The class of each UTF-8 byte: A for capitals, 9 for digits, a for other letters; other ASCII stands for itself.
 _BYTE_CLASSES = np.array(
     [ord("A" if c.isupper() else "9" if c.isdigit() else "a" if c.isalpha() else c) for c in map(chr, range(128))]
@@ -34,14 +34,17 @@ def style_ngrams(texts: pa.Array) -> list[Ragged]:
     """Word 1- and 2-grams as written, and 1- to 4-grams of word shapes.
 
     A shape reduces "Hello," to "Aa,", and a word that repeats the one before it to a ditto mark. Shapes carry
-    what the model learns about shouting, symbols and stuttering over to words that it has never seen.
+    what the model learns about shouting, symbols and stuttering over to words that it has never seen. Words
+    take the lower half of the feature numbers, and shapes the upper.
     """
     vocabulary, positions = split_words(texts)
     words, shapes = hashed(vocabulary, positions), hashed(*_recoded(_shapes(vocabulary), positions))
     repeats = np.concatenate([[False], words.values[1:] == words.values[:-1], [False]])
     repeats[words.bounds] = False
-    shapes = Ragged(np.where(repeats[: len(words.values)], _DITTO, shapes.values ^ _SHAPE_MARK), words.bounds)
-    return [*(ngrams(words, size) for size in (1, 2)), *(ngrams(shapes, size) for size in (1, 2, 3, 4))]
+    shapes = Ragged(np.where(repeats[: len(words.values)], _DITTO, shapes.values), words.bounds)
+    lower = (Ragged(hashes & ~_UPPER_HALF, bounds) for hashes, bounds in (ngrams(words, n) for n in (1, 2)))
+    upper = (Ragged(hashes | _UPPER_HALF, bounds) for hashes, bounds in (ngrams(shapes, n) for n in (1, 2, 3, 4)))
+    return [*lower, *upper]
 
 
 def words_and_stems(texts: pa.Array) -> list[Ragged]:

@@ -1,7 +1,8 @@
 """A document quality classifier: a support vector machine over naive Bayes features (NBSVM).
 
-Each n-gram indicator is scaled by the log of its count ratio between good and bad documents, and each document
-is brought to unit length. A linear hinge-loss model is fitted to these vectors by dual coordinate descent.
+Each n-gram indicator is scaled by the log of its count ratio between good and bad documents. A document's words and
+its word shapes are each brought to unit length, so the many words of a long text cannot drown out its style. A linear
+hinge-loss model is fitted to these vectors by dual coordinate descent.
 """
 
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ _MAX_EPOCHS = 40
 _TOLERANCE = 0.05
 # A document on the margin gets a score of 0.95 or 0.05.
 _SCORE_SLOPE = 3.0
+_TINY = 1e-9
 
 
 @dataclass(frozen=True)
@@ -35,9 +37,10 @@ class QualityModel:
 
         def compute(texts: pa.Array) -> pa.Array:
             squares, products = shared.value
-            features = indicators(style_ngrams(texts), squares > 0)
-            norms = np.sqrt(features.totals(squares))
-            margins = features.totals(products) / np.where(norms > 0, norms, 1) + bias
+            features, margins = indicators(style_ngrams(texts), squares > 0), bias
+            is_word = features.values < len(squares) // 2
+            for half in (features.where(is_word), features.where(~is_word)):
+                margins += half.totals(products) / np.maximum(np.sqrt(half.totals(squares)), _TINY)
             return pa.array(sigmoid(_SCORE_SLOPE * margins))
 
         return map_texts("text", compute, "double")
@@ -84,12 +87,12 @@ def log_count_ratios(features: Ragged, good: np.ndarray) -> np.ndarray:
 def dual_coordinate_descent(
     features: Ragged, scales: np.ndarray, signs: np.ndarray, cost: float
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimise ``|w|^2 / 2 + cost * hinge loss`` over the scaled, unit-length rows.
+    """The weights and bias that minimise ``|w|^2 / 2 + cost * hinge loss`` over the scaled and normalised rows.
 
     Each step solves the dual problem exactly for one row's multiplier. The bias is the weight of a constant 1.
     """
     rows = list(features.rows())
-    norms = [float(np.linalg.norm(scales[row])) for row in rows]
+    cuts = [int(np.searchsorted(row, len(scales) // 2)) for row in rows]
     weights, bias, multipliers = np.zeros(len(scales), np.float32), 0.0, [0.0] * len(rows)
     shuffler, everything = np.random.default_rng(0), range(len(rows))
     active = everything
@@ -97,9 +100,11 @@ def dual_coordinate_descent(
         worst, near_margin = 0.0, []
         for i in shuffler.permutation(active).tolist():
             row, sign = rows[i].astype(np.intp), float(signs[i])
-            values = scales[row] / (norms[i] or 1)
+            values = scales[row]
+            for half in (values[: cuts[i]], values[cuts[i] :]):
+                half /= max(float(half @ half) ** 0.5, _TINY)
             gradient = sign * (float(weights[row] @ values) + bias) - 1
-            target = min(max(multipliers[i] - gradient / (2 if norms[i] else 1), 0), cost)
+            target = min(max(multipliers[i] - gradient / (float(values @ values) + 1), 0), cost)
             if step := (target - multipliers[i]) * sign:
                 weights[row] += step * values
                 bias, multipliers[i], worst = bias + step, target, max(worst, abs(gradient))
