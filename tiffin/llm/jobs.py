@@ -101,7 +101,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document: the certain cases, and those that a model of this corpus adds."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = personal_data.find_personal_data(docs, personal_data.fit_span_model(docs))
     return _span_report(found, F.filter("spans", lambda span: span["certain"]), personal_data.CERTAIN_KINDS)
 

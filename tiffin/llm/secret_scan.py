@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.columns import or_empty, record
-from tiffin.llm.spans import in_order, redacted, spans_of
+from tiffin.llm.spans import by_pattern, in_order, matches, redacted, span
 from tiffin.operators.skew import narrowed_to, skew_join
 from tiffin.sources.files import Folder
 from tiffin.workspace import materialize
@@ -38,9 +38,6 @@ class Rule:
         """Changes whenever the rule does, so that an edited rule is applied to all blobs again."""
         return hashlib.sha256(repr((self.kind, self.pattern, self.check)).encode()).hexdigest()[:12]
 
-    def spans(self, text: Column) -> Column:
-        return spans_of(text, self.kind, self.pattern, self.check and (lambda value: value.rlike(self.check)))
-
 
 BASE_RULES = (
     Rule(
@@ -85,7 +82,7 @@ def redact_secrets(
     if findings.agg(F.zeroifnull(F.sum(F.size("spans")))).first()[0] <= MAX_BROADCAST_SPANS:
         findings = F.broadcast(findings)
     found = skew_join(versions.select(F.struct("*").alias("row"), _address().alias("blob")), findings, "blob", "left")
-    clean = redacted("row.text", or_empty("spans"), lambda _: F.lit(placeholder))
+    clean = redacted("row.text", "spans", lambda _: F.lit(placeholder))
     return found.select(F.col("row").withField("text", clean).alias("row")).select("row.*")
 
 
@@ -111,18 +108,26 @@ def _update_ledger(versions: DataFrame, ledger: str, path: Sequence[str], rules:
     unseen = addresses.select("blob").distinct().join(scanned, "blob", "left").select("blob", missing.alias("missing"))
     unseen = materialize(unseen.where(F.size("missing") > 0))
 
-    def apply(rule: Rule) -> Column:
-        found = F.transform(rule.spans(F.col("text")), lambda s: record(rule_version=F.lit(rule.version), span=s))
-        return or_empty(F.when(F.array_contains("missing", rule.version), found))
-
     blobs = narrowed_to(versions.select(_address().alias("blob"), "text"), unseen, "blob").dropDuplicates(["blob"])
-    scans = blobs.join(unseen, "blob").select(
-        "blob", F.col("missing").alias("rule_versions"), F.concat(*map(apply, rules)).alias("findings")
-    )
-    scans.write.mode("append").parquet(f"{ledger}/scans")
+    scans = blobs.join(unseen, "blob").select("blob", "missing", _apply(rules, F.col("text"), F.col("missing")))
+    scans.toDF("blob", "rule_versions", "findings").write.mode("append").parquet(f"{ledger}/scans")
     return addresses
 
 
+def _apply(rules: Sequence[Rule], text: Column, versions: Column) -> Column:
+    """The findings in ``text`` of those ``rules`` that have one of ``versions``."""
+
+    def passes(match: Column) -> Column:
+        return by_pattern(match, (match["value"].rlike(rule.check) if rule.check else True for rule in rules))
+
+    def finding(match: Column) -> Column:
+        kind = by_pattern(match, (rule.kind for rule in rules))
+        return record(rule_version=by_pattern(match, (rule.version for rule in rules)), span=span(match, kind))
+
+    applies = [F.array_contains(versions, rule.version) for rule in rules]
+    return F.transform(F.filter(matches(text, [rule.pattern for rule in rules], applies), passes), finding)
+
+
 def _findings(spark: SparkSession, ledger: str, rules: Sequence[Rule]) -> DataFrame:
     """The ``spans`` of each blob in which one of ``rules`` matched."""
     findings = read_ledger(spark, ledger).select("blob", F.inline("findings"))

@@ -5,7 +5,8 @@ positions of all matches, and each ``substring`` walks the text from its beginni
 matches instead, and the lengths of the parts are added up. Long texts full of matches stay cheap that way.
 """
 
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,37 +37,37 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(let(values, _blocks), over_blocks)
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """The leftmost non-overlapping matches of a Java pattern that cannot match nothing; none in a null text.
+def matches(text: Column, patterns: Sequence[str], applies: Sequence[Column]) -> Column:
+    """The leftmost non-overlapping matches of each Java pattern that ``applies``; none in a null text.
 
-    Each has ``start``, ``end``, its ``value``, and the text ``before`` and ``after`` it up to the next match.
+    Each has the number of its ``pattern``, ``start``, ``end``, its ``value``, and the text ``before`` and ``after``
+    it up to the pattern's next match. No pattern may match the empty text.
     """
 
-    def placed(values: Column, gaps: Column) -> Column:
-        steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
-        return F.transform(
-            running(steps, lambda total, step: total + step),
-            lambda passed, i: record(
-                start=passed + F.length(gaps[i]),
-                end=passed + F.length(gaps[i]) + F.length(values[i]),
-                value=values[i],
-                before=gaps[i],
-                after=gaps[i + 1],
-            ),
-        )
+    def cut(pattern: str) -> Column:
+        def with_gaps(values: Column) -> Column:
+            return F.when(F.size(values) > 0, record(values=values, gaps=F.split(text, pattern)))
+
+        return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
+
+    def placed(parts: Column, number: Column) -> Column:
+        values, gaps = parts["values"], parts["gaps"]
 
-    def if_any(values: Column) -> Column:
-        return F.when(F.size(values) > 0, let(F.split(text, pattern), lambda gaps: placed(values, gaps)))
+        def match(passed: Column, i: Column) -> Column:
+            start = passed + F.length(gaps[i])
+            end = start + F.length(values[i])
+            return record(pattern=number, start=start, end=end, value=values[i], before=gaps[i], after=gaps[i + 1])
+
+        steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
+        return F.when(parts.isNotNull(), F.transform(running(steps, operator.add), match))
 
-    return or_empty(let(F.regexp_extract_all(text, F.lit(pattern), 0), if_any))
+    cuts = F.array(*(F.when(condition, cut(pattern)) for pattern, condition in zip(patterns, applies, strict=True)))
+    return F.flatten(F.array_compact(F.transform(cuts, placed)))
 
 
-def spans_of(text: Column, kind: str, pattern: str, accept: Callable[[Column], Column] | None = None) -> Column:
-    """The spans (``start``, ``end``, ``kind``) of the matches whose value passes ``accept``."""
-    found = matches(text, pattern)
-    if accept:
-        found = F.filter(found, lambda match: accept(match["value"]))
-    return F.transform(found, lambda match: span(match, F.lit(kind)))
+def by_pattern(match: Column, cases: Iterable) -> Column:
+    """The one of ``cases``, columns or constants, that belongs to the pattern of one of ``matches``."""
+    return F.coalesce(*(F.when(match["pattern"] == number, case) for number, case in enumerate(cases)))
 
 
 def span(place: Column, kind: Column) -> Column:
@@ -101,8 +102,8 @@ def listing(spans: ColumnOrName) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def redacted(text: ColumnOrName, spans: Column, placeholder: Callable[[Column], Column]) -> Column:
-    """``text`` with a ``placeholder(kind)`` instead of each span. Overlapping spans become one placeholder."""
+def redacted(text: ColumnOrName, spans: str, placeholder: Callable[[Column], Column]) -> Column:
+    """``text`` with a ``placeholder(kind)`` for each span in column ``spans``; overlapping ones share theirs."""
     text = column(text)
 
     def rewrite(block: Column) -> Column:
@@ -119,7 +120,7 @@ def redacted(text: ColumnOrName, spans: Column, placeholder: Callable[[Column],
         rest = F.substr(text, F.element_at(outer, -1)["end"] + 1)
         return F.concat(F.array_join(F.transform(_blocks(outer), rewrite), ""), rest)
 
-    return let(spans, lambda spans: F.when(F.size(spans) > 0, let(outermost(spans), whole)).otherwise(text))
+    return F.when(F.size(spans) > 0, let(outermost(F.col(spans)), whole)).otherwise(text)
 
 
 def _blocks(values: Column) -> Column:
