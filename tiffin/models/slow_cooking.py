@@ -14,10 +14,6 @@ from tiffin.operators.facts import order_facts
 from tiffin.operators.lifecycle import with_milestones
 from tiffin.workspace import materialize
 
-# Beyond either figure an order is a bulk order, whose cooking time no longer follows its size.
-_BULK_LINES = 20
-_BULK_QUANTITY = 60
-
 
 def cooking_cases(orders: DataFrame, statuses: DataFrame, limit: timedelta = shop.COOKING_LIMIT) -> DataFrame:
     """Orders that were cooked and then dispatched: their size, ``start``, ``end`` and ``is_slow``."""
@@ -30,9 +26,9 @@ def cooking_cases(orders: DataFrame, statuses: DataFrame, limit: timedelta = sho
 def fit(cases: DataFrame) -> LogisticRegressionModel | None:
     """Learn a logistic regression from ``cooking_cases``. None without cases.
 
-    Cases with equal features are counted first, so the iterations run over a table of bounded size.
+    Cases with equal features are counted first, so the iterations run over a small table.
     """
-    counts = materialize(_with_traits(cases).groupBy("is_bulk", "lines", "quantity", "hour", "is_slow").count())
+    counts = materialize(_with_traits(cases).groupBy("lines", "quantity", "hour", "is_slow").count())
     if counts.isEmpty():
         return None
     examples = counts.select(_features(), F.col("is_slow").cast("double").alias("label"), "count")
@@ -56,16 +52,10 @@ def backtest(orders: DataFrame, statuses: DataFrame, cutoff: datetime) -> DataFr
 
 def _with_traits(cases: DataFrame) -> DataFrame:
     lines, quantity = (F.greatest(name, F.lit(0)) for name in ("products_ordered", "total_quantity"))
-    is_bulk = (lines > _BULK_LINES) | (quantity > _BULK_QUANTITY)
-    return cases.withColumns(
-        {
-            "is_bulk": is_bulk.cast("int"),
-            "lines": F.when(is_bulk, 0).otherwise(lines),
-            "quantity": F.when(is_bulk, 0).otherwise(quantity),
-            "hour": hour_of_day("start"),
-        }
-    )
+    return cases.withColumns({"lines": lines, "quantity": quantity, "hour": hour_of_day("start")})
 
 
 def _features() -> Column:
-    return array_to_vector(F.array("is_bulk", "lines", "quantity", *daily_cycle(F.col("hour")))).alias("features")
+    """Sizes count on a log scale, with a square that lets the risk level off for very large orders."""
+    sizes = [F.log1p(name) ** power for name in ("lines", "quantity") for power in (1, 2)]
+    return array_to_vector(F.array(*sizes, *daily_cycle(F.col("hour")))).alias("features")
