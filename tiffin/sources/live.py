@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiffin.schemas import INPUT_TABLES
@@ -46,16 +47,35 @@ class LiveSources:
         return reduce(DataFrame.union, map(self._from_kafka, roles))
 
     def feed(self, name: str) -> DataFrame:
-        """A typed feed. From Kafka, these are the records that can be decoded."""
+        """A typed feed. From Kafka, these are all records but the ``undecodable`` ones."""
         if self.kafka_servers is None:
             return read_stream(self.spark, self.data_dir, name, **self.options)
         return decoded_feed(self.records(_DECODERS[name][0]), name)
 
+    def undecodable(self, name: str) -> DataFrame | None:
+        """The topic records that ``feed`` leaves out, with their reason. An input table has none."""
+        return undecodable_records(self.records(_DECODERS[name][0]), name) if self.kafka_servers else None
+
     def _from_kafka(self, role: str) -> DataFrame:
         source = KafkaTopic(self.kafka_servers, self.topic_names.get(role, role))
         return as_topic_records(read_kafka(self.spark, source, **self.options), role)
 
 
 def decoded_feed(records: DataFrame, name: str) -> DataFrame:
-    """The usable topic records of a feed, with exactly the columns of its input table."""
-    return quarantine.accepted(_DECODERS[name][1](records)).select(StructType.fromDDL(INPUT_TABLES[name]).names)
+    """A topic's records with exactly the columns of its input table, including events without an id or a time."""
+    return quarantine.accepted(_checked(records, name)).select(StructType.fromDDL(INPUT_TABLES[name]).names)
+
+
+def undecodable_records(records: DataFrame, name: str) -> DataFrame:
+    """The records that are missing from ``decoded_feed``, with their text and a ``reason``."""
+    return quarantine.rejected(_checked(records, name)).select(*records.columns, "reason")
+
+
+def _checked(records: DataFrame, name: str) -> DataFrame:
+    """Each job decides for itself about incomplete events. A product change is useless without its id."""
+    decoded = _DECODERS[name][1](records)
+    if name == "product_changes":
+        return decoded
+    reason = F.col("reason")
+    order_id = F.when(~reason.eqNullSafe("no_id"), F.col("order_id"))
+    return decoded.withColumns({"order_id": order_id, "reason": F.when(~reason.isin("no_id", "bad_time"), reason)})

@@ -122,6 +122,8 @@ def read_flat_cdc(records: DataFrame) -> DataFrame:
 
 
 def _with_body(records: DataFrame, fields: str) -> DataFrame:
+    # JSON allows a key to repeat, and the last value counts. Spark takes that only as a session setting.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return with_column_once(records, "body", parse_object("record_value", fields))
 
 
