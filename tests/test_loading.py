@@ -13,7 +13,8 @@ from tests.builders import at, frame, iso, message
 from tests.support import assert_same, rows_of
 from tiffin.plans import loading
 from tiffin.sources import csv_import, feeds, topics
-from tiffin.sources.live import decoded_feed
+from tiffin.sources.catalog_export import reload_through_csv
+from tiffin.sources.live import decoded_feed, undecodable_records
 from tiffin.sources.tables import read_table
 
 DECIMAL = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)")
@@ -131,6 +132,64 @@ def test_csv_files_are_loaded_in_file_order_across_splits(spark, settings, tmp_p
     assert loaded.rejected.isEmpty()
 
 
+def test_quoted_line_breaks_are_read_like_the_standard_library_does(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    pick = random.Random(0).choice
+    fields = ["plain", '12" pie', '"a,\nb"', '"\n"', '"ends\n"', '"\n\n,""\r\n"""', '"x\n,\n"', '""', '",\n,"']
+    for file in "ab":
+        records = (f"{pick(fields)},{pick(fields)},{number},{pick(fields)},{pick(fields)}" for number in range(150))
+        (tmp_path / f"{file}.csv").write_text("header\n" + "\r\n".join(records), newline="")
+    expected = [
+        product(record)
+        for file in "ab"
+        for record in list(csv.reader((tmp_path / f"{file}.csv").read_bytes().decode().splitlines(True)))[1:]
+    ]
+    lines = csv_import.read_csv_files(spark, f"{tmp_path}/*.csv", csv_import.PRODUCTS_CSV)
+    loaded = csv_import.load_dimension_csv(lines, csv_import.PRODUCTS_CSV, str(tmp_path / "out"))
+    table = loaded.accepted.drop("line_id", "created_at", "updated_at")
+    assert_same(table, [(number, *row) for number, row in enumerate(expected, 1)])
+
+
+def test_a_quote_that_is_never_closed_does_not_swallow_the_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('header\n"open,,1,,\n' + "fine,,1,,\n" * 1000)
+    lines = csv_import.read_csv_files(spark, f"{tmp_path}/a.csv", csv_import.PRODUCTS_CSV)
+    loaded = csv_import.load_dimension_csv(lines, csv_import.PRODUCTS_CSV, str(tmp_path / "out"))
+    assert_same(loaded.rejected.select("line_text", "reason"), [('"open,,1,,', "bad_quoting")])
+    assert loaded.accepted.count() == 1000
+
+
+def test_catalog_survives_the_round_trip_through_csv(spark, tmp_path):
+    texts = ["a,\nb", "\r", "x\r\n", ' "q" ', "\\", '\\"', "#", "\0", "\N{LINE SEPARATOR}\U0001f336", "", "\n\n", '"']
+    prices = [0.1, -2.5e-7, 1.0e7, 1.2345678912345e10, 1e300, 5e-324, None, 0.0, 1 / 3, -12345678.9, 1e-3, 9e-4]
+    sent = [(text, text, price, text, text) for text, price in zip(texts, prices)]
+    rejected = [("a", "", float("nan"), "", ""), ("a", "", float("-inf"), "", ""), ("a", "\n" * 501, 1.0, "", "")]
+    names = ("product_id", "name", "description", "price", "category", "image")
+    rows = [dict(zip(names, (f"{number:02d}", *row))) for number, row in enumerate(rejected + sent)]
+    loaded = reload_through_csv(frame(spark, "menu_products", rows).orderBy("product_id"), str(tmp_path))
+    assert rows_of(loaded.accepted.select(*names)) == [(number, *row) for number, row in enumerate(sent, 1)]
+    assert_same(loaded.rejected.select("reason"), [("price_not_a_number",)] * 2 + [("description_too_long",)])
+
+
+def test_typed_feed_keeps_incomplete_events_and_sets_only_bad_json_aside(spark):
+    values = ['{"id": "a", "createdAt": "soon"}', '{"id": 7, "price": 3}', '{"id": "cut', None]
+    records = frame(spark, "topic_records", [message("orders", value) for value in values])
+    feed = decoded_feed(records, "order_events")
+    assert_same(feed.select("order_id", "created_at", "price"), [("a", "soon", None), (None, None, 3.0)])
+    rest = undecodable_records(records, "order_events")
+    assert_same(rest.select("record_value", "reason"), [(values[2], "bad_json"), (None, "null_value")])
+
+
+def test_a_repeated_key_inside_a_message_loses_nothing(spark):
+    placed = f'{{"id": "a", "createdAt": "{iso(0)}", "items": [{{"productId": "p", "note": 1, "note": 2}}]}}'
+    changed = '{"payload": {"name": "old", "name": "Pie", "after": {"name": "Pie", "x": 1, "x": 2}}}'
+    key = '{"payload": {"id": 1, "x": 1, "x": 2}}'
+    sent = [message("orders", placed), message("products_cdc", changed, key), message("products_flat", changed, key)]
+    records = frame(spark.newSession(), "topic_records", sent)
+    assert_same(topics.decode_orders(records).select("items.product_id", "reason"), [(["p"], None)])
+    for decode in (topics.read_cdc, topics.read_flat_cdc):
+        assert_same(decode(records).select("product_id", "after_row.name", "reason"), [("1", "Pie", None)])
+
+
 def test_validation_reports_counts_and_can_be_strict(spark, tables, tmp_path):
     good = message("orders", json.dumps({"id": "a", "createdAt": iso(0)}))
     data_dir = tables(topic_records=[good, good])

@@ -7,7 +7,7 @@ from itertools import accumulate, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame
+from tests.builders import at, event, frame
 from tests.support import assert_same, final_plan, run_sql
 from tiffin.operators import baskets, catalog, couriers, enrich, facts, lifecycle, skew
 from tiffin.operators.percentiles import duration_stats
@@ -140,3 +140,11 @@ def test_time_bounds_reach_the_scan(spark, settings, sample_dir, job):
 )
 def test_input_is_scanned_once(spark, sample_dir, job):
     assert final_plan(JOBS[job](spark, sample_dir)).count("FileScan") == 1
+
+
+@pytest.mark.parametrize("hot_events", [0, 60_000])
+def test_many_events_without_an_id_do_not_hide_the_ordinary_orders(spark, tables, hot_events):
+    events = [event("a", 0, "X"), event("a", 4, "Y"), *[event(None, 0, "X")] * 60_000]
+    events += [*[event("hot", 0, "X")] * hot_events, event("hot", 8, "Y")]
+    stats = JOBS["status_duration_stats"](spark, tables(status_events=events))
+    assert_same(stats.select("from_status", "to_status", "transitions"), [("X", "Y", 2 if hot_events else 1)])

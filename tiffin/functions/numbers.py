@@ -20,6 +20,16 @@ def parse_decimal(text: ColumnOrName, data_type: str = "double") -> Column:
     return F.when(text.rlike(_DECIMAL), text.try_cast(data_type))
 
 
+def plain_decimal(number: ColumnOrName) -> Column:
+    """A number as text that ``parse_decimal`` reads back exactly: as a cast writes it, but without an exponent."""
+    text = column(number).cast("string")
+    sign, first, rest, exponent = (F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)\z", part) for part in range(1, 5))
+    shift = exponent.try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -shift - 1), first, rest)
+    large = F.concat(sign, first, F.rpad(rest, shift, "0"), F.lit("."), F.substr(rest, shift + 1), F.lit("0"))
+    return F.when(shift < 0, small).when(shift > 0, large).otherwise(text)
+
+
 def parse_number(text: ColumnOrName, data_type: str = "double") -> Column:
     """Like ``parse_decimal``, but also allow the exponents that JSON writers use."""
     text = column(text)

@@ -43,12 +43,19 @@ def narrowed_to(table: DataFrame, arrivals: DataFrame, key: str, max_rows: int =
     return table if are_many else table.join(F.broadcast(arrivals.select(key)), key, "left_semi")
 
 
+def matching(table: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows of a large table whose ``key`` occurs in ``arrivals``; it is shuffled only if they are many."""
+    narrowed = narrowed_to(table, arrivals, key)
+    return skew_join(table, arrivals.select(key).distinct(), key, "left_semi") if narrowed is table else narrowed
+
+
 def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
     """The heaviest keys with more than ``min_rows`` rows, from one pass with a sketch of fixed size.
 
-    A key that is missed holds under 0.05% of the rows. Missing one costs time, never correctness.
+    Null is not a key. One that is missed holds under 0.05% of the rows, and costs time, never correctness.
     """
-    counts = rows.agg(F.expr(f"approx_top_k(`{key}`, {_MAX_HOT_KEYS}, {2 * _MAX_HOT_KEYS})").alias("counts"))
+    heaviest = F.expr(f"approx_top_k(`{key}`, {_MAX_HOT_KEYS}, {2 * _MAX_HOT_KEYS})")
+    counts = rows.where(F.isnotnull(key)).agg(heaviest.alias("counts"))
     return counts.select(F.filter("counts", lambda entry: entry["count"] > min_rows)["item"]).first()[0]
 
 
@@ -59,8 +66,8 @@ def in_key_order(rows: DataFrame, key: str, hot: Sequence, work: Callable[[DataF
     """
     if not hot:
         return work(rows, carry_forward)
-    is_hot = F.col(key).isin(*hot)
-    ordinary = work(rows.where(~is_hot | F.isnull(key)), carry_forward)
+    is_hot = F.coalesce(F.col(key).isin(*hot), F.lit(False))
+    ordinary = work(rows.where(~is_hot), carry_forward)
     return ordinary.unionByName(work(rows.where(is_hot), carry_forward_split))
 
 
@@ -73,7 +80,7 @@ def carry_forward_split(
     rows: DataFrame, key: str, order: Sequence[ColumnOrName], value: Column, name: str
 ) -> DataFrame:
     """``carry_forward`` for keys of any size: cut them into even stretches, and hand each the value before it."""
-    parts = _sorted_parts(rows, [key, *order])
+    parts = sorted_parts(rows, [key, *order])
     handed_on = (
         parts.groupBy(key, "part")
         .agg(F.max_by(value, F.when(value.isNotNull(), F.col("row"))).alias("last"))
@@ -86,9 +93,19 @@ def carry_forward_split(
     )
 
 
+def running_max(parts: DataFrame, key: str, value: Column, name: str) -> DataFrame:
+    """Add column ``name`` to ``sorted_parts``: the greatest ``value`` of the key's rows up to each one."""
+    return _running(parts, key, F.max, F.greatest, value, name)
+
+
+def running_sum(parts: DataFrame, key: str, value: Column, name: str) -> DataFrame:
+    """Add column ``name`` to ``sorted_parts``: the sum of ``value`` over the key's rows up to each one."""
+    return _running(parts, key, F.sum, lambda own, earlier: own + F.zeroifnull(earlier), value, name)
+
+
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Add column ``name`` that counts all rows from 1 in ``order``, without moving them to one task."""
-    parts = _sorted_parts(rows, order)
+    parts = sorted_parts(rows, order)
     sizes = parts.groupBy("part").agg(F.count("*").alias("size"), F.max("row").alias("last_row"))
     # One row per shuffle partition, however many rows there are.
     shifts = sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("last_row")).alias("shift"))
@@ -105,7 +122,7 @@ def spread(rows: DataFrame, *key: ColumnOrName) -> DataFrame:
     return rows.repartition(max(spark.sparkContext.defaultParallelism, *configured), *key)
 
 
-def _sorted_parts(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def sorted_parts(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort into ranges of similar size, with the range's number as ``part`` and a consecutive ``row`` in it.
 
     The ranges come from a sample, so the result is stored: a retried task must find the same numbers.
@@ -114,6 +131,16 @@ def _sorted_parts(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return materialize(ranges.withColumns({"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}))
 
 
+def _running(parts: DataFrame, key: str, aggregate: Callable, combine: Callable, value: Column, name: str) -> DataFrame:
+    """Aggregate within each part, and combine that with the aggregate of the key's earlier parts."""
+    earlier_parts = Window.partitionBy(key).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(key, "part").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
+    totals = parts.groupBy(key, "part").agg(aggregate(value).alias("total"))
+    handed_on = totals.select(key, "part", aggregate("total").over(earlier_parts).alias("handed_on"))
+    joined = parts.join(handed_on, [key, "part"], "left")
+    return joined.select(*parts.columns, combine(aggregate(value).over(so_far), F.col("handed_on")).alias(name))
+
+
 def _last_before(value: Column, key: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
     earlier = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return F.last(value, ignorenulls=True).over(earlier)

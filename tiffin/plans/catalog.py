@@ -10,8 +10,8 @@ from tiffin.operators import catalog, enrich, facts, popularity, quality, scrapi
 from tiffin.operators.skew import hot_keys
 from tiffin.plans.inputs import REPORT_TIME, Inputs
 from tiffin.schemas import PRODUCT_ATTRIBUTES
-from tiffin.sources import csv_import, topics
-from tiffin.sources.catalog_export import export_catalog_csv, export_catalog_json
+from tiffin.sources import topics
+from tiffin.sources.catalog_export import export_catalog_csv, export_catalog_json, reload_through_csv
 from tiffin.sources.quarantine import sort_out
 from tiffin.workspace import new_folder
 
@@ -82,11 +82,7 @@ def scrape_catalog_json(spark: SparkSession, data_dir: str, folder: str | None =
 def pages_to_product_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Set up a new shop's catalog: scrape the menu pages to CSV, and load that with ids in order of page name."""
     folder = folder or new_folder(spark, "catalog")
-    # The loader takes one record per line.
-    on_one_line = {name: F.regexp_replace(name, r"[\r\n]+", " ") for name in PRODUCT_ATTRIBUTES}
-    export_catalog_csv(_scrape(spark, data_dir, folder).withColumns(on_one_line).orderBy("file_name"), f"{folder}/csv")
-    lines = csv_import.read_csv_files(spark, f"{folder}/csv", csv_import.PRODUCTS_CSV)
-    loaded = csv_import.load_dimension_csv(lines, csv_import.PRODUCTS_CSV, folder)
+    loaded = reload_through_csv(_scrape(spark, data_dir, folder).orderBy("file_name"), folder)
     return loaded.accepted.select("product_id", *PRODUCT_ATTRIBUTES)
 
 

@@ -3,12 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.functions.numbers import plain_decimal
+from tiffin.sources.csv_import import PRODUCTS_CSV, load_dimension_csv, read_csv_files
+from tiffin.sources.quarantine import Outcome
+
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def export_catalog_csv(products: DataFrame, path: str) -> None:
     """Write name, description, price, category and image under a header, in the form the product loader reads."""
-    products.select("name", "description", "price", "category", "image").write.options(**_CSV).csv(path)
+    rows = products.select("name", "description", plain_decimal("price").alias("price"), "category", "image")
+    rows.write.options(**_CSV).csv(path)
+
+
+def reload_through_csv(products: DataFrame, folder: str) -> Outcome:
+    """Export sorted products to ``<folder>/csv``, and load those files into a table with serial ids in that order."""
+    export_catalog_csv(products, f"{folder}/csv")
+    records = read_csv_files(products.sparkSession, f"{folder}/csv", PRODUCTS_CSV)
+    return load_dimension_csv(records, PRODUCTS_CSV, folder)
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:

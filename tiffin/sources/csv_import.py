@@ -6,14 +6,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.functions.columns import with_column_once
+from tiffin.functions.columns import collect_in_order, record, with_column_once
 from tiffin.functions.numbers import parse_decimal
 from tiffin.functions.times import instant
-from tiffin.operators.skew import number_rows, skew_join
+from tiffin.operators.skew import number_rows, running_max, running_sum, sorted_parts
 from tiffin.sources.quarantine import Outcome, sort_out
+from tiffin.workspace import materialize
 
 # A field is quoted, with two quotes standing for one, or else runs up to the next comma.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+_ENDS_IN_QUOTES = rf'^(?:{_FIELD}[^,]*+,)*+"[^"]*+(?:""[^"]*+)*+\z'
 
 
 class Text(NamedTuple):
@@ -77,30 +79,52 @@ USERS_CSV = CsvLayout(
 
 
 def read_csv_files(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
-    """CSV files with one record per line, as rows of ``import_lines``. Large files are read in parallel."""
-    lines = spark.read.text(path).select(
-        F.lit(layout.table).alias("dest_table"),
+    """CSV files as rows of ``import_lines``, one per record, even where quoted fields hold line breaks.
+
+    Spark's own multi-line reader gives a whole file to one task. Here files are split at lines, and each line says
+    whether it ends inside quotes if it starts outside them, and if it starts inside. Most lines end the same either
+    way. The others keep or flip the state, so running totals tell where each record starts.
+    """
+    text = F.col("line_text")
+    lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("in_split"),
         F.col("value").alias("line_text"),
     )
-    numbered = number_rows(lines, ["file_name", "split", "in_split"], "line_id")
-    starts = numbered.groupBy("file_name").agg(F.min("line_id").alias("header_id"))
-    line_no = (F.col("line_id") - F.col("header_id") + 1).alias("line_no")
-    return skew_join(numbered, starts, "file_name").select("line_id", "dest_table", "file_name", line_no, "line_text")
+    lines = sorted_parts(lines, ["file_name", "split", "in_split"])
+    opens, stays_open = (start.rlike(_ENDS_IN_QUOTES).cast("int") for start in (text, F.concat(F.lit('"'), text)))
+    lines = running_sum(lines, "file_name", (opens > stays_open).cast("int"), "flips")
+    settled = F.when(opens == stays_open, record(row="row", state=opens + F.col("flips")))
+    lines = running_max(lines, "file_name", settled, "settled")
+    is_last = (F.zeroifnull("settled.state") + F.col("flips")) % 2 == 0
+    lines = materialize(lines.select("file_name", "part", "row", "line_text", is_last.cast("int").alias("is_last")))
+    lines = running_sum(lines, "file_name", F.col("is_last"), "ended")
+
+    # Only a quote that is never closed makes a record longer than its fields allow. Such lines are judged one by one.
+    lines = lines.withColumn("line_no", F.col("ended") - F.col("is_last") + 1)
+    sizes = lines.groupBy("file_name", "line_no").count().where(F.col("count") > 1)
+    most_lines = 1 + sum(field.max_length for field in layout.fields if isinstance(field, Text))
+    apart = F.when(F.col("count") > most_lines, F.col("row"))
+    joined = F.regexp_replace(F.array_join(collect_in_order("row", text), "\n"), r"\r\z", "")
+    return (
+        lines.join(sizes, ["file_name", "line_no"], "left")
+        .groupBy("file_name", "line_no", apart)
+        .agg(F.min("row").alias("line_id"), joined.alias("line_text"))
+        .select("line_id", F.lit(layout.table).alias("dest_table"), "file_name", "line_no", "line_text")
+    )
 
 
 def check_lines(import_lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """The table's data lines with their typed fields, and a ``reason`` where a line cannot be loaded."""
     lines = import_lines.where((F.col("dest_table") == layout.table) & (F.col("line_no") != 1)).drop("dest_table")
     line = F.col("line_text")
-    # Spark's CSV reader repairs short lines and stray quotes silently, so the shape is checked first.
+    # Spark's CSV reader repairs short lines and stray quotes silently, and changes line breaks.
     is_well_formed = line.rlike(rf"^{_FIELD}(?:,{_FIELD}){{{len(layout.fields) - 1}}}\z")
-    schema = ", ".join(f"{field.name} string" for field in layout.fields)
-    parsed = with_column_once(lines, "fields", F.when(is_well_formed, F.from_csv(line, schema, {"escape": '"'})))
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})")), _unquoted)
+    parsed = with_column_once(lines, "fields", F.when(is_well_formed, fields))
 
-    texts = {field: F.coalesce(F.col("fields")[field.name], F.lit("")) for field in layout.fields}
+    texts = {field: F.coalesce(F.get("fields", place), F.lit("")) for place, field in enumerate(layout.fields)}
     bad_shape = F.when(line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"), "wrong_field_count").otherwise("bad_quoting")
     problems = [field.problem(text) for field, text in texts.items()]
     values = [field.value(text).alias(field.name) for field, text in texts.items()]
@@ -127,3 +151,8 @@ def load_dimension_csv(
     path = f"{folder}/{layout.table}"
     table.write.parquet(path)
     return Outcome(table.sparkSession.read.schema(table.schema).parquet(path), lines.rejected)
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
