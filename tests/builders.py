@@ -67,5 +67,8 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
         parts = folder / f"{name}.parquet"
         parts.mkdir(parents=True, exist_ok=True)
         if name in tables:
-            pq.write_table(arrow_table(name, tables[name]), parts / f"part-{len(list(parts.iterdir())):03d}.parquet")
+            # A running job must not see the file before it is whole.
+            path = parts / f"part-{len(list(parts.iterdir())):03d}.parquet"
+            pq.write_table(arrow_table(name, tables[name]), parts / "_draft")
+            (parts / "_draft").rename(path)
     return str(folder)

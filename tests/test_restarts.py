@@ -1,5 +1,6 @@
-"""Every streaming job across batch boundaries, a crash and restarts."""
+"""Every streaming job across batch boundaries, unordered files, a crash and restarts."""
 
+import random
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,9 @@ from tests.support import assert_same, run_sql, stated_sql, worked_ahead
 from tiffin.plans import streams
 from tiffin.plans.index import JOBS
 from tiffin.plans.inputs import Inputs
+from tiffin.sources.store import Batch
+from tiffin.sources.tables import read_stream
+from tiffin.streaming import runner
 from tiffin.streaming.runner import Progress
 from tiffin.warehouse import Warehouse
 
@@ -17,12 +21,14 @@ STREAM_JOBS = [name for name, job in JOBS.items() if job.__module__ == streams._
 # The feeds that a job needs in full before the others start.
 KNOWN_BEFOREHAND = {
     "run_order_topology": "product_changes",
+    "run_product_feed_jobs": "product_changes",
+    "published_feeds_to_tables": "product_changes",
     "stream_enrich_order_items": "product_changes",
     "stream_arrival_alerts": "order_events",
 }
 
 
-def lasting_warehouse(data: Inputs, main_input: str) -> tuple[Warehouse, Progress]:
+def lasting_warehouse(data: Inputs) -> tuple[Warehouse, Progress]:
     """The same folders on every call, as a restarted application would have."""
     return Warehouse(data.spark, f"{data.data_dir}/warehouse"), Progress(f"{data.data_dir}/checkpoints")
 
@@ -62,3 +68,43 @@ def resumed_outcomes(request, spark, tmp_path_factory):
 def test_batches_crashes_and_restarts_change_nothing(request, resumed_outcomes, job):
     result, data_dir = resumed_outcomes[request.node.nodeid].result()
     assert_same(result, run_sql(stated_sql(job), data_dir))
+
+
+@pytest.fixture(scope="module")
+def unordered_outcomes(request, spark, tmp_path_factory):
+    rows, root, crashed = odd_tables(seed=3), tmp_path_factory.mktemp("unordered"), set()
+
+    def one_file_per_batch(data: Inputs, name: str):
+        return read_stream(data.spark, data.data_dir, name, maxFilesPerTrigger="1")
+
+    def crash_once_midway(query: str, number: int) -> Batch:
+        if number == 2 and query not in crashed:
+            crashed.add(query)
+            raise OSError("power cut")
+        return Batch(query, number)
+
+    def run_on_shuffled_files(job: str) -> tuple:
+        shuffled = {name: random.Random(name).sample(table, len(table)) for name, table in rows.items()}
+        for part in range(4):
+            data_dir = write_tables(root / job, **{name: table[part::4] for name, table in shuffled.items()})
+        while True:
+            try:
+                return JOBS[job](spark, data_dir).toArrow(), data_dir
+            except Exception as error:
+                if "power cut" not in str(error):
+                    raise
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Inputs, "new_warehouse", lasting_warehouse)
+        patch.setattr(Inputs, "stream", one_file_per_batch)
+        patch.setattr(runner, "Batch", crash_once_midway)
+        with worked_ahead(request, run_on_shuffled_files) as started:
+            yield started
+
+
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_unordered_files_and_a_stop_in_the_backlog_change_nothing(request, spark, unordered_outcomes, job):
+    result, data_dir = unordered_outcomes[request.node.nodeid].result()
+    assert_same(result, run_sql(stated_sql(job), data_dir))
+    for kept in Path(data_dir).glob("warehouse/recent_records/*") if "raw_topics" not in job else ():
+        assert Warehouse(spark, f"{data_dir}/warehouse").recent_records(kept.name).periods()[0] == 20240130

@@ -8,13 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame, order
-from tests.support import assert_same
+from tests.support import assert_same, final_plan
 from tiffin import workspace
 from tiffin.operators.facts import timed_orders
 from tiffin.operators.ranking import newest_row
-from tiffin.sources import store
 from tiffin.sources.files import Folder
-from tiffin.sources.store import Batch, Table
+from tiffin.sources.store import Batch, KeyedTable, Table
 from tiffin.warehouse import Warehouse
 
 SCHEMA = "id string, ts timestamp"
@@ -52,18 +51,33 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert ids(table.read()) == "a"
 
 
-def test_compaction_keeps_upserts_right_and_files_few(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "COMPACT_AFTER", 2)
+def test_upserts_rewrite_only_the_periods_of_their_keys_and_leave_few_files(spark, tmp_path):
     merge = partial(newest_row, key=["id"], recency=["ts"], added_up=["versions"])
-    table = Table(spark, str(tmp_path), f"{SCHEMA}, versions bigint", merge=merge)
-    for number, seconds in enumerate((3, 9, 1, 4, 2)):
-        table.append(rows(spark, a=seconds).withColumn("versions", F.lit(1)), Batch("q", number))
+    table = KeyedTable(spark, str(tmp_path), f"{SCHEMA}, versions bigint", "ts", key=["id"], merge=merge)
+    table.upsert(rows(spark, old=-3 * DAY, next_door=0).withColumn("versions", F.lit(1)))
+    untouched = data_files(tmp_path, "20240127")
+    for number, seconds in enumerate((-DAY, 9, 1, 4, -2 * DAY)):
+        table.upsert(rows(spark, a=seconds).withColumn("versions", F.lit(1)), Batch("q", number))
         if number == 0:
-            early_reader = table.read()
+            early_reader = table.read().where("id = 'a'")
+
+    expected = [("a", at(9), 5), ("next_door", at(0), 1), ("old", at(-3 * DAY), 1)]
+    assert_same(table.read(), expected)
+    assert "Aggregate" not in final_plan(table.read())
+    assert_same(early_reader, [("a", at(-DAY), 1)])
+
+    table.remove_replaced()
+    assert_same(table.read(), expected)
+    assert len(data_files(tmp_path)) == len(list(tmp_path.glob("write=*"))) == 2
+    assert data_files(tmp_path, "20240127") == untouched
+    assert table.has(Batch("q", 4))
+
 
-    assert_same(table.read(), [("a", at(9), 5)])
-    assert len(table.read().inputFiles()) == 2
-    assert_same(early_reader, [("a", at(3), 1)])
+def test_files_per_period_do_not_grow_with_the_tasks_and_any_reader_can_open_them(spark, tmp_path):
+    seconds = {f"row{number}": number % 3 * DAY for number in range(90)}
+    Table(spark, str(tmp_path), SCHEMA, "ts").append(rows(spark, **seconds).repartition(8).checkpoint())
+    assert len(data_files(tmp_path)) == 3
+    assert spark.read.parquet(str(tmp_path)).count() == 90
 
 
 @pytest.mark.parametrize("hourly", [False, True])
@@ -83,7 +97,7 @@ def test_expiry_frees_storage_and_spares_unexpired_periods(spark, tmp_path, hour
     recent_files = data_files(tmp_path, "2024013*")
 
     table.delete_until(at(-DAY))
-    table.vacuum()
+    table.remove_replaced()
     assert ids(table.read()) == ids(spark.read.parquet(*map(str, data_files(tmp_path)))) == "cdef"
     assert data_files(tmp_path, "2024013*") == recent_files
 
@@ -98,12 +112,12 @@ def test_files_of_an_earlier_run_are_listed_but_never_deleted(spark, tmp_path):
 
     table = Table(spark, str(tmp_path), SCHEMA, "ts")
     table.delete_until(at(-DAY))
-    table.vacuum()
+    table.remove_replaced()
     assert ids(table.read()) == "b"
     assert data_files(tmp_path) == files
     assert [Path(folder).name for folder in table.obsolete_folders()] == ["period=20240128"]
     with pytest.raises(PermissionError):
-        Folder(spark, str(tmp_path)).remove_own("data")
+        Folder(spark, str(tmp_path)).remove_own("write=0000000001")
 
 
 def test_backfill_rewrites_only_changed_days_and_can_be_repeated(spark, tmp_path):

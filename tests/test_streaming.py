@@ -9,18 +9,29 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import at, change, event, iso, line, message, order, ping
+from tests.builders import at, change, event, frame, iso, line, message, order, ping
 from tests.support import assert_same, rows_of, run_sql, stated_sql
 from tiffin import shop
 from tiffin.operators import kitchen
 from tiffin.plans import streams
 from tiffin.plans.index import JOBS
 from tiffin.plans.inputs import Inputs
+from tiffin.schemas import USER_CHANGES
 from tiffin.sources import messages
 from tiffin.sources.feeds import read_events
-from tiffin.sources.store import Table
-from tiffin.sources.tables import read_stream, read_table
-from tiffin.streaming import aggregates, alerts, applications, enrichment, ingest
+from tiffin.sources.store import Batch, Table
+from tiffin.sources.tables import MAX_BATCH_FILES, read_stream, read_table
+from tiffin.streaming import (
+    aggregates,
+    alerts,
+    applications,
+    delivery_service,
+    dimensions,
+    enrichment,
+    ingest,
+    product_feed,
+    statuses,
+)
 from tiffin.streaming.runner import Job, Progress, start_batches
 from tiffin.warehouse import Warehouse
 
@@ -37,10 +48,19 @@ def progress(tmp_path):
     return Progress(str(tmp_path / "checkpoints"))
 
 
+@pytest.fixture
+def live(progress):
+    return Progress(progress.checkpoint, timedelta(milliseconds=100))
+
+
 @pytest.fixture
 def resuming(monkeypatch, warehouse, progress):
     """Makes the ready-made jobs resume in one warehouse, as a restarted application would."""
-    monkeypatch.setattr(Inputs, "new_warehouse", lambda self, _: (Warehouse(self.spark, warehouse.root), progress))
+    monkeypatch.setattr(Inputs, "new_warehouse", lambda self: (Warehouse(self.spark, warehouse.root), progress))
+
+
+def batches_in(feed: str) -> int:
+    return len(list(Path(feed).glob("batch=*")))
 
 
 def wait_until(condition) -> None:
@@ -67,26 +87,153 @@ def test_status_join_forgets_old_records_but_ignores_wrong_clocks(spark, tables,
     joined = run(order_events=[order("d", 30 * HOURS)], status_events=[event("e", 30 * HOURS)])
 
     assert_same(joined.select("order_id", "status"), [("a", "LAST_CHANCE"), ("ahead", "X"), ("b", "EARLY")])
-    assert_same(
-        warehouse.join_memory("enriched_orders").read().select("order_id"), [("ahead",), ("ahead",), ("d",), ("e",)]
+    remembered = warehouse.recent_records("enriched_orders").read()
+    assert_same(remembered.select("order_id"), [("ahead",), ("ahead",), ("d",), ("e",)])
+
+    with pytest.raises(Exception, match="a record needs rows from before"):
+        run(status_events=[event("a", 5, "DELIVERED_A_DAY_LATE")])
+
+
+def test_minute_is_ranked_whole_when_its_last_order_is_read_after_the_next_day(
+    spark, tables, settings, resuming, warehouse
+):
+    settings({MAX_BATCH_FILES: "1"})
+    tables(menu_products=[{"product_id": "p", "category": "pies"}])
+    for orders in ({"a": 0, "b": 1}, {"tomorrow": 30 * HOURS}, {"c": 2}):
+        data_dir = tables(order_events=[order(name, seconds, items=[line("p")]) for name, seconds in orders.items()])
+        time.sleep(0.02)
+    expected = [(at(-30), 3), (at(30 * HOURS - 30), 1)]
+    assert_same(streams.stream_popular_categories(spark, data_dir).select("minute_start", "orders"), expected)
+    assert_same(warehouse.category_tallies.read().select("order_id"), [("tomorrow",)])
+
+    with pytest.raises(Exception, match="a record needs rows from before"):
+        streams.stream_popular_categories(spark, tables(order_events=[order("d", 3, items=[line("p")])]))
+    assert_same(warehouse.category_rankings.read().select("minute_start", "orders"), expected)
+
+
+def test_live_join_keeps_going_until_it_is_stopped(spark, tables, warehouse, live):
+    data_dir = tables(order_events=[order("a", 0)], status_events=[event("a", 1, "FIRST")])
+    feeds = (read_stream(spark, data_dir, name) for name in ("order_events", "status_events"))
+    job = statuses.start_status_tables(*feeds, warehouse, live)
+    try:
+        wait_until(lambda: warehouse.current_orders.version() == 1)
+        tables(status_events=[event("a", 2, "SECOND", seq=2)])
+        wait_until(lambda: warehouse.current_orders.version() == 2)
+        assert job.is_running()
+    finally:
+        job.stop()
+    assert not job.is_running() and not spark.streams.active
+    assert_same(warehouse.current_orders.read().select("status", "versions"), [("SECOND", 2)])
+
+
+def test_running_jobs_follow_the_product_feed(spark, tables, warehouse, live):
+    def place(name: str, seconds: int) -> str:
+        orders = [order(name, seconds, seq=seconds, items=[line("old"), line("new")], product_id="new")]
+        return tables(order_events=orders, legacy_orders=orders)
+
+    tables(menu_products=[{"product_id": "old", "price": 1.0}])
+    data = Inputs(spark, place("first", 1))
+    products, *targets = map(warehouse.feed, ("products", "legacy", "items", "complete"))
+    orders = map(data.stream, ("order_events", "legacy_orders"))
+    job = Job.of(
+        lambda: product_feed.start_product_feed(data.products, data.stream("product_changes"), products, live),
+        lambda: product_feed.start_product_feed_jobs(*orders, products, warehouse, *targets, live),
     )
+    try:
+        wait_until(lambda: all(batches_in(target) == 1 for target in targets))
+        tables(product_changes=[change("new", 5, 2.0), change("old", 5, None)])
+        wait_until(lambda: warehouse.published_products.version() == 2)
+        place("second", 5)
+        wait_until(lambda: all(batches_in(target) == 2 for target in targets))
+    finally:
+        job.stop()
+
+    legacy, items, complete = (read_events(spark, target) for target in targets)
+    shown = ("order_id", "catalog_price")
+    assert_same(messages.decode_legacy_orders(legacy).select(*shown), [("first", None), ("second", 2.0)])
+    assert_same(messages.decode_enriched_lines(items).select(*shown), [("first", 1.0), ("second", 2.0)])
+    documents = messages.decode_complete_orders(complete).select("order_id", "items.product.id")
+    assert_same(documents, [("first", ["old"]), ("second", ["new"])])
+
+
+def test_running_jobs_know_a_customer_who_signs_up_meanwhile(spark, tables, warehouse, live):
+    home = {"user_id": 7, "lat": 13, "lon": 77}
+    data = Inputs(spark, tables(shop_users=[], order_events=[order("first", 0, user_id=7)]))
+    moves, acknowledged, trips, estimates = map(warehouse.feed, ("moves", "acknowledged", "trips", "estimates"))
+    sources = data.stream("order_events"), data.users, spark.readStream.schema(USER_CHANGES).parquet(moves)
+    job = Job.of(
+        lambda: delivery_service.start_delivery_service(*sources, warehouse, acknowledged, trips, live),
+        lambda: delivery_service.start_travel_estimates(sources[0], lambda: data.table("shop_users"), estimates, live),
+    )
+    try:
+        wait_until(lambda: batches_in(trips) == batches_in(estimates) == 1)
+        tables(shop_users=[home])
+        frame(spark, USER_CHANGES, [{**home, "received_at": at(5)}]).coalesce(1).write.mode("append").parquet(moves)
+        wait_until(lambda: warehouse.user_homes.version() == 1)
+        tables(order_events=[order("same_instant", 5, user_id=7), order("second", 6, user_id=7)])
+        wait_until(lambda: batches_in(trips) == batches_in(estimates) == 2)
+    finally:
+        job.stop()
+
+    answers = messages.decode_trips(read_events(spark, trips)).selectExpr("order_id", "lat", "int(distance_m / 1000)")
+    assert_same(answers, [("first", None, None), ("same_instant", None, None), ("second", 13.0, 64)])
+    reread = messages.decode_travel_estimates(read_events(spark, estimates)).dropna()
+    assert_same(reread.select("order_id"), [("same_instant",), ("second",)])
+    assert_same(messages.decode_statuses(read_events(spark, acknowledged)).select("status"), [(shop.PLACED,)] * 3)
+
+
+def test_a_batch_reads_only_the_product_versions_that_can_apply(spark, warehouse):
+    for day in range(5):
+        changes = frame(spark, "product_changes", [change("p", day * 24 * HOURS, float(day), seq=day)])
+        enrichment.log_changes(changes, Batch("q", day), warehouse)
+    lines = frame(spark, "product_id string, ts timestamp", [{"product_id": "p", "ts": at(90 * HOURS)}])
+    needed = dimensions.changes_for(warehouse.product_log, lines, "product_id", "ts")
+    assert_same(needed.select("after_row.price"), [(3.0,), (4.0,)])
+    assert warehouse.product_log.read().count() == 5
+
+
+def test_system_answers_from_its_tables_with_the_catalog_of_each_order(spark, tables, resuming, warehouse):
+    def placed(order_id: str, seconds: int, user_id: int) -> list[dict]:
+        sent = {"id": order_id, "userId": user_id, "price": 30, "items": [{"productId": "pie", "quantity": 1}]}
+        return [
+            message("orders", json.dumps({**sent, "createdAt": iso(seconds)})),
+            message("order_statuses", json.dumps({"id": order_id, "updatedAt": iso(seconds), "status": shop.COOKING})),
+        ]
+
+    delivered = message("order_statuses", json.dumps({"id": "a", "updatedAt": iso(9), "status": shop.DELIVERED}))
+    repriced = json.dumps({"payload": {"after": {"price": 6}, "ts_ms": round(at(-15).timestamp() * 1000)}})
+    data_dir = tables(
+        menu_products=[{"product_id": "pie", "price": 5.0}],
+        topic_records=[*placed("a", -70, 1), *placed("b", -20, 1), *placed("c", -10, 2), delivered],
+        catalog_records=[message("products_cdc", repriced, '{"payload": {"id": "pie"}}')],
+    )
+    items = streams.raw_topics_to_order_items(spark, data_dir)
+    assert_same(items.select("order_id", "product_price"), [("a", 5.0), ("b", 5.0), ("c", 6.0)])
+    overview = applications.stored_overview(warehouse, at(0))
+    assert_same(overview, [("current", at(-60), 2, 60.0), ("previous", at(-119), 1, 30.0)])
+    assert_same(applications.stored_user_orders(warehouse, 1), [(1, 1, "a", 30.0, at(9)), (1, 2, "b", 30.0, at(-20))])
+
+    dashboard = applications.stored_dashboard(warehouse, at(0), timedelta(seconds=30), timedelta(seconds=1))
+    series = dashboard.where("panel = 'series_provisional' AND metric = 'orders'")
+    assert_same(series.select("label"), [("2024-01-30 20:00:10",), ("2024-01-30 20:00:20",)])
+    assert_same(dashboard.where("metric = 'time_in_status_s'").select("label", "amount"), [("a", 70.0)])
 
 
 @pytest.mark.parametrize("failing_write", [1, 2, 3])
 def test_crash_between_the_writes_of_one_batch_loses_and_repeats_nothing(
     spark, tables, resuming, warehouse, monkeypatch, failing_write
 ):
-    def append_or_crash(table, rows, batch):
+    def write_or_crash(*arguments):
         if next(writes) == failing_write:
             raise OSError("executor lost")
-        return append(table, rows, batch)
+        return write(*arguments)
 
     streams.upsert_order_status_table(
         spark, tables(order_events=[order("a", 0)], status_events=[event("a", 1, "FIRST")])
     )
     data_dir = tables(status_events=[event("a", 2, "SECOND", seq=2)])
-    append, writes = Table.append, itertools.count(1)
-    monkeypatch.setattr(Table, "append", append_or_crash)
+    write, writes = Table.replace, itertools.count(1)
+    monkeypatch.setattr(Table, "replace", write_or_crash)
     with pytest.raises(Exception, match="executor lost"):
         streams.upsert_order_status_table(spark, data_dir)
 

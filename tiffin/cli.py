@@ -7,15 +7,26 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tiffin.plans.index import JOBS
+from tiffin.schemas import USER_CHANGES
 from tiffin.session import build_session
 from tiffin.sources import topics
-from tiffin.sources.feeds import parse_feed
+from tiffin.sources.feeds import Feed, parse_feed
 from tiffin.sources.live import LiveSources
-from tiffin.streaming import aggregates, alerts, applications, enrichment, ingest, statuses
+from tiffin.streaming import (
+    aggregates,
+    alerts,
+    applications,
+    delivery_service,
+    enrichment,
+    ingest,
+    product_feed,
+    statuses,
+)
 from tiffin.streaming.runner import Job, Progress
 from tiffin.warehouse import Warehouse
 
@@ -27,7 +38,10 @@ STREAMS: dict[str, Callable[..., Job]] = {
     "legacy-orders": enrichment.start_legacy_orders_with_product,
     "complete-orders": enrichment.start_complete_orders,
     "placed-statuses": enrichment.start_placed_statuses,
-    "travel-estimates": enrichment.start_travel_estimates,
+    "product-feed": product_feed.start_product_feed,
+    "product-feed-jobs": product_feed.start_product_feed_jobs,
+    "delivery-service": delivery_service.start_delivery_service,
+    "travel-estimates": delivery_service.start_travel_estimates,
     "catalog": enrichment.start_catalog_upsert,
     "enriched-orders": statuses.start_status_join,
     "status-tables": statuses.start_status_tables,
@@ -43,6 +57,23 @@ STREAMS: dict[str, Callable[..., Job]] = {
     "cooking-alerts": alerts.start_cooking_alerts,
     "arrival-alerts": alerts.start_arrival_alerts,
 }
+# The parameters of the ``start_*`` functions that take a typed feed, and those that name a published feed.
+_TYPED_FEEDS = {
+    "order_events": "order_events",
+    "status_events": "status_events",
+    "pings": "courier_pings",
+    "changes": "product_changes",
+    "legacy_orders": "legacy_orders",
+}
+_PUBLISHED_FEEDS = {
+    "items_feed": "enriched-items",
+    "orders_feed": "enriched-orders",
+    "product_feed": "products",
+    "legacy_feed": "legacy-orders-from-feed",
+    "complete_feed": "complete-orders",
+    "statuses_feed": "acknowledged-orders",
+    "estimates_feed": "trips",
+}
 
 
 def _seconds(text: str) -> timedelta:
@@ -59,6 +90,8 @@ _JOB_OPTIONS = {
     "user_id": int,
     "status": str,
     "threshold": _seconds,
+    "period": _seconds,
+    "grain": _seconds,
 }
 
 
@@ -72,8 +105,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
                 print(f"{command} {name}: {inspect.getdoc(job).splitlines()[0]}")
     elif options.command == "run":
         given = {name: value for name, value in vars(options).items() if name in (*_JOB_OPTIONS, "strict")}
-        if unknown := given.keys() - inspect.signature(JOBS[options.job]).parameters:
+        parameters = inspect.signature(JOBS[options.job]).parameters
+        if unknown := given.keys() - parameters:
             parser.error(f"{options.job} does not take {', '.join(sorted(unknown))}")
+        if "as_of" in parameters:
+            given.setdefault("as_of", datetime.now(UTC))
         result = JOBS[options.job](build_session(options.master), options.data, **given)
         if options.out:
             result.write.parquet(options.out)
@@ -92,28 +128,39 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     sources = LiveSources(spark, options.data, options.kafka, dict(options.topic), dict(options.source_option))
     warehouse = Warehouse(spark, options.warehouse, options.hourly)
-    # What each parameter name of the ``start_*`` functions stands for.
+    progress = Progress(options.checkpoint or f"{warehouse.root}/checkpoints", options.interval, options.delivery_lag)
+    # What each other parameter name of the ``start_*`` functions stands for.
     providers = {
         "records": lambda: sources.records(topics.ORDERS, topics.STATUSES, topics.PINGS, topics.PRODUCT_ENVELOPES),
-        "order_events": lambda: sources.feed("order_events"),
-        "status_events": lambda: sources.feed("status_events"),
-        "pings": lambda: sources.feed("courier_pings"),
-        "changes": lambda: sources.feed("product_changes"),
-        "legacy_orders": lambda: sources.feed("legacy_orders"),
         "products": lambda: sources.table("menu_products"),
         "users": lambda: sources.table("shop_users"),
+        "read_users": lambda: partial(sources.table, "shop_users"),
+        "user_changes": lambda: spark.readStream.schema(USER_CHANGES).parquet(published("user_changes", "users")),
         "known_orders": lambda: sources.table("order_events"),
         "warehouse": lambda: warehouse,
-        "target": lambda: options.target or warehouse.feed(options.job),
-        "items_feed": lambda: options.items_feed or warehouse.feed("enriched-items"),
-        "orders_feed": lambda: options.orders_feed or warehouse.feed("enriched-orders"),
-        "progress": lambda: Progress(options.checkpoint or f"{warehouse.root}/checkpoints", options.interval),
+        "target": lambda: published("target", options.job),
+        "progress": lambda: progress,
     }
+
+    def published(option: str, default_name: str) -> Feed:
+        return getattr(options, option) or warehouse.feed(default_name)
+
+    def set_aside(feed: str) -> Job:
+        if (rejected := sources.undecodable(feed)) is None:
+            return Job()
+        return ingest.start_quarantine(rejected, warehouse, progress, f"{options.job}-{feed}")
+
+    providers |= {name: partial(sources.feed, feed) for name, feed in _TYPED_FEEDS.items()}
+    providers |= {name: partial(published, name, default) for name, default in _PUBLISHED_FEEDS.items()}
     start = STREAMS[options.job]
+    arguments = {name: providers[name]() for name in inspect.signature(start).parameters if name in providers}
+    quarantines = [partial(set_aside, feed) for name, feed in _TYPED_FEEDS.items() if name in arguments]
     with _stop_on_signal() as stop_request:
-        job = start(**{name: providers[name]() for name in inspect.signature(start).parameters if name in providers})
+        job = Job.of(partial(start, **arguments), *quarantines)
         if options.job == "system":
-            applications.keep_dashboard_fresh(job, warehouse, options.refresh, stop_request)
+            applications.keep_dashboard_fresh(
+                job, warehouse, options.refresh, stop_request, period=options.period, grain=options.grain
+            )
         else:
             job.wait(stop_request)
 
@@ -158,11 +205,16 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", help="folder for the job's progress; by default inside the warehouse")
     stream.add_argument("--interval", type=_seconds, help="seconds between batches; without it, catch up and end")
     stream.add_argument("--refresh", type=_seconds, default="2", help="seconds between dashboard refreshes")
+    stream.add_argument("--period", type=_seconds, default="3600", help="seconds that the dashboard's series covers")
+    stream.add_argument("--grain", type=_seconds, default="60", help="seconds per point of the dashboard's series")
+    stream.add_argument("--delivery-lag", type=_seconds, default="3600", help="seconds by which input may lag")
+    stream.add_argument("--user-changes", help="folder of Parquet files with new and moved customers")
     stream.add_argument("--kafka", metavar="SERVERS", help="read the feeds from Kafka")
     stream.add_argument("--topic", type=_assignment, action="append", default=[], metavar="ROLE=NAME")
     stream.add_argument("--source-option", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
-    for feed in ("--target", "--items-feed", "--orders-feed"):
-        stream.add_argument(feed, type=parse_feed, help="folder or kafka://SERVERS/TOPIC; by default in the warehouse")
+    for feed in ("target", *_PUBLISHED_FEEDS):
+        where = "folder or kafka://SERVERS/TOPIC; by default in the warehouse"
+        stream.add_argument(f"--{feed.replace('_', '-')}", type=parse_feed, help=where)
 
     expire = commands.add_parser("expire", help="apply retention to an idle warehouse and list its obsolete folders")
     expire.add_argument("--warehouse", required=True, help="root folder of the stored tables")

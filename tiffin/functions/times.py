@@ -28,8 +28,8 @@ def millis(value: datetime | timedelta) -> int:
 
 
 def from_millis(epoch_millis: int) -> datetime:
-    """The instant that lies so many milliseconds after the epoch, or the last one that Python can hold."""
-    return EPOCH + min(epoch_millis, millis(datetime.max)) * MILLISECOND
+    """The instant that lies so many milliseconds after the epoch, or the nearest one that Python can hold."""
+    return EPOCH + max(millis(datetime.min), min(epoch_millis, millis(datetime.max))) * MILLISECOND
 
 
 def floor_to(moment: datetime, step: timedelta) -> datetime:

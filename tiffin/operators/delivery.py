@@ -23,10 +23,13 @@ def home_trips(users: DataFrame, origin: shop.Place = shop.SHOP, speed_kmh: floa
 
     The distance is thus measured once per user, not per order.
     """
-    homes = with_column_once(users, "distance_m", geodesic_m(origin, point("lat", "lon")))
-    return homes.select(
-        "user_id", "lat", "lon", "distance_m", travel_seconds("distance_m", speed_kmh).alias("travel_s")
-    )
+    return with_trip(users.select("user_id", "lat", "lon"), origin, speed_kmh)
+
+
+def with_trip(rows: DataFrame, origin: shop.Place = shop.SHOP, speed_kmh: float = shop.COURIER_KMH) -> DataFrame:
+    """Add the ``distance_m`` and ``travel_s`` to each row's ``lat`` and ``lon``; null if that is no place on Earth."""
+    measured = with_column_once(rows, "distance_m", geodesic_m(origin, point("lat", "lon")))
+    return measured.withColumn("travel_s", travel_seconds("distance_m", speed_kmh))
 
 
 def delivery_eta(orders: DataFrame, statuses: DataFrame, trips: DataFrame) -> DataFrame:

@@ -4,19 +4,20 @@ The catalog and the user table grow with the shop, so no join here forces a broa
 broadcasts them while they are under its size threshold; beyond it, it shuffles and splits hot keys.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.columns import collect_in_order, record
 from tiffin.functions.lines import line_total
 from tiffin.operators.catalog import dated_changes, product_record
 from tiffin.operators.facts import explode_items, final_orders
-from tiffin.operators.skew import carry_forward_split, skew_join
+from tiffin.operators.skew import carry_forward_split, running_max, skew_join, sorted_parts
 from tiffin.workspace import materialize
 
 # Up to this many changes, a line is simply compared with every version of its product.
 MAX_COMPARED_VERSIONS = 256
 _MAX_BROADCAST_IDS = 200_000
+_ORDER_HEADER = ("order_id", "seq", "user_id", "created_at", "price")
 
 
 def enrich_items(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -109,20 +110,36 @@ def _sort_among_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
     return lines.join(found, ["product_id", "ts_ms"]).drop("ts_ms", "change")
 
 
+def as_received(
+    rows: DataFrame, changes: DataFrame, key: str, value: Column, name: str, strictly_before: bool = False
+) -> DataFrame:
+    """Add column ``name``: the ``value`` of the key's highest-``seq`` change received by the row's ``received_at``.
+
+    A change with a null ``received_at`` was there from the start. Rows are sorted in among the changes and cut
+    into even parts, so a key that is frequent on both sides costs the sum of its rows, spread over all tasks.
+    """
+    timeline = rows.unionByName(
+        changes.select(key, "received_at", record(seq="seq", value=value).alias("change")), allowMissingColumns=True
+    )
+    comes_last = F.isnull("change") != F.lit(strictly_before)
+    swept = running_max(sorted_parts(timeline, [key, "received_at", comes_last, "seq"]), key, F.col("change"), name)
+    return swept.where(F.isnull("change")).select(*rows.columns, F.col(name)["value"].alias(name))
+
+
 def complete_orders(order_events: DataFrame, products: DataFrame) -> DataFrame:
     """Each order's last record with ``items`` as ``(product, quantity)``, in their original order.
 
     Lines with an unknown product are left out, which may leave ``items`` empty.
     """
-    header = ["order_id", "seq", "user_id", "created_at", "price"]
-    orders = final_orders(order_events.where(F.col("order_id").isNotNull()).select(*header, "items"))
-    return collect_order_items(enrich_orders_left(explode_items(orders, keep_empty=True), products), header)
+    orders = final_orders(order_events.where(F.col("order_id").isNotNull()).select(*_ORDER_HEADER, "items"))
+    return collect_order_items(enrich_orders_left(explode_items(orders, keep_empty=True), products))
 
 
-def collect_order_items(enriched_lines: DataFrame, header: list[str]) -> DataFrame:
+def collect_order_items(enriched_lines: DataFrame, **more_fields: str) -> DataFrame:
     """Regroup enriched lines into ``items`` per order record, so no group outgrows the record it came from."""
-    line = record(product="product", quantity="quantity")
-    return enriched_lines.groupBy(*header).agg(collect_in_order("pos", line, F.isnotnull("product")).alias("items"))
+    line = record(product="product", quantity="quantity", **more_fields)
+    items = collect_in_order("pos", line, F.isnotnull("product"))
+    return enriched_lines.groupBy(*_ORDER_HEADER).agg(items.alias("items"))
 
 
 def price_orders(basket_lines: DataFrame, products: DataFrame) -> DataFrame:

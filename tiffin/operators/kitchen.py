@@ -10,24 +10,23 @@ from tiffin.functions.times import instant, seconds_between
 
 
 def cooking_watch(statuses: DataFrame, limit: timedelta = shop.COOKING_LIMIT) -> DataFrame:
-    """Per order that started cooking: when it did, when it moved on, and the ``state`` of its alert.
+    """Per order: when it started cooking, when it moved on, the later of the two as ``ts``, and its alert's ``state``.
 
     The state is ``open`` until the order moves on, then ``closed`` if that took longer than ``limit``
-    and ``withdrawn`` if not. ``revision`` rises with every event. Works on streams, in update mode.
+    and ``withdrawn`` if not. It is null for an order that has moved on while its cooking is not yet reported.
     """
     is_cooking = F.col("status") == shop.COOKING
-    orders = (
-        statuses.where(F.col("status").isin(shop.COOKING, shop.DISPATCHED, shop.DELIVERED))
-        .groupBy("order_id")
-        .agg(
-            F.min(F.when(is_cooking, F.col("ts"))).alias("cooking_from"),
-            F.min(F.when(~is_cooking, F.col("ts"))).alias("resolved_at"),
-            F.count("*").alias("revision"),
-        )
-    )
+    events = statuses.where(F.col("status").isin(shop.COOKING, shop.DISPATCHED, shop.DELIVERED))
+    times = {"cooking_from": F.when(is_cooking, F.col("ts")), "resolved_at": F.when(~is_cooking, F.col("ts"))}
+    return merge_watches(events.withColumns(times), limit)
+
+
+def merge_watches(watches: DataFrame, limit: timedelta = shop.COOKING_LIMIT) -> DataFrame:
+    """Combine rows of ``cooking_watch`` that come from different events of the same orders."""
+    orders = watches.groupBy("order_id").agg(*(F.min(name).alias(name) for name in ("cooking_from", "resolved_at")))
     was_slow = seconds_between("cooking_from", "resolved_at") > limit.total_seconds()
-    state = F.when(F.isnull("resolved_at"), "open").when(was_slow, "closed").otherwise("withdrawn")
-    return orders.where(F.isnotnull("cooking_from")).withColumn("state", state)
+    state = F.when(F.isnull("resolved_at"), "open").when(was_slow, "closed").when(~was_slow, "withdrawn")
+    return orders.withColumns({"ts": F.greatest("cooking_from", "resolved_at"), "state": state})
 
 
 def raised_alerts(watch: DataFrame, as_of: datetime, limit: timedelta = shop.COOKING_LIMIT) -> DataFrame:

@@ -51,13 +51,20 @@ def newest_first() -> list[Column]:
 
 
 def join_statuses(orders: DataFrame, statuses: DataFrame, within: timedelta = shop.STATUS_REACH) -> DataFrame:
-    """All versions. A record that was sent twice gives its versions twice."""
+    """All versions. A record that was sent twice gives its versions twice.
+
+    Time is part of the join key: each order record goes to the one or two slots that it can reach into. An id
+    that recurs for months is thus compared only with the events of a few hours.
+    """
+    length = max(4 * millis(within), 1)
+    first, last = (F.floor((F.unix_millis("order_ts") + millis(reach)) / length) for reach in (-within, within))
     records = orders.select(
         "order_id", F.col("seq").alias("order_seq"), F.col("ts").alias("order_ts"), "user_id", "price", "items"
-    )
+    ).withColumn("slot", F.explode(F.sequence(first, last)))
     times = [name for name in ("ts", "ts_text") if name in statuses.columns]
     events = statuses.select("order_id", F.col("seq").alias("status_seq"), "status", *times)
-    return skew_join(events, records, "order_id", condition=is_near_order(within)).drop("order_ts")
+    is_near = (F.col("slot") == F.floor(F.unix_millis("ts") / length)) & is_near_order(within)
+    return skew_join(events, records, "order_id", condition=is_near).drop("order_ts", "slot")
 
 
 def status_timeline(

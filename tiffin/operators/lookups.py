@@ -92,13 +92,17 @@ def order_lines(
 
 def user_orders(orders: DataFrame, statuses: DataFrame, user_id: int | None = None, k: int = 50) -> DataFrame:
     """Each user's ``k`` orders with the most recent change of status, numbered by ``place``."""
-    owners = None if user_id is None else [user_id]
-    if owners:
+    if user_id is not None:
         # An amendment can hand an order to another user, so all records of the user's orders are needed.
-        own = lookup(orders, "user_id", owners).select("order_id").distinct()
+        own = lookup(orders, "user_id", [user_id]).select("order_id").distinct()
         orders, statuses = (skew_join(feed, own, "order_id", "left_semi") for feed in (orders, statuses))
-    current = lookup(current_from_feeds(orders, statuses), "user_id", owners).where(F.isnotnull("user_id"))
-    newest = top_per_group(current, ["user_id"], [F.desc("ts"), "order_id"], k)
+    return newest_user_orders(current_from_feeds(orders, statuses), user_id, k)
+
+
+def newest_user_orders(current: DataFrame, user_id: int | None = None, k: int = 50) -> DataFrame:
+    """``user_orders`` from each order's current version."""
+    owned = current.where(F.isnotnull("user_id") if user_id is None else F.col("user_id") == user_id)
+    newest = top_per_group(owned, ["user_id"], [F.desc("ts"), "order_id"], k)
     return newest.select("user_id", "place", "order_id", "price", "ts")
 
 

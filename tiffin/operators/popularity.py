@@ -47,7 +47,8 @@ def in_time_for_minute(orders: DataFrame, grace: timedelta) -> DataFrame:
 def category_tallies(items: DataFrame) -> DataFrame:
     """Lines and quantity per minute, category and order: all that an exact ranking needs to remember."""
     groups = _labelled(items).groupBy("minute_start", "category", "order_id")
-    return groups.agg(F.count("*").alias("line_count"), sum_or_zero("quantity").alias("quantity"))
+    line_count, _, quantity = _demand()
+    return groups.agg(line_count, quantity, F.max("received_at").alias("received_at"))
 
 
 def popular_categories_per_minute(tallies: DataFrame, k: int = 5) -> DataFrame:

@@ -1,12 +1,13 @@
 """The dashboards and each of their figures, now and replayed over history."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin import shop
+from tiffin.functions.times import HOUR, MINUTE
 from tiffin.operators import dashboards, facts, lifecycle, metrics, popularity, windows
 from tiffin.plans.inputs import REPORT_TIME, Inputs
+from tiffin.streaming.applications import stored_overview
 
 
 def refresh_basic_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
@@ -14,11 +15,17 @@ def refresh_basic_dashboard(spark: SparkSession, data_dir: str, as_of: datetime
     return dashboards.basic_dashboard(Inputs(spark, data_dir).orders, as_of)
 
 
-def refresh_enriched_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+def refresh_enriched_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = REPORT_TIME,
+    period: timedelta = HOUR,
+    grain: timedelta = MINUTE,
+) -> DataFrame:
     """The full dashboard in one result: key figures, series, best sellers, waiting times, stuck and latest orders."""
     data = Inputs(spark, data_dir)
     current = lifecycle.current_from_feeds(data.orders, data.statuses, as_of)
-    return dashboards.enriched_dashboard(data.orders, data.items, current, as_of)
+    return dashboards.enriched_dashboard(data.orders, data.items, current, as_of, period, grain)
 
 
 def recent_orders(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
@@ -65,11 +72,9 @@ def hopping_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def overview_from_windows(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Store the sliding windows, then read this minute and the last from them instead of from the orders."""
     data = Inputs(spark, data_dir)
-    warehouse, _ = data.new_warehouse("order_events")
+    warehouse, _ = data.new_warehouse()
     warehouse.window_totals.append(windows.hopping_totals(facts.until(data.orders, as_of)))
-    return windows.overview_from_windows(
-        warehouse.window_totals.read_between(as_of - 2 * shop.WINDOW_SIZE, as_of), as_of
-    )
+    return stored_overview(warehouse, as_of)
 
 
 def latest_orders(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:

@@ -7,7 +7,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.operators import enrich, facts
-from tiffin.sources.files import Folder
 from tiffin.sources.tables import read_stream, read_table
 from tiffin.streaming.runner import Progress
 from tiffin.warehouse import Warehouse
@@ -16,8 +15,8 @@ from tiffin.workspace import new_folder
 REPORT_TIME = datetime(2024, 1, 30, 20, 0, 30, tzinfo=UTC)
 REPORT_DAY = datetime(2024, 1, 30, tzinfo=UTC)
 
-# Below this input size, hourly folders would hold only small files.
-_HOURLY_FROM_BYTES = 16 << 30
+# A session setting: "true" lays new tables out by hour instead of by day.
+HOURLY_TABLES = "spark.tiffin.hourlyTables"
 
 
 @dataclass(frozen=True)
@@ -75,8 +74,8 @@ class Inputs:
         lines = facts.explode_items(self.orders_with("product_id", "quantity"))
         return facts.item_facts(enrich.enrich_items(lines, self.products))
 
-    def new_warehouse(self, main_input: str) -> tuple[Warehouse, Progress]:
-        """An empty warehouse laid out to suit the size of ``main_input``, and a fresh checkpoint beside it."""
+    def new_warehouse(self) -> tuple[Warehouse, Progress]:
+        """An empty warehouse, and a fresh checkpoint beside it."""
         root = new_folder(self.spark, "warehouse")
-        hourly = Folder(self.spark, self.data_dir).size(f"{main_input}.parquet") >= _HOURLY_FROM_BYTES
+        hourly = self.spark.conf.get(HOURLY_TABLES, "false").lower() == "true"
         return Warehouse(self.spark, root, hourly), Progress(f"{root}/checkpoints")

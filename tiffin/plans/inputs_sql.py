@@ -99,12 +99,12 @@ DEMAND = "count(*) AS line_count, count(DISTINCT order_id) AS orders, coalesce(s
 LOCATION = "CASE WHEN lat IS NOT NULL AND lon IS NOT NULL THEN {'lon': lon, 'lat': lat} END AS location"
 
 
-def topic(name: str) -> str:
+def topic(name: str, table: str = "topic_records") -> str:
     """The subquery ``records``: a topic's records, with ``body`` set where the value is a JSON object."""
     return f"""records AS (
         SELECT *, CASE WHEN json_valid(record_value) THEN CASE WHEN json_type(record_value) = 'OBJECT'
                   THEN record_value::JSON END END AS body
-        FROM topic_records WHERE topic SIMILAR TO '{name}')"""
+        FROM {table} WHERE topic SIMILAR TO '{name}')"""
 
 
 def field(path: str, source: str = "body") -> str:

@@ -79,7 +79,7 @@ def publish_product_snapshot(spark: SparkSession, data_dir: str, folder: str | N
 def expire_old_rows(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Store the four history tables, remove what is older than a day, and report each table before and after."""
     data = Inputs(spark, data_dir)
-    warehouse, _ = data.new_warehouse("courier_pings")
+    warehouse, _ = data.new_warehouse()
     loads = {
         warehouse.orders: facts.order_facts(data.orders),
         warehouse.order_items: data.items,

@@ -70,7 +70,7 @@ def unify_order_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_orders_table(spark: SparkSession, data_dir: str, second_load_from: datetime = REPORT_DAY) -> DataFrame:
     """Store the orders received so far by day, merge the later records into them, and return the table."""
     data = Inputs(spark, data_dir)
-    warehouse, _ = data.new_warehouse("order_events")
+    warehouse, _ = data.new_warehouse()
     is_later = F.col("received_at") >= instant(second_load_from)
     warehouse.merge_orders(data.orders.where(~is_later))
     warehouse.merge_orders(data.orders.where(is_later))

@@ -4,43 +4,112 @@ To keep a job running, or to choose its sources and targets, use ``tiffin.stream
 """
 
 from collections.abc import Collection
-from datetime import datetime
-from functools import reduce
+from datetime import datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.numbers import sum_money
+from tiffin.functions.times import HOUR, MINUTE
 from tiffin.operators import catalog, facts, kitchen
 from tiffin.plans.inputs import REPORT_TIME, Inputs
 from tiffin.sources import messages
 from tiffin.sources.feeds import read_events
-from tiffin.streaming import aggregates, alerts, applications, enrichment, ingest, statuses
-
-
-def raw_topics_to_dashboards(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+from tiffin.streaming import (
+    aggregates,
+    alerts,
+    applications,
+    delivery_service,
+    enrichment,
+    ingest,
+    product_feed,
+    statuses,
+)
+from tiffin.warehouse import Warehouse
+
+
+def raw_topics_to_dashboards(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = REPORT_TIME,
+    period: timedelta = HOUR,
+    grain: timedelta = MINUTE,
+) -> DataFrame:
     """The whole system: load the warehouse from the raw topics, expire old rows and return the full dashboard."""
-    data = Inputs(spark, data_dir)
-    warehouse, progress = data.new_warehouse("topic_records")
-    applications.start_warehouse_loads(data.stream("topic_records"), data.products, warehouse, progress).wait()
+    warehouse = _loaded_from_topics(Inputs(spark, data_dir), "topic_records")
     warehouse.apply_retention(as_of)
-    return applications.stored_dashboard(warehouse, as_of)
+    return applications.stored_dashboard(warehouse, as_of, period, grain)
 
 
 def raw_topics_to_order_pages(
     spark: SparkSession, data_dir: str, order_ids: Collection[str] | None = None
 ) -> DataFrame:
     """Load the warehouse from the raw topics, and build each order's page from the four stored tables."""
+    return applications.stored_order_pages(_loaded_from_topics(Inputs(spark, data_dir), "topic_records"), order_ids)
+
+
+def raw_topics_to_overview(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """Load the warehouse from the raw topics, and read this minute and the last from its sliding windows."""
+    return applications.stored_overview(_loaded_from_topics(Inputs(spark, data_dir), "topic_records"), as_of)
+
+
+def raw_topics_to_user_orders(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
+    """Load the warehouse from the raw topics, and list each user's 50 newest orders from its current rows."""
+    return applications.stored_user_orders(_loaded_from_topics(Inputs(spark, data_dir), "topic_records"), user_id)
+
+
+def raw_topics_to_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse with the catalog's own change topic, and return each line with its product as it was then."""
+    return _loaded_from_topics(Inputs(spark, data_dir), "topic_records", "catalog_records").order_items.read()
+
+
+def published_feeds_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish enriched lines and orders, load the item and status tables from those feeds, and return both."""
     data = Inputs(spark, data_dir)
-    warehouse, progress = data.new_warehouse("topic_records")
-    applications.start_warehouse_loads(data.stream("topic_records"), data.products, warehouse, progress).wait()
-    return applications.stored_order_pages(warehouse, order_ids)
+    publisher, progress = data.new_warehouse()
+    feeds = publisher.feed("enriched_items"), publisher.feed("enriched_orders")
+    streams = map(data.stream, ("order_events", "status_events", "product_changes"))
+    applications.start_order_topology(*streams, publisher, *feeds, progress).wait()
+
+    loader, progress = data.new_warehouse()
+    ingest.start_feed_tables(*feeds, loader, progress).wait()
+    product = [f"product_{name}" for name in ("id", "name", "category", "image", "price")]
+    items = loader.order_items.read().select(
+        F.lit("order_items").alias("table_name"), "order_id", "ts", *product, "quantity"
+    )
+    versions = loader.order_statuses.read().select(
+        F.lit("order_statuses").alias("table_name"), "order_id", "ts", "status", "user_id", "price", "items"
+    )
+    return items.unionByName(versions, allowMissingColumns=True)
+
+
+def run_product_feed_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the catalog as a feed, run the three jobs that follow it, and return the lines of their outputs."""
+    data = Inputs(spark, data_dir)
+    warehouse, progress = data.new_warehouse()
+    products, *targets = map(warehouse.feed, ("products", "legacy_orders", "order_items", "complete_orders"))
+    product_feed.start_product_feed(data.products, data.stream("product_changes"), products, progress).wait()
+    orders = map(data.stream, ("order_events", "legacy_orders"))
+    product_feed.start_product_feed_jobs(*orders, products, warehouse, *targets, progress).wait()
+
+    legacy, items, complete = (read_events(spark, target) for target in targets)
+    documents = facts.final_orders(messages.decode_complete_orders(complete, with_product_ids=True))
+    lines = facts.explode_items(documents.select("seq", "order_id", "items")).select("*", "product.*")
+    outputs = {
+        "legacy": messages.decode_legacy_orders(legacy).withColumn("pos", F.lit(0)),
+        "items": messages.decode_enriched_lines(items),
+        "complete": lines.withColumnsRenamed({"productId": "product_id", "price": "catalog_price"}),
+    }
+    shown = "seq pos order_id product_id quantity name description category image catalog_price".split()
+    named = (rows.select(F.lit(name).alias("output_name"), *shown) for name, rows in outputs.items())
+    return reduce(DataFrame.union, named)
 
 
 def run_order_topology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run item enrichment, the status join and the sliding totals together, and sum up each output."""
     data = Inputs(spark, data_dir)
-    warehouse, progress = data.new_warehouse("order_events")
+    warehouse, progress = data.new_warehouse()
     items_feed, orders_feed = warehouse.feed("enriched_items"), warehouse.feed("enriched_orders")
     streams = map(data.stream, ("order_events", "status_events", "product_changes"))
     applications.start_order_topology(*streams, warehouse, items_feed, orders_feed, progress).wait()
@@ -60,7 +129,7 @@ def run_order_topology(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enrich_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish order lines with the product version of their order's time."""
     data = Inputs(spark, data_dir)
-    warehouse, progress = data.new_warehouse("order_events")
+    warehouse, progress = data.new_warehouse()
     feed = warehouse.feed("enriched_items")
     enrichment.start_item_enrichment(
         data.stream("order_events"), data.stream("product_changes"), warehouse, feed, progress
@@ -71,7 +140,7 @@ def stream_enrich_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_items_with_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish order lines with their row of the product table."""
     data = Inputs(spark, data_dir)
-    warehouse, progress = data.new_warehouse("order_events")
+    warehouse, progress = data.new_warehouse()
     feed = warehouse.feed("items_with_product")
     enrichment.start_items_with_product(data.stream("order_events"), data.products, feed, progress).wait()
     return messages.decode_enriched_lines(read_events(spark, feed)).drop("ts")
@@ -80,7 +149,7 @@ def stream_order_items_with_product(spark: SparkSession, data_dir: str) -> DataF
 def stream_legacy_orders_with_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish old single-product orders with their product, known or not."""
     data = Inputs(spark, data_dir)
-    warehouse, progress = data.new_warehouse("legacy_orders")
+    warehouse, progress = data.new_warehouse()
     feed = warehouse.feed("legacy_orders_with_product")
     enrichment.start_legacy_orders_with_product(data.stream("legacy_orders"), data.products, feed, progress).wait()
     return messages.decode_legacy_orders(read_events(spark, feed))
@@ -89,7 +158,7 @@ def stream_legacy_orders_with_product(spark: SparkSession, data_dir: str) -> Dat
 def stream_complete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish orders as documents with whole products on their lines, and return each order's final one."""
     data = Inputs(spark, data_dir)
-    warehouse, progress = data.new_warehouse("order_events")
+    warehouse, progress = data.new_warehouse()
     feed = warehouse.feed("complete_orders")
     enrichment.start_complete_orders(data.stream("order_events"), data.products, feed, progress).wait()
     return (
@@ -102,7 +171,7 @@ def stream_complete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_placed_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the opening status event of every incoming order."""
     data = Inputs(spark, data_dir)
-    warehouse, progress = data.new_warehouse("order_events")
+    warehouse, progress = data.new_warehouse()
     feed = warehouse.feed("placed_statuses")
     enrichment.start_placed_statuses(data.stream("order_events"), feed, progress).wait()
     return messages.decode_statuses(read_events(spark, feed))
@@ -111,16 +180,17 @@ def stream_placed_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_travel_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish how far and how long each incoming order will have to travel to its customer's home."""
     data = Inputs(spark, data_dir)
-    warehouse, progress = data.new_warehouse("order_events")
+    warehouse, progress = data.new_warehouse()
     feed = warehouse.feed("travel_estimates")
-    enrichment.start_travel_estimates(data.stream("order_events"), data.users, feed, progress).wait()
+    read_users = partial(data.table, "shop_users")
+    delivery_service.start_travel_estimates(data.stream("order_events"), read_users, feed, progress).wait()
     return messages.decode_travel_estimates(read_events(spark, feed))
 
 
 def stream_join_order_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the order and status streams within two hours, and publish one enriched order per match."""
     data = Inputs(spark, data_dir)
-    warehouse, progress = data.new_warehouse("status_events")
+    warehouse, progress = data.new_warehouse()
     feed = warehouse.feed("enriched_orders")
     statuses.start_status_join(
         data.stream("order_events"), data.stream("status_events"), warehouse, feed, progress
@@ -131,7 +201,7 @@ def stream_join_order_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the product table in step with its change stream."""
     data = Inputs(spark, data_dir)
-    warehouse, progress = data.new_warehouse("product_changes")
+    warehouse, progress = data.new_warehouse()
     enrichment.start_catalog_upsert(data.stream("product_changes"), warehouse, progress).wait()
     return catalog.live_products(warehouse.products.read())
 
@@ -139,7 +209,7 @@ def stream_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the order stream without producer retries; amendments pass."""
     data = Inputs(spark, data_dir)
-    warehouse, progress = data.new_warehouse("order_events")
+    warehouse, progress = data.new_warehouse()
     ingest.start_order_dedupe(data.stream("order_events"), warehouse, progress).wait()
     return warehouse.distinct_order_events.read().select("seq", "order_id", "created_at", "user_id", "price")
 
@@ -147,7 +217,7 @@ def stream_dedupe_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw order topic into the orders table, quarantining bad messages."""
     data = Inputs(spark, data_dir)
-    warehouse, progress = data.new_warehouse("topic_records")
+    warehouse, progress = data.new_warehouse()
     ingest.start_orders_ingest(data.stream("topic_records"), warehouse, progress).wait()
     return warehouse.orders.read().drop("items")
 
@@ -155,7 +225,7 @@ def ingest_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_order_items_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw order topic into the table of lines with their products, quarantining bad messages."""
     data = Inputs(spark, data_dir)
-    warehouse, progress = data.new_warehouse("topic_records")
+    warehouse, progress = data.new_warehouse()
     ingest.start_items_ingest(data.stream("topic_records"), data.products, warehouse, progress).wait()
     return warehouse.order_items.read()
 
@@ -163,7 +233,7 @@ def ingest_order_items_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_status_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw status topic as typed events, tombstones included, quarantining bad JSON."""
     data = Inputs(spark, data_dir)
-    warehouse, progress = data.new_warehouse("topic_records")
+    warehouse, progress = data.new_warehouse()
     ingest.start_status_log(data.stream("topic_records"), warehouse, progress).wait()
     return warehouse.status_log.read()
 
@@ -171,7 +241,7 @@ def decode_status_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_order_status_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each order's status history and its current row, and return the current rows."""
     data = Inputs(spark, data_dir)
-    warehouse, progress = data.new_warehouse("status_events")
+    warehouse, progress = data.new_warehouse()
     statuses.start_status_tables(data.stream("order_events"), data.stream("status_events"), warehouse, progress).wait()
     return warehouse.current_orders.read().drop("order_seq", "status_seq")
 
@@ -179,7 +249,7 @@ def upsert_order_status_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_courier_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each order's courier track and its latest position, and return the latest positions."""
     data = Inputs(spark, data_dir)
-    warehouse, progress = data.new_warehouse("courier_pings")
+    warehouse, progress = data.new_warehouse()
     ingest.start_position_tables(data.stream("courier_pings"), warehouse, progress).wait()
     return warehouse.current_positions.read().drop("seq")
 
@@ -187,7 +257,7 @@ def upsert_courier_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hopping_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep orders and revenue per sliding one-minute window, accepting orders up to a minute after its end."""
     data = Inputs(spark, data_dir)
-    warehouse, progress = data.new_warehouse("order_events")
+    warehouse, progress = data.new_warehouse()
     aggregates.start_window_totals(data.stream("order_events"), warehouse, progress).wait()
     return warehouse.window_totals.read()
 
@@ -195,7 +265,7 @@ def stream_hopping_order_totals(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_popular_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the five leading categories of each minute up to date as orders arrive."""
     data = Inputs(spark, data_dir)
-    warehouse, progress = data.new_warehouse("order_events")
+    warehouse, progress = data.new_warehouse()
     aggregates.start_category_rankings(data.stream("order_events"), data.products, warehouse, progress).wait()
     return warehouse.category_rankings.read().drop("revision")
 
@@ -203,7 +273,7 @@ def stream_popular_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_courier_signal_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each order's stretches of unbroken courier signal, which show dropouts and forgotten trackers."""
     data = Inputs(spark, data_dir)
-    warehouse, progress = data.new_warehouse("courier_pings")
+    warehouse, progress = data.new_warehouse()
     aggregates.start_signal_sessions(data.stream("courier_pings"), warehouse, progress).wait()
     return warehouse.signal_sessions.read()
 
@@ -211,7 +281,7 @@ def stream_courier_signal_sessions(spark: SparkSession, data_dir: str) -> DataFr
 def stream_stuck_order_alerts(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Keep an alert for each order that cooks for over a minute, closing it when the order moves on."""
     data = Inputs(spark, data_dir)
-    warehouse, progress = data.new_warehouse("status_events")
+    warehouse, progress = data.new_warehouse()
     alerts.start_cooking_alerts(data.stream("status_events"), warehouse, progress, as_of=as_of).wait()
     return kitchen.raised_alerts(warehouse.cooking_alerts.read(), as_of)
 
@@ -219,6 +289,13 @@ def stream_stuck_order_alerts(spark: SparkSession, data_dir: str, as_of: datetim
 def stream_arrival_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert each customer once, when their courier first comes within 500 metres."""
     data = Inputs(spark, data_dir)
-    warehouse, progress = data.new_warehouse("order_events")
+    warehouse, progress = data.new_warehouse()
     alerts.start_arrival_alerts(data.stream("courier_pings"), data.order_events, warehouse, progress).wait()
     return warehouse.arrival_alerts.read()
+
+
+def _loaded_from_topics(data: Inputs, *tables: str) -> Warehouse:
+    warehouse, progress = data.new_warehouse()
+    records = reduce(DataFrame.union, map(data.stream, tables))
+    applications.start_warehouse_loads(records, data.products, warehouse, progress).wait()
+    return warehouse

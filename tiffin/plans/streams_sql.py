@@ -144,3 +144,56 @@ WITH {PLACED}, {PINGS}, {FINAL}
 SELECT order_id, user_id, p.seq AS ping_seq, p.ts, {metres('p.lat', 'p.lon', 'o.lat', 'o.lon')} AS distance_m
 FROM (FROM pings WHERE {ON_EARTH}) p JOIN (FROM final WHERE {ON_EARTH}) o USING (order_id)
 WHERE distance_m <= 500 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY p.seq) = 1"""
+
+PUBLISHED_FEEDS_TO_TABLES = f"""
+(WITH {PLACED}, {lines_of('placed')}, {LINES_AS_OF}
+ SELECT 'order_items' AS table_name, order_id, ts, after_row.id AS product_id, after_row.name AS product_name,
+        after_row.category AS product_category, after_row.image AS product_image, after_row.price AS product_price,
+        quantity
+ FROM lines_as_of WHERE after_row IS NOT NULL)
+UNION ALL BY NAME
+SELECT 'order_statuses' AS table_name, order_id, ts, status, user_id, price, items
+FROM ({STREAM_JOIN_ORDER_STATUSES})"""
+
+RUN_PRODUCT_FEED_JOBS = f"""
+WITH {lines_of('order_events')},
+asked AS (
+    SELECT 'items' AS output_name, seq, pos, order_id, product_id, quantity, received_at FROM lines
+    UNION ALL SELECT 'legacy', seq, 0, order_id, product_id, quantity, received_at FROM legacy_orders),
+seen AS (
+    SELECT a.*, CASE WHEN c.seq IS NOT NULL THEN c.after_row WHEN m.product_id IS NOT NULL
+        THEN {{'id': m.product_id, 'name': name, 'description': description, 'category': category, 'image': image,
+              'price': price}} END AS product
+    FROM asked a LEFT JOIN menu_products m ON m.product_id = a.product_id
+    LEFT JOIN product_changes c ON c.product_id = a.product_id AND c.received_at <= a.received_at
+    QUALIFY row_number() OVER (PARTITION BY output_name, a.seq, pos ORDER BY c.seq DESC) = 1),
+published AS (FROM seen WHERE output_name = 'legacy' OR product IS NOT NULL),
+complete AS (
+    SELECT * REPLACE ('complete' AS output_name, row_number() OVER (PARTITION BY seq ORDER BY pos)::INT - 1 AS pos)
+    FROM published WHERE output_name = 'items'
+    AND seq IN (SELECT max(seq) FROM order_events WHERE order_id IS NOT NULL GROUP BY order_id))
+SELECT output_name, seq, pos, order_id, product_id, quantity, product.name, product.description, product.category,
+       product.image, product.price AS catalog_price
+FROM (FROM published UNION ALL FROM complete)"""
+
+_RAW_ORDERS = f"(WITH {_DECODED_ORDERS} SELECT decoded.*, received_at FROM decoded JOIN topic_records USING (seq))"
+_RAW_STATUSES = f"""(
+    WITH {topic('order_statuses')}, {accepted('updatedAt')}
+    SELECT seq, order_id, ts, {field('status')} AS status, received_at FROM accepted JOIN topic_records USING (seq))"""
+
+RAW_TOPICS_TO_OVERVIEW = f"""
+WITH placed AS {_RAW_ORDERS}, {IN_WINDOWS},
+totals AS (SELECT window_start, {TOTALS} FROM in_windows WHERE {seconds('window_end', 'received_at')} < 60 GROUP BY 1)
+SELECT period, window_start, coalesce(orders, 0) AS orders, coalesce(revenue, 0) AS revenue
+FROM (VALUES ('current', 0), ('previous', 60)) periods(period, age)
+LEFT JOIN totals ON {seconds('window_start', NOW)} BETWEEN age AND age + 60
+QUALIFY row_number() OVER (PARTITION BY period ORDER BY window_start) = 1"""
+
+RAW_TOPICS_TO_USER_ORDERS = f"""
+WITH placed AS (FROM {_RAW_ORDERS} WHERE {seconds('ts', 'received_at')} <= 14400),
+statuses AS (FROM {_RAW_STATUSES} WHERE {seconds('ts', 'received_at')} <= 14400), {VERSIONS}
+SELECT * FROM (
+    SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, order_id)::INT AS place,
+           order_id, price, ts
+    FROM (SELECT * EXCLUDE (place) FROM versions WHERE place = 1 AND user_id IS NOT NULL))
+WHERE place <= 50"""

@@ -4,8 +4,9 @@ LINE = "struct<product_id: string, quantity: int, price: double>"
 ITEMS = f"array<{LINE}>"
 PRODUCT = "struct<id: string, name: string, description: string, category: string, image: string, price: double>"
 PRODUCT_ATTRIBUTES = ("name", "description", "category", "image", "price")
+_TOPIC = "seq bigint, topic string, record_key string, record_value string, received_at timestamp"
 
-# The first six tables are message logs: ``seq`` is a record's unique position in its log, and
+# The first seven tables are message logs: ``seq`` is a record's unique position in its log, and
 # ``received_at`` is when the log took it. Every other field of a message may be null or odd.
 INPUT_TABLES = {
     "order_events": f"""
@@ -21,7 +22,8 @@ INPUT_TABLES = {
     "product_changes": f"""
         seq bigint, product_id string, op string, before_row {PRODUCT}, after_row {PRODUCT}, ts_ms bigint,
         received_at timestamp""",
-    "topic_records": "seq bigint, topic string, record_key string, record_value string, received_at timestamp",
+    "topic_records": _TOPIC,
+    "catalog_records": _TOPIC,
     "menu_products": "product_id string, name string, description string, category string, image string, price double",
     "shop_users": """
         user_id bigint, first_name string, last_name string, email string, residence string,
@@ -32,5 +34,8 @@ INPUT_TABLES = {
     "sitemaps": "sitemap_id bigint, xml_text string",
 }
 
+# A log of customers who sign up or move.
+USER_CHANGES = "seq bigint, user_id bigint, lat double, lon double, received_at timestamp"
+
 # What a log adds to a message. Two records that agree in all other columns are copies.
 LOG_COLUMNS = ("seq", "received_at")

@@ -17,8 +17,11 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop_path, self._paths_of = hadoop.Path, hadoop.FileUtil.stat2Paths
+        self._as_text = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._qualified = self._system.makeQualified(self._hadoop_path(self.path)).toString()
         self._own: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
@@ -33,36 +36,15 @@ class Folder:
         """Whether there is a file or folder of this name."""
         return self._system.exists(self._resolve(name))
 
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._system.getContentSummary(self._resolve(name)).getLength()
-
     def names(self, pattern: str) -> list[str]:
-        """The last path segments of the entries that match a glob, in ascending order."""
-        return [status.getPath().getName() for status in self._system.globStatus(self._resolve(pattern)) or ()]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names(pattern)``, without fetching the others."""
-        found = self._system.globStatus(self._resolve(pattern))
-        return found[len(found) - 1].getPath().getName() if found else None
-
-    def read_text(self, name: str) -> str:
-        """The content of a small text file."""
-        stream = self._system.open(self._resolve(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all."""
-        draft = self.new_name(DRAFT)
-        stream = self._system.create(self._resolve(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        self.publish(draft, name)
+        """The names of the entries that match a glob, in ascending order."""
+        paths = self._paths_of(self._system.globStatus(self._resolve(pattern)))
+        # One text holds them all, because each call into the JVM takes longer than listing an entry.
+        return sorted(f",{self._as_text(paths)[1:-1]}".split(f",{self._qualified}/")[1:])
+
+    def mark(self, name: str) -> None:
+        """Make sure that an empty file of this name exists."""
+        self._system.createNewFile(self._resolve(name))
 
     def new_name(self, prefix: str) -> str:
         """A name that has never been used, for something that the caller is about to write."""

@@ -65,6 +65,23 @@ def decode_products(records: DataFrame) -> DataFrame:
     )
 
 
+def encode_product_changes(changes: DataFrame) -> DataFrame:
+    """Like ``encode_products``, with each change's place in its log and its time of receipt as headers."""
+    dated = changes.withColumn("received_us", F.unix_micros("received_at"))
+    value = F.to_json("after_row", {"ignoreNullFields": "false"})
+    return keyed_records(dated, "product_id", value, headers=("seq", "received_us"))
+
+
+def decode_product_changes(records: DataFrame) -> DataFrame:
+    """What ``encode_product_changes`` or ``encode_products`` wrote; the latter comes before every change."""
+    return _with_body(records, PRODUCT).select(
+        F.coalesce("headers.seq", F.lit(-1)).alias("seq"),
+        F.col("key").alias("product_id"),
+        F.col("body").alias("after_row"),
+        F.timestamp_micros("headers.received_us").alias("received_at"),
+    )
+
+
 def encode_enriched_lines(lines: DataFrame) -> DataFrame:
     """``{orderId, createdAt, product, orderItem}``, keyed by product id."""
     line = record(productId="product_id", quantity="quantity", price="paid_price")
@@ -85,6 +102,17 @@ def decode_enriched_lines(records: DataFrame) -> DataFrame:
     )
 
 
+def decode_lines_with_products(records: DataFrame) -> DataFrame:
+    """What ``encode_enriched_lines`` wrote, with each whole ``product`` and the id that it gives itself."""
+    schema = f"orderId string, createdAt string, product {PRODUCT}, orderItem struct<quantity: int>"
+    return _with_body(records, schema).select(
+        "headers.seq",
+        F.col("headers.pos").cast("int").alias("pos"),
+        parse_time("body.createdAt").alias("ts"),
+        *_fields(order_id="orderId", product_id="product.id", product="product", quantity="orderItem.quantity"),
+    )
+
+
 def encode_enriched_orders(versions: DataFrame) -> DataFrame:
     """``{id, userId, items, price, status, createdAt}``, keyed by order id; ``createdAt`` is the status time."""
     value = json_object(
@@ -144,9 +172,10 @@ def encode_complete_orders(orders: DataFrame) -> DataFrame:
     return keyed_records(orders, "order_id", F.when(F.array_size("items") > 0, document), headers=("seq",))
 
 
-def decode_complete_orders(records: DataFrame) -> DataFrame:
+def decode_complete_orders(records: DataFrame, with_product_ids: bool = False) -> DataFrame:
     """What ``encode_complete_orders`` wrote. An order's highest ``seq`` counts; null ``items`` withdraws it."""
-    schema = f"userId bigint, createdAt string, price double, items array<struct<product: {PRODUCT}, quantity: int>>"
+    line = f"product: {PRODUCT}, quantity: int" + (", productId: string" if with_product_ids else "")
+    schema = f"userId bigint, createdAt string, price double, items array<struct<{line}>>"
     return _with_body(records, schema).select(
         "headers.seq",
         F.col("key").alias("order_id"),
@@ -167,6 +196,32 @@ def decode_travel_estimates(records: DataFrame) -> DataFrame:
     )
 
 
+def encode_trips(orders: DataFrame) -> DataFrame:
+    """A travel estimate together with the home that it rests on, keyed by order id."""
+    value = json_object(
+        id="order_id",
+        userId="user_id",
+        placedAt="created_at",
+        userFound="user_found",
+        lat="lat",
+        lon="lon",
+        distanceM="distance_m",
+        travelS="travel_s",
+    )
+    return keyed_records(orders, "order_id", value, headers=("seq",))
+
+
+def decode_trips(records: DataFrame) -> DataFrame:
+    """What ``encode_trips`` wrote."""
+    schema = """id string, userId bigint, placedAt string, userFound boolean, lat double, lon double,
+        distanceM double, travelS double"""
+    return _with_body(records, schema).select(
+        "headers.seq",
+        *_fields(order_id="id", user_id="userId", placed_at="placedAt", user_found="userFound"),
+        *_fields(lat="lat", lon="lon", distance_m="distanceM", travel_s="travelS"),
+    )
+
+
 def _with_body(records: DataFrame, schema: str) -> DataFrame:
     """Add the value as ``body``; a null value stays null."""
     return records.withColumn("body", F.from_json("value", schema))

@@ -1,19 +1,15 @@
-"""Parquet tables that jobs can change safely without a table-format plug-in.
+"""Tables as plain Parquet folders, one for each write, partitioned by day or hour::
 
-Every write goes to a new folder, and then a small commit file lists the folders that make up the
-table. Nothing is overwritten, so readers never see half a change and a failed write does no harm::
+    <table>/write=0000000007-<query>-<batch>/period=2024013019/*.parquet
 
-    <table>/commits/000000000007.json
-    <table>/data/<write id>/period=2024013019/*.parquet
-
-A table takes writes from one application at a time, and reads from any number.
+A write appears by one rename, and its name tells a replayed micro-batch that it is stored already. Instead of
+overwriting a period in place, a write holds an empty file ``_replaces-<period>``, and the period's earlier
+folders are no longer read. A table takes writes from one application at a time, and reads from any number.
 """
 
-import json
 import math
 import threading
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Collection, Sequence
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
@@ -21,15 +17,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tiffin.functions.times import as_utc, hour_of_day, instant, utc_date
-from tiffin.sources.files import Folder
+from tiffin.functions.times import as_utc, from_millis, hour_of_day, instant, millis, utc_date
+from tiffin.operators.skew import matching
+from tiffin.sources.files import DRAFT, Folder
+from tiffin.workspace import materialize
 
 # A period is a day as yyyyMMdd or an hour as yyyyMMddHH. Rows without a time go to this one.
 UNDATED = 0
-# This many writes of one size class are rewritten as one, so a row is rewritten only a few times.
-COMPACT_AFTER = 16
-# How long compacted folders stay in place for queries that are still reading them.
-READER_GRACE = timedelta(hours=1)
+# How long replaced folders stay in place for queries that are still reading them.
+READER_GRACE = timedelta(minutes=10)
+
+Merge = Callable[[DataFrame], DataFrame]
 
 
 class Batch(NamedTuple):
@@ -39,200 +37,175 @@ class Batch(NamedTuple):
     number: int
 
 
-class _Write(NamedTuple):
-    folder: str
-    periods: list[int]
-    compactions: int = 0
-
-
-@dataclass(frozen=True)
-class _Commit:
-    hourly: bool
-    version: int = 0
-    writes: list[_Write] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
-
-
 class Table:
-    """A stored table with a declared schema.
-
-    With ``time_column`` its rows are laid out by day, or by hour if it is created ``hourly``.
-
-    With ``merge`` it is an upsert table. The function reduces rows to one per key, and must give the
-    same answer when applied in steps. A write then costs only as much as its own rows: it is merged
-    with earlier writes on reading, and for good when writes are compacted.
-    """
+    """A stored table with a declared schema, laid out by the day of ``time_column``, or if created so, ``hourly``."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        time_column: str | None = None,
-        hourly: bool = False,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
+        self, spark: SparkSession, path: str, schema: str, time_column: str | None = None, hourly: bool = False
     ) -> None:
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.time_column = time_column
-        self._hourly = hourly
-        self._merge = merge
         self._folder = Folder(spark, path)
+        self._hourly = self._folder.exists("_hourly") if self._folder.names("write=*") else hourly
         self._lock = threading.RLock()
-        self._superseded: dict[str, datetime] = {}
+        self._replaced_at: dict[str, datetime] = {}
 
-    def has(self, batch: Batch) -> bool:
-        """Whether a micro-batch has been appended already."""
-        return batch.number <= self._last_commit().batches.get(batch.query, -1)
+    def has(self, batch: Batch | None) -> bool:
+        """Whether a micro-batch has been stored already."""
+        return bool(batch and self._folder.names(f"write=*{_label(batch)}"))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Add rows, or upsert them into a table with ``merge``. A batch is taken only once.
+        """Add rows; a batch is taken only once. Returns them as stored, to feed further tables with."""
+        return self.replace((), rows, batch)
 
-        Returns the rows as stored, so that a second table can be fed without computing them again.
-        """
-        with self._lock:
-            if batch and self.has(batch):
-                # Stateful operators upstream save their state only if the batch is computed.
-                rows.write.format("noop").mode("append").save()
-                return self._merged(rows)
-            commit = self._last_commit()
-            write = self._write(rows, commit)
-            self._compact(self._commit(commit, [*commit.writes, write], batch))
-            return self._scan([write])
-
-    def replace(self, periods: Collection[int], rows: DataFrame | None) -> None:
-        """Swap the content of ``periods`` for ``rows``, if any, in one step. Other periods are not touched."""
+    def replace(self, periods: Collection[int], rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Empty ``periods`` and ``append`` the rows, in one step."""
         with self._lock:
-            commit = self._last_commit()
-            kept = [write._replace(periods=[p for p in write.periods if p not in periods]) for write in commit.writes]
-            self._commit(commit, kept if rows is None else [*kept, self._write(rows, commit)])
-
-    def drop_before(self, moment: datetime) -> None:
-        """Take out the periods that lie wholly before ``moment``, without reading any data."""
-        with self._lock:
-            if past := set(self.periods()) - set(self.periods(start=moment)):
-                self.replace(past, None)
-
-    def delete_until(self, cutoff: datetime, column: str = "ts") -> None:
+            rows = rows.select(self.schema.names)
+            if self.has(batch):
+                return rows
+            draft, replaced = self._folder.new_name(DRAFT), self._live(periods)
+            # Rebalancing gives each period as many files as its size calls for, however many tasks there are.
+            laid_out = rows.to(self.schema).withColumn("period", self._period()).hint("rebalance", "period")
+            in_order = laid_out.sortWithinPartitions("period", *filter(None, [self.time_column]))
+            in_order.write.partitionBy("period").parquet(self._folder / draft)
+            for period in set(replaced.values()):
+                self._folder.mark(f"{draft}/_replaces-{period}")
+            if self._hourly:
+                self._folder.mark("_hourly")
+            name = f"write={self.version() + 1:010d}{_label(batch)}"
+            self._folder.publish(draft, name)
+            self._replaced_at |= dict.fromkeys(filter(self._folder.is_own, replaced), datetime.now(UTC))
+            self.remove_replaced(READER_GRACE)
+            return self._scan(self._folder.names(f"{name}/period=*"))
+
+    def delete_until(self, cutoff: datetime) -> None:
         """Take out the rows timed at or before ``cutoff``, rewriting only the period that holds it."""
         with self._lock:
-            self.drop_before(cutoff)
-            straddling = self.periods(end=cutoff)
-            expired = F.coalesce(F.col(column) <= instant(cutoff), F.lit(False))
-            if straddling and not self.read(straddling).where(expired).isEmpty():
-                self.replace(straddling, self.read(straddling).where(~expired))
-
-    def read(self, periods: Collection[int] | None = None) -> DataFrame:
-        """The table as last committed, or only the given periods of it."""
-        writes = self._last_commit().writes
-        rows = self._scan(writes, periods)
-        return self._merged(rows) if len(writes) > 1 else rows
+            is_expired = F.col(self.time_column) <= instant(cutoff)
+            due = set(self.periods(end=cutoff)) - {UNDATED}
+            straddling = due & set(self.periods(start=cutoff))
+            if straddling and self.read(straddling).where(is_expired).isEmpty():
+                due, straddling = due - straddling, set()
+            if due:
+                self._folder.mark(f"_expired_{millis(cutoff)}")
+                self.replace(due, self.read(straddling).where(~is_expired))
+
+    def expired_until(self) -> datetime | None:
+        """The latest cutoff at which ``delete_until`` took rows out."""
+        cutoffs = [int(name.removeprefix("_expired_")) for name in self._folder.names("_expired_*")]
+        return from_millis(max(cutoffs)) if cutoffs else None
+
+    def read(self, periods: Collection[int] | None = None, without: Batch | None = None) -> DataFrame:
+        """The table as it is now, or only the given periods of it, and ``without`` the rows of one micro-batch."""
+        return self._scan(self._live(periods, without))
 
     def read_between(self, start: datetime, end: datetime) -> DataFrame:
-        """The rows timed from ``start`` to ``end``, both included. Other periods are not even listed."""
+        """The rows timed from ``start`` to ``end``, both included. Other periods are not opened."""
         return self.read(self.periods(start, end)).where(F.col(self.time_column).between(instant(start), instant(end)))
 
     def version(self) -> int:
-        """The number of commits so far."""
-        return self._last_commit().version
+        """The number of writes so far."""
+        return max((int(name.removeprefix("write=")[:10]) for name in self._folder.names("write=*")), default=0)
 
-    def periods(self, start: datetime | None = None, end: datetime | None = None) -> list[int]:
+    def periods(
+        self, start: datetime | None = None, end: datetime | None = None, without: Batch | None = None
+    ) -> list[int]:
         """The stored periods that may hold rows timed from ``start`` to ``end``."""
-        commit = self._last_commit()
 
         def period_at(moment: datetime) -> int:
-            return int(as_utc(moment).strftime("%Y%m%d%H" if commit.hourly else "%Y%m%d"))
+            return int(as_utc(moment).strftime("%Y%m%d%H" if self._hourly else "%Y%m%d"))
 
         first, last = period_at(start) if start else -math.inf, period_at(end) if end else math.inf
-        stored = {period for write in commit.writes for period in write.periods}
+        stored = set(self._live(without=without).values())
         return sorted(period for period in stored if period == UNDATED or first <= period <= last)
 
     def periods_of(self, rows: DataFrame) -> list[int]:
         """The periods that ``rows`` fall into."""
-        return sorted(row[0] for row in rows.select(self._period(self._last_commit())).distinct().collect())
+        return sorted(row[0] for row in rows.select(self._period()).distinct().collect())
 
-    def vacuum(self, grace: timedelta = timedelta(0)) -> None:
-        """Delete the files that this object wrote and that were superseded at least ``grace`` ago.
+    def remove_replaced(self, grace: timedelta = timedelta(0)) -> None:
+        """Delete the folders that this object wrote and that were replaced at least ``grace`` ago.
 
-        Files of earlier runs are never deleted; ``obsolete_folders`` lists them.
+        Those of earlier runs are never deleted; ``obsolete_folders`` lists them.
         """
         with self._lock:
-            limit = datetime.now(UTC) - grace
-            for name in [name for name, since in self._superseded.items() if since <= limit]:
+            if not (due := [name for name, since in self._replaced_at.items() if since <= datetime.now(UTC) - grace]):
+                return
+            for name in due:
                 self._folder.remove_own(name)
-                del self._superseded[name]
+                del self._replaced_at[name]
+            # An emptied write is still needed if it hides stored folders, or is the last one of its query.
+            stored, writes = self._entries("period="), self._folder.names("write=*")
+            hiding = {period: write for write, period in self._entries("_replaces-")}
+            needed = {write for own, period in stored for write in (own, hiding.get(period))}
+            needed |= set({write.partition("-")[2].rpartition("-")[0]: write for write in writes}.values())
+            for write in filter(self._folder.is_own, set(writes) - needed):
+                self._folder.remove_own(write)
 
     def obsolete_folders(self) -> list[str]:
         """Data folders that are no longer part of the table and that its owner may delete."""
         with self._lock:
-            stored = [self._describe(f"data/{name}") for name in self._folder.names("data/*")]
-            return sorted(self._folder / name for name in _names(stored) - _names(self._last_commit().writes))
+            stored = set(self._folder.names("write=*/period=*"))
+            return sorted(self._folder / name for name in stored - set(self._live()))
 
-    def _period(self, commit: _Commit) -> Column:
+    def _period(self) -> Column:
         if self.time_column is None:
             return F.lit(UNDATED)
         # A number is much cheaper to compute and to sort by than formatted text.
         date = utc_date(self.time_column)
         day = (F.year(date) * 10_000 + F.month(date) * 100 + F.day(date)).cast("bigint")
-        return F.coalesce(day * 100 + hour_of_day(self.time_column) if commit.hourly else day, F.lit(UNDATED))
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        names = self.schema.names
-        return self._merge(rows.select(names)).select(names) if self._merge else rows.select(names)
-
-    def _scan(self, writes: list[_Write], periods: Collection[int] | None = None) -> DataFrame:
-        paths = [
-            self._folder / f"{write.folder}/period={period}"
-            for write in writes
-            for period in write.periods
-            if periods is None or period in periods
-        ]
-        if not paths:
+        return F.coalesce(day * 100 + hour_of_day(self.time_column) if self._hourly else day, F.lit(UNDATED))
+
+    def _entries(self, prefix: str) -> list[tuple[str, int]]:
+        parts = (name.split(f"/{prefix}") for name in self._folder.names(f"write=*/{prefix}*"))
+        return [(write, int(period)) for write, period in parts]
+
+    def _live(self, periods: Collection[int] | None = None, without: Batch | None = None) -> dict[str, int]:
+        """The data folders that make up the table, with their periods. A write that appears meanwhile is left out."""
+        if periods is not None and not periods:
+            return {}
+        writes = {name for name in self._folder.names("write=*") if not (without and name.endswith(_label(without)))}
+        since = {period: write for write, period in self._entries("_replaces-") if write in writes}
+        return {
+            f"{write}/period={period}": period
+            for write, period in self._entries("period=")
+            if write in writes and write >= since.get(period, "") and (periods is None or period in periods)
+        }
+
+    def _scan(self, names: Collection[str]) -> DataFrame:
+        if not names:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
             return self.spark.range(0).select(nulls).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _write(self, rows: DataFrame, commit: _Commit) -> _Write:
-        folder = self._folder.new_name("data/")
-        rows = self._merged(rows).to(self.schema).withColumn("period", self._period(commit))
-        if self.time_column:
-            rows = rows.sortWithinPartitions("period", self.time_column)
-        rows.write.partitionBy("period").parquet(self._folder / folder)
-        return self._describe(folder)
-
-    def _describe(self, folder: str) -> _Write:
-        names = self._folder.names(f"{folder}/period=*")
-        return _Write(folder, [int(name.removeprefix("period=")) for name in names])
-
-    def _compact(self, commit: _Commit, compactions: int = 0) -> None:
-        peers = [write for write in commit.writes if write.compactions == compactions]
-        if len(peers) < COMPACT_AFTER:
-            return
-        self.vacuum(READER_GRACE)
-        combined = self._write(self._scan(peers), commit)._replace(compactions=compactions + 1)
-        others = [write for write in commit.writes if write.compactions != compactions]
-        self._compact(self._commit(commit, [*others, combined]), compactions + 1)
-
-    def _last_commit(self) -> _Commit:
-        name = self._folder.last_name("commits/*.json")
-        if name is None:
-            return _Commit(self._hourly)
-        commit = _Commit(**json.loads(self._folder.read_text(f"commits/{name}")))
-        return replace(commit, writes=[_Write(*write) for write in commit.writes])
-
-    def _commit(self, previous: _Commit, writes: list[_Write], batch: Batch | None = None) -> _Commit:
-        batches = previous.batches | ({batch.query: batch.number} if batch else {})
-        commit = _Commit(previous.hourly, previous.version + 1, [write for write in writes if write.periods], batches)
-        self._folder.create_text(_commit_name(commit), json.dumps(asdict(commit)))
-        dropped = (_names(previous.writes + writes) - _names(commit.writes)) | {_commit_name(previous)}
-        self._superseded |= dict.fromkeys(filter(self._folder.is_own, dropped), datetime.now(UTC))
-        return commit
-
-
-def _commit_name(commit: _Commit) -> str:
-    return f"commits/{commit.version:012d}.json"
-
-
-def _names(writes: list[_Write]) -> set[str]:
-    periods = {f"{write.folder}/period={period}" for write in writes for period in write.periods}
-    return periods | {write.folder for write in writes}
+        return self.spark.read.schema(self.schema).parquet(*(self._folder / name for name in names))
+
+
+class KeyedTable(Table):
+    """A table whose rows are combined by ``merge`` when they share a ``key``. Reading it is a plain scan.
+
+    ``merge`` must give the same answer when it is applied in steps, to rows that come in any order.
+    """
+
+    def __init__(self, *table, key: Sequence[str], merge: Merge) -> None:
+        super().__init__(*table)
+        self._key = key
+        self._merge = merge
+
+    def upsert(self, rows: DataFrame, batch: Batch | None = None, merge: Merge | None = None) -> None:
+        """Merge rows into the table, rewriting only the periods that hold one of their keys."""
+        with self._lock:
+            if self.has(batch):
+                return
+            merge, names, touched = merge or self._merge, self.schema.names, self.periods()
+            rows = merge(rows.select(names)).select(names)
+            if touched:
+                rows = materialize(rows)
+                stored = self.read(self.periods_of(rows) if self.time_column in self._key else None)
+                hashed = (side.withColumn("key_hash", F.xxhash64(*self._key)) for side in (stored, rows))
+                touched = self.periods_of(matching(*hashed, "key_hash"))
+            self.replace(touched, merge(rows.union(self.read(touched))) if touched else rows, batch)
+
+
+def _label(batch: Batch | None) -> str:
+    return f"-{batch.query}-{batch.number}" if batch else ""

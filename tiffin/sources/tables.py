@@ -4,6 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.schemas import INPUT_TABLES
 
+# Session settings that limit a micro-batch. Without either, it holds 64 MB of files for each core.
+MAX_BATCH_BYTES = "spark.tiffin.maxBytesPerBatch"
+MAX_BATCH_FILES = "spark.tiffin.maxFilesPerBatch"
+_BATCH_BYTES_PER_CORE = 64 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
@@ -13,8 +18,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_stream(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
     """An input table as a stream from its first record; files added later follow.
 
-    ``options`` go to Spark's file source. Use ``maxBytesPerTrigger`` or ``maxFilesPerTrigger`` to work
-    off a large backlog in steps, provided that the files were written in log order.
+    A backlog is worked off in bounded steps, and its files may hold the records in any order. ``options`` go to
+    Spark's file source.
     """
+    if not {"maxbytespertrigger", "maxfilespertrigger"} & set(map(str.lower, options)):
+        files = spark.conf.get(MAX_BATCH_FILES, None)
+        size = spark.conf.get(MAX_BATCH_BYTES, str(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism))
+        options |= {"maxFilesPerTrigger": files} if files else {"maxBytesPerTrigger": size}
     # The file source refuses the plain path of a single file, but takes a glob that matches it.
     return spark.readStream.schema(INPUT_TABLES[name]).options(**options).parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -10,22 +10,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin import shop
-from tiffin.functions.times import MINUTE, from_millis
+from tiffin.functions.times import MINUTE
 from tiffin.operators import couriers, facts, popularity, windows
 from tiffin.operators.enrich import enrich_items
-from tiffin.operators.skew import skew_join
+from tiffin.operators.skew import matching
 from tiffin.sources.store import Batch
-from tiffin.streaming.runner import READ_DISORDER, Job, Progress, start_batches
+from tiffin.streaming.forgetting import forget, remember
+from tiffin.streaming.runner import Job, Progress, start_batches, start_passes
 from tiffin.warehouse import Warehouse
 
 
+def add_to_windows(orders: DataFrame, warehouse: Warehouse, batch: Batch, grace: timedelta = shop.WINDOW_GRACE) -> None:
+    """Count a micro-batch of timed orders in ``warehouse.window_totals``."""
+    warehouse.window_totals.upsert(windows.hopping_totals(orders, grace=grace), batch)
+
+
 def start_window_totals(
     order_events: DataFrame, warehouse: Warehouse, progress: Progress, grace: timedelta = shop.WINDOW_GRACE
 ) -> Job:
     """Keep the orders and revenue of every sliding window in ``warehouse.window_totals``."""
 
     def add(orders: DataFrame, batch: Batch) -> None:
-        warehouse.window_totals.append(windows.hopping_totals(orders, grace=grace), batch)
+        add_to_windows(orders, warehouse, batch, grace)
 
     amounts = facts.timed_orders(order_events).select("ts", "received_at", "price")
     return start_batches(amounts, add, progress, "window_totals")
@@ -41,23 +47,24 @@ def start_category_rankings(
     """Keep each minute's leading categories in ``warehouse.category_rankings``.
 
     A micro-batch stores its tallies, and then only the minutes that it touched are ranked again.
-    Tallies are forgotten once no order can still be in time for their minute.
+    Tallies are forgotten once no unread order can be in time for their minute, which is then never revised.
     """
     stored = warehouse.category_tallies
 
     def revise(orders: DataFrame, batch: Batch) -> None:
         items = facts.item_facts(enrich_items(facts.explode_items(orders), products))
-        minutes = stored.append(popularity.category_tallies(items), batch).select("minute_start").distinct()
-        touched = skew_join(stored.read(stored.periods_of(minutes)), minutes, "minute_start", "left_semi")
+        new = remember(stored, popularity.category_tallies(items), timedelta(0), batch)
+        minutes = new.select("minute_start").distinct()
+        touched = matching(stored.read(stored.periods_of(minutes)), minutes, "minute_start")
         rankings = popularity.popular_categories_per_minute(touched)
-        warehouse.category_rankings.append(rankings.withColumn("revision", F.lit(stored.version())), batch)
+        warehouse.category_rankings.upsert(rankings.withColumn("revision", F.lit(stored.version())), batch)
 
-        if (read_until := orders.agg(F.unix_millis(F.max("received_at"))).first()[0]) is not None:
-            stored.drop_before(from_millis(read_until) - READ_DISORDER - grace - MINUTE)
-            stored.vacuum()
+    def forget_tallies(delivery_lag: timedelta) -> None:
+        forget(stored, MINUTE + grace + delivery_lag, stored.read())
 
     orders = popularity.in_time_for_minute(facts.timed_orders(order_events), grace)
-    return start_batches(orders.select("order_id", "ts", "received_at", "items"), revise, progress, "category_rankings")
+    orders = orders.select("order_id", "ts", "received_at", "items")
+    return start_passes(orders, revise, forget_tallies, progress, "category_rankings")
 
 
 def start_signal_sessions(
@@ -66,7 +73,7 @@ def start_signal_sessions(
     """Keep each order's stretches of unbroken signal in ``warehouse.signal_sessions``; late pings bridge them."""
 
     def add(timed_pings: DataFrame, batch: Batch) -> None:
-        warehouse.signal_sessions.append(couriers.signal_stretches(timed_pings), batch)
+        warehouse.signal_sessions.upsert(couriers.signal_stretches(timed_pings), batch)
 
     in_time = facts.with_grace(facts.timed_events(pings), grace)
     return start_batches(in_time.select("order_id", "ts"), add, progress, "signal_sessions")

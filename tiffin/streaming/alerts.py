@@ -1,6 +1,7 @@
 """Jobs that raise alerts for the kitchen and for customers."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from tiffin import shop
 from tiffin.operators import couriers, facts, kitchen
 from tiffin.operators.skew import narrowed_to
 from tiffin.sources.store import Batch
-from tiffin.streaming.runner import Job, Progress, start_batches, state_on_disk
+from tiffin.streaming.runner import Job, Progress, start_batches
 from tiffin.warehouse import Warehouse
 from tiffin.workspace import materialize
 
@@ -23,13 +24,17 @@ def start_cooking_alerts(
 ) -> Job:
     """Open, close and withdraw alerts in ``warehouse.cooking_alerts``; ``kitchen.raised_alerts`` reads them.
 
-    An event may correct an alert however late it is, so there is no watermark, and the state holds three
-    numbers per order. ``as_of`` replays the stream as it stood at a past instant.
+    The table is the job's only memory, so an event corrects an alert however late it is, for as long as retention
+    keeps the alert. ``as_of`` replays the stream as it stood at a past instant.
     """
+
+    def revise(events: DataFrame, batch: Batch) -> None:
+        merge = partial(kitchen.merge_watches, limit=limit)
+        warehouse.cooking_alerts.upsert(kitchen.cooking_watch(events, limit), batch, merge)
+
     statuses = facts.timed_events(status_events)
-    watch = kitchen.cooking_watch(statuses if as_of is None else facts.until(statuses, as_of), limit)
-    with state_on_disk(warehouse.spark):
-        return start_batches(watch, warehouse.cooking_alerts.append, progress, "cooking_alerts", mode="update")
+    statuses = statuses if as_of is None else facts.until(statuses, as_of)
+    return start_batches(statuses.select("order_id", "ts", "status"), revise, progress, "cooking_alerts")
 
 
 def start_arrival_alerts(
@@ -42,15 +47,13 @@ def start_arrival_alerts(
     """Write one row to ``warehouse.arrival_alerts`` when an order's courier first comes near the customer.
 
     ``known_orders`` is a static table of order records. The alert table itself says who has been told.
+    If an earlier ping of the log is read later, the order's one row is corrected.
     """
-    alerts = warehouse.arrival_alerts
     destinations = materialize(couriers.destinations(facts.timed_orders(known_orders)).where(F.isnotnull("to_lat")))
 
     def announce(timed_pings: DataFrame, batch: Batch) -> None:
         arrivals = couriers.first_arrivals(timed_pings, narrowed_to(destinations, timed_pings, "order_id"), radius_m)
-        if alerts.periods():
-            arrivals = arrivals.join(narrowed_to(alerts.read(), timed_pings, "order_id"), "order_id", "left_anti")
-        alerts.append(arrivals, batch)
+        warehouse.arrival_alerts.upsert(arrivals, batch)
 
     positions = facts.timed_events(pings).select("seq", "order_id", "ts", "delivery_lat", "delivery_lon")
     return start_batches(positions, announce, progress, "arrival_alerts")

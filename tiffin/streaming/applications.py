@@ -1,4 +1,4 @@
-"""The two applications that run several jobs as one."""
+"""The two applications that run several jobs as one, and the answers that come from their stored tables."""
 
 import threading
 from collections.abc import Callable, Collection
@@ -6,15 +6,18 @@ from datetime import UTC, datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tiffin.functions.times import HOUR, MINUTE, floor_to
-from tiffin.operators import catalog, dashboards, facts, lifecycle, lookups
+from tiffin import shop
+from tiffin.functions.times import HOUR, MINUTE, floor_to, instant
+from tiffin.operators import dashboards, facts, lifecycle, lookups, windows
+from tiffin.operators.skew import matching
 from tiffin.session import side_by_side
 from tiffin.sources import quarantine, topics
 from tiffin.sources.feeds import Feed
 from tiffin.sources.store import READER_GRACE, Batch
 from tiffin.streaming import aggregates, enrichment, ingest, statuses
-from tiffin.streaming.runner import Job, Progress, cached, start_batches
+from tiffin.streaming.runner import Job, Progress, cached, caught_up, start_passes
 from tiffin.warehouse import Warehouse
 
 
@@ -27,54 +30,83 @@ def start_order_topology(
     orders_feed: Feed,
     progress: Progress,
 ) -> Job:
-    """Feed one order stream to the status join, the sliding totals and item enrichment."""
+    """Feed one order stream, which is read once, to the status join, the sliding totals and item enrichment."""
+    join = statuses.publishing_join(warehouse, orders_feed, "order_topology")
+
+    def handle(records: DataFrame, batch: Batch) -> None:
+        orders = records.where("is_order")
+        outputs = [
+            lambda: join(records, batch),
+            lambda: aggregates.add_to_windows(orders, warehouse, batch),
+            lambda: enrichment.publish_enriched_lines(orders, batch, warehouse, items_feed),
+        ]
+        with cached(records):
+            side_by_side(records.sparkSession, outputs)
+
+    both = statuses.both_feeds(order_events, status_events)
     return Job.of(
-        lambda: statuses.start_status_join(order_events, status_events, warehouse, orders_feed, progress),
-        lambda: aggregates.start_window_totals(order_events, warehouse, progress),
-        lambda: enrichment.start_item_enrichment(order_events, changes, warehouse, items_feed, progress),
+        lambda: caught_up(partial(enrichment.start_catalog_log, changes, warehouse), progress),
+        lambda: start_passes(both, handle, join.forget, progress, "order_topology"),
     )
 
 
 def start_warehouse_loads(records: DataFrame, products: DataFrame, warehouse: Warehouse, progress: Progress) -> Job:
-    """Decode the raw topics and load the four history tables, their current views and the quarantine.
+    """Decode the raw topics and load the history tables, their current rows, the window totals and the quarantine.
 
-    One query does it all, so every record is decoded once, and catalog changes are applied before the
-    orders that arrive with them. The catalog starts out as the static ``products`` table.
+    The catalog starts out as the static ``products`` table, and its change topic catches up first. One more query
+    does all the rest, so every record is decoded once.
     """
     set_aside = warehouse.quarantine("topics")
-    store_versions = ingest.upsert_with_history(warehouse.order_statuses, warehouse.current_orders)
     store_positions = ingest.upsert_with_history(warehouse.courier_positions, warehouse.current_positions)
-    join = statuses.StatusJoin(warehouse.join_memory("topics"), store_versions)
+    join = statuses.storing_join(warehouse, "topics")
 
-    def store_items(orders: DataFrame, changes: DataFrame, batch: Batch) -> None:
-        warehouse.product_log.append(changes, batch)
-        log = catalog.snapshot_to_changelog(products).unionByName(warehouse.product_log.read())
-        warehouse.order_items.append(facts.item_facts(enrichment.lines_with_products(orders, log)), batch)
+    def store_items(orders: DataFrame, batch: Batch) -> None:
+        lines = enrichment.lines_with_products(orders, warehouse, products)
+        warehouse.order_items.append(facts.item_facts(lines), batch)
 
     def load(raw: DataFrame, batch: Batch) -> None:
-        decoders = (topics.decode_orders, topics.decode_statuses, topics.decode_pings, topics.read_cdc)
+        decoders = (topics.decode_orders, topics.decode_statuses, topics.decode_pings)
         decoded = [quarantine.keep_text_of_rejected(decode(raw), "record_value") for decode in decoders]
-        order_events, status_events, pings, changes = map(quarantine.accepted, decoded)
+        order_events, status_events, pings = map(quarantine.accepted, decoded)
         orders = facts.timed_orders(order_events)
+        rejects = [quarantine.rejected(rows).select(set_aside.schema.names) for rows in decoded]
         loads = [
-            lambda: join(join.arrivals(order_events, status_events), batch),
+            lambda: join(statuses.both_feeds(order_events, status_events), batch),
             lambda: store_positions(facts.delivery_facts(facts.timed_events(pings)), batch),
-            lambda: store_items(orders, changes, batch),
+            lambda: store_items(orders, batch),
+            lambda: aggregates.add_to_windows(orders, warehouse, batch),
             lambda: warehouse.orders.append(facts.order_facts(orders), batch),
+            lambda: set_aside.append(reduce(DataFrame.union, rejects), batch),
         ]
         with cached(*decoded):
             side_by_side(raw.sparkSession, loads)
-            rejects = [quarantine.rejected(rows).select(set_aside.schema.names) for rows in decoded]
-            set_aside.append(reduce(DataFrame.union, rejects), batch)
 
-    return start_batches(records, load, progress, "topics")
+    log_changes = partial(enrichment.log_changes, warehouse=warehouse)
+    follow_catalog = partial(ingest.ingest_topic, topics.read_cdc(records), log_changes, warehouse, name="catalog")
+    events = topics.of_topic(records, topics.ORDERS, topics.STATUSES, topics.PINGS)
+    return Job.of(
+        lambda: caught_up(follow_catalog, progress), lambda: start_passes(events, load, join.forget, progress, "topics")
+    )
 
 
-def stored_dashboard(warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    """The full dashboard as the stored tables give it."""
+def stored_dashboard(
+    warehouse: Warehouse, as_of: datetime, period: timedelta = HOUR, grain: timedelta = MINUTE
+) -> DataFrame:
+    """The full dashboard as the stored tables give it, with a series of the last ``period`` in steps of ``grain``."""
     items = warehouse.order_items.read_between(as_of - MINUTE, as_of)
-    current = lifecycle.current_orders(facts.until(warehouse.order_statuses.read(), as_of))
-    return dashboards.enriched_dashboard(warehouse.orders.read(), items, current, as_of)
+    current = _current_orders_at(warehouse, as_of)
+    return dashboards.enriched_dashboard(warehouse.orders.read(), items, current, as_of, period, grain)
+
+
+def stored_overview(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """Orders and revenue of this minute and the last, from the stored sliding windows alone."""
+    recent = warehouse.window_totals.read_between(as_of - 2 * shop.WINDOW_SIZE, as_of)
+    return windows.overview_from_windows(recent, as_of)
+
+
+def stored_user_orders(warehouse: Warehouse, user_id: int | None = None) -> DataFrame:
+    """The account page's order list of all users, or of the given one, from the stored current orders alone."""
+    return lookups.newest_user_orders(warehouse.current_orders.read(), user_id)
 
 
 def stored_order_pages(warehouse: Warehouse, order_ids: Collection[str] | None = None) -> DataFrame:
@@ -89,6 +121,8 @@ def keep_dashboard_fresh(
     pause: timedelta,
     stop_request: threading.Event,
     clock: Callable[[], datetime] = partial(datetime.now, UTC),
+    period: timedelta = HOUR,
+    grain: timedelta = MINUTE,
 ) -> None:
     """Rewrite ``warehouse.dashboard`` for as long as ``loads`` runs, and expire old rows once an hour."""
     expired_hour = None
@@ -99,9 +133,19 @@ def keep_dashboard_fresh(
             if floor_to(as_of, HOUR) != expired_hour:
                 warehouse.apply_retention(as_of, reader_grace=READER_GRACE)
                 expired_hour = floor_to(as_of, HOUR)
-            warehouse.dashboard.replace(warehouse.dashboard.periods(), stored_dashboard(warehouse, as_of))
-            warehouse.dashboard.vacuum(READER_GRACE)
+            cells = stored_dashboard(warehouse, as_of, period, grain)
+            warehouse.dashboard.replace(warehouse.dashboard.periods(), cells)
             if is_last or stop_request.wait(pause.total_seconds()):
                 return
     finally:
         loads.stop()
+
+
+def _current_orders_at(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """Each order's version at an instant. The history is consulted only for orders that have changed since."""
+    current = warehouse.current_orders.read().drop("versions")
+    changed = current.where(F.col("ts") > instant(as_of))
+    if changed.isEmpty():
+        return current
+    history = matching(facts.until(warehouse.order_statuses.read(), as_of), changed, "order_id")
+    return facts.until(current, as_of).unionByName(lifecycle.current_orders(history))

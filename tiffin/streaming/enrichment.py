@@ -1,37 +1,60 @@
 """Jobs that keep the catalog, and that publish orders together with what is known about them.
 
-A ``products`` argument is a static table. Jobs that follow a changing catalog take a stream of ``changes``.
+A ``products`` argument is a static table. Jobs that follow a changing catalog take a stream of ``changes``,
+or read the published feed (see ``product_feed``).
 """
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators import delivery, enrich, facts
-from tiffin.operators.skew import narrowed_to, skew_join
+from tiffin.functions.times import millis
+from tiffin.operators import catalog, enrich, facts
+from tiffin.operators.skew import narrowed_to
 from tiffin.sources import messages
 from tiffin.sources.feeds import Feed, event_writer, write_events
 from tiffin.sources.store import Batch
+from tiffin.streaming import dimensions
 from tiffin.streaming.runner import Job, Progress, caught_up, start_batches, start_writer
 from tiffin.warehouse import Warehouse
-from tiffin.workspace import materialize
 
 
 def start_catalog_upsert(changes: DataFrame, warehouse: Warehouse, progress: Progress) -> Job:
     """Merge inserts, updates and deletes into ``warehouse.products``."""
-    return start_batches(changes, warehouse.products.append, progress, "products")
+    return start_batches(changes, warehouse.products.upsert, progress, "products")
 
 
 def start_catalog_log(changes: DataFrame, warehouse: Warehouse, progress: Progress) -> Job:
-    """Append every change to ``warehouse.product_log``."""
-    return start_batches(changes, warehouse.product_log.append, progress, "product_log")
+    """Add every dated change to ``warehouse.product_log``."""
+    needed = changes.select("seq", "product_id", "after_row", "ts_ms")
+    return start_batches(needed, partial(log_changes, warehouse=warehouse), progress, "product_log")
 
 
-def lines_with_products(orders: DataFrame, product_log: DataFrame) -> DataFrame:
-    """The lines of a micro-batch of timed orders, each with its product as it was then."""
-    lines = facts.explode_items(orders)
-    return enrich.enrich_items_asof(lines, narrowed_to(product_log, lines, "product_id"))
+def log_changes(changes: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
+    """Add a micro-batch of changes to ``warehouse.product_log``. Tombstones have no time and drop out."""
+    since = F.timestamp_millis(F.least(F.greatest("ts_ms", F.lit(0)), F.lit(millis(datetime.max))))
+    dated = changes.where(F.isnotnull("ts_ms"))
+    dimensions.add_changes(warehouse.product_log, dated, "product_id", ["ts_ms", "seq"], since, batch)
+
+
+def lines_with_products(orders: DataFrame, warehouse: Warehouse, first_products: DataFrame | None = None) -> DataFrame:
+    """The lines of a micro-batch of timed orders, each with its product as it was then.
+
+    ``first_products`` is the product table from before the first logged change, if the log does not start with it.
+    """
+    lines = facts.explode_items(orders.select("seq", "order_id", "created_at", "ts", "items"))
+    changes = dimensions.changes_for(warehouse.product_log, lines, "product_id", "ts")
+    if first_products is not None:
+        snapshot = catalog.snapshot_to_changelog(narrowed_to(first_products, lines, "product_id"))
+        changes = changes.unionByName(snapshot, allowMissingColumns=True)
+    return enrich.enrich_items_asof(lines, changes)
+
+
+def publish_enriched_lines(orders: DataFrame, batch: Batch, warehouse: Warehouse, target: Feed) -> None:
+    """Publish the ``lines_with_products`` of a micro-batch."""
+    write_events(messages.encode_enriched_lines(lines_with_products(orders, warehouse)), target, batch)
 
 
 def start_item_enrichment(
@@ -42,11 +65,7 @@ def start_item_enrichment(
     The change log catches up first, and every micro-batch reads it anew, so changes apply without a
     restart. A change that reaches the log only after an order was handled does not revise that order.
     """
-
-    def publish(orders: DataFrame, batch: Batch) -> None:
-        lines = lines_with_products(orders, warehouse.product_log.read())
-        write_events(messages.encode_enriched_lines(lines), target, batch)
-
+    publish = partial(publish_enriched_lines, warehouse=warehouse, target=target)
     orders = facts.timed_orders(order_events).select("seq", "order_id", "created_at", "ts", "items")
     return Job.of(
         lambda: caught_up(partial(start_catalog_log, changes, warehouse), progress),
@@ -86,10 +105,3 @@ def start_placed_statuses(order_events: DataFrame, target: Feed, progress: Progr
     """Publish the first status event of every order as it arrives."""
     records = messages.encode_statuses(facts.placed_statuses(order_events))
     return start_writer(event_writer(records, target), progress, "placed_statuses")
-
-
-def start_travel_estimates(order_events: DataFrame, users: DataFrame, target: Feed, progress: Progress) -> Job:
-    """Publish the distance and travel time to the customer of every order as it arrives; null if that is unknown."""
-    trips = materialize(delivery.home_trips(users).drop("lat", "lon"))
-    orders = skew_join(order_events.where(F.isnotnull("order_id")), trips, "user_id", "left")
-    return start_writer(event_writer(messages.encode_travel_estimates(orders), target), progress, "travel_estimates")

@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.columns import record
 from tiffin.functions.times import parse_time
 from tiffin.operators import facts
 from tiffin.operators.enrich import enrich_items
 from tiffin.operators.quality import with_fingerprint
-from tiffin.operators.ranking import first_per_group
-from tiffin.operators.skew import narrowed_to
+from tiffin.operators.skew import narrowed_to, skew_join
 from tiffin.sources import messages, quarantine, topics
 from tiffin.sources.feeds import Feed, stream_events
-from tiffin.sources.store import Batch, Table
+from tiffin.sources.store import Batch, KeyedTable, Table
 from tiffin.streaming.runner import Job, Progress, Sink, cached, start_batches
 from tiffin.warehouse import Warehouse
 
@@ -29,12 +27,17 @@ def ingest_topic(decoded: DataFrame, sink: Sink, warehouse: Warehouse, progress:
     return start_batches(quarantine.keep_text_of_rejected(decoded, "record_value"), load, progress, name)
 
 
-def upsert_with_history(history: Table, current: Table) -> Sink:
+def start_quarantine(rejected: DataFrame, warehouse: Warehouse, progress: Progress, name: str) -> Job:
+    """Store a stream of undecodable topic records in ``warehouse.quarantine(name)``."""
+    return start_batches(rejected, warehouse.quarantine(name).append, progress, f"quarantine-{name}")
+
+
+def upsert_with_history(history: Table, current: KeyedTable) -> Sink:
     """A sink that appends every row to ``history`` and upserts it into ``current``, in whatever order rows come."""
 
     def store(rows: DataFrame, batch: Batch) -> None:
         stored = history.append(rows, batch)
-        current.append(stored.withColumn("versions", F.lit(1)), batch)
+        current.upsert(stored.withColumn("versions", F.lit(1)), batch)
 
     return store
 
@@ -72,9 +75,7 @@ def start_position_tables(pings: DataFrame, warehouse: Warehouse, progress: Prog
 
 def start_feed_tables(items_feed: Feed, orders_feed: Feed, warehouse: Warehouse, progress: Progress) -> Job:
     """Load the two feeds that the order topology publishes into the item, version and current order tables."""
-    lines = messages.decode_enriched_lines(stream_events(warehouse.spark, items_feed))
-    product = record(name="name", category="category", image="image", price="catalog_price")
-    items = facts.item_facts(lines.withColumn("product", product))
+    items = facts.item_facts(messages.decode_lines_with_products(stream_events(warehouse.spark, items_feed)))
     versions = messages.decode_enriched_orders(stream_events(warehouse.spark, orders_feed))
     store_versions = upsert_with_history(warehouse.order_statuses, warehouse.current_orders)
     return Job.of(
@@ -88,15 +89,16 @@ def start_order_dedupe(order_events: DataFrame, warehouse: Warehouse, progress:
 
     A retry may come any time later, so no watermark could ever drop state. The table itself serves as the
     memory instead: copies share their order time, so only the fingerprints of those periods are read.
+    If the first copy is read after a later one, it takes that one's place.
     """
     table = warehouse.distinct_order_events
 
     def load(records: DataFrame, batch: Batch) -> None:
         records = with_fingerprint(records).withColumn("ts", parse_time("created_at"))
-        firsts = first_per_group(records, ["fingerprint"], ["seq"])
         if table.periods():
             seen = narrowed_to(table.read(table.periods_of(records)), records, "fingerprint")
-            firsts = firsts.join(seen, "fingerprint", "left_anti")
-        table.append(firsts, batch)
+            seen = seen.select("fingerprint", F.col("seq").alias("seen_seq"))
+            records = skew_join(records, seen, "fingerprint", "left_anti", F.col("seen_seq") <= F.col("seq"))
+        table.upsert(records, batch)
 
     return start_batches(order_events.where(F.isnotnull("order_id")), load, progress, "distinct_order_events")

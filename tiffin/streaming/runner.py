@@ -1,12 +1,14 @@
 """Starting, awaiting and stopping streaming jobs."""
 
 import threading
+import time
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import InheritableThread
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tiffin.functions.times import millis
@@ -15,16 +17,6 @@ from tiffin.sources.store import Batch
 # Takes one micro-batch, and must be able to take the same one again.
 Sink = Callable[[DataFrame, Batch], object]
 
-# How far a log may be read out of its order of receipt, as happens between the partitions of a topic.
-# Jobs keep what they remember for this much longer than a punctual reader would need it.
-READ_DISORDER = timedelta(minutes=15)
-
-# State grows with traffic, so it is kept on the executors' disks rather than on their heaps.
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 # Set in each query's private copy of the session. A small cached batch then makes few files, and
 # those have statistics on their timestamps.
 _BATCH_SETTINGS = {
@@ -32,6 +24,7 @@ _BATCH_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 _POLL_SECONDS = 0.25
+_UPKEEP_SECONDS = 600
 
 
 @dataclass(frozen=True)
@@ -40,16 +33,20 @@ class Progress:
 
     With an ``interval`` the job runs until it is stopped. Without one, it works off what has arrived
     and ends. Either way, starting it with the same ``checkpoint`` folder resumes where it left off.
+
+    ``delivery_lag`` is how long after newer records an older one may still be added to the input. The order
+    within what has arrived never matters.
     """
 
     checkpoint: str
     interval: timedelta | None = None
+    delivery_lag: timedelta = timedelta(hours=1)
 
 
 class Job:
     """Streaming queries that run, fail and stop together."""
 
-    def __init__(self, queries: Iterable[StreamingQuery] = ()) -> None:
+    def __init__(self, queries: Iterable["StreamingQuery | _Passes"] = ()) -> None:
         self.queries = list(queries)
 
     @classmethod
@@ -88,6 +85,44 @@ class Job:
                 query.stop()
 
 
+class _Passes(InheritableThread):
+    """A query that is run to the end of its input again and again. To a ``Job`` it looks like a single one."""
+
+    def __init__(self, start: Callable[[], Job], upkeep: Callable[[], None], interval: timedelta | None) -> None:
+        super().__init__(self._repeat, args=(start(), start, upkeep, interval), daemon=True)
+        self._stop_request = threading.Event()
+        self._error: Exception | None = None
+        self.start()
+
+    @property
+    def isActive(self) -> bool:
+        return self.is_alive()
+
+    def exception(self) -> Exception | None:
+        return self._error
+
+    def awaitTermination(self, timeout: float) -> None:
+        self.join(timeout)
+
+    def stop(self) -> None:
+        self._stop_request.set()
+        self.join()
+
+    def _repeat(self, job: Job, start: Callable[[], Job], upkeep: Callable, interval: timedelta | None) -> None:
+        next_upkeep = time.monotonic()
+        try:
+            while True:
+                job.wait(self._stop_request)
+                if not self._stop_request.is_set() and time.monotonic() >= next_upkeep:
+                    upkeep()
+                    next_upkeep = time.monotonic() + _UPKEEP_SECONDS
+                if interval is None or self._stop_request.wait(interval.total_seconds()):
+                    return
+                job = start()
+        except Exception as error:
+            self._error = error
+
+
 def start_writer(writer: DataStreamWriter, progress: Progress, name: str) -> Job:
     """Start a query whose checkpoint is the folder ``name`` under the job's."""
     if progress.interval is None:
@@ -97,7 +132,7 @@ def start_writer(writer: DataStreamWriter, progress: Progress, name: str) -> Job
     return Job([writer.option("checkpointLocation", f"{progress.checkpoint}/{name}").start()])
 
 
-def start_batches(stream: DataFrame, sink: Sink, progress: Progress, name: str, mode: str = "append") -> Job:
+def start_batches(stream: DataFrame, sink: Sink, progress: Progress, name: str) -> Job:
     """Start a query that gives each micro-batch to ``sink``. After a stop, the last one may come again."""
 
     def identified(rows: DataFrame, number: int) -> None:
@@ -105,7 +140,21 @@ def start_batches(stream: DataFrame, sink: Sink, progress: Progress, name: str,
             rows.sparkSession.conf.set(key, value)
         sink(rows, Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
-    return start_writer(stream.writeStream.outputMode(mode).foreachBatch(identified), progress, name)
+    return start_writer(stream.writeStream.foreachBatch(identified), progress, name)
+
+
+def start_passes(
+    stream: DataFrame, sink: Sink, forget: Callable[[timedelta], None], progress: Progress, name: str
+) -> Job:
+    """Like ``start_batches``, and call ``forget`` with the delivery lag at moments when all input has been read.
+
+    Only Spark's available-now trigger tells when that is, so a live job repeats it.
+    """
+
+    def start() -> Job:
+        return start_batches(stream, sink, Progress(progress.checkpoint), name)
+
+    return Job([_Passes(start, lambda: forget(progress.delivery_lag), progress.interval)])
 
 
 def caught_up(start: Callable[[Progress], Job], progress: Progress) -> Job:
@@ -124,16 +173,3 @@ def cached(*frames: DataFrame) -> Iterator[None]:
     finally:
         for rows in frames:
             rows.unpersist()
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give the queries started inside a RocksDB state store, unless the session has chosen otherwise."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -1,121 +1,101 @@
 """The join of the order stream with the status stream, and the jobs built on it.
 
-Each micro-batch is joined with itself and with a table of earlier records that may still find a partner.
-Spark's built-in stream-to-stream join is not used, for three reasons: it cannot split the state of a hot
-order id, one producer's wrong clock moves its watermark past good records, and its row-by-row state
-access makes working off a backlog several times slower.
+Both feeds are appended to a table that is laid out by time. Each micro-batch is then an ordinary batch join: of its
+records with each other, and with the stored ones that have their ids and are near them in time. Spark's
+stream-to-stream join is not used, because its watermark drops good records when files are read out of order or one
+producer's clock is wrong, and because it cannot split a hot order id.
 """
 
-from datetime import datetime, timedelta
-from typing import NamedTuple
+from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin import shop
-from tiffin.functions.times import HOUR, floor_to, from_millis, instant, millis
+from tiffin.functions.times import from_millis, millis
 from tiffin.operators import facts
 from tiffin.operators.lifecycle import join_statuses
+from tiffin.operators.skew import narrowed_to
 from tiffin.sources import messages
 from tiffin.sources.feeds import Feed, write_events
 from tiffin.sources.store import Batch, Table
+from tiffin.streaming.forgetting import forget, remember
 from tiffin.streaming.ingest import upsert_with_history
-from tiffin.streaming.runner import READ_DISORDER, Job, Progress, Sink, cached, start_batches
+from tiffin.streaming.runner import Job, Progress, Sink, start_passes
 from tiffin.warehouse import Warehouse
 
 
-def start_status_join(
-    order_events: DataFrame, status_events: DataFrame, warehouse: Warehouse, target: Feed, progress: Progress
-) -> Job:
-    """Publish one enriched order for every pair of an order record and a status event."""
+@dataclass(frozen=True)
+class StatusJoin:
+    """Turns micro-batches of ``both_feeds`` into the versions of ``lifecycle.join_statuses``, each exactly once.
 
-    def publish(versions: DataFrame, batch: Batch) -> None:
-        write_events(messages.encode_enriched_orders(versions), target, batch)
+    Records received more than ``grace`` after their time are dropped. Every other one finds all its
+    partners, in whatever order and batches they come.
+    """
 
-    join = StatusJoin(warehouse.join_memory("enriched_orders"), publish)
-    return start_batches(join.arrivals(order_events, status_events), join, progress, "enriched_orders")
+    recent: Table
+    deliver: Sink
+    within: timedelta = shop.STATUS_REACH
+    grace: timedelta = shop.STATUS_GRACE
 
+    def __call__(self, records: DataFrame, batch: Batch) -> None:
+        new = remember(self.recent, facts.with_grace(records, self.grace), self.within, batch)
+        if self.recent.periods(without=batch):
+            earlier = self._possible_partners(new, batch)
+            self.deliver(self._pairs(new, new.union(earlier)).union(self._pairs(earlier, new)), batch)
+        else:
+            self.deliver(self._pairs(new, new), batch)
 
-def start_status_tables(
-    order_events: DataFrame, status_events: DataFrame, warehouse: Warehouse, progress: Progress
-) -> Job:
-    """Keep every version in ``warehouse.order_statuses`` and the newest in ``warehouse.current_orders``."""
-    store = upsert_with_history(warehouse.order_statuses, warehouse.current_orders)
-    join = StatusJoin(warehouse.join_memory("order_statuses"), store)
-    return start_batches(join.arrivals(order_events, status_events), join, progress, "order_statuses")
+    def forget(self, delivery_lag: timedelta) -> None:
+        """With all input read, drop the records that no later one can match."""
+        feeds = (self.recent.read().where(side) for side in ("is_order", "NOT is_order"))
+        forget(self.recent, self.within + self.grace + delivery_lag, *feeds)
 
+    def _possible_partners(self, new: DataFrame, batch: Batch) -> DataFrame:
+        ts, reach = F.unix_millis("ts"), millis(self.within)
+        span = new.agg(F.min(ts) - reach, F.max(ts) + reach).first()
+        periods = [] if None in tuple(span) else self.recent.periods(*map(from_millis, span))
+        return narrowed_to(self.recent.read(periods, without=batch), new, "order_id").select(new.columns)
 
-class _Span(NamedTuple):
-    """For one feed's records in a batch: when their partners can be timed, and the latest time of receipt."""
+    def _pairs(self, orders_from: DataFrame, events_from: DataFrame) -> DataFrame:
+        return join_statuses(orders_from.where("is_order"), events_from.where("NOT is_order"), self.within)
 
-    partners_from: datetime
-    partners_until: datetime
-    read_until: datetime
 
+def both_feeds(order_events: DataFrame, status_events: DataFrame) -> DataFrame:
+    """The timed records of both feeds as one, told apart by ``is_order``."""
+    shared = ["seq", "order_id", "ts", "ts_text", "received_at"]
+    orders = facts.timed_orders(order_events).select(*shared, "created_at", "user_id", "price", "items")
+    events = facts.timed_events(status_events).select(*shared, "status", F.lit(False).alias("is_order"))
+    return orders.withColumn("is_order", F.lit(True)).unionByName(events, allowMissingColumns=True)
 
-def _time_spans(arrivals: DataFrame, within: timedelta) -> dict[bool, _Span]:
-    ts, reach = F.unix_millis("ts"), millis(within)
-    feeds = arrivals.groupBy("is_order").agg(F.min(ts) - reach, F.max(ts) + reach, F.unix_millis(F.max("received_at")))
-    return {is_order: _Span(*map(from_millis, times)) for is_order, *times in feeds.collect()}
 
+def publishing_join(warehouse: Warehouse, target: Feed, name: str) -> StatusJoin:
+    """A join that publishes each version as an enriched order."""
 
-class StatusJoin:
-    """Turns micro-batches of ``arrivals`` into the versions of ``lifecycle.join_statuses``, each exactly once.
+    def publish(versions: DataFrame, batch: Batch) -> None:
+        write_events(messages.encode_enriched_orders(versions), target, batch)
+
+    return StatusJoin(warehouse.recent_records(name), publish)
+
+
+def storing_join(warehouse: Warehouse, name: str) -> StatusJoin:
+    """A join that keeps ``warehouse.order_statuses`` and ``warehouse.current_orders``."""
+    store = upsert_with_history(warehouse.order_statuses, warehouse.current_orders)
+    return StatusJoin(warehouse.recent_records(name), store)
+
+
+def start_status_join(
+    order_events: DataFrame, status_events: DataFrame, warehouse: Warehouse, target: Feed, progress: Progress
+) -> Job:
+    """Publish one enriched order for every pair of an order record and a status event."""
+    join = publishing_join(warehouse, target, "enriched_orders")
+    return start_passes(both_feeds(order_events, status_events), join, join.forget, progress, "enriched_orders")
 
-    Records received more than ``grace`` after their time are dropped. Every other one finds all its
-    partners, whichever comes first, and leaves ``memory`` once no partner can still come in time.
-    """
 
-    def __init__(
-        self,
-        memory: Table,
-        deliver: Sink,
-        within: timedelta = shop.STATUS_REACH,
-        grace: timedelta = shop.STATUS_GRACE,
-    ) -> None:
-        self._memory = memory
-        self._deliver = deliver
-        self._within = within
-        self._grace = grace
-        # How far each log has been read. Losing this in a restart only puts off forgetting.
-        self._read_until: dict[bool, datetime] = {}
-
-    def arrivals(self, order_events: DataFrame, status_events: DataFrame) -> DataFrame:
-        """The records of both feeds that came in time, as one feed."""
-        orders = facts.timed_orders(order_events).withColumn("is_order", F.lit(True))
-        events = facts.timed_events(status_events).withColumn("is_order", F.lit(False))
-        both = orders.unionByName(events, allowMissingColumns=True)
-        return facts.with_grace(both, self._grace).select(*self._memory.schema.names, "received_at")
-
-    def __call__(self, arrivals: DataFrame, batch: Batch) -> None:
-        # Remembering is the last step, so a batch that is remembered has been delivered.
-        if self._memory.has(batch):
-            return
-        with cached(arrivals):
-            spans = _time_spans(arrivals, self._within)
-            self._read_until |= {is_order: span.read_until for is_order, span in spans.items()}
-            self._deliver(self._new_versions(arrivals.drop("received_at"), spans), batch)
-            self._remember(arrivals, batch)
-
-    def _new_versions(self, new: DataFrame, spans: dict[bool, _Span]) -> DataFrame:
-        """The pairs of two new records, and of a new record with a remembered one that is near enough in time."""
-
-        def pairs(orders_from: DataFrame, events_from: DataFrame) -> DataFrame:
-            return join_statuses(orders_from.where("is_order"), events_from.where("NOT is_order"), self._within)
-
-        versions = pairs(new, new)
-        for is_order, span in spans.items():
-            if periods := self._memory.periods(span.partners_from, span.partners_until):
-                earlier = self._memory.read(periods)
-                versions = versions.union(pairs(new, earlier) if is_order else pairs(earlier, new))
-        return versions
-
-    def _remember(self, arrivals: DataFrame, batch: Batch) -> None:
-        if len(self._read_until) < 2:
-            self._memory.append(arrivals, batch)
-            return
-        # Cut at a whole hour, so that forgetting drops folders and rewrites none.
-        horizon = floor_to(min(self._read_until.values()) - READ_DISORDER - self._grace - self._within, HOUR)
-        self._memory.append(arrivals.where(F.col("ts") >= instant(horizon)), batch)
-        self._memory.drop_before(horizon)
-        self._memory.vacuum()
+def start_status_tables(
+    order_events: DataFrame, status_events: DataFrame, warehouse: Warehouse, progress: Progress
+) -> Job:
+    """Keep every version in ``warehouse.order_statuses`` and the newest in ``warehouse.current_orders``."""
+    join = storing_join(warehouse, "order_statuses")
+    return start_passes(both_feeds(order_events, status_events), join, join.forget, progress, "order_statuses")

@@ -1,6 +1,6 @@
 """The tables that the jobs maintain under one root folder, and their upkeep."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import cached_property, partial
 
@@ -11,19 +11,24 @@ from tiffin import shop
 from tiffin.operators.couriers import merge_sessions
 from tiffin.operators.dashboards import CELL_TYPES
 from tiffin.operators.facts import final_orders, order_facts
-from tiffin.operators.ranking import newest_row
+from tiffin.operators.kitchen import merge_watches
+from tiffin.operators.ranking import first_per_group, newest_row
 from tiffin.operators.skew import narrowed_to
 from tiffin.operators.windows import add_window_totals
-from tiffin.schemas import INPUT_TABLES, ITEMS, PRODUCT
+from tiffin.schemas import INPUT_TABLES, ITEMS, PRODUCT, USER_CHANGES
 from tiffin.session import side_by_side
 from tiffin.sources.files import Folder
-from tiffin.sources.store import Table
+from tiffin.sources.store import KeyedTable, Merge, Table
 from tiffin.workspace import materialize
 
 _VERSION = f"""order_id string, user_id bigint, price double, items {ITEMS}, status string, ts timestamp,
     order_seq bigint, status_seq bigint"""
 _POSITION = """order_id string, ts timestamp, status string, delivery_lat double, delivery_lon double,
     location struct<lon: double, lat: double>, seq bigint"""
+_EXPIRING = (
+    *("orders", "order_items", "order_statuses", "courier_positions", "current_orders", "current_positions"),
+    *("status_log", "window_totals", "category_rankings", "cooking_alerts", "signal_sessions"),
+)
 
 
 class Warehouse:
@@ -33,6 +38,7 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self._hourly = hourly
+        self._quarantines: dict[str, Table] = {}
 
     @cached_property
     def orders(self) -> Table:
@@ -49,9 +55,11 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/final_orders", schema, "ts")
 
     @cached_property
-    def distinct_order_events(self) -> Table:
+    def distinct_order_events(self) -> KeyedTable:
         """The order feed without re-sent records."""
-        return self._timed("distinct_order_events", f"{INPUT_TABLES['order_events']}, ts timestamp, fingerprint binary")
+        schema = f"{INPUT_TABLES['order_events']}, ts timestamp, fingerprint binary"
+        merge = partial(first_per_group, key=["fingerprint"], order=["seq"])
+        return self._keyed("distinct_order_events", schema, "ts", ["fingerprint", "ts"], merge)
 
     @cached_property
     def order_items(self) -> Table:
@@ -73,10 +81,10 @@ class Warehouse:
         return self._timed("order_statuses", _VERSION)
 
     @cached_property
-    def current_orders(self) -> Table:
+    def current_orders(self) -> KeyedTable:
         """Each order's newest version, and how many it has had."""
         merge = partial(newest_row, key=["order_id"], recency=["ts", "status_seq", "order_seq"], added_up=["versions"])
-        return self._keyed("current_orders", f"{_VERSION}, versions bigint", merge)
+        return self._keyed("current_orders", f"{_VERSION}, versions bigint", "ts", ["order_id"], merge)
 
     @cached_property
     def courier_positions(self) -> Table:
@@ -84,63 +92,73 @@ class Warehouse:
         return self._timed("courier_positions", _POSITION)
 
     @cached_property
-    def current_positions(self) -> Table:
+    def current_positions(self) -> KeyedTable:
         """Each order's newest ping, and how many it has had."""
         merge = partial(newest_row, key=["order_id"], recency=["ts", "seq"], added_up=["versions"])
-        return self._keyed("current_positions", f"{_POSITION}, versions bigint", merge)
+        return self._keyed("current_positions", f"{_POSITION}, versions bigint", "ts", ["order_id"], merge)
 
     @cached_property
     def product_log(self) -> Table:
-        """Every change of the catalog."""
-        return Table(
-            self.spark, f"{self.root}/product_log", f"seq bigint, product_id string, after_row {PRODUCT}, ts_ms bigint"
-        )
+        """Every dated change of the catalog; see ``streaming.dimensions``."""
+        return self._change_log("product_log", f"seq bigint, product_id string, after_row {PRODUCT}, ts_ms bigint")
 
     @cached_property
-    def products(self) -> Table:
+    def published_products(self) -> Table:
+        """Every record of the product feed; see ``streaming.dimensions``."""
+        schema = f"seq bigint, product_id string, after_row {PRODUCT}, received_at timestamp"
+        return self._change_log("published_products", schema)
+
+    @cached_property
+    def user_homes(self) -> Table:
+        """Every move of a customer; see ``streaming.dimensions``."""
+        return self._change_log("user_homes", USER_CHANGES)
+
+    @cached_property
+    def products(self) -> KeyedTable:
         """Each product's last change. Deletes stay, so that an older change cannot revive a product."""
+        schema = f"product_id string, seq bigint, after_row {PRODUCT}"
         merge = partial(newest_row, key=["product_id"], recency=["seq"])
-        return self._keyed("products", f"product_id string, seq bigint, after_row {PRODUCT}", merge)
+        return self._keyed("products", schema, None, ["product_id"], merge)
 
     @cached_property
-    def window_totals(self) -> Table:
-        """Orders and revenue per sliding window. Its size does not depend on traffic, so it is always daily."""
+    def window_totals(self) -> KeyedTable:
+        """Orders and revenue per sliding window."""
         schema = "window_start timestamp, window_end timestamp, orders bigint, revenue double"
-        return Table(self.spark, f"{self.root}/window_totals", schema, "window_start", merge=add_window_totals)
+        return self._keyed("window_totals", schema, "window_start", ["window_start"], add_window_totals)
 
     @cached_property
     def category_tallies(self) -> Table:
         """What ``category_rankings`` is recomputed from."""
-        schema = "minute_start timestamp, category string, order_id string, line_count bigint, quantity bigint"
+        schema = """minute_start timestamp, category string, order_id string, line_count bigint, quantity bigint,
+            received_at timestamp"""
         return self._timed("category_tallies", schema, "minute_start")
 
     @cached_property
-    def category_rankings(self) -> Table:
+    def category_rankings(self) -> KeyedTable:
         """The leading categories of each minute, as last revised."""
         schema = """minute_start timestamp, place int, category string, line_count bigint, orders bigint,
             quantity bigint, revision bigint"""
         merge = partial(newest_row, key=["minute_start", "place"], recency=["revision"])
-        return Table(self.spark, f"{self.root}/category_rankings", schema, "minute_start", merge=merge)
+        return self._keyed("category_rankings", schema, "minute_start", ["minute_start", "place"], merge)
 
     @cached_property
-    def cooking_alerts(self) -> Table:
+    def cooking_alerts(self) -> KeyedTable:
         """Each cooked order's alert, as last revised."""
-        schema = "order_id string, cooking_from timestamp, resolved_at timestamp, state string, revision bigint"
-        return self._keyed("cooking_alerts", schema, partial(newest_row, key=["order_id"], recency=["revision"]))
+        schema = "order_id string, cooking_from timestamp, resolved_at timestamp, ts timestamp, state string"
+        return self._keyed("cooking_alerts", schema, "ts", ["order_id"], merge_watches)
 
     @cached_property
-    def arrival_alerts(self) -> Table:
+    def arrival_alerts(self) -> KeyedTable:
         """The one alert of each order whose courier has come near."""
-        return self._timed(
-            "arrival_alerts", "order_id string, user_id bigint, ping_seq bigint, ts timestamp, distance_m double"
-        )
+        schema = "order_id string, user_id bigint, ping_seq bigint, ts timestamp, distance_m double"
+        merge = partial(first_per_group, key=["order_id"], order=["ping_seq"])
+        return self._keyed("arrival_alerts", schema, "ts", ["order_id"], merge)
 
     @cached_property
-    def signal_sessions(self) -> Table:
+    def signal_sessions(self) -> KeyedTable:
         """Each order's stretches of unbroken signal."""
-        return self._keyed(
-            "signal_sessions", "order_id string, first_ts timestamp, last_ts timestamp, pings bigint", merge_sessions
-        )
+        schema = "order_id string, first_ts timestamp, last_ts timestamp, pings bigint"
+        return self._keyed("signal_sessions", schema, "last_ts", ["order_id"], merge_sessions)
 
     @cached_property
     def dashboard(self) -> Table:
@@ -150,14 +168,16 @@ class Warehouse:
 
     def quarantine(self, job: str) -> Table:
         """The topic records that a streaming job could not use."""
-        schema = f"{INPUT_TABLES['topic_records']}, reason string"
-        return self._timed(f"quarantine/{job}", schema, "received_at")
+        if job not in self._quarantines:
+            schema = f"{INPUT_TABLES['topic_records']}, reason string"
+            self._quarantines[job] = self._timed(f"quarantine/{job}", schema, "received_at")
+        return self._quarantines[job]
 
-    def join_memory(self, job: str) -> Table:
-        """The order records and status events that a job's join may still need. It spans a few hours."""
+    def recent_records(self, job: str) -> Table:
+        """The order records and status events that a job's join may still need."""
         schema = f"""is_order boolean, seq bigint, order_id string, ts timestamp, ts_text string,
-            user_id bigint, price double, items {ITEMS}, status string"""
-        return Table(self.spark, f"{self.root}/join_memory/{job}", schema, "ts", hourly=True)
+            user_id bigint, price double, items {ITEMS}, status string, received_at timestamp"""
+        return self._timed(f"recent_records/{job}", schema)
 
     def feed(self, name: str) -> str:
         """The folder for a published feed that has no other target."""
@@ -173,20 +193,25 @@ class Warehouse:
         }
 
     def expiring_tables(self) -> list[Table]:
-        """The history tables and the current views of them."""
-        return [*self.history_tables().values(), self.current_orders, self.current_positions]
+        """The history tables, what is derived from them, and the quarantine.
+
+        Change logs, distinct orders and arrival alerts stay, because a record may refer to them however late.
+        """
+        folder = Folder(self.spark, self.root)
+        stored = [getattr(self, name) for name in folder.names("*") if name in _EXPIRING]
+        return [*stored, *(self.quarantine(name.split("/")[1]) for name in folder.names("quarantine/*"))]
 
     def apply_retention(
         self, as_of: datetime, keep: timedelta = shop.RETENTION, reader_grace: timedelta = timedelta(0)
     ) -> None:
         """Take rows older than ``keep`` out of the ``expiring_tables``, and free the space.
 
-        Running it again, also after an interruption, is harmless. See ``Table.vacuum`` for what is deleted.
+        Running it again, also after an interruption, is harmless. See ``Table.remove_replaced`` for what is deleted.
         """
 
         def expire(table: Table) -> None:
             table.delete_until(as_of - keep)
-            table.vacuum(reader_grace)
+            table.remove_replaced(reader_grace)
 
         side_by_side(self.spark, [partial(expire, table) for table in self.expiring_tables()])
 
@@ -215,5 +240,8 @@ class Warehouse:
     def _timed(self, name: str, schema: str, time_column: str = "ts") -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, time_column, self._hourly)
 
-    def _keyed(self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema, merge=merge)
+    def _change_log(self, name: str, schema: str) -> Table:
+        return self._timed(name, f"{schema}, superseded_at timestamp", "superseded_at")
+
+    def _keyed(self, name: str, schema: str, time_column: str | None, key: Sequence[str], merge: Merge) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/{name}", schema, time_column, self._hourly, key=key, merge=merge)
