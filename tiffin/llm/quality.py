@@ -47,7 +47,7 @@ class QualityModel:
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", cost: float = 4.0, max_rows: int = MAX_TRAINING_ROWS
+    docs: DataFrame, labels: DataFrame, label: str = "quality", cost: float = 1.0, max_rows: int = MAX_TRAINING_ROWS
 ) -> QualityModel:
     """Learn from the texts of at most ``max_rows`` labelled documents; ``label`` is 1 for good and 0 for bad.
 
