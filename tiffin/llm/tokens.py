@@ -1,15 +1,16 @@
 """Token ids and token counts of whole texts, exactly as the tokenizer's own library gives them.
 
-Texts are cut at safe boundaries, where a word ends and white space begins. The tokenizer then sees only the
-pieces that a worker has not met before, in batches of equal bytes, so its memory does not follow the longest
-text and its time follows the vocabulary more than the corpus.
+Texts are cut at safe boundaries, where a word ends and white space or punctuation begins. The tokenizer then sees
+only the pieces that a worker has not met before, in batches of equal bytes, so its memory does not follow the
+longest text and its time follows the vocabulary more than the corpus.
 """
 
+import codecs
 import os
 import re
 from array import array
-from collections.abc import Callable
-from itertools import chain
+from collections.abc import Callable, Iterable
+from itertools import chain, count
 from pathlib import Path
 
 import numpy as np
@@ -22,15 +23,18 @@ from tiffin.llm.batches import Ragged, balanced_slices, map_texts
 ENCODE_BYTES = 128 << 10
 MEMO_BYTES = 96 << 20
 _MEMO_ENTRY_OVERHEAD = 140
-_SEPARATORS = " \n"
 # Every character that some tokenizer takes for white space.
 _WHITE_SPACE = [*filter(str.isspace, map(chr, range(0x3001))), *map(chr, (0x180E, 0x200B, 0xFEFF))]
-# Each kind of character before each kind of gap. A tokenizer must be indifferent to cuts in this text.
-_PROBE = "".join(
-    word + gap
-    for word in ("The", "of the", "it's", "12", "?!", "e\N{COMBINING ACUTE ACCENT}", "語", "<|endoftext|>", "</s>")
-    for gap in (" ", "  ", "\n", "\n\n", " \n ", "\t ")
-)
+# The characters that a text may be cut before, each with what must precede it.
+_BOUNDARIES = {" ": r"\S", "\n": r"\S", ".": "[A-Za-z]", ",": "[A-Za-z]"}
+# One word of Latin-1 letters, as UTF-8.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]+|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+_LETTERS = "".join(letter for letter in map(chr, range(256)) if _PLAIN_WORD.fullmatch(letter.encode()))
+# Each kind of word before each kind of gap. A shortcut is taken only if it changes no token of this text.
+_PROBE_WORDS = ("The", "ofThe", _LETTERS, "it's", "12", "?!", "e\N{COMBINING ACUTE ACCENT}", "語")
+_PROBE_GAPS = (" ", " ", "  ", "\n", "\n\n", " \n ", "\t ", ". ", ",", "...", ".\n", " ")
+
+Encode = Callable[[list[bytes]], Iterable[list[int]]]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -42,11 +46,11 @@ class Encoder:
     """A tokenizer that remembers the ids of recent pieces of text, within a fixed amount of memory."""
 
     def __init__(self, suffix: str, content: bytes, memo_bytes: int = MEMO_BYTES) -> None:
-        self._encode = _sentencepiece(content) if suffix == ".model" else _tokenizers(content)
+        self._encode, self._probe = _sentencepiece(content) if suffix == ".model" else _tokenizers(content)
         self._memo: dict[bytes, bytes] = {}
         self._memo_bytes = self._room = memo_bytes
-        self._is_separator = np.zeros(256, bool)
-        self._is_separator[[ord(separator) for separator in _SEPARATORS if self._may_cut_before(separator)]] = True
+        self._is_boundary = np.array([chr(byte) in _BOUNDARIES and self._may_cut(chr(byte)) for byte in range(256)])
+        self._is_letter = np.array([bytes([byte]).isalpha() for byte in range(256)])
         self._ends_in_space = np.zeros((256, 256), bool)
         for *before, last in (space.encode() for space in _WHITE_SPACE):
             self._ends_in_space[before[-1] if before else slice(None), last] = True
@@ -61,16 +65,18 @@ class Encoder:
         pieces, ids = self._pieces(texts)
         return pieces.totals(ids.lengths).astype(np.int64)
 
-    def _may_cut_before(self, separator: str) -> bool:
-        whole, *pieces = self._encode([_PROBE, *re.split(rf"(?<=\S)(?={separator})", _PROBE)])
-        return whole == list(chain.from_iterable(pieces))
+    def _may_cut(self, before: str) -> bool:
+        pieces = re.split(f"(?<={_BOUNDARIES[before]})(?={re.escape(before)})", self._probe)
+        whole, *parts = self._encode([text.encode() for text in (self._probe, *pieces)])
+        return whole == list(chain.from_iterable(parts))
 
     def _pieces(self, texts: pa.Array) -> tuple[Ragged, Ragged]:
         """Each text as numbers of distinct pieces, and the ids of those pieces."""
         data, bounds = Ragged.of_bytes(texts)
-        gaps = np.flatnonzero(self._is_separator[data[2:]]) + 2
+        gaps = np.flatnonzero(self._is_boundary[data[2:]]) + 2
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[gaps] = ~self._ends_in_space[data[gaps - 2], data[gaps - 1]]
+        after_word = ~self._ends_in_space[data[gaps - 2], data[gaps - 1]]
+        is_cut[gaps] = np.where(data[gaps] <= ord(" "), after_word, self._is_letter[data[gaps - 1]])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         coded = Ragged(data, cuts).to_bytes().dictionary_encode()
@@ -86,8 +92,7 @@ class Encoder:
         places = [place for place, ids in enumerate(packed) if ids is None]
         unknown = [pieces[place] for place in places]
         for batch in balanced_slices(_lengths(unknown), ENCODE_BYTES):
-            encoded = self._encode([piece.decode(errors="replace") for piece in unknown[batch]])
-            for place, piece, ids in zip(places[batch], unknown[batch], encoded):
+            for place, piece, ids in zip(places[batch], unknown[batch], self._encode(unknown[batch])):
                 packed[place] = self._memo[piece] = array("I", ids).tobytes()
                 self._room -= len(piece) + 4 * len(ids) + _MEMO_ENTRY_OVERHEAD
         return packed
@@ -122,7 +127,11 @@ def _lengths(values: list[bytes]) -> np.ndarray:
     return np.fromiter(map(len, values), np.int64, len(values))
 
 
-def _tokenizers(content: bytes) -> Callable[[list[str]], list[list[int]]]:
+def _probe(special_words: Iterable[str]) -> str:
+    return "".join(word + gap for word in (*_PROBE_WORDS, *special_words) for gap in _PROBE_GAPS)
+
+
+def _tokenizers(content: bytes) -> tuple[Encode, str]:
     from tokenizers import Tokenizer
 
     # A task owns one core; the library would start a thread for every core of the machine.
@@ -130,11 +139,44 @@ def _tokenizers(content: bytes) -> Callable[[list[str]], list[list[int]]]:
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    probe = _probe(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    shortcut = _word_shortcut(tokenizer, probe)
+
+    def encode(pieces: list[bytes]) -> Iterable[list[int]]:
+        plain = [bool(shortcut and _PLAIN_WORD.fullmatch(piece)) for piece in pieces]
+        others = [piece.decode(errors="replace") for piece, is_plain in zip(pieces, plain) if not is_plain]
+        encoded = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        return (shortcut(piece) if is_plain else next(encoded).ids for piece, is_plain in zip(pieces, plain))
+
+    return encode, probe
+
+
+def _word_shortcut(tokenizer, probe: str) -> Callable[[bytes], list[int]] | None:
+    """Hands a plain word straight to a byte-level tokenizer's model, if that gives the tokenizer's own ids.
 
+    Normalising and splitting take three quarters of the library's time, and for such a word they amount to
+    nothing, or to lower-casing it and dropping the space.
+    """
+    tokenize, spare = tokenizer.model.tokenize, count(256)
+    alphabet = "".join(c if c.isprintable() and c != " " else chr(next(spare)) for c in map(chr, range(256)))
+
+    def as_written(word: bytes) -> list[int]:
+        return [token.id for token in tokenize(codecs.charmap_decode(word, "strict", alphabet)[0])]
+
+    def folded(word: bytes) -> list[int]:
+        return as_written(word.decode().lstrip().lower().encode())
+
+    words = set(_PLAIN_WORD.findall(probe.encode()))
+    expected = [tokenizer.encode(word.decode(), add_special_tokens=False).ids for word in words]
+    return next((shortcut for shortcut in (as_written, folded) if list(map(shortcut, words)) == expected), None)
 
-def _sentencepiece(content: bytes) -> Callable[[list[str]], list[list[int]]]:
+
+def _sentencepiece(content: bytes) -> tuple[Encode, str]:
     from sentencepiece import SentencePieceProcessor
 
     processor = SentencePieceProcessor(model_proto=content)
-    return lambda texts: processor.encode(texts, num_threads=1)
+
+    def encode(pieces: list[bytes]) -> Iterable[list[int]]:
+        return processor.encode([piece.decode(errors="replace") for piece in pieces], num_threads=1)
+
+    return encode, _probe(())
