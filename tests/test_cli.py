@@ -4,6 +4,7 @@ import os
 import signal
 import threading
 import time
+from datetime import UTC, datetime
 
 import pytest
 
@@ -26,6 +27,13 @@ def test_run_writes_the_result_for_an_instant(spark, tables, tmp_path):
     assert_same(spark.read.parquet(str(tmp_path / "out")).select("order_id"), [("a",)])
 
 
+def test_run_reports_on_the_present_by_default(spark, tables, tmp_path):
+    just_now = datetime.now(UTC).replace(tzinfo=None).isoformat()
+    data_dir = tables(order_events=[order("old", 0), order("new", 0, created_at=just_now)])
+    cli.main(["run", "recent_orders", "--data", data_dir, "--out", str(tmp_path / "out")])
+    assert_same(spark.read.parquet(str(tmp_path / "out")).select("order_id"), [("new",)])
+
+
 def test_run_refuses_an_option_that_the_job_lacks(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "price_baskets", "--data", "anywhere", "--user-id", "1"])

@@ -10,10 +10,10 @@ from tests.odd_shop import odd_tables
 from tests.support import assert_same, run_sql, stated_sql, worked_ahead
 from tiffin.plans import streams
 from tiffin.plans.index import JOBS
-from tiffin.plans.inputs import Inputs
+from tiffin.plans.inputs import REPORT_TIME, Inputs
 from tiffin.sources.store import Batch
 from tiffin.sources.tables import read_stream
-from tiffin.streaming import runner
+from tiffin.streaming import applications, runner
 from tiffin.streaming.runner import Progress
 from tiffin.warehouse import Warehouse
 
@@ -106,5 +106,13 @@ def unordered_outcomes(request, spark, tmp_path_factory):
 def test_unordered_files_and_a_stop_in_the_backlog_change_nothing(request, spark, unordered_outcomes, job):
     result, data_dir = unordered_outcomes[request.node.nodeid].result()
     assert_same(result, run_sql(stated_sql(job), data_dir))
-    for kept in Path(data_dir).glob("warehouse/recent_records/*") if "raw_topics" not in job else ():
-        assert Warehouse(spark, f"{data_dir}/warehouse").recent_records(kept.name).periods()[0] == 20240130
+
+    stepwise = Warehouse(spark, f"{data_dir}/warehouse")
+    for name in ("enriched_orders", "order_statuses", "order_topology"):
+        assert stepwise.recent_records(name).periods() in ([], [20240130], [20240130, 20240131])
+    if job == "raw_topics_to_user_orders":
+        at_once = Warehouse(spark, f"{data_dir}/at_once", hourly=True)
+        sources = read_stream(spark, data_dir, "topic_records"), Inputs(spark, data_dir).products
+        applications.start_warehouse_loads(*sources, at_once, Progress(f"{at_once.root}/checkpoints")).wait()
+        assert_same(*(applications.stored_dashboard(each, REPORT_TIME) for each in (stepwise, at_once)))
+        assert_same(*map(applications.stored_order_pages, (stepwise, at_once)))

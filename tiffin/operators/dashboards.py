@@ -26,6 +26,7 @@ CELL_TYPES = {
     "metric": "string",
     "amount": "double",
 }
+LATEST_ORDERS_SHOWN = 10
 _STUCK_ORDERS_SHOWN = 5
 
 
@@ -48,7 +49,7 @@ def basic_dashboard(orders: DataFrame, as_of: datetime) -> DataFrame:
     panels = [
         _panel("kpi", kpis, ["orders", "revenue", "average"], label="period"),
         _panel("series", metrics.orders_per_minute(orders, as_of), ["orders", "revenue"], format_utc("minute_start")),
-        _panel("latest", metrics.newest_orders(orders, as_of, 10), ["price"], label="place"),
+        _panel("latest", metrics.newest_orders(orders, as_of, LATEST_ORDERS_SHOWN), ["price"], label="place"),
     ]
     return reduce(DataFrame.union, panels).drop("place", "detail")
 
@@ -76,7 +77,7 @@ def enriched_dashboard(
     waiting = materialize(lifecycle.open_orders(current, as_of))
     ages = lifecycle.status_age_stats(waiting, as_of)
     stuck = lifecycle.stuck_orders(waiting, as_of, k=_STUCK_ORDERS_SHOWN)
-    latest = metrics.latest_orders(orders, as_of)
+    latest = metrics.latest_orders(orders, as_of, LATEST_ORDERS_SHOWN)
     panels = [
         _panel("kpi", kpis, kpis.columns, label=F.lit("current")),
         _series_panels(metrics.order_series(orders, as_of, period, grain)),

@@ -94,8 +94,10 @@ def stored_dashboard(
 ) -> DataFrame:
     """The full dashboard as the stored tables give it, with a series of the last ``period`` in steps of ``grain``."""
     items = warehouse.order_items.read_between(as_of - MINUTE, as_of)
-    current = _current_orders_at(warehouse, as_of)
-    return dashboards.enriched_dashboard(warehouse.orders.read(), items, current, as_of, period, grain)
+    orders = warehouse.orders.read_between(as_of - max(period, dashboards.LIVENESS), as_of)
+    if len(orders.select("seq").take(dashboards.LATEST_ORDERS_SHOWN)) < dashboards.LATEST_ORDERS_SHOWN:
+        orders = warehouse.orders.read()
+    return dashboards.enriched_dashboard(orders, items, _current_orders_at(warehouse, as_of), as_of, period, grain)
 
 
 def stored_overview(warehouse: Warehouse, as_of: datetime) -> DataFrame:
