@@ -4,7 +4,7 @@
 2. The forest (``minhash.py``) proposes neighbours, and each pair is confirmed on its two full sets.
 3. Confirmed links are joined into components.
 4. In crowded regions the forest has offered only the closest neighbours. So that no link is lost there, an exact
-   prefix filter then looks for links between the members that ended up in different components.
+   filter (``prefix_filter.py``) looks for links between the members that ended up in different components.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tiffin.llm import minhash
 from tiffin.llm.components import connected_components
+from tiffin.llm.prefix_filter import bridge_candidates
 from tiffin.llm.selection import with_ids, without_ids
 from tiffin.operators.skew import skew_join
 from tiffin.workspace import materialize
@@ -48,7 +49,7 @@ def near_duplicate_groups(
     sets = materialize(sets)
     components = connected_components(_confirmed(candidates, sets, percent))
     members = _relabelled(with_ids(sets, crowded.distinct()).withColumn("component", F.col("doc_id")), components)
-    bridges = _confirmed(_bridge_candidates(members, percent), sets, percent)
+    bridges = _confirmed(bridge_candidates(members, percent), sets, percent)
     merges = connected_components(bridges.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
 
     originals = distinct.select("fingerprint", F.col("doc_id").alias("original"))
@@ -88,38 +89,3 @@ def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Replace column ``component`` by its root in ``components``, where it has one."""
     joined = skew_join(rows, components.toDF("component", "root"), "component", "left")
     return joined.withColumn("component", F.coalesce("root", "component")).drop("root")
-
-
-def _bridge_candidates(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents (``doc_id``, ``set``, ``component``) that include every link between two components.
-
-    Take each document's shingles from the rarest to the most frequent. Two documents share no more than the
-    ``rest`` of either from their first common shingle on, which limits the size of a partner to its ``reach``. The
-    smaller of two linked documents reaches its own size there. Documents that merely share a popular passage do
-    not, and those that do are first reduced to one row per component, so a group is never paired with itself.
-    """
-    postings = members.select("doc_id", "component", F.size("set").cast("long").alias("size"), "set")
-    postings = postings.withColumn("shingle", F.explode("set")).drop("set")
-    across = (
-        postings.groupBy("shingle")
-        .agg(F.count("*").alias("frequency"), (F.min("component") < F.max("component")).alias("crosses"))
-        .where("crosses")
-    )
-    rest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "shingle")).cast("long")
-    reach = F.expr(f"rest * {100 + percent} div {percent} - size")
-    prefixes = materialize(
-        skew_join(postings, across, "shingle")
-        .withColumn("rest", rest)
-        .where(100 * F.col("rest") >= percent * F.col("size"))
-        .select("shingle", "doc_id", "component", "size", reach.alias("reach"))
-    )
-    smaller = prefixes.where(F.col("reach") >= F.col("size")).toDF("shingle", "a", "component_a", "size_a", "reach_a")
-    larger = prefixes.toDF("shingle", "b", "component_b", "size_b", "reach_b")
-    fits = (F.col("size_a") <= F.least("size_b", "reach_b")) & (F.col("size_b") <= F.col("reach_a"))
-    best = smaller.groupBy("shingle", F.col("component_a").alias("target")).agg(
-        F.min("size_a").alias("size_a"), F.max("reach_a").alias("reach_a")
-    )
-    hopeful = skew_join(larger, best, "shingle", condition=fits & (F.col("target") != F.col("component_b")))
-    hopeful = hopeful.select(*larger.columns, F.col("target").alias("component_a"))
-    pairs = smaller.join(hopeful, ["shingle", "component_a"]).where(fits)
-    return pairs.select("a", "b", "component_a", "component_b").distinct()
