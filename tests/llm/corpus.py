@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu zé".split()
 # Names that operators use for their own columns.
-CLASHING = """id start end length size score spans blob row path set words seed shard block label draw features ids offset
-    sequence_id component root n_tokens severity grade listed_id right_key rank kind a b s""".split()
+CLASHING = """id start end length size score spans blob row path set words seed shard block label draw features ids
+    offset sequence_id component root n_tokens severity grade listed_id right_key rank kind a b s""".split()
 
 
 def words(count: int, seed: object) -> list[str]:
@@ -31,7 +31,8 @@ def documents(spark: SparkSession, texts: dict | list[tuple], column: str = "tex
     """A table of ``doc_id`` and text, in several partitions."""
     rows = list(texts.items()) if isinstance(texts, dict) else texts
     schema = pa.schema({"doc_id": pa.int64(), column: pa.string()})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)).coalesce(3)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return spark.createDataFrame(table).coalesce(3)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

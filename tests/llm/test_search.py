@@ -34,7 +34,8 @@ def test_odd_vectors(spark):
     whole = corpus.withColumn("embedding", search.quantized("embedding", 4))
     assert_same(search.top_k(whole, whole, 5, part_rows=1), plain.top_k(*[{1: [4, -2], 2: [2], 3: []}] * 2, 5))
     assert_same(search.top_k(corpus.where("vec_id = 1"), corpus, 1, skip_own=False), [(1, 1, 1, 1.09)])
-    assert search.top_k(corpus.limit(0), corpus, 5).collect() == search.top_k(corpus, corpus.limit(0), 5).collect() == []
+    assert search.top_k(corpus.limit(0), corpus, 5).collect() == []
+    assert search.top_k(corpus, corpus.limit(0), 5).collect() == []
 
 
 def test_scores_saturate_instead_of_overflowing(spark):

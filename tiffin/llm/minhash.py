@@ -12,7 +12,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tiffin.llm.batches import Ragged, map_texts
 from tiffin.llm.words import combined, hashed, sorted_set, split_words

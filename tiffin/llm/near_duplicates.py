@@ -31,7 +31,7 @@ def near_duplicate_groups(
     Words are the runs between ASCII white space, with A to Z in lower case. Two documents are linked if they share
     at least ``percent`` of the union of their shingles, which are compared as 64-bit hashes. A text with fewer than
     ``shingle_words`` words is a single shingle. Null, empty and blank texts have none and are linked with nothing.
-    Rows that repeat an id are one document and share its result. A row without an id has no component and is kept.
+    An id stands for one text, and a repeated row repeats its result. A row without an id has no component and is kept.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = materialize(texts.select("doc_id", minhash.sketch(shingle_words).alias("s")).select("doc_id", "s.*"))
