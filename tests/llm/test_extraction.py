@@ -26,6 +26,11 @@ LAYOUTS = {
     "unclosed menu": f"<nav>{LINKS}<main>{STORY}</main>",
     "hidden": f'<div style="display: none">{CHATTER}</div><p hidden>{CHATTER}<div>{STORY}</div><!-- <p>{CHATTER} -->',
     "advert inside": "<div>" + STORY.replace("<ul>", f'<div class="ad"><div>{CHATTER}</div></div><ul>') + "</div>",
+    "long unlabelled comments": f'<div class="x">{STORY}</div><div>' + f'<div class="y"><p>{CHATTER}</p></div>' * 3,
+    "misleading wrapper": f'<div class="sidebar-layout"><article class="comments-open">{STORY}</article></div>',
+    "links inside": "<div>" + STORY.replace("<p>End", f"<div>{LINKS}</div><p>End") + "</div>",
+    "linked advert": "<article>" + STORY.replace("<ul>", f'<div><a href="x">{NOTE}</a></div><ul>') + "</article>",
+    "site title": f"<div><h1>Site</h1><p>A motto</p></div><section><div>{STORY}</div></section>",
     "wrapped blocks": "".join(f'<div class="block"><p>{block}</p></div>' for block in BLOCKS),
 }
 
@@ -43,9 +48,13 @@ def test_only_the_story_is_kept(layout):
         ('<P title="a>b">un<b>broken</b>\n\t <a href=x>link</a><BR>next 1 < 2', "unbroken link next 1 < 2"),
         ("</div></p>just text<div", "just text"),
         ('<article><p><a href="x">all a link</a></p></article>', "all a link"),
+        ("<p>a<![odd]>b<?php ?> &#" + "1" * 5000 + ";", "ab \N{REPLACEMENT CHARACTER}"),
+        ("<p>R&D</p><!-- never closed <p>hidden</p>", "R&D"),
+        ("ends in &amp", "ends in &"),
         ("<nav>menu</nav><article></article><footer>foot</footer>", ""),
         ("<article>tie</article><article>too</article>", "tie too"),
     ],
+    ids=lambda value: value[:20],
 )
 def test_text_is_decoded_and_joined(page, text):
     assert main_text(page) == text

@@ -5,42 +5,24 @@ are summed over a sliding window of lines. The sum surges where an article is an
 the lines between are kept. Pages are independent, so nothing is shuffled.
 """
 
-import re
-from collections import Counter
-from dataclasses import dataclass, replace
-from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tiffin.llm.batches import map_texts
+from tiffin.llm.page_lines import Line, strip_markup
 
 WINDOW_LINES = 3
 SURGE_SHARE = 0.5
+# A title with less text than this under it may be just the site's name and motto.
+_MIN_TITLED_LENGTH = 120
 
-# HTML elements by their part in a page.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_LAYOUT = frozenset("article aside body center div footer form header main nav section td".split())
-_BLOCKS = _LAYOUT | frozenset(
-    "address blockquote br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre "
-    "summary table th tr ul".split()
-)
-_FURNITURE = frozenset(
-    "aside audio button canvas dialog footer form header iframe label menu nav noscript object script select style "
-    "svg template textarea title video".split()
-)
-# Words in a class, id or role by which pages label what surrounds the article.
-_FURNITURE_LABELS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog foot footer gdpr header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share side sidebar social sponsor sponsored "
-    "subscribe toolbar widget".split()
-)
-_STATE_LABEL = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S+")
-_LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_CUT_OFF_TAG = re.compile(r"<[/!A-Za-z][^<>]*+\Z")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+
+class _Stretch(NamedTuple):
+    lines: list[Line]
+    peak: int
 
 
 def extract_main_text(pages: DataFrame, window: int = WINDOW_LINES, surge_share: float = SURGE_SHARE) -> DataFrame:
@@ -58,124 +40,28 @@ def extract_main_text(pages: DataFrame, window: int = WINDOW_LINES, surge_share:
 
 
 def main_text(html: str, window: int = WINDOW_LINES, surge_share: float = SURGE_SHARE) -> str:
-    """The stretches between dives in which the sum over ``window`` lines reaches ``surge_share`` of its peak."""
-    stripper = _Stripper()
-    stripper.feed(_CUT_OFF_TAG.sub("", html))
-    lines, lengths = stripper.finish()
-    if not any(lengths):
-        return ""
-    sums = np.convolve(lengths, np.ones(window, np.int64))
-    stretch = np.cumsum(sums == 0)
-    kept = []
-    for number in sorted(set(stretch[sums >= surge_share * sums.max()].tolist())):
-        rise, dive = np.searchsorted(stretch, [number, number + 1]).tolist()
-        # A stretch begins with the last zero before it, and its sums outlast its text by one window.
-        kept += lines[rise + (number > 0) : dive - window + 1]
-    return " ".join(filter(None, kept))
-
-
-@dataclass
-class _Element:
-    """An open element, with what it inherits from those around it."""
-
-    tag: str = ""
-    furniture: str = ""
-    declared: str = ""
-    link: bool = False
-    layout: tuple = ()
-
-
-class _Stripper(HTMLParser):
-    """Turns a page into lines. Elements that are labelled as furniture go with the markup."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self._stack = [_Element()]
-        self._open = Counter()
-        self._lines: list[tuple[str, int, bool]] = []
-        self._parts: list[str] = []
-        self._weight = self._crossed = self._articles = 0
-        self._place = None
-
-    def finish(self) -> tuple[list[str], list[int]]:
-        """The lines and their lengths. Link text has none, nor has text beside a declared article."""
-        self.close()
-        self._end_line()
-        declares = any(declared and weight for _, weight, declared in self._lines)
-        weights = [weight if declared or not declares else 0 for _, weight, declared in self._lines]
-        return [text for text, _, _ in self._lines], weights
-
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in _BLOCKS:
-            self._end_line()
-            if tag != "br":
-                self.handle_endtag("p")
-        if tag == "a" or tag in ("li", "td", "option") and self._stack[-1].tag == tag:
-            self.handle_endtag(tag)
-        if tag in ("article", "h1"):
-            self._leave_page_form()
-        if tag not in _VOID:
-            self._crossed += tag in _LAYOUT
-            self._open[tag] += 1
-            self._stack.append(self._child(tag, dict(attrs)))
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS:
-            self._end_line()
-        while self._open[tag]:
-            closed = self._stack[-1].tag
-            if closed in _BLOCKS and tag not in _BLOCKS:
-                if tag != "a" and tag not in _FURNITURE:
-                    break
-                self._end_line()
-            self._stack.pop()
-            self._open[closed] -= 1
-            self._crossed += closed in _LAYOUT
-            if closed == tag:
-                break
-
-    def handle_data(self, data: str) -> None:
-        element = self._stack[-1]
-        if not element.furniture:
-            self._parts.append(data)
-            if not element.link or element.declared.startswith("article"):
-                self._weight += len(data.strip())
-
-    def _child(self, tag: str, attributes: dict) -> _Element:
-        parent = self._stack[-1]
-        child = replace(parent, tag=tag, link=parent.link or tag == "a" and "href" in attributes)
-        label = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
-        marks = _FURNITURE_LABELS.intersection(map(str.lower, _LABEL_WORD.findall(_STATE_LABEL.sub("", label))))
-        marks |= _FURNITURE & {tag}
-        if parent.declared.startswith("article"):
-            # An article's header holds its title, and an article inside it is a reader's comment.
-            marks = marks - {"header"} | {"article"} & {tag}
-        if tag in _BLOCKS:
-            child.layout = (len(self._stack), attributes.get("class")) if tag in _LAYOUT else (*parent.layout[:2], "p")
-        if tag == "main" or attributes.get("role") == "main":
-            child.furniture, child.declared = "", "main"
-        elif "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or ""):
-            child.furniture = "hidden"
-        elif marks and tag not in ("html", "body"):
-            child.furniture = "form" if marks == {"form"} and not parent.furniture else "labelled"
-        elif tag == "article":
-            self._articles += 1
-            child.declared = f"article {self._articles}"
-        return child
-
-    def _leave_page_form(self) -> None:
-        """Some frameworks wrap the whole page in a form; a title or an article inside gives that away."""
-        for element in reversed(self._stack):
-            if element.furniture != "form":
-                break
-            element.furniture = ""
-
-    def _end_line(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            element = self._stack[-1]
-            place = element.declared if element.declared.startswith("article") else element.layout
-            if place != self._place:
-                self._lines += [("", 0, False)] * (2 * self._crossed)
-            self._lines.append((text, self._weight, bool(element.declared)))
-            self._place, self._crossed = place, 0
-        self._parts, self._weight = [], 0
+    """The stretches between dives in which the sum over ``window`` lines surges to ``surge_share`` of the highest.
+
+    Stretches with a title have precedence, because comments can be longer than what they comment on. Lesser
+    stretches are kept too where they continue a chosen one in the same element, after an advert or a list of links.
+    """
+    stretches = _between_dives(strip_markup(html), window)
+    titled = [each for each in stretches if _has_title_and_body(each.lines)]
+    surge = surge_share * max((each.peak for each in titled or stretches), default=0)
+    boxes = {line.box for each in titled or stretches if each.peak >= surge for line in each.lines if line.length}
+    return " ".join(line.text for each in stretches for line in each.lines if line.box in boxes)
+
+
+def _between_dives(lines: list[Line], window: int) -> list[_Stretch]:
+    sums = np.convolve([0, *(line.length for line in lines), 0], np.ones(window, np.int64))
+    edges = np.flatnonzero(np.diff(sums > 0)).tolist()
+    # The sums outlast a stretch's text by one window.
+    return [
+        _Stretch(lines[rise : dive - window + 1], int(sums[rise : dive + 1].max()))
+        for rise, dive in zip(edges[::2], edges[1::2])
+    ]
+
+
+def _has_title_and_body(lines: list[Line]) -> bool:
+    body = sum(line.length for line in lines if not line.is_title)
+    return body >= _MIN_TITLED_LENGTH and any(line.is_title for line in lines)
