@@ -17,6 +17,7 @@ from tiffin.sources.store import Batch
 
 RECORD = "key string, value string, headers map<string, bigint>"
 _KAFKA_PARTITION_BITS = 16
+_BATCH_RECORDS_PER_CORE = 200_000
 
 
 class KafkaTopic(NamedTuple):
@@ -80,8 +81,9 @@ def stream_events(spark: SparkSession, feed: Feed) -> DataFrame:
 
 
 def read_kafka(spark: SparkSession, source: KafkaTopic, **options: str) -> DataFrame:
-    """A Kafka topic as a stream from its first record, in Kafka's own columns."""
+    """A Kafka topic as a stream from its first record, in Kafka's own columns and in batches of bounded size."""
     settings = {"kafka.bootstrap.servers": source.servers, "subscribe": source.topic, "startingOffsets": "earliest"}
+    settings["maxOffsetsPerTrigger"] = str(_BATCH_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism)
     return spark.readStream.format("kafka").options(**settings | options).load()
 
 
