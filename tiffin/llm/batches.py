@@ -27,7 +27,7 @@ class Ragged(NamedTuple):
         return cls(values, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]))
 
     @classmethod
-    def of_lists(cls, lists: pa.Array) -> "Ragged":
+    def of_lists(cls, lists: pa.Array | pa.ChunkedArray) -> "Ragged":
         """The rows of a list array without nulls."""
         return cls.of_lengths(np.asarray(pc.list_flatten(lists)), np.asarray(pc.list_value_length(lists)))
 

@@ -98,8 +98,8 @@ def labelled_sample(
     taken = np.asarray(sizes["content"])[np.cumsum(sizes["size"]) <= MAX_SAMPLE_ENTRIES]
     if not len(taken):
         return Ragged.of_lengths(np.empty(0, np.int32), np.empty(0, np.int64)), np.empty(0, np.int32)
-    table = sample.where(F.col("content") <= int(taken[-1])).toArrow().sort_by("content")
-    return Ragged.of_lists(table["features"].combine_chunks()), np.asarray(table["label"])
+    table = sample.where(F.col("content") <= int(taken[-1])).orderBy("content").toArrow()
+    return Ragged.of_lists(table["features"]), np.array(table["label"])
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

@@ -130,6 +130,6 @@ def _lifted(features: Ragged, chosen: np.ndarray, lift: float) -> np.ndarray:
 def _graded_flags(features: Ragged, flagged: np.ndarray, grades: int) -> np.ndarray:
     """Words that many flagged documents use are markers; words of a single family of near copies are not."""
     widespread = document_counts(features, flagged) >= np.sqrt(flagged.sum())
-    markers = features.totals(_lifted(features, flagged, _MARKER_LIFT) & widespread)
+    markers = features.where((_lifted(features, flagged, _MARKER_LIFT) & widespread)[features.values]).lengths
     cuts = np.quantile(markers[flagged], np.arange(1, grades) / grades)
     return np.where(flagged, 1 + np.searchsorted(cuts, markers), 0)
