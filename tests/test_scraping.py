@@ -107,7 +107,7 @@ def test_scraped_pages_load_as_a_product_table(spark, settings, tables):
             (1, "Pie", "", "pies", "a.jpg", 9.0),
             (2, "Pie", "", "beverages", "a.jpg", 9.0),
             (3, "Pie", "", "pies", "a.jpg", 9.0),
-            (4, "Éclair  Baker's Fig-pie ", ' a, "b" c\\ ', "pies", "a.jpg?w=1&h=2", 12.5),
+            (4, "Éclair  Baker's Fig-pie ", ' a, "b"\nc\\ ', "pies", "a.jpg?w=1&h=2", 12.5),
         ],
     )
 
