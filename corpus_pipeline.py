@@ -18,29 +18,46 @@ from tiffin.workspace import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality from the labelled documents, and drop those that the classifier rejects."""
+    """Learn quality from the labelled documents, and drop those that the classifier rejects.
+
+    Null and empty texts share one fate, as do repeated rows. A score of exactly 0.5, as without labels, passes.
+    """
     return quality.drop_low_quality(docs, quality.fit_quality(docs, read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    A repeated row stays once. Documents without words or without an id duplicate nothing and all stay.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Repeated rows go or stay together. Documents without words or without an id stay.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder and bring ``n_chars`` up to date. No document is dropped."""
-    return secret_scan.redact_secrets(docs, new_folder(spark, "ledger")).withColumn(
-        "n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")
-    )
+    """Replace every secret by a placeholder, and bring the ``n_chars`` of such documents up to date.
+
+    No row is dropped. All others, including those with a null or empty text, stay exactly as they are.
+    """
+    clean = secret_scan.redact_secrets(docs, new_folder(spark, "ledger"))
+    if "n_chars" not in docs.columns:
+        return clean
+    new_length = F.when(F.col("text").contains(secret_scan.PLACEHOLDER), F.length("text"))
+    return clean.withColumn("n_chars", F.coalesce(new_length, "n_chars"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 1,024 tokens."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 1,024 tokens.
+
+    Every row is packed; a null or empty text is just the end id. Equally long pieces are placed in order of id.
+    """
     pieces = packing.pack_documents(docs, tokens.tokenizer_file(PACKING_TOKENIZER))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -57,8 +74,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents. ``packing.assemble_sequences`` turns the result into padded rows.
 
-    Null, empty, repeated and very long documents are treated as each stage's operator states. Further columns pass
-    through all stages but the last, and an empty table gives an empty result.
+    Every stage reads texts of any length whole and turns an empty table into an empty one. Further columns, whatever
+    their names and values, pass through all stages but the last.
     """
     folder = new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")

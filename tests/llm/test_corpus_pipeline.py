@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.builders import frame
 from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.support import assert_same
 from tiffin.llm.jobs import PACKING_TOKENIZER
 from tiffin.llm.tokens import tokenizer_file
 
@@ -38,5 +39,11 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
     assert packed == clean | {203: leak.replace("password=madeup123", "[REDACTED]"), 204: ""}
 
 
+def test_only_redacted_documents_get_a_new_length(spark):
+    rows = [(1, "token=madeup1 ba", 16), (2, "clean", None), (3, None, 7), (None, "", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    assert_same(corpus_pipeline.redact_secrets(spark, docs, ""), [(1, "[REDACTED] ba", 13), *rows[1:]])
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], {}, {})).collect() == []

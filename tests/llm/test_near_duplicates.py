@@ -41,9 +41,9 @@ def test_threshold_short_texts_and_odd_rows(spark):
     assert_same(near_duplicate_groups(docs), [*expected, expected[1], (None, 1, None, True)])
 
 
-def test_dropping_keeps_the_smallest_id_with_its_columns(spark):
-    docs = with_clashing_columns(documents(spark, [(3, "a"), (2, "A"), (None, "a"), (4, None)]))
-    assert_same(drop_near_duplicates(docs), docs.where("NOT doc_id <=> 3"))
+def test_dropping_keeps_the_smallest_id_once_with_its_columns(spark):
+    docs = with_clashing_columns(documents(spark, [(3, "a"), (3, "a"), (2, "A"), (2, "A"), (None, "a"), (4, None)]))
+    assert_same(drop_near_duplicates(docs), docs.where("NOT doc_id <=> 3").distinct())
     assert drop_near_duplicates(docs.limit(0)).collect() == []
 
 

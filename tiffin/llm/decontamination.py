@@ -40,7 +40,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``item_id``, ``doc_start`` and ``item_start`` (words before the overlap), its ``length``
     in words and its ``matched_words``. Words are runs of letters and digits, compared without case. An item of
     8 to 12 words must occur whole and unchanged; shorter, empty and null texts overlap nothing. Repeated rows
-    repeat their overlaps, and null ids are carried along.
+    repeat their overlaps, and null ids are carried along. Texts of any length are searched whole, other columns are
+    not read, and if either input is empty, so is the result.
     """
     items = _numbered(_stretches(benchmark.select(F.col("item_id").cast("long"), "text"), None), "item")
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items.select(F.inline("seeds"))))

@@ -31,6 +31,7 @@ def extract_main_text(pages: DataFrame, window: int = WINDOW_LINES, surge_share:
     Character references are decoded and runs of white space become one space. A null or empty page, or one with
     nothing but furniture, gives the empty text. Unclosed and stray tags are tolerated. Stretches that surge
     equally are all kept. Each row is handled alone, whether repeated or not and whatever its other columns hold.
+    Pages of any length are read whole, an existing ``text`` is replaced, and no rows give no rows.
     """
 
     def extract(pages: pa.Array) -> pa.Array:

@@ -32,6 +32,7 @@ def near_duplicate_groups(
     at least ``percent`` of the union of their shingles, which are compared as 64-bit hashes. A text with fewer than
     ``shingle_words`` words is a single shingle. Null, empty and blank texts have none and are linked with nothing.
     An id stands for one text, and a repeated row repeats its result. A row without an id has no component and is kept.
+    Texts of any length count whole, other columns are not read, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = materialize(texts.select("doc_id", minhash.sketch(shingle_words).alias("s")).select("doc_id", "s.*"))
@@ -65,8 +66,11 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicate_groups`` keeps: of each group, the one with the smallest id."""
-    return without_ids(docs, near_duplicate_groups(docs, percent, shingle_words).where(~F.col("kept")))
+    """One row of ``docs`` for each of the ``near_duplicate_groups``: that with the smallest id, and only once."""
+    by_id = near_duplicate_groups(docs, percent, shingle_words).where(F.isnotnull("doc_id")).groupBy("doc_id", "kept")
+    surplus = materialize(by_id.count().where(~F.col("kept") | (F.col("count") > 1)))
+    single, repeated = without_ids(docs, surplus), surplus.where("kept")
+    return single if repeated.count() == 0 else single.union(with_ids(docs, repeated).dropDuplicates(["doc_id"]))
 
 
 def _candidates(neighbours: DataFrame) -> DataFrame:

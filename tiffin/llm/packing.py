@@ -65,7 +65,11 @@ class OpenWindows:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | Path, window: int = WINDOW, end_id: int = 0) -> DataFrame:
-    """The pieces of ``cut_pieces``, each with its place in a sequence as ``place_pieces`` gives it."""
+    """The pieces of ``cut_pieces``, each with its place in a sequence as ``place_pieces`` gives it.
+
+    A null or empty text is one piece, and a text of any length is packed whole. Repeated rows and rows without an
+    id are packed like any other; ties go to the smaller id. Other columns are not read, and no rows give no rows.
+    """
     return place_pieces(cut_pieces(docs, tokenizer, window, end_id), shard_count(docs), window)
 
 

@@ -61,12 +61,16 @@ def fit_quality(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``score``. It depends on the text alone; null and empty texts are scored by the model's bias."""
+    """Add ``score``. It depends on the text alone; null and empty texts are scored by the model's bias.
+
+    Texts of any length count whole, and repeated rows score alike. An existing ``score`` is replaced, other columns
+    stay, and no rows give no rows.
+    """
     return docs.withColumn("score", model.score(docs.sparkSession))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that score ``min_score`` or more."""
+    """The rows of ``docs`` that score ``min_score`` or more by ``score_quality``; a tie keeps the row."""
     return docs.where(model.score(docs.sparkSession) >= min_score)
 
 

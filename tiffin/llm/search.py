@@ -38,6 +38,7 @@ def top_k(
     id. Ties go to the smaller id. Integer vectors give exact integer scores, which saturate at the range of a
     long; other vectors give doubles. Rows with a null id, a null vector or a null or non-finite component take
     no part. A repeated id counts once, with its greatest vector. A short vector is continued with zeros.
+    Other columns are not read, and if either input is empty, so is the result.
     ``part_rows`` sets the rows in a block or shard, which otherwise follow from the dimension.
     """
     component_types = (side.schema["embedding"].dataType.elementType for side in (queries, corpus))

@@ -19,6 +19,7 @@ from tiffin.operators.skew import narrowed_to, skew_join
 from tiffin.sources.files import Folder
 from tiffin.workspace import materialize
 
+PLACEHOLDER = "[REDACTED]"
 # This many spans, with the addresses of their blobs, take some 20 MB at most.
 MAX_BROADCAST_SPANS = 100_000
 _SPAN = "struct<start int, end int, kind string>"
@@ -67,6 +68,7 @@ def scan_secrets(
     ``path`` names what identifies a version, such as repository, file and commit. Spans are sorted by start and
     then by rule. Null and empty texts have none. Repeated rows and null paths each get their row. The ledger in
     folder ``ledger`` is created or extended; findings of rules that are no longer in use stay in it, unreported.
+    Texts of any length are scanned whole, other columns are not read, and no rows give no rows.
     """
     addresses = _update_ledger(versions, ledger, path, rules)
     found = skew_join(addresses, _findings(versions.sparkSession, ledger, rules), "blob", "left")
@@ -74,7 +76,7 @@ def scan_secrets(
 
 
 def redact_secrets(
-    versions: DataFrame, ledger: str, placeholder: str = "[REDACTED]", rules: Sequence[Rule] = RULES
+    versions: DataFrame, ledger: str, placeholder: str = PLACEHOLDER, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
     """The rows of ``versions``, with ``placeholder`` instead of each secret in ``text``. A null text stays null."""
     _update_ledger(versions, ledger, (), rules)

@@ -116,7 +116,8 @@ def count_tokens(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
 
     No begin, end or padding tokens are counted and nothing is truncated. Null and empty texts count 0;
     repeated rows and rows without an id are counted like any other. A tokenizer whose output would change
-    with a cut between words gets whole texts.
+    with a cut between words gets whole texts. An existing ``n_tokens`` is replaced, other columns stay, and no rows
+    give no rows.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer)
     return docs.withColumn("n_tokens", map_texts("text", lambda texts: pa.array(encoder().counts(texts)), "long"))

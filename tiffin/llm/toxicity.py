@@ -70,7 +70,8 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """Add ``severity`` (the expected grade), ``grade`` (the median one) and ``toxicity`` (the chance of over 0).
 
     The whole text counts, and nothing else. Null and empty texts get the lowest severity that the model gives.
-    Where two grades are equally likely, ``grade`` is the higher.
+    Where two grades are equally likely, ``grade`` is the higher. Repeated rows score alike. Existing columns of
+    these names are replaced, other columns stay, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.weights)
     grades, thresholds = model.grades, model.thresholds
