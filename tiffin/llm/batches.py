@@ -7,13 +7,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.columns import ColumnOrName
 
-# Work on texts needs some twenty times their size in temporary arrays.
+# On its way to Python, a batch is held several times over, all outside the executor's heap.
 BATCH_BYTES = 3 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Work on words needs up to forty times the size of their texts in temporary arrays.
+PORTION_BYTES = 1 << 20
 
 
 class Ragged(NamedTuple):
@@ -86,23 +89,42 @@ def balanced_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def by_bytes(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[tuple[slice, pa.Array]]:
+def by_bytes(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[tuple[slice, pa.Array]]:
     """Portions of about ``limit`` bytes, each with its place in ``texts`` and with nulls as empty texts."""
     for rows in balanced_slices(np.asarray(pc.binary_length(texts).fill_null(0)), limit):
         yield rows, texts[rows].fill_null("")
 
 
-def keyed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
-    """``by_bytes`` for batches of a key column and a text column."""
-    for batch in batches:
-        for rows, texts in by_bytes(batch[1]):
-            yield batch[0][rows], texts
-
-
-def map_texts(text: ColumnOrName, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def map_texts(
+    text: ColumnOrName, compute: Callable[[pa.Array], pa.Array], result_type: str, limit: int = PORTION_BYTES
+) -> Column:
     """The column that ``compute`` makes of the texts, which it gets in the portions of ``by_bytes``."""
 
     def over_portions(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(portion) for _, portion in by_bytes(texts)])
+        return pa.concat_arrays([compute(portion) for _, portion in by_bytes(texts, limit)])
 
+    _bound_batches(SparkSession.active())
     return F.arrow_udf(over_portions, result_type)(text)
+
+
+def flat_map_texts(
+    keyed: DataFrame,
+    compute: Callable[[pa.Array, pa.Array], Iterator[pa.RecordBatch]],
+    schema: str,
+    limit: int = PORTION_BYTES,
+) -> DataFrame:
+    """The rows that ``compute`` makes of a key column and a text column, in the portions of ``by_bytes``."""
+
+    def over_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in by_bytes(batch[1], limit):
+                yield from compute(batch[0][rows], texts)
+
+    _bound_batches(keyed.sparkSession)
+    return keyed.mapInArrow(over_portions, schema)
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Have Spark send ``BATCH_BYTES`` to Python at a time, unless the session has a limit of its own."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)

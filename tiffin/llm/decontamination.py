@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.columns import with_column_once
-from tiffin.llm.batches import Ragged, keyed_texts
+from tiffin.llm.batches import Ragged, flat_map_texts
 from tiffin.llm.selection import without_ids
 from tiffin.llm.words import combined, hashed, plain_words
 from tiffin.operators.skew import skew_join
@@ -92,14 +92,13 @@ def _numbered(stretches: DataFrame, name: str) -> DataFrame:
 def _stretches(texts: DataFrame, bloom) -> DataFrame:
     """Stretches of hashed words with their seeds: around those that pass ``bloom``, or else whole texts."""
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, portion in keyed_texts(batches):
-            words = hashed(*plain_words(portion))
-            seeds, positions = _seeds(words, bloom and bloom.value)
-            if len(seeds):
-                yield _around(ids, words, seeds, positions)
+    def scan(ids: pa.Array, portion: pa.Array) -> Iterator[pa.RecordBatch]:
+        words = hashed(*plain_words(portion))
+        seeds, positions = _seeds(words, bloom and bloom.value)
+        if len(seeds):
+            yield _around(ids, words, seeds, positions)
 
-    return texts.mapInArrow(scan, _STRETCHES)
+    return flat_map_texts(texts, scan, _STRETCHES)
 
 
 def _seeds(words: Ragged, bloom: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from tiffin.functions.columns import collect_in_order, record
-from tiffin.llm.batches import Ragged, keyed_texts
-from tiffin.llm.tokens import shared_encoder
+from tiffin.llm.batches import Ragged, flat_map_texts
+from tiffin.llm.tokens import TOKEN_PORTION_BYTES, shared_encoder
 from tiffin.operators.skew import spread
 
 WINDOW = 1024
 SHARD_DOCS = 10_000
 _SEQUENCE_BITS = 32
+_PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
 class OpenWindows:
@@ -87,26 +88,24 @@ def cut_pieces(docs: DataFrame, tokenizer: str | Path, window: int = WINDOW, end
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, texts in keyed_texts(batches):
-            tokens = encoder().ids(texts)
-            ids, sizes = np.insert(tokens.values, tokens.bounds[1:], end_id).astype("<u4"), tokens.lengths + 1
-            counts = -(-sizes // window)
-            owners = np.repeat(np.arange(len(sizes)), counts)
-            starts = window * (np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners])
-            lengths = np.minimum(window, sizes[owners] - starts)
-            yield pa.record_batch(
-                {
-                    "doc_id": doc_ids.take(owners),
-                    "start": starts,
-                    "length": lengths,
-                    "doc_tokens": sizes[owners],
-                    "ids": Ragged.of_lengths(ids, lengths).to_bytes().cast(pa.binary()),
-                }
-            )
-
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    def cut(doc_ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+        tokens = encoder().ids(texts)
+        ids, sizes = np.insert(tokens.values, tokens.bounds[1:], end_id).astype("<u4"), tokens.lengths + 1
+        counts = -(-sizes // window)
+        owners = np.repeat(np.arange(len(sizes)), counts)
+        starts = window * (np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners])
+        lengths = np.minimum(window, sizes[owners] - starts)
+        yield pa.record_batch(
+            {
+                "doc_id": doc_ids.take(owners),
+                "start": starts,
+                "length": lengths,
+                "doc_tokens": sizes[owners],
+                "ids": Ragged.of_lengths(ids, lengths).to_bytes().cast(pa.binary()),
+            }
+        )
+
+    return flat_map_texts(docs.select(F.col("doc_id").cast("long"), "text"), cut, _PIECES, TOKEN_PORTION_BYTES)
 
 
 def place_pieces(pieces: DataFrame, shards: int, window: int = WINDOW) -> DataFrame:

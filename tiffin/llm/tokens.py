@@ -17,8 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.llm.batches import Ragged, balanced_slices, map_texts
+from tiffin.llm.batches import BATCH_BYTES, Ragged, balanced_slices, map_texts
 
+# Each distinct piece of a portion is looked up once, so large portions save time.
+TOKEN_PORTION_BYTES = BATCH_BYTES
 ENCODE_BYTES = 128 << 10
 MEMO_BYTES = 96 << 20
 _MEMO_ENTRY_OVERHEAD = 140
@@ -120,7 +122,8 @@ def count_tokens(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
     give no rows.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer)
-    return docs.withColumn("n_tokens", map_texts("text", lambda texts: pa.array(encoder().counts(texts)), "long"))
+    counts = map_texts("text", lambda texts: pa.array(encoder().counts(texts)), "long", TOKEN_PORTION_BYTES)
+    return docs.withColumn("n_tokens", counts)
 
 
 def _lengths(values: list[bytes]) -> np.ndarray:
