@@ -58,6 +58,20 @@ def test_odd_rows(spark, monkeypatch):
     assert decontamination.contamination_report(docs.limit(0), items).collect() == []
 
 
+def test_copies_are_verified_once_and_reported_each(spark):
+    first, second, gap = prose(20, "first"), prose(30, "second"), prose(60, "gap")
+    items = {**dict.fromkeys(range(40), first), 40: second}
+    both, twice = (f"{gap} {first} {gap} {last} {gap}" for last in (second, first))
+    texts = {**dict.fromkeys(range(300), both), 300: twice, 301: f"{prose(7, 'lead')} {both}", 302: gap}
+    docs, tests = documents(spark, texts), benchmark(spark, items)
+
+    assert decontamination._search(docs, tests).overlaps.count() == 2
+    expected = [*((i, True, 41, 30) for i in (*range(300), 301)), (300, True, 40, 20), (302, False, 0, 0)]
+    assert_same(decontamination.contamination_report(docs, tests), expected)
+    places = decontamination.find_overlaps(docs, tests).where("doc_id >= 300 AND item_id = 7")
+    assert_same(places.select("doc_id", "doc_start"), [(300, 60), (300, 140), (301, 67)])
+
+
 def test_job_flags_the_documents_that_quote_an_item(spark, sample_dir):
     docs, items = (jobs.read_table(spark, sample_dir, name).collect() for name in ("documents", "benchmark"))
     passages = [" ".join(item.text.split()) for item in items]

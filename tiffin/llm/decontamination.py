@@ -6,9 +6,11 @@ are chosen, one mask fits around them, so every overlap is hit by a seed.
 
 Training seeds first pass a Bloom filter of the benchmark's seeds. Only the stretches of text around those that
 pass leave the scan; they are joined with the benchmark by seed and verified word by word along each alignment.
+Equal stretches, on either side, are reduced to one before the join, so copies add nothing to its cost.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,14 @@ _PROBE_SHIFTS = (0, 18, 36)
 _STRETCHES = "id long, start long, words array<long>, seeds array<struct<seed long, position long>>"
 
 
+class _Search(NamedTuple):
+    """Where each distinct ``stretch`` of the documents and each distinct ``item`` occurs, and how those overlap."""
+
+    in_docs: DataFrame
+    in_benchmark: DataFrame
+    overlaps: DataFrame
+
+
 def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each alignment at which a document overlaps an item (``item_id``, ``text``) of ``benchmark``.
 
@@ -43,35 +53,37 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     repeat their overlaps, and null ids are carried along. Texts of any length are searched whole, other columns are
     not read, and if either input is empty, so is the result.
     """
-    items = _numbered(_stretches(benchmark.select(F.col("item_id").cast("long"), "text"), None), "item")
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items.select(F.inline("seeds"))))
-    stretches = _numbered(_stretches(docs.select(F.col("doc_id").cast("long"), "text"), bloom), "stretch")
-
-    item_seeds = items.select("item", F.inline("seeds")).withColumnRenamed("position", "item_position")
-    alignments = (
-        skew_join(stretches.select("stretch", F.inline("seeds")), item_seeds, "seed")
-        .groupBy("stretch", "item", (F.col("position") - F.col("item_position")).alias("shift"))
-        .agg(F.min("position").alias("first_hit"), F.max("position").alias("last_hit"))
-    )
-    first = F.greatest(F.lit(0), "shift", F.col("first_hit") - WINDOW)
-    around_hits = skew_join(alignments, stretches, "stretch").select(
-        F.col("id").alias("doc_id"),
-        "item",
-        (F.col("start") + first).alias("doc_start"),
-        (first - F.col("shift")).alias("item_start"),
-        _part("words", first, F.col("last_hit") + WINDOW - first).alias("doc_words"),
+    in_docs, in_benchmark, overlaps = _search(docs, benchmark)
+    return skew_join(in_docs, skew_join(overlaps, in_benchmark, "item"), "stretch").select(
+        "doc_id",
+        "item_id",
+        (F.col("start") + F.col("stretch_start")).alias("doc_start"),
+        "item_start",
+        "length",
+        "matched_words",
     )
-    return _verified(skew_join(around_hits, items.select("item", F.col("id").alias("item_id"), "words"), "item"))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``contaminated``, ``n_items`` and the longest overlap's ``matched_words``.
 
     Rows that share an id share their result. A row without an id cannot be told from others and counts as clean.
+    Documents with the same stretches are counted as one, so copies are never paired with the items that they quote.
     """
-    found = find_overlaps(docs, benchmark).groupBy("doc_id", "item_id").agg(F.max("matched_words").alias("matched"))
-    found = found.groupBy("doc_id").agg(F.count("*").alias("items"), F.max("matched").alias("matched"))
-    return skew_join(docs.select("doc_id"), found, "doc_id", "left").select(
+    in_docs, in_benchmark, overlaps = _search(docs, benchmark)
+    own_stretches = F.sort_array(F.collect_set("stretch")).alias("stretches")
+    profiles = in_docs.where(F.isnotnull("doc_id")).groupBy("doc_id").agg(own_stretches)
+    profiles = profiles.withColumn("profile", _digest("stretches"))
+    distinct = profiles.select("profile", F.explode("stretches").alias("stretch")).distinct()
+    found = (
+        skew_join(distinct, skew_join(overlaps, in_benchmark.distinct(), "item"), "stretch")
+        .groupBy("profile", "item_id")
+        .agg(F.max("matched_words").alias("matched"))
+        .groupBy("profile")
+        .agg(F.count("*").alias("items"), F.max("matched").alias("matched"))
+    )
+    by_doc = skew_join(profiles.select("doc_id", "profile"), found, "profile")
+    return skew_join(docs.select("doc_id"), by_doc, "doc_id", "left").select(
         "doc_id",
         F.isnotnull("items").alias("contaminated"),
         F.zeroifnull("items").alias("n_items"),
@@ -81,12 +93,46 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``contamination_report`` calls clean."""
-    return without_ids(docs, find_overlaps(docs, benchmark).select("doc_id").distinct())
+    in_docs, _, overlaps = _search(docs, benchmark)
+    quoting = skew_join(in_docs, overlaps.select("stretch").distinct(), "stretch", "left_semi")
+    return without_ids(docs, quoting.select("doc_id").distinct())
+
+
+def _search(docs: DataFrame, benchmark: DataFrame) -> _Search:
+    in_benchmark, items = _distinct(_stretches(benchmark.select(F.col("item_id").cast("long"), "text"), None), "item")
+    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items.select(F.inline("seeds"))))
+    in_docs, stretches = _distinct(_stretches(docs.select(F.col("doc_id").cast("long"), "text"), bloom), "stretch")
+
+    item_seeds = items.select("item", F.inline("seeds")).withColumnRenamed("position", "item_position")
+    alignments = (
+        skew_join(stretches.select("stretch", F.inline("seeds")), item_seeds, "seed")
+        .groupBy("stretch", "item", (F.col("position") - F.col("item_position")).alias("shift"))
+        .agg(F.min("position").alias("first_hit"), F.max("position").alias("last_hit"))
+    )
+    first = F.greatest(F.lit(0), "shift", F.col("first_hit") - WINDOW)
+    around_hits = skew_join(alignments, stretches, "stretch").select(
+        "stretch",
+        "item",
+        first.alias("stretch_start"),
+        (first - F.col("shift")).alias("item_start"),
+        _part("words", first, F.col("last_hit") + WINDOW - first).alias("doc_words"),
+    )
+    return _Search(
+        in_docs.select(F.col("id").alias("doc_id"), "start", "stretch"),
+        in_benchmark.select(F.col("id").alias("item_id"), "item"),
+        _verified(skew_join(around_hits, items.select("item", "words"), "item")),
+    )
+
+
+def _distinct(stretches: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """All stretches with a digest of their words in column ``name``, and the words and seeds of each digest."""
+    stored = materialize(stretches.withColumn(name, _digest("words")))
+    return stored, materialize(stored.select(name, "words", "seeds").distinct())
 
 
-def _numbered(stretches: DataFrame, name: str) -> DataFrame:
-    """The numbers are stored, so that a retried task finds the same ones."""
-    return materialize(stretches.withColumn(name, F.monotonically_increasing_id()))
+def _digest(values: str) -> Column:
+    """128 bits, because 64 would collide among billions of stretches."""
+    return F.unhex(F.md5(F.to_json(values)))
 
 
 def _stretches(texts: DataFrame, bloom) -> DataFrame:
@@ -166,9 +212,9 @@ def _verified(aligned: DataFrame) -> DataFrame:
         with_column_once(aligned, "agreeing", agreeing)
         .where(F.size("agreeing") > 0)
         .select(
-            "doc_id",
-            "item_id",
-            (F.col("doc_start") + first).alias("doc_start"),
+            "stretch",
+            "item",
+            (F.col("stretch_start") + first).alias("stretch_start"),
             (F.col("item_start") + first).alias("item_start"),
             length.alias("length"),
             _matches(first, length).alias("matched_words"),
