@@ -95,7 +95,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``contamination_report`` calls clean."""
     in_docs, _, overlaps = _search(docs, benchmark)
     quoting = skew_join(in_docs, overlaps.select("stretch").distinct(), "stretch", "left_semi")
-    return without_ids(docs, quoting.select("doc_id").distinct())
+    return without_ids(docs, quoting)
 
 
 def _search(docs: DataFrame, benchmark: DataFrame) -> _Search:

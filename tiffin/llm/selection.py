@@ -1,12 +1,15 @@
-"""Picking documents by id without shuffling their texts, where the ids are few enough for that."""
+"""Picking documents by id without shuffling their texts, where the ids are few or close enough for that.
+
+Ids are held as a sparse bitmap: one row for each run of 64 ids that has a listed one.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.workspace import materialize
 
-# This many ids make a hash table of 32 MB at most.
-MAX_BROADCAST_IDS = 500_000
+# This many runs make a hash table of 32 MB at most. They hold any choice from 32 million consecutive ids.
+MAX_BROADCAST_RUNS = 500_000
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -20,7 +23,10 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _match(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """The ids are counted first: adaptive execution would learn their size only after shuffling the texts."""
-    ids = materialize(ids.select(F.col("doc_id").alias("listed_id")))
-    side = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
-    return docs.join(side, docs["doc_id"] == ids["listed_id"], how)
+    """The runs are counted first: adaptive execution would learn their size only after shuffling the texts."""
+    doc_id = F.col("doc_id").cast("long")
+    run = F.shiftright(doc_id, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), doc_id.bitwiseAND(63).cast("int"))
+    bitmap = materialize(ids.groupBy(run.alias("run")).agg(F.bit_or(bit).alias("bits")))
+    side = F.broadcast(bitmap) if bitmap.count() <= MAX_BROADCAST_RUNS else bitmap
+    return docs.join(side, (run == bitmap["run"]) & (bit.bitwiseAND(bitmap["bits"]) != 0), how)
