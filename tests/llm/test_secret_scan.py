@@ -43,6 +43,15 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
     assert scan(history, Rule("pin", r"\d{5}")) == ([("b", 3, "pin")], 3 * 5)
 
 
+def test_a_long_history_of_findings_does_not_make_a_few_texts_shuffle(spark, tmp_path, monkeypatch, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(secret_scan, "MAX_BROADCAST_SPANS", 5)
+    scan_secrets(documents(spark, {number: f"token=madeup{number}" for number in range(50)}), str(tmp_path))
+    clean = redact_secrets(documents(spark, {1: "token=madeup1", 2: "a token=madeup2", 3: "a"}), str(tmp_path), "#")
+    assert_same(clean, [(1, "#"), (2, "a #"), (3, "a")])
+    assert "hashpartitioning" not in final_plan(clean)
+
+
 def test_redaction_merges_overlaps_and_leaves_the_rest(spark, tmp_path, monkeypatch):
     key = "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
     others = f"{key} ghp_{'x' * 36} xoxb-made-up-token eyJmadeupone.eyJmadeuptwo.madeupthree db://me:madeup@host"

@@ -71,7 +71,7 @@ def scan_secrets(
     Texts of any length are scanned whole, other columns are not read, and no rows give no rows.
     """
     addresses = _update_ledger(versions, ledger, path, rules)
-    found = skew_join(addresses, _findings(versions.sparkSession, ledger, rules), "blob", "left")
+    found = skew_join(addresses, _findings(ledger, addresses, rules), "blob", "left")
     return found.select("path.*", or_empty("spans").alias("spans"))
 
 
@@ -79,8 +79,8 @@ def redact_secrets(
     versions: DataFrame, ledger: str, placeholder: str = PLACEHOLDER, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
     """The rows of ``versions``, with ``placeholder`` instead of each secret in ``text``. A null text stays null."""
-    _update_ledger(versions, ledger, (), rules)
-    findings = materialize(_findings(versions.sparkSession, ledger, rules))
+    addresses = _update_ledger(versions, ledger, (), rules)
+    findings = materialize(_findings(ledger, addresses, rules))
     if findings.agg(F.zeroifnull(F.sum(F.size("spans")))).first()[0] <= MAX_BROADCAST_SPANS:
         findings = F.broadcast(findings)
     found = skew_join(versions.select(F.struct("*").alias("row"), _address().alias("blob")), findings, "blob", "left")
@@ -97,15 +97,19 @@ def _address() -> Column:
     return F.sha2(F.coalesce("text", F.lit("")), 256)
 
 
+def _entries(ledger: str, addresses: DataFrame) -> DataFrame:
+    """The ledger's rows that can bear on ``addresses``. A few new versions do not shuffle a long history."""
+    return narrowed_to(read_ledger(addresses.sparkSession, ledger), addresses, "blob")
+
+
 def _update_ledger(versions: DataFrame, ledger: str, path: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
     """Scan what the ledger lacks, and return the ``blob`` of each ``path``.
 
     A ledger row holds a blob's findings together with the fact that it was scanned, so a run that is cut short or
     repeated leaves a ledger that is still right.
     """
-    spark = versions.sparkSession
     addresses = materialize(versions.select(F.struct(*path).alias("path"), _address().alias("blob")))
-    scanned = read_ledger(spark, ledger).groupBy("blob").agg(F.flatten(F.collect_set("rule_versions")).alias("done"))
+    scanned = _entries(ledger, addresses).groupBy("blob").agg(F.flatten(F.collect_set("rule_versions")).alias("done"))
     missing = F.array_except(F.lit([rule.version for rule in rules]), or_empty("done"))
     unseen = addresses.select("blob").distinct().join(scanned, "blob", "left").select("blob", missing.alias("missing"))
     unseen = materialize(unseen.where(F.size("missing") > 0))
@@ -130,8 +134,8 @@ def _apply(rules: Sequence[Rule], text: Column, versions: Column) -> Column:
     return F.transform(F.filter(matches(text, [rule.pattern for rule in rules], applies), passes), finding)
 
 
-def _findings(spark: SparkSession, ledger: str, rules: Sequence[Rule]) -> DataFrame:
-    """The ``spans`` of each blob in which one of ``rules`` matched."""
-    findings = read_ledger(spark, ledger).select("blob", F.inline("findings"))
+def _findings(ledger: str, addresses: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The ``spans`` of each blob in which one of ``rules`` matched, at least for those of ``addresses``."""
+    findings = _entries(ledger, addresses).select("blob", F.inline("findings"))
     current = findings.where(F.col("rule_version").isin([rule.version for rule in rules]))
     return current.groupBy("blob").agg(in_order(F.collect_set("span"), [rule.kind for rule in rules]).alias("spans"))
