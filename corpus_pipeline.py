@@ -1,9 +1,10 @@
 """From raw documents to packed training sequences.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUT_DIR
+    spark-submit corpus_pipeline.py DATA_DIR OUT_DIR [--work-dir FOLDER]
 
 ``DATA_DIR`` holds the Parquet tables ``documents``, ``labels`` and ``benchmark``. Each stage's result is written to
-the cluster's shared folder and read again by the next, so a lost executor never repeats an earlier stage.
+the cluster's shared folder and read again by the next, so a lost executor never repeats an earlier stage. With
+``--work-dir``, neither does a run that is started again after it was stopped.
 """
 
 import argparse
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 from tiffin.llm import decontamination, near_duplicates, packing, quality, secret_scan, tokens
 from tiffin.llm.jobs import PACKING_TOKENIZER, read_table
 from tiffin.session import build_session
+from tiffin.sources.files import Folder
 from tiffin.workspace import new_folder
 
+_FINISHED = "_finished"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the labelled documents, and drop those that the classifier rejects.
@@ -71,26 +75,41 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply all stages to the documents. ``packing.assemble_sequences`` turns the result into padded rows.
 
     Every stage reads texts of any length whole and turns an empty table into an empty one. Further columns, whatever
     their names and values, pass through all stages but the last.
+
+    Given the ``work_dir`` of an earlier run over the same input, it goes on after the last stage that was finished
+    there. Every attempt at a stage gets a folder of its own, so nothing is overwritten.
     """
-    folder = new_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    work = Folder(spark, work_dir or new_folder(spark, "corpus"))
+    docs, remaining = _resumed(spark, sf_dir, work)
+    for name, stage in remaining:
+        attempt = work.new_name(f"{name}-")
+        stage(spark, docs, sf_dir).write.parquet(work / attempt)
+        work.mark(f"{attempt}/{_FINISHED}")
+        docs = spark.read.parquet(work / attempt)
     return docs
 
 
+def _resumed(spark: SparkSession, sf_dir: str, work: Folder) -> tuple[DataFrame, list]:
+    """The result of the last finished stage, or else the documents, and the stages that are still to run."""
+    for place, (name, _) in reversed(list(enumerate(STAGES, 1))):
+        if markers := work.names(f"{name}-*/{_FINISHED}"):
+            return spark.read.parquet(work / markers[0].removesuffix(_FINISHED)), STAGES[place:]
+    return read_table(spark, sf_dir, "documents"), STAGES
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
     parser.add_argument("out_dir", help="new folder for the sequences")
+    parser.add_argument("--work-dir", help="shared folder for the stages' results; pass it again to resume the run")
     arguments = parser.parse_args()
-    packing.assemble_sequences(run(build_session(), arguments.data_dir)).write.parquet(arguments.out_dir)
+    pieces = run(build_session(), arguments.data_dir, arguments.work_dir)
+    packing.assemble_sequences(pieces).write.parquet(arguments.out_dir)
 
 
 if __name__ == "__main__":
