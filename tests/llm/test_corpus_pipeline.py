@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -45,5 +46,24 @@ def test_only_redacted_documents_get_a_new_length(spark):
     assert_same(corpus_pipeline.redact_secrets(spark, docs, ""), [(1, "[REDACTED] ba", 13), *rows[1:]])
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    data_dir, work_dir, calls = write_corpus(spark, tmp_path, [(1, "")], {}, {}), str(tmp_path / "work"), []
+
+    def appending(letter: str):
+        def stage(spark, docs, data_dir):
+            calls.append(letter)
+            added = F.raise_error("cut short").cast("string") if calls == ["a", "b"] else F.lit(letter)
+            return docs.withColumn("text", F.concat("text", added))
+
+        return letter, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(appending, "abc")))
+    with pytest.raises(Exception, match="cut short"):
+        corpus_pipeline.run(spark, data_dir, work_dir)
+    for _ in range(2):
+        assert_same(corpus_pipeline.run(spark, data_dir, work_dir).select("text"), [("abc",)])
+    assert calls == ["a", "b", "b", "c"]
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], {}, {})).collect() == []
