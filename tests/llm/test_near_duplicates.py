@@ -9,10 +9,11 @@ from tests.builders import frame
 from tests.llm import plain
 from tests.llm.corpus import documents, edited, prose, with_clashing_columns, words
 from tests.support import assert_same
-from tiffin.llm import jobs, minhash
+from tiffin.llm import jobs, minhash, near_duplicates
 from tiffin.llm.components import connected_components
 from tiffin.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from tiffin.llm.prefix_filter import bridge_candidates
+from tiffin.llm.prefix_filter import bridge_candidates, rare_prefixes
+from tiffin.workspace import materialize
 
 
 def crowd(size: int) -> list[str]:
@@ -30,6 +31,20 @@ def test_crowds_chains_and_shared_passages_give_the_exact_components(spark, sett
     assert_same(near_duplicate_groups(documents(spark, texts)), plain.duplicate_groups(texts))
 
 
+def test_copies_that_link_only_through_their_original_never_reach_the_exact_step_apart(spark, monkeypatch):
+    draw, original, apart = random.Random(0), words(150, "family"), []
+    copies = [edited(original, draw.sample(range(4, 146), 4), number) for number in range(500)]
+    texts = dict(enumerate(map(" ".join, [*copies[:250], original, *copies[250:]])))
+
+    def counting_components(prefixes, percent):
+        apart.append(prefixes.select("component").distinct().count())
+        return bridge_candidates(prefixes, percent)
+
+    monkeypatch.setattr(near_duplicates, "bridge_candidates", counting_components)
+    assert_same(near_duplicate_groups(documents(spark, texts)), plain.duplicate_groups(texts))
+    assert apart == [1]
+
+
 def test_threshold_short_texts_and_odd_rows(spark):
     base, long_text = [f"w{number}" for number in range(104)], words(200_000, 0)
     texts = [" ".join(base), " ".join(base[:79]), " ".join(base[26:]), None, "", " \n", " \n", "a B", "A\tb ", "a b c"]
@@ -63,7 +78,8 @@ def test_exact_filters_keep_every_link_between_components(spark, percent):
     universe = [draw.getrandbits(64) - 2**63 for _ in range(14)]
     sets = {number: set(draw.sample(universe, draw.randint(1, 12))) for number in range(150)}
     rows = [{"doc_id": number, "set": sorted(own), "component": number % 40} for number, own in sets.items()]
-    found = bridge_candidates(frame(spark, "doc_id long, set array<long>, component long", rows), percent).collect()
+    members = frame(spark, "doc_id long, set array<long>, component long", rows)
+    found = bridge_candidates(materialize(rare_prefixes(members, percent)), percent).collect()
     links = {
         (a, b)
         for a, b in combinations(sets, 2)

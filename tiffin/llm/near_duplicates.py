@@ -3,16 +3,19 @@
 1. Documents with the same shingle set are reduced to one representative, however many they are.
 2. The forest (``minhash.py``) proposes neighbours, and each pair is confirmed on its two full sets.
 3. Confirmed links are joined into components.
-4. In crowded regions the forest has offered only the closest neighbours. So that no link is lost there, an exact
-   filter (``prefix_filter.py``) looks for links between the members that ended up in different components.
+4. In crowded regions the forest has offered only the closest neighbours. Their members are tried against one hub
+   each (``prefix_filter.py``), which gathers the strays of a large family at linear cost.
+5. So that no link is lost, an exact filter looks for links between the members that are still apart.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.llm import minhash
 from tiffin.llm.components import connected_components
-from tiffin.llm.prefix_filter import bridge_candidates
+from tiffin.llm.prefix_filter import bridge_candidates, hub_candidates, rare_prefixes
 from tiffin.llm.selection import with_ids, without_ids
 from tiffin.operators.skew import skew_join
 from tiffin.workspace import materialize
@@ -50,14 +53,15 @@ def near_duplicate_groups(
     sets = materialize(sets)
     components = connected_components(_confirmed(candidates, sets, percent))
     members = _relabelled(with_ids(sets, crowded.distinct()).withColumn("component", F.col("doc_id")), components)
-    bridges = _confirmed(bridge_candidates(members, percent), sets, percent)
-    merges = connected_components(bridges.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
+    prefixes = materialize(rare_prefixes(members, percent))
+    gathered = _merges(hub_candidates(prefixes, percent), sets, percent)
+    bridged = _merges(bridge_candidates(materialize(_relabelled(prefixes, gathered)), percent), sets, percent)
 
     originals = distinct.select("fingerprint", F.col("doc_id").alias("original"))
     rows = skew_join(sketches.drop("signature"), originals, "fingerprint", "left").select(
         "doc_id", "size", F.when(F.isnotnull("doc_id"), F.coalesce("original", "doc_id")).alias("component")
     )
-    return _relabelled(_relabelled(rows, components), merges).select(
+    return reduce(_relabelled, (components, gathered, bridged), rows).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.col("component").alias("component_id"),
@@ -89,6 +93,11 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where((100 + percent) * shared >= percent * total).select(*pairs.columns)
 
 
+def _merges(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The root of each component that the confirmed ones of ``pairs`` join to a lower one."""
+    return connected_components(_confirmed(pairs, sets, percent).select("component_a", "component_b").toDF("a", "b"))
+
+
 def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Replace column ``component`` by its root in ``components``, where it has one."""
     joined = skew_join(rows, components.toDF("component", "root"), "component", "left")

@@ -14,25 +14,65 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.operators.skew import skew_join
-from tiffin.workspace import materialize
 
 _PARITY_WORDS = 16
 
 
-def bridge_candidates(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents (``doc_id``, ``set``, ``component``) that include every link between two components.
+def rare_prefixes(members: DataFrame, percent: int) -> DataFrame:
+    """The shingles at which a document (``doc_id``, ``set``, ``component``) may first meet one of another component.
+
+    They remain valid when components are merged afterwards.
+    """
+    sized = members.withColumn("size", F.size("set").cast("long"))
+    postings = sized.select("doc_id", "component", "size", F.explode("set").alias("shingle"))
+    across = (
+        postings.groupBy("shingle")
+        .agg(F.count("*").alias("frequency"), (F.min("component") < F.max("component")).alias("crosses"))
+        .where("crosses")
+    )
+    own_word, bit = F.pmod(F.shiftright("shingle", 6), F.lit(_PARITY_WORDS)), F.expr("shiftleft(1L, int(shingle & 63))")
+    parity = _by_word(lambda word: F.bit_xor(F.when(own_word == word, bit).otherwise(0)))
+    rest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "shingle")).cast("long")
+    return (
+        skew_join(postings, across, "shingle")
+        .withColumn("rest", rest)
+        .where(100 * F.col("rest") >= percent * F.col("size"))
+        .withColumn("reach", F.expr(f"rest * {100 + percent} div {percent} - size"))
+        .join(postings.groupBy("doc_id").agg(parity.alias("parity")), "doc_id")
+    )
+
+
+def hub_candidates(prefixes: DataFrame, percent: int) -> DataFrame:
+    """For each document ``b`` of ``rare_prefixes``, at most one likely partner ``a`` in another component.
+
+    A shingle's hub is the document that has the greatest share of its set left there. Among edited copies that is
+    the original, which links even those that are too far from each other. A document takes the closest of its hubs.
+    """
+    smaller, larger = _sides(prefixes)
+    standing = F.struct((F.col("reach_a") / F.col("size_a")).alias("lead"), "a", "component_a", "size_a", "parity_a")
+    hubs = smaller.groupBy("shingle").agg(F.max(standing).alias("hub")).select("shingle", "hub.*")
+    differences = _bits_in(_differing)
+    is_close = (100 + percent) * differences <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
+    return (
+        skew_join(larger, hubs, "shingle", condition=(F.col("component_a") != F.col("component_b")) & is_close)
+        .groupBy("b", "component_b")
+        .agg(F.min(F.struct(differences.alias("differences"), "a", "component_a")).alias("hub"))
+        .select("hub.a", "b", "hub.component_a", "component_b")
+    )
+
+
+def bridge_candidates(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of the documents of ``rare_prefixes`` that include every link between two components.
 
     Returns ``a``, ``b``, ``component_a`` and ``component_b``. A document is first held against a summary of each
     other component, and only then against its members, so a group is never paired with itself.
     """
-    prefixes = materialize(_prefixes(members, percent))
-    smaller, larger = _as_side(prefixes.where(F.col("reach") >= F.col("size")), "a"), _as_side(prefixes, "b")
+    smaller, larger = _sides(prefixes)
     ours, theirs = F.col("parity_a"), F.col("parity_b")
 
     def may_link(differing_bits: Callable[[int], Column]) -> Column:
         sizes_fit = (F.col("size_a") <= F.least("size_b", "reach_b")) & (F.col("size_b") <= F.col("reach_a"))
-        differences = sum(F.bit_count(differing_bits(word)) for word in range(_PARITY_WORDS))
-        return sizes_fit & ((100 + percent) * differences <= 2 * (100 - percent) * F.col("size_b"))
+        return sizes_fit & ((100 + percent) * _bits_in(differing_bits) <= 2 * (100 - percent) * F.col("size_b"))
 
     def differing_from_all(word: int) -> Column:
         nearest = theirs[word].bitwiseAND(F.col("in_some")[word]).bitwiseOR(F.col("in_all")[word])
@@ -49,31 +89,15 @@ def bridge_candidates(members: DataFrame, percent: int) -> DataFrame:
     hopeful = hopeful.select(*larger.columns, F.col("target").alias("component_a"))
     return (
         smaller.join(hopeful, ["shingle", "component_a"])
-        .where(may_link(lambda word: ours[word].bitwiseXOR(theirs[word])))
+        .where(may_link(_differing))
         .select("a", "b", "component_a", "component_b")
         .distinct()
     )
 
 
-def _prefixes(members: DataFrame, percent: int) -> DataFrame:
-    """The shingles at which a document may first meet a partner from another component."""
-    sized = members.withColumn("size", F.size("set").cast("long"))
-    postings = sized.select("doc_id", "component", "size", F.explode("set").alias("shingle"))
-    across = (
-        postings.groupBy("shingle")
-        .agg(F.count("*").alias("frequency"), (F.min("component") < F.max("component")).alias("crosses"))
-        .where("crosses")
-    )
-    own_word, bit = F.pmod(F.shiftright("shingle", 6), F.lit(_PARITY_WORDS)), F.expr("shiftleft(1L, int(shingle & 63))")
-    parity = _by_word(lambda word: F.bit_xor(F.when(own_word == word, bit).otherwise(0)))
-    rest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "shingle")).cast("long")
-    return (
-        skew_join(postings, across, "shingle")
-        .withColumn("rest", rest)
-        .where(100 * F.col("rest") >= percent * F.col("size"))
-        .withColumn("reach", F.expr(f"rest * {100 + percent} div {percent} - size"))
-        .join(postings.groupBy("doc_id").agg(parity.alias("parity")), "doc_id")
-    )
+def _sides(prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Where a document can be the smaller of a link, as side ``a``, and where the larger, as side ``b``."""
+    return _as_side(prefixes.where(F.col("reach") >= F.col("size")), "a"), _as_side(prefixes, "b")
 
 
 def _as_side(prefixes: DataFrame, side: str) -> DataFrame:
@@ -81,5 +105,13 @@ def _as_side(prefixes: DataFrame, side: str) -> DataFrame:
     return prefixes.select("shingle", F.col("doc_id").alias(side), *renamed)
 
 
+def _differing(word: int) -> Column:
+    return F.col("parity_a")[word].bitwiseXOR(F.col("parity_b")[word])
+
+
+def _bits_in(value: Callable[[int], Column]) -> Column:
+    return sum(F.bit_count(value(word)) for word in range(_PARITY_WORDS))
+
+
 def _by_word(value: Callable[[int], Column]) -> Column:
     return F.array(*map(value, range(_PARITY_WORDS)))
