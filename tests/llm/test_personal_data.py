@@ -78,6 +78,44 @@ def test_a_model_without_examples_adds_nothing(spark):
     assert personal_data.find_personal_data(docs.limit(0), untrained).collect() == []
 
 
+@pytest.mark.parametrize("copies", [20, 400])
+def test_rare_patterns_are_learnt_when_there_are_too_many_to_collect(spark, monkeypatch, copies):
+    monkeypatch.setattr(personal_data, "_PATTERNS_PER_BLOCK", 3, raising=False)
+    values = ["version 1.2.3", "version 1.2.3", "in 1984", "in 1984", "(512) 555-0100"] * copies
+    docs = documents(spark, [(number, f"{prose(8, number)} {value}") for number, value in enumerate(values)])
+    spread, at_once = personal_data.fit_span_model(docs, max_patterns=1), personal_data.fit_span_model(docs)
+
+    unseen = documents(spark, {1: "or (512) 555-0199, version 4.5.6"})
+    assert_same(personal_data.redact_personal_data(unseen, spread), [(1, "or [PHONE], version 4.5.6")])
+    assert (spread.slope, spread.intercept) == pytest.approx((at_once.slope, at_once.intercept))
+    assert spread.thresholds == pytest.approx(at_once.thresholds)
+
+
+def test_patterns_on_the_executors_give_the_same_trees_line_and_thresholds(spark):
+    draw = np.random.default_rng(0)
+    features = {"x": draw.integers(0, 40, 600), "y": draw.integers(0, 9, 600)}
+    positives = draw.binomial(20, (features["x"] + features["y"]) / 48).astype(float)
+    counts, parts = np.array([positives, 20 - positives]), [slice(0, 0), slice(0, 30), slice(30, 600)]
+
+    blocks = [({name: column[part] for name, column in features.items()}, *counts[:, part]) for part in parts]
+    trees = boosting.fit_trees_to_blocks(spark.sparkContext.parallelize(blocks, 3), trees=3)
+    margins = boosting.predict(boosting.fit_trees(features, *counts, trees=3), features)
+    assert boosting.predict(trees, features) == pytest.approx(margins)
+
+    blocks = spark.sparkContext.parallelize([(margins[part], *counts[:, part]) for part in parts], 3)
+    assert boosting.calibrate_on_blocks(blocks) == pytest.approx(boosting.calibrate(margins, *counts))
+
+    chances, kinds = 1 / (1 + np.exp(-margins)), draw.choice(["ip", "card"], 600)
+    rows = list(zip(kinds.tolist(), chances.tolist(), *counts.tolist()))
+    scored = spark.createDataFrame(rows, "kind string, chance double, positives double, negatives double")
+    for precision in (0.5, 0.83, 0.999):
+        expected = {
+            kind: personal_data.threshold_for(precision, chances[kinds == kind], *counts[:, kinds == kind])
+            for kind in personal_data.KINDS
+        }
+        assert personal_data.thresholds_by_kind(precision, scored) == pytest.approx(expected)
+
+
 def test_trees_learn_an_interaction_and_score_alike_in_spark(spark):
     features = {"x": np.array([0, 0, 1, 1]), "y": np.array([0, 5, 0, 5])}
     trees = boosting.fit_trees(features, np.array([10.0, 90, 70, 20]), np.array([90.0, 10, 30, 80]))

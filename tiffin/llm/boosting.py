@@ -3,19 +3,34 @@
 Spark reduces any number of examples to one row per distinct pattern, with its positives and negatives. Fitting
 to those rows gives the same trees as fitting to the examples. As ``CASE`` expressions, the trees can score the
 elements of an array in place, which a model that needs one row per example cannot.
+
+Each step of the fit needs only sums over the patterns. So the patterns may be cut into blocks that stay on the
+executors, and only their sums by tree node and feature value are brought together.
 """
 
+import operator
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
+from pyspark import RDD
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tiffin.llm.features import sigmoid
 
+TREES = 24
+DEPTH = 4
+RATE = 0.4
+
 _RIDGE = 0.1
 _MIN_GAIN = 1e-3
 _MAX_LEAF = 4.0
+_MIN_STEP = 1e-12
+
+# Tuples of arrays that have one entry for each pattern, at hand or spread over the executors.
+Blocks = list[tuple] | RDD
 
 
 @dataclass(frozen=True)
@@ -32,17 +47,21 @@ def fit_trees(
     features: dict[str, np.ndarray],
     positives: np.ndarray,
     negatives: np.ndarray,
-    trees: int = 24,
-    depth: int = 4,
-    rate: float = 0.4,
+    trees: int = TREES,
+    depth: int = DEPTH,
+    rate: float = RATE,
 ) -> list[Split | float]:
     """Boost the logistic loss with Newton steps; the sum of the trees is the log-odds of a positive."""
-    fitted, margins, everything = [], np.zeros(len(positives)), np.arange(len(positives))
+    return fit_trees_to_blocks([(features, positives, negatives)], trees, depth, rate)
+
+
+def fit_trees_to_blocks(
+    blocks: Blocks, trees: int = TREES, depth: int = DEPTH, rate: float = RATE
+) -> list[Split | float]:
+    """``fit_trees`` for blocks of features, positives and negatives, in one pass for each level of each tree."""
+    fitted = []
     for _ in range(trees):
-        chances, totals = sigmoid(margins), positives + negatives
-        tree = _grow(features, positives - totals * chances, totals * chances * (1 - chances), everything, depth, rate)
-        margins += predict([tree], features)
-        fitted.append(tree)
+        fitted += _grow(blocks, fitted, [()], depth, rate)
     return fitted
 
 
@@ -73,29 +92,80 @@ def calibrate(margins: np.ndarray, positives: np.ndarray, negatives: np.ndarray)
 
     A weak prior holds them at 1 and 0, so few or perfectly separated examples change little.
     """
-    design, prior = np.column_stack([margins, np.ones_like(margins)]), np.array([1.0, 0.0])
-    fitted, totals = prior.copy(), positives + negatives
+    return calibrate_on_blocks([(margins, positives, negatives)])
+
+
+def calibrate_on_blocks(blocks: Blocks) -> tuple[float, float]:
+    """``calibrate`` for blocks of margins, positives and negatives, in one pass for each Newton step."""
+    extremes = _total(blocks, lambda margins, *_: [margins.min(), margins.max()] if len(margins) else [])
+    fitted = prior = np.array([1.0, 0.0])
     for _ in range(100):
-        chances = sigmoid(design @ fitted)
-        gradient = design.T @ (totals * chances - positives) + fitted - prior
-        step = np.linalg.solve((design.T * (totals * chances * (1 - chances))) @ design + np.eye(2), gradient)
-        fitted -= step / max(1.0, np.abs(design @ step).max(initial=0))
+        sums = _total(blocks, partial(_line_sums, fitted))
+        step = np.linalg.solve(sums[1:] + np.eye(2), sums[0] + fitted - prior)
+        fitted = fitted - step / np.abs(step[0] * np.array(extremes) + step[1]).max(initial=1.0)
+        if np.abs(step).max() < _MIN_STEP:
+            break
     return float(fitted[0]), float(fitted[1])
 
 
-def _grow(
-    features: dict, pulls: np.ndarray, curvatures: np.ndarray, rows: np.ndarray, depth: int, rate: float
-) -> Split | float:
-    pull, curvature = pulls[rows].sum(), curvatures[rows].sum()
+def _total(blocks: Blocks, summary: Callable, add: Callable = operator.add):
+    if isinstance(blocks, RDD):
+        return blocks.map(lambda block: summary(*block)).reduce(add)
+    return reduce(add, (summary(*block) for block in blocks))
+
+
+def _line_sums(line: np.ndarray, margins: np.ndarray, positives: np.ndarray, negatives: np.ndarray) -> np.ndarray:
+    """The gradient of the logistic loss by slope and intercept, above its two rows of second derivatives."""
+    design, totals = np.column_stack([margins, np.ones_like(margins)]), positives + negatives
+    chances = sigmoid(design @ line)
+    gradient = design.T @ (totals * chances - positives)
+    return np.vstack([gradient, (design.T * (totals * chances * (1 - chances))) @ design])
+
+
+def _grow(blocks: Blocks, fitted: list, paths: list[tuple], depth: int, rate: float) -> list[Split | float]:
+    """The next tree's nodes at the ends of ``paths``, whose steps are a feature, a limit and whether to go low."""
+    if not paths:
+        return []
+    summary = partial(_node_sums, fitted, paths, depth > 0)
+    nodes = _total(blocks, summary, lambda some, others: list(map(_add_node_sums, some, others)))
+    splits = [_best_split(*node) for node in nodes]
+    below = [(*path, (*split, is_low)) for path, split in zip(paths, splits) if split for is_low in (True, False)]
+    children = iter(_grow(blocks, fitted, below, depth - 1, rate))
+    leaves = (float(rate * np.clip(pull / (curvature + _RIDGE), -_MAX_LEAF, _MAX_LEAF)) for pull, curvature, _ in nodes)
+    return [Split(*split, next(children), next(children)) if split else leaf for split, leaf in zip(splits, leaves)]
+
+
+def _node_sums(
+    fitted: list, paths: list[tuple], may_split: bool, features: dict, positives: np.ndarray, negatives: np.ndarray
+) -> list[tuple]:
+    """For each node, the pull and the curvature of a block: in all, and by the values of each feature."""
+    chances, totals = sigmoid(predict(fitted, features)), positives + negatives
+    pulls, curvatures, nodes = positives - totals * chances, totals * chances * (1 - chances), []
+    for path in paths:
+        rows = np.arange(len(positives))
+        for name, limit, is_low in path:
+            rows = rows[(features[name][rows] <= limit) == is_low]
+        own = pulls[rows], curvatures[rows]
+        by_feature = {name: _by_level(column[rows], *own) for name, column in features.items() if may_split}
+        nodes.append((*map(np.sum, own), by_feature))
+    return nodes
+
+
+def _add_node_sums(one: tuple, other: tuple) -> tuple:
+    by_feature = {name: _by_level(*map(np.concatenate, zip(sums, other[2][name]))) for name, sums in one[2].items()}
+    return one[0] + other[0], one[1] + other[1], by_feature
+
+
+def _by_level(values: np.ndarray, pulls: np.ndarray, curvatures: np.ndarray) -> tuple[np.ndarray, ...]:
+    levels, places = np.unique(values, return_inverse=True)
+    return levels, np.bincount(places, pulls), np.bincount(places, curvatures)
+
+
+def _best_split(pull: float, curvature: float, by_feature: dict) -> tuple[str, float] | None:
     best_gain, best = pull**2 / (curvature + _RIDGE) + _MIN_GAIN, None
-    for name, column in features.items() if depth else ():
-        levels, places = np.unique(column[rows], return_inverse=True)
-        low_pull, low_curvature = (np.cumsum(np.bincount(places, each[rows]))[:-1] for each in (pulls, curvatures))
+    for name, (levels, *sums) in by_feature.items():
+        low_pull, low_curvature = (np.cumsum(each)[:-1] for each in sums)
         gains = low_pull**2 / (low_curvature + _RIDGE) + (pull - low_pull) ** 2 / (curvature - low_curvature + _RIDGE)
         if gains.max(initial=0) > best_gain:
             best_gain, best = gains.max(), (name, float(levels[gains.argmax() :][:2].mean()))
-    if best is None:
-        return float(rate * np.clip(pull / (curvature + _RIDGE), -_MAX_LEAF, _MAX_LEAF))
-    is_low = features[best[0]][rows] <= best[1]
-    low, high = (_grow(features, pulls, curvatures, rows[side], depth - 1, rate) for side in (is_low, ~is_low))
-    return Split(*best, low, high)
+    return best
