@@ -80,6 +80,16 @@ def test_files_per_period_do_not_grow_with_the_tasks_and_any_reader_can_open_the
     assert spark.read.parquet(str(tmp_path)).count() == 90
 
 
+@pytest.mark.parametrize(("count", "days", "files"), [(60_000, 2, 8), (60_000, 30, 30), (60, 2, 2), (0, 1, 0)])
+def test_scanned_rows_are_shuffled_only_if_their_files_would_be_small(spark, tmp_path, count, days, files):
+    ts = F.timestamp_seconds(F.col("id") % days * DAY).alias("ts")
+    in_four_tasks = spark.range(0, count, 1, 4).select(F.col("id").cast("string"), ts)
+    table = Table(spark, str(tmp_path), SCHEMA, "ts")
+    table.append(in_four_tasks, scanned=True)
+    assert len(data_files(tmp_path)) == files
+    assert_same(table.read(), in_four_tasks)
+
+
 @pytest.mark.parametrize("hourly", [False, True])
 def test_reading_a_time_range_lists_only_its_periods(spark, tmp_path, hourly):
     Table(spark, str(tmp_path), SCHEMA, "ts", hourly).append(

@@ -7,6 +7,7 @@ import time
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import at, change, event, frame, iso, line, message, order, ping
@@ -18,7 +19,7 @@ from tiffin.plans.index import JOBS
 from tiffin.plans.inputs import Inputs
 from tiffin.schemas import USER_CHANGES
 from tiffin.sources import messages
-from tiffin.sources.feeds import read_events
+from tiffin.sources.feeds import read_events, write_events
 from tiffin.sources.store import Batch, Table
 from tiffin.sources.tables import MAX_BATCH_FILES, read_stream, read_table
 from tiffin.streaming import (
@@ -94,6 +95,18 @@ def test_status_join_forgets_old_records_but_ignores_wrong_clocks(spark, tables,
         run(status_events=[event("a", 5, "DELIVERED_A_DAY_LATE")])
 
 
+def test_status_join_takes_up_only_stored_records_near_in_time(spark, warehouse):
+    def records(orders=(), events=()):
+        return statuses.both_feeds(frame(spark, "order_events", orders), frame(spark, "status_events", events))
+
+    join = statuses.storing_join(warehouse, "near")
+    join(records(orders=[order("a", hours * HOURS) for hours in (-16, -12, -8, 0, 30)]), Batch("q", 0))
+    new = records(events=[event("a", -10 * HOURS), event("a", 0, updated_at="9999-12-31T23:59:59")])
+    assert_same(join._possible_partners(new.drop("created_at"), Batch("q", 1)).select("seq"), [(2,), (3,)])
+    join(new, Batch("q", 1))
+    assert_same(warehouse.order_statuses.read().select("order_seq"), [(2,), (3,)])
+
+
 def test_minute_is_ranked_whole_when_its_last_order_is_read_after_the_next_day(
     spark, tables, settings, resuming, warehouse
 ):
@@ -365,6 +378,20 @@ def test_published_feeds_load_the_tables_of_a_later_job(spark, odd_dir, resuming
     assert_same(warehouse.order_items.read(), rows_of(run_sql(items, odd_dir)))
 
 
+def test_a_large_feed_is_stored_compactly_by_the_tasks_that_read_it(spark, settings, warehouse, progress):
+    settings({"spark.sql.files.maxPartitionBytes": "4m"})
+    feeds = warehouse.feed("enriched_items"), warehouse.feed("enriched_orders")
+    versions = spark.sql(f"""SELECT string(id) AS order_id, id AS user_id, NULL AS items, 1D AS price, 'NEW' AS status,
+        '{iso(0)}' AS ts_text, id AS order_seq, id AS status_seq FROM range(0, 18000, 1, 3)""")
+    write_events(messages.encode_enriched_orders(versions), feeds[1], Batch("q", 0))
+    ingest.start_feed_tables(*feeds, warehouse, progress).wait()
+
+    for folder in (feeds[1], f"{warehouse.root}/order_statuses"):
+        files = [pq.read_metadata(path) for path in Path(folder).rglob("*.parquet")]
+        assert [(file.num_rows, file.row_group(0).column(0).compression) for file in files] == [(6000, "ZSTD")] * 3
+    assert warehouse.current_orders.read().count() == 18_000
+
+
 def test_whole_system_loads_expires_and_resumes(spark, tables, resuming, warehouse, progress):
     def placed(order_id: str, seconds: int, product_id: str) -> list[dict]:
         items = [{"productId": product_id, "quantity": 2}]

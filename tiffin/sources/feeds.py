@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tiffin.functions.columns import ColumnOrName, column, record
-from tiffin.sources.files import DRAFT, Folder
+from tiffin.sources.files import COMPRESSION, DRAFT, Folder
 from tiffin.sources.store import Batch
 
 RECORD = "key string, value string, headers map<string, bigint>"
@@ -52,12 +52,12 @@ def write_events(records: DataFrame, target: Feed, batch: Batch | None = None) -
     if isinstance(target, KafkaTopic):
         to_kafka_rows(records).write.format("kafka").options(**_producer_options(target)).save()
     elif batch is None:
-        records.write.mode("append").parquet(target)
+        records.write.mode("append").parquet(target, compression=COMPRESSION)
     else:
         folder, name = Folder(records.sparkSession, target), f"batch={batch.query}-{batch.number:010d}"
         if not folder.exists(name):
             draft = folder.new_name(DRAFT)
-            records.write.parquet(folder / draft)
+            records.write.parquet(folder / draft, compression=COMPRESSION)
             folder.publish(draft, name)
 
 
@@ -65,7 +65,7 @@ def event_writer(records: DataFrame, target: Feed) -> DataStreamWriter:
     """A writer that adds a stream of records to a feed."""
     if isinstance(target, KafkaTopic):
         return to_kafka_rows(records).writeStream.format("kafka").options(**_producer_options(target))
-    return records.writeStream.format("parquet").option("path", target)
+    return records.writeStream.format("parquet").options(path=target, compression=COMPRESSION)
 
 
 def read_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 # Spark's readers skip names that begin with an underscore.
 DRAFT = "_draft-"
+# For tables and feeds. Ids and JSON text take far more room under Spark's default codec.
+COMPRESSION = "zstd"
 
 
 class Folder:

@@ -19,13 +19,16 @@ from pyspark.sql.types import StructType
 
 from tiffin.functions.times import as_utc, from_millis, hour_of_day, instant, millis, utc_date
 from tiffin.operators.skew import matching
-from tiffin.sources.files import DRAFT, Folder
+from tiffin.sources.files import COMPRESSION, DRAFT, Folder
 from tiffin.workspace import materialize
 
 # A period is a day as yyyyMMdd or an hour as yyyyMMddHH. Rows without a time go to this one.
 UNDATED = 0
 # How long replaced folders stay in place for queries that are still reading them.
 READER_GRACE = timedelta(minutes=10)
+# Rows need no shuffle if the first of them already make files of this many rows on average.
+MIN_FILE_ROWS = 5_000
+_PROBED_FILES = 20
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -55,21 +58,29 @@ class Table:
         """Whether a micro-batch has been stored already."""
         return bool(batch and self._folder.names(f"write=*{_label(batch)}"))
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Add rows; a batch is taken only once. Returns them as stored, to feed further tables with."""
-        return self.replace((), rows, batch)
+    def append(self, rows: DataFrame, batch: Batch | None = None, scanned: bool = False) -> DataFrame:
+        """Add rows; a batch is taken only once. Returns them as stored, to feed further tables with.
 
-    def replace(self, periods: Collection[int], rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        ``scanned`` says that the rows come from a source or a cache with no shuffle on the way, so that a look at the
+        first ones is cheap. If they fill files of a useful size as they lie, each task writes its own rows.
+        """
+        return self.replace((), rows, batch, scanned)
+
+    def replace(
+        self, periods: Collection[int], rows: DataFrame, batch: Batch | None = None, scanned: bool = False
+    ) -> DataFrame:
         """Empty ``periods`` and ``append`` the rows, in one step."""
         with self._lock:
             rows = rows.select(self.schema.names)
             if self.has(batch):
                 return rows
             draft, replaced = self._folder.new_name(DRAFT), self._live(periods)
-            # Rebalancing gives each period as many files as its size calls for, however many tasks there are.
-            laid_out = rows.to(self.schema).withColumn("period", self._period()).hint("rebalance", "period")
+            laid_out = rows.to(self.schema).withColumn("period", self._period())
+            if not (scanned and _fills_files(laid_out)):
+                # Rebalancing gives each period as many files as its size calls for, however many tasks there are.
+                laid_out = laid_out.hint("rebalance", "period")
             in_order = laid_out.sortWithinPartitions("period", *filter(None, [self.time_column]))
-            in_order.write.partitionBy("period").parquet(self._folder / draft)
+            in_order.write.partitionBy("period").parquet(self._folder / draft, compression=COMPRESSION)
             for period in set(replaced.values()):
                 self._folder.mark(f"{draft}/_replaces-{period}")
             if self._hourly:
@@ -90,7 +101,7 @@ class Table:
                 due, straddling = due - straddling, set()
             if due:
                 self._folder.mark(f"_expired_{millis(cutoff)}")
-                self.replace(due, self.read(straddling).where(~is_expired))
+                self.replace(due, self.read(straddling).where(~is_expired), scanned=True)
 
     def expired_until(self) -> datetime | None:
         """The latest cutoff at which ``delete_until`` took rows out."""
@@ -207,5 +218,11 @@ class KeyedTable(Table):
             self.replace(touched, merge(rows.union(self.read(touched))) if touched else rows, batch)
 
 
+def _fills_files(rows: DataFrame) -> bool:
+    """Whether one file for each task and ``period`` would be large enough, judging by the first rows."""
+    files = rows.select(F.spark_partition_id(), "period").take(_PROBED_FILES * MIN_FILE_ROWS)
+    return len(files) >= len(set(files)) * MIN_FILE_ROWS
+
+
 def _label(batch: Batch | None) -> str:
     return f"-{batch.query}-{batch.number}" if batch else ""

@@ -57,7 +57,7 @@ def start_warehouse_loads(records: DataFrame, products: DataFrame, warehouse: Wa
     does all the rest, so every record is decoded once.
     """
     set_aside = warehouse.quarantine("topics")
-    store_positions = ingest.upsert_with_history(warehouse.courier_positions, warehouse.current_positions)
+    store_positions = ingest.upsert_with_history(warehouse.courier_positions, warehouse.current_positions, scanned=True)
     join = statuses.storing_join(warehouse, "topics")
 
     def store_items(orders: DataFrame, batch: Batch) -> None:
@@ -75,7 +75,7 @@ def start_warehouse_loads(records: DataFrame, products: DataFrame, warehouse: Wa
             lambda: store_positions(facts.delivery_facts(facts.timed_events(pings)), batch),
             lambda: store_items(orders, batch),
             lambda: aggregates.add_to_windows(orders, warehouse, batch),
-            lambda: warehouse.orders.append(facts.order_facts(orders), batch),
+            lambda: warehouse.orders.append(facts.order_facts(orders), batch, scanned=True),
             lambda: set_aside.append(reduce(DataFrame.union, rejects), batch),
         ]
         with cached(*decoded):

@@ -22,7 +22,7 @@ def forget(table: Table, needed_for: timedelta, *feeds: DataFrame) -> None:
         table.remove_replaced()
 
 
-def remember(table: Table, rows: DataFrame, reach: timedelta, batch: Batch) -> DataFrame:
+def remember(table: Table, rows: DataFrame, reach: timedelta, batch: Batch, scanned: bool = False) -> DataFrame:
     """Append rows that need the stored ones up to ``reach`` before them; fail if any of those were dropped."""
     if (horizon := table.expired_until()) and not table.has(batch):
         problem = (
@@ -30,4 +30,4 @@ def remember(table: Table, rows: DataFrame, reach: timedelta, batch: Batch) -> D
             "all its input; run it again from the start, or with a longer delivery lag"
         )
         rows = rows.where(F.assert_true(F.col(table.time_column) > instant(horizon + reach), problem).isNull())
-    return table.append(rows, batch)
+    return table.append(rows, batch, scanned)

@@ -1,5 +1,7 @@
 """Jobs that load streams into stored tables, each record exactly once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,11 +34,11 @@ def start_quarantine(rejected: DataFrame, warehouse: Warehouse, progress: Progre
     return start_batches(rejected, warehouse.quarantine(name).append, progress, f"quarantine-{name}")
 
 
-def upsert_with_history(history: Table, current: KeyedTable) -> Sink:
+def upsert_with_history(history: Table, current: KeyedTable, scanned: bool = False) -> Sink:
     """A sink that appends every row to ``history`` and upserts it into ``current``, in whatever order rows come."""
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        stored = history.append(rows, batch)
+        stored = history.append(rows, batch, scanned)
         current.upsert(stored.withColumn("versions", F.lit(1)), batch)
 
     return store
@@ -46,7 +48,7 @@ def start_orders_ingest(records: DataFrame, warehouse: Warehouse, progress: Prog
     """Load the raw order topic into ``warehouse.orders``."""
 
     def store(order_events: DataFrame, batch: Batch) -> None:
-        warehouse.orders.append(facts.order_facts(facts.timed_orders(order_events)), batch)
+        warehouse.orders.append(facts.order_facts(facts.timed_orders(order_events)), batch, scanned=True)
 
     return ingest_topic(topics.decode_orders(records), store, warehouse, progress, "orders")
 
@@ -64,12 +66,12 @@ def start_items_ingest(records: DataFrame, products: DataFrame, warehouse: Wareh
 def start_status_log(records: DataFrame, warehouse: Warehouse, progress: Progress) -> Job:
     """Load the raw status topic into ``warehouse.status_log``."""
     decoded = topics.decode_status_log(records)
-    return ingest_topic(decoded, warehouse.status_log.append, warehouse, progress, "status_log")
+    return ingest_topic(decoded, partial(warehouse.status_log.append, scanned=True), warehouse, progress, "status_log")
 
 
 def start_position_tables(pings: DataFrame, warehouse: Warehouse, progress: Progress) -> Job:
     """Keep every ping in ``warehouse.courier_positions`` and the newest in ``warehouse.current_positions``."""
-    store = upsert_with_history(warehouse.courier_positions, warehouse.current_positions)
+    store = upsert_with_history(warehouse.courier_positions, warehouse.current_positions, scanned=True)
     return start_batches(facts.delivery_facts(facts.timed_events(pings)), store, progress, "courier_positions")
 
 
@@ -77,9 +79,10 @@ def start_feed_tables(items_feed: Feed, orders_feed: Feed, warehouse: Warehouse,
     """Load the two feeds that the order topology publishes into the item, version and current order tables."""
     items = facts.item_facts(messages.decode_lines_with_products(stream_events(warehouse.spark, items_feed)))
     versions = messages.decode_enriched_orders(stream_events(warehouse.spark, orders_feed))
-    store_versions = upsert_with_history(warehouse.order_statuses, warehouse.current_orders)
+    store_items = partial(warehouse.order_items.append, scanned=True)
+    store_versions = upsert_with_history(warehouse.order_statuses, warehouse.current_orders, scanned=True)
     return Job.of(
-        lambda: start_batches(items, warehouse.order_items.append, progress, "items_from_feed"),
+        lambda: start_batches(items, store_items, progress, "items_from_feed"),
         lambda: start_batches(versions, store_versions, progress, "versions_from_feed"),
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin import shop
-from tiffin.functions.times import from_millis, millis
+from tiffin.functions.times import HOUR, from_millis, millis, slot
 from tiffin.operators import facts
 from tiffin.operators.lifecycle import join_statuses
 from tiffin.operators.skew import narrowed_to
@@ -40,10 +40,11 @@ class StatusJoin:
     grace: timedelta = shop.STATUS_GRACE
 
     def __call__(self, records: DataFrame, batch: Batch) -> None:
-        new = remember(self.recent, facts.with_grace(records, self.grace), self.within, batch)
+        new = remember(self.recent, facts.with_grace(records, self.grace), self.within, batch, scanned=True)
         if self.recent.periods(without=batch):
-            earlier = self._possible_partners(new, batch)
-            self.deliver(self._pairs(new, new.union(earlier)).union(self._pairs(earlier, new)), batch)
+            near_orders = self._possible_partners(new.where("is_order"), batch)
+            near_events = self._possible_partners(new.where("NOT is_order"), batch)
+            self.deliver(self._pairs(new, new.union(near_orders)).union(self._pairs(near_events, new)), batch)
         else:
             self.deliver(self._pairs(new, new), batch)
 
@@ -53,10 +54,13 @@ class StatusJoin:
         forget(self.recent, self.within + self.grace + delivery_lag, *feeds)
 
     def _possible_partners(self, new: DataFrame, batch: Batch) -> DataFrame:
-        ts, reach = F.unix_millis("ts"), millis(self.within)
-        span = new.agg(F.min(ts) - reach, F.max(ts) + reach).first()
-        periods = [] if None in tuple(span) else self.recent.periods(*map(from_millis, span))
-        return narrowed_to(self.recent.read(periods, without=batch), new, "order_id").select(new.columns)
+        """The stored records of the hours that ``new`` ones reach into. A wrong clock adds only its own hours."""
+        ts, reach, hour = F.unix_millis("ts"), millis(self.within), millis(HOUR)
+        reached = F.sequence(F.floor((ts - reach) / hour), F.floor((ts + reach) / hour))
+        hours = sorted(row[0] for row in new.select(F.explode(reached)).distinct().collect())
+        periods = self.recent.periods(from_millis(hours[0] * hour), from_millis(hours[-1] * hour)) if hours else []
+        near = self.recent.read(periods, without=batch).where(slot("ts", HOUR).isin(hours))
+        return narrowed_to(near, new, "order_id").select(new.columns)
 
     def _pairs(self, orders_from: DataFrame, events_from: DataFrame) -> DataFrame:
         return join_statuses(orders_from.where("is_order"), events_from.where("NOT is_order"), self.within)
