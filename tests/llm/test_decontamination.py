@@ -52,7 +52,7 @@ def test_odd_rows(spark, monkeypatch):
 
     expected = [(7, True, 1, 14), *((i, True, 1, 20) for i, _ in leaky), *((i, False, 0, 0) for i, _ in clean)]
     assert_same(decontamination.contamination_report(docs, items), expected)
-    monkeypatch.setattr(selection, "MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr(selection, "MAX_BROADCAST_RUNS", 0)
     assert_same(decontamination.drop_contaminated(docs, items), with_clashing_columns(documents(spark, clean)))
     assert decontamination.drop_contaminated(docs, items.limit(0)).count() == 9
     assert decontamination.contamination_report(docs.limit(0), items).collect() == []
